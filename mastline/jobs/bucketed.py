@@ -1,0 +1,148 @@
+"""A fact table laid out in time buckets, with a hot and a compressed cold tier."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterable
+from dataclasses import asdict
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from mastline.operators.buckets import Layout
+from mastline.runtime import small_frame
+from mastline.sources.store import Partition, Store, Table, extended
+
+PARTITION = ["bucket_label", "load_id"]
+# The load under which a bucket is registered ahead of its rows.
+RESERVED = "reserved"
+
+
+class BucketedTable:
+    """Within its bucket, each load of rows is a partition of its own.
+
+    A move copies such partitions to the cold tier, verifies them and only then drops them from the
+    hot one. Rows that arrive meanwhile belong to another load and are never touched. A partition
+    that is in both tiers marks an unfinished move, and readers take its hot copy.
+
+    The cold tier lies in the database ``<database>_cold``; create that beforehand to put it on cheaper storage.
+    """
+
+    def __init__(self, store: Store, name: str, schema: StructType | str, layout: Layout):
+        schema = extended(schema, "bucket_label string, load_id string")
+        self.spark = store.spark
+        self.layout = layout
+        self.columns = schema.names[: -len(PARTITION)]
+        self.hot = Table(store, name, schema, PARTITION, comment=json.dumps(asdict(layout)))
+        self.cold = Table(store.sibling("cold"), name, schema, PARTITION, "zstd")
+        if layout != (stored := _stored_layout(store, name)):
+            raise ValueError(f"{self.hot.name} is laid out as {stored}, not as {layout}")
+
+    @classmethod
+    def existing(cls, store: Store, name: str) -> BucketedTable:
+        """The table as an earlier write created it; an error if there is none."""
+        schema = store.spark.table(f"{store.database}.{name}").drop(*PARTITION).schema
+        return cls(store, name, schema, _stored_layout(store, name))
+
+    def buckets(self) -> set[str]:
+        """The labels of all registered buckets, empty ones included."""
+        return {label for label, load_id in self.hot.partitions() | self.cold.partitions()}
+
+    def read(self, buckets: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the given buckets, or of all, from both tiers, with ``bucket_label`` and ``tier``."""
+        hot, cold = self.hot.partitions(), self.cold.partitions()
+        if buckets is not None:
+            hot, cold = _in_buckets(hot, buckets), _in_buckets(cold, buckets)
+        return self._tiers(hot, cold - hot).drop("load_id")
+
+    def write(self, rows: DataFrame, load_id: str) -> None:
+        """Store the rows in their buckets. Writing a load again replaces it."""
+        labelled = rows.withColumns({"bucket_label": self.layout.label(), "load_id": F.lit(load_id)})
+        written = self.hot.replace(labelled)
+        for tier in (self.cold, self.hot):
+            tier.drop(partition for partition in tier.partitions() - written if partition[1] == load_id)
+
+    def add_new_records(self, rows: DataFrame) -> None:
+        """Store each ``record_id`` that the table does not hold yet, once. ``rows`` are read twice.
+
+        Copies of a record share its time, so only the buckets that the rows touch are searched.
+        """
+        buckets, lowest, highest = rows.agg(
+            F.collect_set(self.layout.label()), F.min("record_id"), F.max("record_id")
+        ).first()
+        if buckets:
+            known = self.read(buckets).select("record_id").where(F.col("record_id").between(lowest, highest))
+            self.write(rows.dropDuplicates(["record_id"]).join(known, "record_id", "left_anti"), uuid.uuid4().hex)
+
+    def reserve(self, as_of: datetime, days_ahead: int) -> list[str]:
+        """Register the empty buckets between the newest one and the horizon, and return their labels."""
+        starts = filter(None, map(self.layout.start_of, self.buckets()))
+        newest = small_frame(self.spark, [(max(starts, default=None),)], "newest timestamp_ntz")
+        upcoming = newest.select(self.layout.upcoming(F.col("newest"), as_of, days_ahead)).first()[0]
+        labels = [self.layout.label_of(start) for start in upcoming or []]
+        self.hot.register((label, RESERVED) for label in labels)
+        return labels
+
+    def older_than(self, as_of: datetime, days: int | None) -> list[str]:
+        """The dated buckets that start more than so many days before ``as_of``; none for no limit."""
+        if days is None:
+            return []
+        starts = {label: self.layout.start_of(label) for label in self.buckets()}
+        return sorted(label for label, start in starts.items() if start and start < as_of - timedelta(days=days))
+
+    def drop(self, buckets: Iterable[str]) -> None:
+        """Remove whole buckets from both tiers."""
+        buckets = set(buckets)
+        for tier in (self.cold, self.hot):
+            tier.drop(_in_buckets(tier.partitions(), buckets))
+
+    def archive(self, buckets: Iterable[str]) -> None:
+        """Move what the buckets hold in the hot tier to the cold one, after finishing any earlier move."""
+        self.finish_moves()
+        self.copy_to_cold(buckets)
+        self.finish_moves()
+
+    def copy_to_cold(self, buckets: Iterable[str]) -> None:
+        """The first half of a move: compact and compress the buckets' hot rows into the cold tier."""
+        self._copy(_in_buckets(self.hot.partitions(), buckets))
+
+    def finish_moves(self) -> None:
+        """The second half: drop the hot rows whose cold copy is verified. A bad copy is made again, once."""
+        moving = self.hot.partitions() & self.cold.partitions()
+        damaged = self._mismatched(moving)
+        self._copy(damaged)
+        damaged = self._mismatched(damaged)
+        self.hot.drop(moving - damaged)
+        if damaged:
+            raise RuntimeError(f"cold copies of {self.hot.name} differ from their hot rows: {sorted(damaged)}")
+
+    def _copy(self, partitions: set[Partition]) -> None:
+        if partitions:
+            self.cold.replace(self.hot.read(partitions), partitions)
+
+    def _mismatched(self, partitions: set[Partition]) -> set[Partition]:
+        """The partitions whose tiers differ in their number of rows or in a checksum over all columns."""
+        if not partitions:
+            return set()
+        digest = F.xxhash64(*self.columns)
+        checks = {"rows": F.count("*"), "xor": F.bit_xor(digest), "sum": F.sum(digest.bitwiseAND(0xFFFFF))}
+        per_tier = self._tiers(partitions, partitions).groupBy(*PARTITION, "tier")
+        sums = per_tier.agg(*(check.alias(name) for name, check in checks.items()))
+        unmatched = sums.groupBy(*PARTITION, *checks).count().where(F.col("count") == 1)
+        return {tuple(row) for row in unmatched.select(*PARTITION).collect()}
+
+    def _tiers(self, hot: set[Partition], cold: set[Partition]) -> DataFrame:
+        hot_rows = self.hot.read(hot).withColumn("tier", F.lit("hot"))
+        return hot_rows.unionByName(self.cold.read(cold).withColumn("tier", F.lit("cold")))
+
+
+def _stored_layout(store: Store, name: str) -> Layout:
+    return Layout(**json.loads(store.spark.catalog.getTable(f"{store.database}.{name}").description))
+
+
+def _in_buckets(partitions: set[Partition], buckets: Iterable[str]) -> set[Partition]:
+    labels = set(buckets)
+    return {partition for partition in partitions if partition[0] in labels}

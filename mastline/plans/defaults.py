@@ -1,0 +1,14 @@
+"""The reporting period that the plans work on unless they are told otherwise. No plan reads the clock."""
+
+from datetime import datetime
+
+PERIOD_START = datetime(2024, 1, 22)
+PERIOD_END = datetime(2024, 3, 11)
+
+# The last whole month of the period, as a half-open range.
+MONTH_START = datetime(2024, 2, 1)
+MONTH_END = datetime(2024, 3, 1)
+
+# When the scheduled cell report and the housekeeping job run.
+REPORT_RUN = datetime(2024, 3, 8, 18, 20)
+HOUSEKEEPING_RUN = datetime(2024, 3, 11, 10, 20)
