@@ -48,6 +48,11 @@ class Windows:
         """The one window of so many ``hours`` that ended ``lag`` hours before the current hour began."""
         return cls(timedelta(hours=hours), (start_of_hour(as_of) - timedelta(hours=lag),))
 
+    @property
+    def period(self) -> tuple[datetime, datetime] | None:
+        """From the start of the first window to the end of the last; None if there is no such range."""
+        return (min(self.ends) - self.step, max(self.ends)) if self.ends else None
+
     def only(self, ends: Iterable[datetime]) -> Windows:
         return Windows(self.step, tuple(sorted(set(ends))))
 
@@ -56,7 +61,7 @@ class Windows:
         offset = (self.ends[0] - EPOCH) % self.step if self.ends else timedelta()
         window = F.window(time, _duration(self.step), startTime=_duration(offset))
         if self.ends:
-            rows = rows.where(within(time, min(self.ends) - self.step, max(self.ends)))
+            rows = rows.where(within(time, *self.period))
         rows = rows.withColumn("report_time", window.end)
         return rows if self._has_no_gaps() else rows.where(self.includes("report_time"))
 

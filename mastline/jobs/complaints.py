@@ -51,7 +51,7 @@ class HotspotJob:
 
     def __init__(self, store: Store, percentile: float = scoring.HOTSPOT_PERCENTILE):
         self.percentile = percentile
-        self.assignments = Table(store, "hotspot_assignments", HOTSPOT_SCHEMA, ["period_start"])
+        self.assignments = Table(store, "hotspot_assignments", HOTSPOT_SCHEMA, ["period_start"], gather=False)
 
     def run(self, complaints: DataFrame, cells: DataFrame, periods: Sequence[Period]) -> None:
         """Work through the periods that are not finished yet, in order.

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastline.jobs.bucketed import BucketedTable
+from mastline.sources.bucketed import BucketedTable
 from mastline.operators import hygiene
-from mastline.operators.buckets import Layout
+from mastline.functions.buckets import VOICE_DAYS
 from mastline.operators.hygiene import OK
 from mastline.primitives import union_all
 from mastline.runtime import materialize, side_by_side
@@ -17,35 +17,32 @@ from mastline.sources.schemas import SCHEMAS
 from mastline.sources.store import Store, Table
 from mastline.sources.switch_files import MALFORMED_LINE
 
-VOICE_DAYS = Layout("event_date", "CV", "DAY")
-
 
 class SwitchFileIngest:
-    """Loads switch files into the day-bucketed voice table. Loading a file again adds nothing.
-
-    ``copies`` tells how often a record came in the load that first brought it.
-    """
+    """Loads switch files into the day-bucketed voice table. Loading a file again adds nothing."""
 
     def __init__(self, store: Store):
-        schema = f"{SCHEMAS['cdrs']}, copies bigint"
-        self.voice = BucketedTable(store, "voice_records", schema, VOICE_DAYS)
-        self.quarantine = Table(store, "voice_quarantine", f"{schema}, verdict string, {MALFORMED_LINE} string")
+        self.voice = BucketedTable(store, "cdrs", SCHEMAS["cdrs"], VOICE_DAYS)
+        # The accepted records that came more than once within a load.
+        self.repeats = Table(store, "voice_repeats", "record_id bigint, copies bigint")
+        rejected = f"{SCHEMAS['cdrs']}, copies bigint, verdict string, {MALFORMED_LINE} string"
+        self.quarantine = Table(store, "voice_quarantine", rejected)
 
     def load(self, lines: DataFrame) -> None:
         """Store the parsed ``lines`` of some switch files."""
         malformed = F.col(MALFORMED_LINE).isNotNull() | F.col("record_id").isNull()
         tallied = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
-        judged = hygiene.judge_switch_records(tallied)
-        judged = materialize(judged.withColumn("verdict", F.when(malformed, "malformed").otherwise(F.col("verdict"))))
-        self.voice.add_new_records(judged.where(F.col("verdict") == OK))
-
-        identity = F.struct("record_id", MALFORMED_LINE)
-        known = self.quarantine.read().select(identity.alias("known"))
-        self.quarantine.append(judged.where(F.col("verdict") != OK).join(known, identity == F.col("known"), "left_anti"))
+        verdict = F.when(malformed, "malformed").otherwise(F.col("verdict"))
+        judged = materialize(hygiene.judge_switch_records(tallied).withColumn("verdict", verdict))
+        accepted = judged.where(F.col("verdict") == OK)
+        self.voice.add_new_records(accepted)
+        _append_new(self.repeats, accepted.where(F.col("copies") > 1), "record_id")
+        _append_new(self.quarantine, judged.where(F.col("verdict") != OK), "record_id", MALFORMED_LINE)
 
     def read(self) -> DataFrame:
-        """Everything that was loaded, accepted or not, with its ``verdict`` and ``bucket_label``."""
-        return union_all([self.voice.read().withColumn("verdict", F.lit(OK)), self.quarantine.read()])
+        """Everything that was loaded, accepted or not, with its ``verdict``, ``bucket_label`` and ``copies``."""
+        accepted = self.voice.read().join(self.repeats.read(), "record_id", "left").fillna({"copies": 1})
+        return union_all([accepted.withColumn("verdict", F.lit(OK)), self.quarantine.read()])
 
 
 def take_in_complaints(store: Store, complaints: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -72,6 +69,11 @@ def split_numeric(store: Store, name: str, rows: DataFrame, columns: Sequence[st
     return _save_both(store, parts)
 
 
+def _append_new(table: Table, rows: DataFrame, *identity: str) -> None:
+    known = table.read().select(F.struct(*identity).alias("known"))
+    table.append(rows.join(known, F.struct(*identity) == F.col("known"), "left_anti"))
+
+
 def _save_both(store: Store, parts: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     good, bad = side_by_side(store.spark, lambda name: store.save(name, parts[name]), parts)
     return good, bad

@@ -10,8 +10,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from mastline.jobs.bucketed import BucketedTable
-from mastline.operators.buckets import Layout
+from mastline.sources.bucketed import BucketedTable
+from mastline.functions.buckets import Layout
 from mastline.runtime import side_by_side, small_frame
 from mastline.sources.store import Store, Table
 

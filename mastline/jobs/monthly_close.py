@@ -47,8 +47,8 @@ class MonthlyClose:
 
     def __init__(self, store: Store):
         self.ledger = LoadLedger(store)
-        self.buffer = Table(store, "call_quality_buffer", QUALITY_SCHEMA, ["mmonth"])
-        self.history = Table(store.sibling("history"), "call_quality_history", QUALITY_SCHEMA, ["mmonth"], "zstd")
+        self.buffer = Table(store, "call_quality_buffer", QUALITY_SCHEMA, ["mmonth"], gather=False)
+        self.history = Table(store.sibling("history"), "call_quality_history", QUALITY_SCHEMA, ["mmonth"], gather=False)
 
     def close(self, cdrs: DataFrame, clear_codes: DataFrame, as_of: datetime) -> None:
         """Close the month before ``as_of``, as far as the ledger allows."""

@@ -11,7 +11,7 @@ from mastline.functions import all_known
 from mastline.functions.clock import start_of_hour
 from mastline.functions.text import text_in
 from mastline.functions.windows import Windows
-from mastline.operators.buckets import Layout
+from mastline.functions.buckets import SESSION_HOURS
 from mastline.operators.tasks import DONE, READY, cycle, entries
 from mastline.primitives import union_all
 from mastline.runtime import small_frame
@@ -22,7 +22,6 @@ TASK_SCHEMA = """
     status string, old_status string, dispatched boolean"""
 
 ONE_HOUR = timedelta(hours=1)
-SESSION_HOURS = Layout("open_time", "CD", "HOUR")
 
 
 class TaskQueue:
@@ -56,18 +55,23 @@ class HourlyDataStats:
         wanted = small_frame(self.spark, [(time - ONE_HOUR, READY) for time in ends], "hour timestamp_ntz, status string")
         self.tasks.update(lambda stored: stored.unionByName(wanted.join(stored, "hour", "left_anti")))
 
+    def pending(self) -> Windows:
+        """The hours whose tasks are not done."""
+        tasks = self.tasks.read().where(F.col("status") != DONE).collect()
+        return Windows(ONE_HOUR).only(task.hour + ONE_HOUR for task in tasks)
+
     def work(self, sessions: DataFrame, hours_per_commit: int | None = None) -> None:
-        """Compute the hours that are not done, oldest first, in one pass or so many at a time."""
-        pending = sorted(task.hour for task in self.tasks.read().where(F.col("status") != DONE).collect())
-        size = hours_per_commit or max(len(pending), 1)
-        for first in range(0, len(pending), size):
-            self._complete(sessions, pending[first : first + size])
+        """Compute the pending hours, oldest first, in one pass or so many at a time."""
+        pending = self.pending()
+        size = hours_per_commit or max(len(pending.ends), 1)
+        for first in range(0, len(pending.ends), size):
+            self._complete(sessions, pending.only(pending.ends[first : first + size]))
 
     def read(self) -> DataFrame:
         return self.stats.read().drop("day")
 
-    def _complete(self, sessions: DataFrame, hours: list[datetime]) -> None:
-        windows = Windows(ONE_HOUR).only(hour + ONE_HOUR for hour in hours)
+    def _complete(self, sessions: DataFrame, windows: Windows) -> None:
+        hours = [end - ONE_HOUR for end in windows.ends]
         counted = (
             windows.assign(sessions.where(all_known("msisdn")), "open_time")
             .groupBy((F.col("report_time") - ONE_HOUR).alias("hour"), "msisdn")

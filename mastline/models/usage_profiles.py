@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mastline.functions import all_known
 from mastline.operators.lookups import with_site
-from mastline.runtime import materialize_measured, side_by_side
+from mastline.runtime import materialize, side_by_side
 
 SLOT_HOURS = 3
 # K-means finds a local optimum, so it is started this many times and the best result kept.
@@ -22,8 +22,9 @@ def usage_profiles(locations: DataFrame, cells: DataFrame, clusters: int = 4, mi
     updates = with_site(locations.where(all_known("date_occurrence")), cells).select("record_id", "site_id", slot)
     shares = (F.count_if(F.col("slot") == number) / F.count("*") for number in range(24 // SLOT_HOURS))
     sites = updates.distinct().groupBy("site_id").agg(F.count("*").alias("update_count"), F.array(*shares).alias("profile"))
-    sites, measured = materialize_measured(sites.where(F.col("update_count") >= min_updates), sites=F.count("*"))
-    if measured["sites"] < 2:
+    sites = materialize(sites.where(F.col("update_count") >= min_updates))
+    clusters = len(sites.select("profile").distinct().take(clusters))
+    if clusters < 2:
         return sites.select("site_id", "update_count", F.lit(0).alias("cluster_no"))
 
     sites = sites.withColumn("features", array_to_vector(F.col("profile")))

@@ -1,80 +1,13 @@
-"""How a fact table is cut into time buckets, and which buckets it still lacks."""
+"""Which time buckets a fact table has, and which it still lacks."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastline.functions.clock import instant, month_of, start_of_day, start_of_hour, start_of_month
-
-# How the start of a bucket is written in its label, for each period.
-LABEL_FORMATS = {"MONTH": "%Y%m", "DAY": "%Y%m%d", "HOUR": "%Y%m%d_%H", "MINUTE": "%Y%m%d_%H_%M"}
-# The label ending of the bucket for rows without a time.
-UNDATED = "MAX"
-MINUTES_PER_DAY = 24 * 60
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Half-open buckets of a month, a day, an hour or so many ``minutes`` counted from midnight."""
-
-    time_column: str
-    prefix: str
-    period: str
-    minutes: int | None = None
-
-    def __post_init__(self) -> None:
-        if self.period not in LABEL_FORMATS:
-            raise ValueError(f"{self.period!r} is not a period; choose from {', '.join(LABEL_FORMATS)}")
-        if self.period == "MINUTE" and (not self.minutes or self.minutes < 0 or MINUTES_PER_DAY % self.minutes):
-            raise ValueError("minute buckets need a number of minutes that divides a day")
-
-    def bucket_start(self, time: Column | None = None) -> Column:
-        """The start of the bucket that holds the time, by default that of the row."""
-        time = F.col(self.time_column) if time is None else time
-        if self.period == "MONTH":
-            return month_of(time)
-        minute = F.hour(time) * 60 + F.minute(time)
-        return F.timestamp_add("MINUTE", minute - minute % self._minutes, time.cast("date").cast("timestamp_ntz"))
-
-    def label(self, start: Column | None = None) -> Column:
-        """The label of the bucket with this start, by default that of the row's bucket."""
-        start = self.bucket_start() if start is None else start
-        parts = [F.date_format(start.cast("date"), "yyyyMM" if self.period == "MONTH" else "yyyyMMdd")]
-        clock = {"HOUR": [F.hour], "MINUTE": [F.hour, F.minute]}.get(self.period, [])
-        parts += [F.concat(F.lit("_"), F.lpad(field(start), 2, "0")) for field in clock]
-        return F.concat(F.lit(f"{self.prefix}_"), F.coalesce(F.concat(*parts), F.lit(UNDATED)))
-
-    def label_of(self, start: datetime) -> str:
-        return f"{self.prefix}_{start.strftime(LABEL_FORMATS[self.period])}"
-
-    def start_of(self, label: str) -> datetime | None:
-        """The start of a labelled bucket; None for the undated one."""
-        ending = label.removeprefix(f"{self.prefix}_")
-        return None if ending == UNDATED else datetime.strptime(ending, LABEL_FORMATS[self.period])
-
-    def upcoming(self, newest: Column, as_of: datetime, days_ahead: int) -> Column:
-        """The starts of the buckets after the ``newest`` one, up to the horizon; null if there are none.
-
-        Where there is no newest bucket, they begin a month, a day or an hour after ``as_of``.
-        """
-        if self.period == "MONTH":
-            step, opening, now = F.expr("INTERVAL 1 MONTH"), start_of_month(as_of, 1), start_of_day(as_of)
-        elif self.period == "DAY":
-            step, opening, now = F.lit(timedelta(days=1)), as_of + timedelta(days=1), start_of_day(as_of)
-        else:
-            step = F.lit(timedelta(minutes=self._minutes))
-            opening, now = as_of + timedelta(hours=1), start_of_hour(as_of)
-        first = F.coalesce(newest + step, self.bucket_start(instant(opening)))
-        horizon = instant(now + timedelta(days=days_ahead))
-        return F.when(first <= horizon, F.sequence(first, horizon, step))
-
-    @property
-    def _minutes(self) -> int:
-        return {"DAY": MINUTES_PER_DAY, "HOUR": 60}.get(self.period, self.minutes)
+from mastline.functions.buckets import Layout
 
 
 def bucket_coverage(rows: DataFrame, layout: Layout, as_of: datetime, days_ahead: int) -> DataFrame:

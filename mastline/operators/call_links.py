@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastline.functions import all_known
 from mastline.functions.calls import (
     FAILED_ATTEMPT,
     FORWARDED,
@@ -17,8 +18,9 @@ from mastline.functions.calls import (
 )
 from mastline.functions.clock import HOUR, from_seconds, plus_seconds, to_seconds
 from mastline.operators.lookups import CELL, with_category
+from mastline.primitives import union_all
 from mastline.primitives.graph import follow_chains
-from mastline.primitives.timeline import Timeline, along_timelines, asof_join, max_before, sum_before
+from mastline.primitives.timeline import Timeline, along_timelines, closest_marks, max_before, sum_before
 from mastline.runtime import materialize
 
 BURST_GAP_SECONDS = 5
@@ -27,12 +29,16 @@ BURST_GAP_SECONDS = 5
 def redials(cdrs: DataFrame, clear_codes: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Each dropped call with the first call between the same two parties that followed it in time."""
     counterpart = F.when(has_type(OUTGOING), F.col("called_number")).otherwise(F.col("calling_number"))
-    calls = _dated(cdrs, OUTGOING, INCOMING).withColumn("counterpart", national(counterpart))
-    parties = ["msisdn", "counterpart"]
-    drops = with_category(calls, clear_codes).where(is_dropped())
-    drops = drops.select("record_id", *parties, (F.col("at") + duration()).alias("at"))
-    starts = calls.select(*parties, "at", F.struct("record_id").alias("mark"))
-    return asof_join(drops, starts, parties, back=0, ahead=within_seconds).select(
+    # Every call marks its start, and a dropped one also probes from its end, all in one scan.
+    start = F.struct("at", F.lit(False).alias("is_probe"))
+    end = F.struct((F.col("at") + duration()).alias("at"), F.lit(True).alias("is_probe"))
+    events = with_category(_dated(cdrs, OUTGOING, INCOMING), clear_codes).select(
+        "record_id",
+        "msisdn",
+        national(counterpart).alias("counterpart"),
+        F.inline(F.when(is_dropped(), F.array(start, end)).otherwise(F.array(start))),
+    )
+    return closest_marks(events, ["msisdn", "counterpart"], back=0, ahead=within_seconds).select(
         "record_id",
         "msisdn",
         from_seconds("at").alias("end_time"),
@@ -43,16 +49,16 @@ def redials(cdrs: DataFrame, clear_codes: DataFrame, within_seconds: int = 60) -
 
 def pair_legs(cdrs: DataFrame, within_seconds: int = 5) -> DataFrame:
     """Each outgoing record with the callee's incoming record that is closest to it in time."""
-    outgoing = _dated(cdrs, OUTGOING).select(
-        "record_id", F.col("msisdn").alias("caller"), national("called_number").alias("callee"), "at"
-    )
-    incoming = _dated(cdrs, INCOMING).select(
-        national("calling_number").alias("caller"),
-        F.col("msisdn").alias("callee"),
+    outgoing = has_type(OUTGOING)
+    events = _dated(cdrs, OUTGOING, INCOMING).select(
+        "record_id",
+        F.when(outgoing, F.col("msisdn")).otherwise(national("calling_number")).alias("caller"),
+        F.when(outgoing, national("called_number")).otherwise(F.col("msisdn")).alias("callee"),
         "at",
-        F.struct("record_id", *CELL).alias("mark"),
+        outgoing.alias("is_probe"),
+        *CELL,
     )
-    return asof_join(outgoing, incoming, ["caller", "callee"], back=within_seconds, ahead=within_seconds).select(
+    return closest_marks(events, ["caller", "callee"], back=within_seconds, ahead=within_seconds).select(
         "record_id",
         F.col("mark.record_id").alias("callee_record_id"),
         F.col("offset").alias("offset_seconds"),
@@ -63,13 +69,14 @@ def pair_legs(cdrs: DataFrame, within_seconds: int = 5) -> DataFrame:
 
 def last_known_cells(cdrs: DataFrame, locations: DataFrame, max_age_seconds: int = 3 * HOUR) -> DataFrame:
     """Each call that lacks a cell, with the cell of its subscriber's latest location update before it."""
-    unplaced = cdrs.where(F.col("lac").isNull() | F.col("cellid").isNull())
-    unplaced = unplaced.select("record_id", "msisdn", to_seconds("event_date").alias("at"))
-    highest_id_first = F.bitwise_not("record_id").alias("rank")
-    updates = locations.where(F.col("lac").isNotNull() & F.col("cellid").isNotNull()).select(
-        "msisdn", to_seconds("date_occurrence").alias("at"), F.struct(highest_id_first, *CELL).alias("mark")
+    unplaced = cdrs.where(~all_known(*CELL)).select(
+        "record_id", "msisdn", to_seconds("event_date").alias("at"), F.lit(True).alias("is_probe")
+    )
+    updates = locations.where(all_known(*CELL)).select(
+        "record_id", "msisdn", to_seconds("date_occurrence").alias("at"), F.lit(False).alias("is_probe"), *CELL
     )
-    return asof_join(unplaced, updates, ["msisdn"], back=max_age_seconds, ahead=0).select(
+    events = union_all([unplaced, updates])
+    return closest_marks(events, ["msisdn"], back=max_age_seconds, ahead=0, highest_id_wins=True).select(
         "record_id",
         F.col("mark.lac").alias("known_lac"),
         F.col("mark.cellid").alias("known_cellid"),
@@ -129,5 +136,5 @@ def merge_bursts(bursts: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> Dat
 
 def _dated(cdrs: DataFrame, *rec_types: int) -> DataFrame:
     """The records of these types that have a subscriber and a time, with that time in seconds as ``at``."""
-    known = F.col("msisdn").isNotNull() & F.col("event_date").isNotNull()
-    return cdrs.where(has_type(*rec_types) & known).withColumn("at", to_seconds("event_date"))
+    wanted = has_type(*rec_types) & all_known("msisdn", "event_date")
+    return cdrs.where(wanted).withColumn("at", to_seconds("event_date"))

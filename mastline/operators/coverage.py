@@ -26,7 +26,9 @@ INDOOR_ID_LENGTH = 6
 
 def positioned(complaints: DataFrame) -> DataFrame:
     """The complaints whose coordinates are usable, with these as the numbers ``lat`` and ``lon``."""
-    return with_coordinates(complaints).where(is_on_earth())
+    # A filter would be pushed below the parsing and repeat it; generating one row or none is not.
+    position = F.when(is_on_earth(), F.array(F.struct("lat", "lon")))
+    return with_coordinates(complaints).select(*complaints.columns, F.inline(position))
 
 
 def narrow_matches(complaints: DataFrame, cells: DataFrame, as_of: datetime, wrap: bool = False) -> DataFrame:
@@ -61,7 +63,7 @@ def uncovered_with_nearest_site(complaints: DataFrame, cells: DataFrame) -> Data
     covered = _inside_beam(points, cells, wrap=True).select("inquiry_id").distinct()
     uncovered = materialize(points.join(covered, "inquiry_id", "left_anti"))
     masts = (
-        cells.where(is_finite("latitude") & is_finite("longitude"))
+        cells.where(_has_position())
         .groupBy("latitude", "longitude")
         .agg(F.min("site_id").alias("site_id"))
     )
@@ -115,6 +117,10 @@ def complaint_heatmap(grid: DataFrame, complaints: DataFrame, cells: DataFrame,
     )
 
 
+def _has_position() -> Column:
+    return is_finite("latitude") & is_finite("longitude")
+
+
 def _reach() -> Column:
     return REACH_FACTOR * nan_to_null("avg_ms_bs_distance")
 
@@ -135,7 +141,8 @@ def _sector_candidates(points: DataFrame, cells: DataFrame, radius: Column) -> D
         "azimuth",
         nan_to_null("width").alias("width"),
         radius.alias("radius"),
-    ).where(is_finite("latitude") & is_finite("longitude") & is_finite("azimuth") & all_known("width"))
+    )
+    sectors = sectors.where(_has_position() & is_finite("azimuth") & (F.col("width") >= 0) & (F.col("radius") >= 0))
     point, mast = Position.of("lat", "lon"), Position.of("latitude", "longitude")
     points = points.drop("site_id", "latitude", "longitude")
     return box_candidates(points, point, sectors, circle_box(mast, "radius")).withColumns(
@@ -151,7 +158,8 @@ def _inside_beam(points: DataFrame, cells: DataFrame, wrap: bool) -> DataFrame:
 
 def _boxes_holding(points: DataFrame, position: Position, grid: DataFrame) -> DataFrame:
     """Points paired with the map boxes that hold them. A box owns its north and east edges."""
-    box = Box(*map(F.col, ("lat1", "lat2", "lon1", "lon2")))
+    box = Box(*map(nan_to_null, ("lat1", "lat2", "lon1", "lon2")))
+    boxes = grid.where((box.south < box.north) & (box.west < box.east)).distinct()
     latitude, longitude = position
     holds = (box.south < latitude) & (latitude <= box.north) & (box.west < longitude) & (longitude <= box.east)
-    return box_candidates(points, position, grid.distinct(), box).where(holds)
+    return box_candidates(points, position, boxes, box).where(holds)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastline.functions import calls
+from mastline.functions import all_known, calls
 from mastline.functions.calls import has_type
 from mastline.functions.clock import plus_seconds, to_seconds
 from mastline.operators.lookups import with_category
@@ -45,7 +45,8 @@ HISTORY_COLUMNS = """
     longitude latitude site_id bs_type bs_band description_full band alarms problem_desc_short
     problem_desc unix_time weight""".split()
 
-_START_ORDER = ["unix_time", "_type_order", "record_id"]
+# A record's place within its second keeps exact copies in the same order in every sort.
+_START_ORDER = ["unix_time", "_type_order", "record_id", "_last_place"]
 _END_ORDER = ["_ends_at", "id"]
 
 
@@ -166,7 +167,7 @@ def call_history(
 
 
 def _dated_calls(normalized: DataFrame, carry: Sequence[str]) -> DataFrame:
-    placed = normalized.where(F.col("subscriber").isNotNull() & F.col("start_time").isNotNull())
+    placed = normalized.where(all_known("subscriber", "start_time"))
     return placed.select(*dict.fromkeys([*CALL_COLUMNS, *carry]))
 
 
@@ -179,17 +180,15 @@ def _without_second_record(tallied: DataFrame) -> DataFrame:
         tallied.withColumn("_last_place", last_place)
         .withColumn("copies", F.col("copies") - holds_second.cast("long"))
         .where((F.col("copies") > 0) & ~F.col("called_number").startswith(ROUTING_PREFIX))
-        .drop("_last_place")
     )
 
 
 def _clean(records: DataFrame, timeline: Timeline) -> DataFrame:
     """Number the records and keep one per call.
 
-    Exact copies travel as one row with a count. They take consecutive ids, and ``id`` is the first.
+    Exact copies may travel as one row with a count. They take consecutive ids, and ``id`` is the first.
     """
-    tallied = timeline.gather(records).groupBy(*records.columns).agg(F.count("*").alias("copies"))
-    records = _without_second_record(tallied).withColumn("unix_time", to_seconds("start_time"))
+    records = _without_second_record(timeline.tally(records)).withColumn("unix_time", to_seconds("start_time"))
     untyped_last = F.coalesce(F.col("rec_type").cast("long"), F.lit(2**31))
     records = records.withColumns({"_type_order": untyped_last, "_ends_at": F.col("unix_time") + F.col("duration")})
 

@@ -60,7 +60,7 @@ def transition_flows(locations: DataFrame, windows: Windows) -> DataFrame:
 
 def handset_sightings(locations: DataFrame) -> DataFrame:
     """The dated updates that name a subscriber and a real handset."""
-    usable = F.col("msisdn").isNotNull() & F.col("date_occurrence").isNotNull() & is_real_imei("imei")
+    usable = all_known("msisdn", "date_occurrence") & is_real_imei("imei")
     return locations.where(usable).select("msisdn", "date_occurrence", "record_id", "imei")
 
 
@@ -68,7 +68,7 @@ def handset_periods(sightings: DataFrame) -> DataFrame:
     """One row per unbroken run of a subscriber's sightings with the same handset."""
 
     def periods(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        rows = timeline.gather(rows).distinct().withColumn("at", to_seconds("date_occurrence"))
+        rows = timeline.tally(rows).withColumn("at", to_seconds("date_occurrence"))
         rows = timeline.scan(rows, UPDATE_ORDER, imei_before=previous("imei"))
         changes = rows.where(~F.col("imei").eqNullSafe(F.col("imei_before")))
         changes = timeline.scan(changes, UPDATE_ORDER, earlier=sum_before(F.lit(1)), valid_to=following("date_occurrence"))

@@ -32,8 +32,8 @@ def cell_activity_report(
 
     Without ``start`` and ``end`` it covers every window that has traffic.
     """
-    job, inputs = _job_and_inputs(spark, data_dir, database)
     windows = Windows.covering(start, end, step)
+    job, inputs = _job_and_inputs(spark, data_dir, database, windows)
     job.run(inputs, windows)
     return job.report.read(windows.ends)
 
@@ -48,7 +48,7 @@ def cell_device_census(
     database: str | None = None,
 ) -> DataFrame:
     """Store the location feed's subscribers per cell and device class, for a range or the hours before ``as_of``."""
-    return _collect_feed("location", *_job_and_inputs(spark, data_dir, database), start, end, as_of)
+    return _collect_feed(spark, data_dir, database, "location", start, end, as_of)
 
 
 def cell_data_users(
@@ -61,7 +61,7 @@ def cell_data_users(
     database: str | None = None,
 ) -> DataFrame:
     """Store the data feed's subscribers per cell, for a range or the three full hours before ``as_of``."""
-    return _collect_feed("data", *_job_and_inputs(spark, data_dir, database), start, end, as_of)
+    return _collect_feed(spark, data_dir, database, "data", start, end, as_of)
 
 
 def cell_voice_users(
@@ -74,7 +74,7 @@ def cell_voice_users(
     database: str | None = None,
 ) -> DataFrame:
     """Store the voice feed's subscribers per cell, for a range or the three full hours before ``as_of``."""
-    return _collect_feed("voice", *_job_and_inputs(spark, data_dir, database), start, end, as_of)
+    return _collect_feed(spark, data_dir, database, "voice", start, end, as_of)
 
 
 def trailing_window_report(
@@ -87,8 +87,8 @@ def trailing_window_report(
     database: str | None = None,
 ) -> DataFrame:
     """Add to the cell report the window that ended ``lag`` hours before the current hour; the scheduled run."""
-    job, inputs = _job_and_inputs(spark, data_dir, database)
     windows = Windows.trailing(as_of, hours, lag)
+    job, inputs = _job_and_inputs(spark, data_dir, database, windows)
     job.run(inputs.loaded_by(as_of), windows)
     return job.report.read(windows.ends)
 
@@ -97,8 +97,8 @@ def backfill_report(
     spark: SparkSession, data_dir: str, *, database: str, start: datetime, end: datetime, step: timedelta = REPORT_STEP
 ) -> DataFrame:
     """Repair holes in a stored cell report, counting only the feeds that its ledger lacks."""
-    job, inputs = _job_and_inputs(spark, data_dir, database)
     windows = Windows.ending_between(start, end, step)
+    job, inputs = _job_and_inputs(spark, data_dir, database, windows)
     repaired = job.backfill(inputs, windows)
     return job.report.read(windows.ends).withColumn("repaired", repaired.includes("report_time"))
 
@@ -107,13 +107,13 @@ def recollect_report(
     spark: SparkSession, data_dir: str, *, database: str, start: datetime, end: datetime, step: timedelta = REPORT_STEP
 ) -> DataFrame:
     """Rebuild a range of a stored cell report from scratch so that late records count."""
-    job, inputs = _job_and_inputs(spark, data_dir, database)
     windows = Windows.ending_between(start, end, step)
+    job, inputs = _job_and_inputs(spark, data_dir, database, windows)
     job.recollect(inputs, windows)
     return job.report.read().withColumn("recollected", windows.includes("report_time"))
 
 
-def purge_report(spark: SparkSession, data_dir: str, *, database: str, report_times: list[datetime]) -> DataFrame:
+def purge_report(spark: SparkSession, *, database: str, report_times: list[datetime]) -> DataFrame:
     """Delete windows from a stored cell report, its feed tables and its ledger, and count what is left."""
     job = CellReportJob(Store.open(spark, database))
     before = materialize(job.stored_rows()).withColumnRenamed("rows", "before")
@@ -156,14 +156,18 @@ def cell_busy_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.busy_windows(Tables(spark, data_dir).read("locations"), Windows())
 
 
-def _job_and_inputs(spark: SparkSession, data_dir: str, database: str | None) -> tuple[CellReportJob, ReportInputs]:
-    return CellReportJob(Store.open(spark, database)), ReportInputs.read(Tables(spark, data_dir))
+def _job_and_inputs(
+    spark: SparkSession, data_dir: str, database: str | None, windows: Windows
+) -> tuple[CellReportJob, ReportInputs]:
+    inputs = ReportInputs.read(Tables(spark, data_dir, windows.period))
+    return CellReportJob(Store.open(spark, database)), inputs
 
 
 def _collect_feed(
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None,
     feed: str,
-    job: CellReportJob,
-    inputs: ReportInputs,
     start: datetime | None,
     end: datetime | None,
     as_of: datetime | None,
@@ -171,5 +175,6 @@ def _collect_feed(
     if as_of and (start or end):
         raise ValueError("give either a range or as_of")
     windows = Windows.trailing(as_of, hours=3, lag=0) if as_of else Windows.covering(start, end)
+    job, inputs = _job_and_inputs(spark, data_dir, database, windows)
     job.collect(inputs.loaded_by(as_of) if as_of else inputs, {feed: windows})
     return job.feeds[feed].read(windows.ends)

@@ -34,7 +34,7 @@ def sector_match_wide(
     wrap: bool = False,
 ) -> DataFrame:
     """Join a period's complaints to sectors, with a capped radius and the full beam width on either side."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, (start, end))
     complaints = tables.read("complaints", within("registration_date", start, end))
     return coverage.wide_matches(complaints, tables.read("cells"), wrap)
 
@@ -95,7 +95,7 @@ def complaint_hotspots(
 ) -> DataFrame:
     """Assign only those of a period's complaints whose best site scores above the percentile."""
     job = HotspotJob(Store.open(spark, database), percentile)
-    job.run(*Tables(spark, data_dir).each("complaints", "cells"), [(start, end)])
+    job.run(*Tables(spark, data_dir, (start, end)).each("complaints", "cells"), [(start, end)])
     return job.assignments.read([start]).drop("period_start")
 
 
@@ -112,7 +112,7 @@ def hotspots_incremental(
     """Assign new complaints to hotspot sites period by period; a restart goes on after the last finished one."""
     periods = [(stop - step, stop) for stop in Windows.covering(start, end, step).ends]
     job = HotspotJob(Store.open(spark, database), percentile)
-    job.run(*Tables(spark, data_dir).each("complaints", "cells"), periods)
+    job.run(*Tables(spark, data_dir, (start, end)).each("complaints", "cells"), periods)
     return job.assignments.read()
 
 

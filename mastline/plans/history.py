@@ -26,7 +26,7 @@ def call_history(
     subscribers: list[str] | None = None,
 ) -> DataFrame:
     """Build the cleaned, enriched call history of all or some subscribers over a closed range of time."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, (start, end))
     wanted = F.col("event_date").between(instant(start), instant(end))
     if subscribers is not None:
         wanted &= F.col("msisdn").isin(subscribers)

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline.functions.text import text_in
-from mastline.jobs.bucketed import BucketedTable
-from mastline.jobs.intake import VOICE_DAYS, SwitchFileIngest
+from mastline.sources.bucketed import BucketedTable
+from mastline.jobs.intake import SwitchFileIngest
 from mastline.jobs.maintenance import POLICY_SCHEMA, Maintenance, policy_layout
-from mastline.jobs.task_queue import SESSION_HOURS
-from mastline.operators.buckets import Layout, bucket_coverage
+from mastline.functions.buckets import COMPLAINT_MONTHS, SESSION_HOURS, VOICE_DAYS, Layout
+from mastline.operators.buckets import bucket_coverage
 from mastline.plans.defaults import HOUSEKEEPING_RUN
 from mastline.primitives import union_all
 from mastline.runtime import materialize, side_by_side, small_frame
@@ -26,7 +26,6 @@ from mastline.sources.switch_files import read_switch_files
 from mastline.sources.tables import Tables
 
 FIRST_LOAD = "initial"
-COMPLAINT_MONTHS = Layout("registration_date", "CI", "MONTH")
 
 LAYOUTS = {
     "complaints": COMPLAINT_MONTHS,
@@ -119,7 +118,7 @@ def cold_archive(
     return _tier_summary(voice)
 
 
-def finish_archive_move(spark: SparkSession, data_dir: str, *, database: str, table: str) -> DataFrame:
+def finish_archive_move(spark: SparkSession, *, database: str, table: str) -> DataFrame:
     """Finish a table's move to cold storage that stopped halfway; rows that came in since stay hot."""
     stored = BucketedTable.existing(Store.open(spark, database), table)
     stored.finish_moves()

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mastline.functions.clock import start_of_month
 from mastline.functions.text import text_in
 from mastline.jobs.monthly_close import LoadLedger, MonthlyClose
 from mastline.operators import load_ledger, quality
@@ -48,7 +49,7 @@ def monthly_close(
     database: str | None = None,
 ) -> DataFrame:
     """Compute last month's call quality and publish it to history, if the load ledger shows it complete."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, (start_of_month(as_of, -1), start_of_month(as_of)))
     job = MonthlyClose(Store.open(spark, database))
     job.ledger.take_over(tables.raw("load_days"))
     job.close(tables.read("cdrs"), tables.read("clear_codes"), as_of)
@@ -70,7 +71,7 @@ def publish_month(
     spark: SparkSession, data_dir: str, *, month: datetime, database: str
 ) -> DataFrame:
     """Compute one month's call quality and replace it in history, whatever the load ledger says."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, (start_of_month(month), start_of_month(month, 1)))
     job = MonthlyClose(Store.open(spark, database))
     job.fill_buffer(tables.read("cdrs"), tables.read("clear_codes"), month)
     job.publish(month)

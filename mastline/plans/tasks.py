@@ -64,5 +64,5 @@ def hourly_data_stats_backfill(
     """Fill in data sessions per subscriber for every hour of a range; a restart skips the finished hours."""
     job = HourlyDataStats(Store.open(spark, database))
     job.enqueue(start, end)
-    job.work(Tables(spark, data_dir).read("sessions"), hours_per_commit)
+    job.work(Tables(spark, data_dir, job.pending().period).read("sessions"), hours_per_commit)
     return job.read()

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastline.functions.sphere import Box, Position, nan_to_null
+from mastline.functions import all_known
+from mastline.functions.sphere import Box, Position
 from mastline.runtime import broadcast_if_small
 
 FINEST_LEVEL = 8
@@ -25,30 +26,25 @@ def box_candidates(points: DataFrame, position: Position, boxes: DataFrame, box:
     """Pairs of a point and a nearby box, each at most once.
 
     They include every point that lies in a box or on its edge; the caller applies the exact test.
+    The edges of a box must be numbers, with south not above north and west not beyond east.
     """
-    south, north, west, east = map(nan_to_null, box)
-    boxes = boxes.where((south <= north) & (west <= east)).withColumns(
-        {"_south": _clamp(south), "_north": _clamp(north), "_west": _clamp(west), "_east": _clamp(east)}
-    )
+    edges = {f"_{name}": _clamp(edge) for name, edge in box._asdict().items()}
     extent = F.greatest(F.col("_north") - F.col("_south"), F.col("_east") - F.col("_west"), F.lit(1e-9))
     level = F.greatest(F.least(F.floor(F.log(4.0, 360 * 4 / extent)), F.lit(FINEST_LEVEL)), F.lit(0))
-    boxes = (
-        boxes.withColumn("_per_axis", F.pow(4, level).cast("long"))
-        .withColumns({"_rows": _steps("_south", "_north"), "_columns": _steps("_west", "_east")})
-        .drop("_south", "_north", "_west", "_east")
-    )
-    tiles_by_level = dict(boxes.groupBy("_per_axis").agg(F.sum(F.size("_rows") * F.size("_columns"))).collect())
+    boxes = boxes.withColumns(edges).withColumn("_per_axis", F.pow(4, level).cast("long"))
+    rows, columns = _steps("_south", "_north"), _steps("_west", "_east")
+    tiles_by_level = dict(boxes.groupBy("_per_axis").agg(F.sum(F.size(rows) * F.size(columns))).collect())
 
     index = (
-        boxes.withColumn("_rows", F.explode("_rows"))
-        .withColumn("_columns", F.explode("_columns"))
-        .withColumn("_tile", _tile(F.col("_rows"), F.col("_columns")))
-        .drop("_per_axis", "_rows", "_columns")
+        boxes.withColumn("_row", F.explode(rows))
+        .withColumn("_column", F.explode(columns))
+        .withColumn("_tile", _tile(F.col("_row"), F.col("_column")))
+        .drop("_per_axis", "_row", "_column", *edges)
     )
     probes = (
-        points.where(position.latitude.isNotNull() & position.longitude.isNotNull())
+        points.where(all_known(*position))
         .withColumn("_per_axis", F.explode(F.lit(sorted(tiles_by_level)).cast("array<bigint>")))
-        .withColumn("_tile", _tile(_step(_clamp(position.latitude)), _step(_clamp(position.longitude))))
+        .withColumn("_tile", _tile(*(_step(_clamp(degrees)) for degrees in position)))
         .drop("_per_axis")
     )
     return probes.join(broadcast_if_small(index, sum(tiles_by_level.values())), "_tile").drop("_tile")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mastline.functions import ColumnOrName, column
+from mastline.functions import ColumnOrName, all_known, column
 from mastline.runtime import HOT_KEY_ROWS, materialize
 
 BLOCK_SECONDS = 300
@@ -91,6 +91,13 @@ class Timeline:
         """Place the rows so that grouping them by the key and more columns is as cheap as it can be."""
         return rows.repartition(*self.keys)
 
+    def tally(self, rows: DataFrame) -> DataFrame:
+        """Gather the rows and add ``copies``, the number of equal rows that each stands for.
+
+        Equal rows are merged only where there could be too many of them for one task.
+        """
+        return self.gather(rows).withColumn("copies", F.lit(1).cast("long"))
+
     def scan(self, rows: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
         """Add one column per fold, walking each key's rows by ``order``.
 
@@ -106,6 +113,9 @@ class BlockedTimeline(Timeline):
     def gather(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def tally(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
     def scan(self, rows: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
         block = [*self.keys, "_block"]
         rows = _with_values(rows, folds).withColumn("_block", F.floor(F.col(order[0]) / BLOCK_SECONDS))
@@ -133,36 +143,43 @@ def along_timelines(
     return ordinary.unionByName(compute(rows.where(is_hot), BlockedTimeline(keys)))
 
 
-def asof_join(probes: DataFrame, marks: DataFrame, keys: Sequence[str], *, back: int, ahead: int) -> DataFrame:
-    """Give each distinct probe the mark of the same key that is closest to it in time.
+def closest_marks(
+    events: DataFrame, keys: Sequence[str], *, back: int, ahead: int, highest_id_wins: bool = False
+) -> DataFrame:
+    """An as-of join: give each probe the mark of the same key that is closest to it in time.
 
-    Both sides have their time, in seconds, in ``at``. A mark is the struct ``mark``; it is eligible
-    from ``back`` seconds before the probe to ``ahead`` seconds after it, and the lowest wins a tie.
-    The probes come back with ``mark`` and ``offset``, the seconds from the probe to it, both null if
-    nothing is eligible. Probes and marks are merged in time order, never paired.
+    ``events`` holds both sides, told apart by ``is_probe``, each with a ``record_id`` and its time in
+    seconds, ``at``. A mark is eligible from ``back`` seconds before the probe to ``ahead`` seconds after
+    it, and the lowest id wins a tie unless told otherwise. Each probe comes back once, with the mark's
+    columns in the struct ``mark`` and the seconds to it in ``offset``; both are null without one. The
+    sides are merged in time order and never paired.
     """
-    matchable = F.col("at").isNotNull()
-    for key in keys:
-        matchable &= F.col(key).isNotNull()
-    # Probes that cannot match get a timeline each, so that null keys do not pile up in one.
-    asking = probes.withColumns({"_stray": F.when(~matchable, F.xxhash64("*")), "_is_probe": F.lit(True)})
-    offered = marks.where(matchable).select(*keys, "at", "mark", F.lit(False).alias("_is_probe"))
+    rank = F.bitwise_not("record_id") if highest_id_wins else F.col("record_id")
+    details = F.struct(*events.drop(*keys, "at", "is_probe").columns).alias("mark")
+    mark = F.when(~F.col("is_probe"), F.struct("at", F.bitwise_not(rank).alias("merit"), details))
 
-    def eligible(side: str) -> Column:
-        offset = F.col(f"{side}.at") - F.col("at")
-        choice = F.struct(F.abs(offset).alias("gap"), F.col(f"{side}.mark"), offset.alias("offset"))
-        return F.when(offset.between(-back, ahead), choice)
+    def eligible(side: Column) -> Column:
+        offset = side["at"] - F.col("at")
+        order = [F.abs(offset).alias("gap"), F.bitwise_not(side["merit"]).alias("rank")]
+        return F.when(offset.between(-back, ahead), F.struct(*order, side["mark"].alias("mark"), offset.alias("offset")))
 
     def closest(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        rows = timeline.gather(rows).groupBy(*asking.columns).agg(F.min("mark").alias("mark"))
-        timed = F.when(~F.col("_is_probe"), F.struct("at", "mark"))
-        rows = timeline.scan(rows, ["at", "_is_probe"], _before=last_known(timed), _after=next_known(timed))
-        best = F.least(eligible("_before"), eligible("_after"))
-        return rows.where("_is_probe").select(
-            *probes.columns, best["mark"].alias("mark"), best["offset"].alias("offset")
+        rows = timeline.scan(
+            timeline.tally(rows).withColumn("_rank", rank),
+            ["at", "is_probe", "_rank"],
+            _before=max_before(mark),
+            _after=next_known(mark),
+            _probe_before=previous(F.when(F.col("is_probe"), F.col("record_id"))),
         )
+        best = eligible(F.col("_before"))
+        best = F.least(best, eligible(F.col("_after"))) if ahead else best
+        probes = rows.where(F.col("is_probe") & ~F.col("_probe_before").eqNullSafe(F.col("record_id")))
+        return probes.select("record_id", *keys, "at", best["mark"].alias("mark"), best["offset"].alias("offset"))
 
-    return along_timelines(asking.unionByName(offered, allowMissingColumns=True), [*keys, "_stray"], closest)
+    # Probes that cannot match get a timeline each, so that null keys do not pile up in one.
+    matchable = all_known(*keys, "at")
+    events = events.where(F.col("is_probe") | matchable).withColumn("_stray", F.when(~matchable, F.col("record_id")))
+    return along_timelines(events, [*keys, "_stray"], closest)
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mastline.operators.buckets import Layout
-from mastline.runtime import small_frame
+from mastline.functions.buckets import Layout
+from mastline.runtime import cached, small_frame
 from mastline.sources.store import Partition, Store, Table, extended
 
 PARTITION = ["bucket_label", "load_id"]
@@ -37,7 +37,7 @@ class BucketedTable:
         self.layout = layout
         self.columns = schema.names[: -len(PARTITION)]
         self.hot = Table(store, name, schema, PARTITION, comment=json.dumps(asdict(layout)))
-        self.cold = Table(store.sibling("cold"), name, schema, PARTITION, "zstd")
+        self.cold = Table(store.sibling("cold"), name, schema, PARTITION, compression="zstd")
         if layout != (stored := _stored_layout(store, name)):
             raise ValueError(f"{self.hot.name} is laid out as {stored}, not as {layout}")
 
@@ -66,32 +66,39 @@ class BucketedTable:
             tier.drop(partition for partition in tier.partitions() - written if partition[1] == load_id)
 
     def add_new_records(self, rows: DataFrame) -> None:
-        """Store each ``record_id`` that the table does not hold yet, once. ``rows`` are read twice.
+        """Store those of the distinct ``rows`` whose ``record_id`` the table does not hold yet.
 
         Copies of a record share its time, so only the buckets that the rows touch are searched.
         """
-        buckets, lowest, highest = rows.agg(
-            F.collect_set(self.layout.label()), F.min("record_id"), F.max("record_id")
-        ).first()
-        if buckets:
+        load_id = uuid.uuid4().hex
+        if not self.buckets():
+            self.write(rows, load_id)
+            return
+        with cached(rows):
+            extent = rows.agg(F.collect_set(self.layout.label()), F.min("record_id"), F.max("record_id"))
+            buckets, lowest, highest = extent.first()
             known = self.read(buckets).select("record_id").where(F.col("record_id").between(lowest, highest))
-            self.write(rows.dropDuplicates(["record_id"]).join(known, "record_id", "left_anti"), uuid.uuid4().hex)
+            self.write(rows.join(known, "record_id", "left_anti"), load_id)
 
     def reserve(self, as_of: datetime, days_ahead: int) -> list[str]:
         """Register the empty buckets between the newest one and the horizon, and return their labels."""
-        starts = filter(None, map(self.layout.start_of, self.buckets()))
-        newest = small_frame(self.spark, [(max(starts, default=None),)], "newest timestamp_ntz")
+        newest = small_frame(self.spark, [(max(self._starts().values(), default=None),)], "newest timestamp_ntz")
         upcoming = newest.select(self.layout.upcoming(F.col("newest"), as_of, days_ahead)).first()[0]
         labels = [self.layout.label_of(start) for start in upcoming or []]
         self.hot.register((label, RESERVED) for label in labels)
         return labels
 
+    def overlapping(self, start: datetime, end: datetime) -> list[str]:
+        """The buckets that can hold rows from ``start`` up to and including ``end``."""
+        starts = self._starts()
+        first = max((moment for moment in starts.values() if moment <= start), default=start)
+        return sorted(label for label, moment in starts.items() if first <= moment <= end)
+
     def older_than(self, as_of: datetime, days: int | None) -> list[str]:
         """The dated buckets that start more than so many days before ``as_of``; none for no limit."""
         if days is None:
             return []
-        starts = {label: self.layout.start_of(label) for label in self.buckets()}
-        return sorted(label for label, start in starts.items() if start and start < as_of - timedelta(days=days))
+        return sorted(label for label, start in self._starts().items() if start < as_of - timedelta(days=days))
 
     def drop(self, buckets: Iterable[str]) -> None:
         """Remove whole buckets from both tiers."""
@@ -119,6 +126,9 @@ class BucketedTable:
         if damaged:
             raise RuntimeError(f"cold copies of {self.hot.name} differ from their hot rows: {sorted(damaged)}")
 
+    def _starts(self) -> dict[str, datetime]:
+        return {label: start for label in self.buckets() if (start := self.layout.start_of(label))}
+
     def _copy(self, partitions: set[Partition]) -> None:
         if partitions:
             self.cold.replace(self.hot.read(partitions), partitions)

@@ -2,15 +2,14 @@
 
 They are managed Parquet tables in a database of the session's catalog. Rows are replaced and removed
 with Spark's table commands only. Spark refuses to create a managed table over a folder that holds
-files, so a job cannot take over, and later delete, data that is not its own. Each table is meant
-to have one writer at a time.
+files, and a table that someone else created is refused here, so a job cannot take over and later
+delete data that is not its own. Each table is meant to have one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
@@ -20,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mastline.functions.text import sql_string, text_in
-from mastline.runtime import fresh_folder
+from mastline.runtime import cached, fresh_folder
 
 # The values of a table's partition columns, as text.
 Partition = tuple[str, ...]
 
+OWN_TABLE = "mastline.created"
+
 
 class Store:
     """A database in the session's catalog. It outlives the application if the catalog does."""
@@ -32,6 +33,7 @@ class Store:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = _identifier(database)
+        _suit_many_partitions(spark)
         place = f" LOCATION {sql_string(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}{place}")
 
@@ -61,7 +63,9 @@ class Table:
     """A table whose partitions are written, replaced and dropped whole. It is created if absent.
 
     The catalog holds partition values as text, which every metastore accepts; readers get the
-    declared types back.
+    declared types back. With ``gather``, a write first rebalances its rows, which gives a small partition
+    one file and still spreads a large one over many tasks. Tables that are written a partition or two
+    at a time can spare that shuffle.
     """
 
     def __init__(
@@ -70,12 +74,15 @@ class Table:
         name: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
+        *,
+        gather: bool = True,
         compression: str = "snappy",
         comment: str = "",
     ):
         self.spark = store.spark
         self.name = f"{store.database}.{_identifier(name)}"
         self.partition_by = list(partition_by)
+        self.gather = gather
         self.types = {field.name: field.dataType.simpleString() for field in _parsed(schema)}
         self._stored_types = {name: kind for name, kind in self.types.items() if name not in partition_by}
         self._stored_types |= dict.fromkeys(partition_by, "string")
@@ -84,8 +91,10 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
             f"OPTIONS (compression {sql_string(compression)}, partitionOverwriteMode 'dynamic') "
-            f"{layout} COMMENT {sql_string(comment)}"
+            f"{layout} COMMENT {sql_string(comment)} TBLPROPERTIES ('{OWN_TABLE}' = 'true')"
         )
+        if self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{OWN_TABLE}')").collect()[0].value != "true":
+            raise ValueError(f"{self.name} was not created by this library, which therefore will not write to it")
 
     def partitions(self) -> set[Partition]:
         """The registered partitions, empty ones included. No data is read."""
@@ -135,12 +144,10 @@ class Table:
         rows = _cast(rows, self._stored_types)
         written = set()
         if self.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             seen = Observation()
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", *self.partition_by) if self.gather else rows
             rows = rows.observe(seen, F.to_json(F.collect_set(F.array(*self.partition_by))).alias("values"))
-            with _FineTasks(rows.sparkSession):
-                rows.write.insertInto(self.name, overwrite=True)
+            rows.write.insertInto(self.name, overwrite=True)
             written = set(map(tuple, json.loads(seen.get["values"])))
         else:
             rows.write.insertInto(self.name, overwrite=True)
@@ -157,10 +164,12 @@ class RevisedTable:
     an update under the same revision number starts again from the rows that came before it.
     """
 
-    def __init__(self, store: Store, name: str, schema: StructType | str, slice_by: str | None = None):
+    def __init__(
+        self, store: Store, name: str, schema: StructType | str, slice_by: str | None = None, *, gather: bool = True
+    ):
         partition_by = [slice_by, "revision"] if slice_by else ["revision"]
         self.slice_by = slice_by
-        self._table = Table(store, name, extended(schema, "revision bigint"), partition_by)
+        self._table = Table(store, name, extended(schema, "revision bigint"), partition_by, gather=gather and bool(slice_by))
 
     def last_revision(self) -> int:
         """The number of the newest revision, or -1 if the table was never written."""
@@ -183,16 +192,16 @@ class RevisedTable:
         change: Callable[[DataFrame], DataFrame],
         slices: Iterable[object] | None = None,
         revision: int | None = None,
-    ) -> None:
-        """Replace the rows of the given slices, or of all, by ``change(those rows)``.
+    ) -> set[Partition]:
+        """Replace the rows of the given slices, or of all, by ``change(those rows)``, and return the slices written.
 
-        An update numbered below the newest revision was applied earlier and is ignored.
+        The new rows may also open slices that the table does not have yet. An update numbered below the newest revision was applied earlier and is ignored.
         """
         stored = self._table.partitions()
         last = max((int(partition[-1]) for partition in stored), default=-1)
         revision = last + 1 if revision is None else revision
         if revision < last:
-            return
+            return set()
         base = _newest(partition for partition in stored if int(partition[-1]) < revision)
         self._table.drop(partition for partition in stored - base if int(partition[-1]) < revision)
         if slices is not None:
@@ -200,21 +209,20 @@ class RevisedTable:
         else:
             touched = {partition[:-1] for partition in stored} if self.slice_by else {()}
         changed = change(self._read(base, touched)).withColumn("revision", F.lit(revision))
-        self._table.replace(changed, [(*key, revision) for key in touched])
+        written = self._table.replace(changed, [(*key, revision) for key in touched])
+        return touched | {partition[:-1] for partition in written}
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         revision: int | None = None,
-    ) -> list[str] | None:
-        """Upsert with ``combine(stored, changes)``, rewriting only the slices that ``changes`` touch.
-
-        Returns those slices, or None for a table that has none.
-        """
-        slices = distinct_values(changes, self.slice_by) if self.slice_by else None
-        self.update(lambda stored: combine(stored, changes), slices, revision)
-        return slices
+    ) -> set[Partition]:
+        """Upsert with ``combine(stored, changes)``, rewriting and returning only the slices that ``changes`` touch."""
+        if not (self.slice_by and self.slices()):
+            return self.update(lambda stored: combine(stored, changes), revision=revision)
+        with cached(changes):
+            return self.update(lambda stored: combine(stored, changes), distinct_values(changes, self.slice_by), revision)
 
     def _read(self, partitions: set[Partition], slices: Iterable[object] | None) -> DataFrame:
         if slices is not None:
@@ -233,34 +241,19 @@ def distinct_values(rows: DataFrame, partition_column: str) -> list[str]:
     return sorted(row[0] for row in rows.select(F.col(partition_column).cast("string")).distinct().collect())
 
 
-class _FineTasks:
-    """While a write is under way, keep Spark from merging its small tasks into one.
+def _suit_many_partitions(spark: SparkSession) -> None:
+    """Adjust two defaults, unless the session has its own values. Neither can change a result.
 
-    A write to many partitions costs by the file and not by the byte, so it should use every core.
+    A write to many partitions costs by the file and not by the byte, so small tasks should not be merged
+    into one. Listing those partitions needs a task per core and not a task per folder.
     """
-
-    KEY = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    _lock = threading.Lock()
-    _writers: dict[SparkSession, int] = {}
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-
-    def __enter__(self) -> None:
-        with self._lock:
-            if self.spark in self._writers:
-                self._writers[self.spark] += 1
-            elif self.spark.conf.get(self.KEY, None) is None:
-                self._writers[self.spark] = 1
-                self.spark.conf.set(self.KEY, "1k")
-
-    def __exit__(self, *error: object) -> None:
-        with self._lock:
-            if self.spark in self._writers:
-                self._writers[self.spark] -= 1
-                if not self._writers[self.spark]:
-                    del self._writers[self.spark]
-                    self.spark.conf.unset(self.KEY)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(spark.sparkContext.defaultParallelism, 8),
+    }
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def _identifier(name: str) -> str:

@@ -3,28 +3,51 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from mastline.functions.text import blank_to_null
+from mastline.sources.bucketed import PARTITION, BucketedTable
 from mastline.sources.schemas import FEED_TIMES, SCHEMAS
+from mastline.sources.store import Store
+
+CATALOG = "catalog:"
+
+# Columns that are only ever compared with fixed words. Left as stored, those filters reach the scan.
+KEYWORD_COLUMNS = {"entry_kind"}
 
 
 def blanks_to_null(rows: DataFrame) -> DataFrame:
     """Turn empty text into null. The source systems do not tell them apart; the operators expect null."""
-    return rows.withColumns({name: blank_to_null(name) for name, kind in rows.dtypes if kind == "string"})
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name not in KEYWORD_COLUMNS]
+    return rows.withColumns({name: blank_to_null(name) for name in texts})
 
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables below ``root``, each a Parquet file or folder called ``<name>.parquet``."""
+    """The input tables below ``root``, each a Parquet file or folder called ``<name>.parquet``.
+
+    A root of ``catalog:<database>`` names tables in the session's catalog instead. That is the way to
+    read a long history: Spark does not skip Parquet row groups by a time without a zone, but of a
+    bucketed table only the buckets of the ``period`` are opened.
+    """
 
     spark: SparkSession
     root: str
+    period: tuple[datetime, datetime] | None = None
 
     def raw(self, name: str) -> DataFrame:
-        """The table exactly as stored."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
+        """The table as stored. Rows outside the period may or may not be among them."""
+        if not self.root.startswith(CATALOG):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
+        database = self.root.removeprefix(CATALOG)
+        rows = self.spark.table(f"{database}.{name}")
+        if set(PARTITION) <= set(rows.columns):
+            table = BucketedTable.existing(Store(self.spark, database), name)
+            rows = table.read(self.period and table.overlapping(*self.period))
+        return rows.to(StructType.fromDDL(SCHEMAS[name]))
 
     def read(self, name: str, where: Column | None = None) -> DataFrame:
         """The table with empty text as null. ``where`` sees the stored text, so it reaches the scan."""
@@ -41,6 +64,8 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files, present and future, as a stream with empty text as null."""
+        if self.root.startswith(CATALOG):
+            raise ValueError("a stream is read from a folder of files, not from the catalog")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

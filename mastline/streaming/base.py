@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from mastline.functions import ColumnOrName, column
+from mastline.runtime import cached
 from mastline.sources.store import Partition, Store, Table, distinct_values, extended
 
 
@@ -33,7 +35,7 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, as in ``"10 minutes"``, or else stop at the end of the input."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.stream.writeStream.foreachBatch(self._process_cached).trigger(**trigger)
+        writer = self.stream.writeStream.foreachBatch(self.process).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self) -> Self:
@@ -41,13 +43,6 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self
 
-    def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
 
 class ArrivalLog:
     """Each distinct row of a stream, filed under its day and the batch that first brought it.
@@ -55,18 +50,21 @@ class ArrivalLog:
     Copies of a row share its day, so a batch is checked only against the days that it touches.
     """
 
-    def __init__(self, store: Store, name: str, schema: StructType | str, time: str, identity: Sequence[str]):
-        self.time = time
+    def __init__(self, store: Store, name: str, schema: StructType | str, time: ColumnOrName, identity: Sequence[str]):
+        self.day = column(time).cast("date")
         self.identity = list(identity)
         self.table = Table(store, name, extended(schema, "day date, batch_id bigint"), ["day", "batch_id"])
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log the rows of the batch that no earlier batch brought, and return them."""
-        rows = batch.withColumns({"day": F.col(self.time).cast("date"), "batch_id": F.lit(batch_id)})
+        rows = batch.distinct().withColumns({"day": self.day, "batch_id": F.lit(batch_id)})
         earlier = self._partitions_before(batch_id)
-        days = distinct_values(rows, "day") if earlier else []
-        known = self._read(partition for partition in earlier if partition[0] in days)
-        return self._read(self.table.replace(rows.distinct().join(known, self.identity, "left_anti")))
+        if not earlier:
+            return self._read(self.table.replace(rows))
+        with cached(rows):
+            days = distinct_values(rows, "day")
+            known = self._read(partition for partition in earlier if partition[0] in days)
+            return self._read(self.table.replace(rows.join(known, self.identity, "left_anti")))
 
     def since(self, first_day: date, before_batch: int) -> DataFrame:
         """The rows from ``first_day`` on that came before the given batch."""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from mastline.functions import all_known
 from mastline.functions.calls import duration
 from mastline.functions.clock import plus_seconds
-from mastline.jobs.bucketed import BucketedTable
-from mastline.jobs.intake import VOICE_DAYS
+from mastline.sources.bucketed import BucketedTable
+from mastline.functions.buckets import VOICE_DAYS
+from mastline.runtime import cached
 from mastline.operators.call_links import BURST_GAP_SECONDS, failed_attempts, merge_bursts
 from mastline.operators.lookups import connected_calls, with_site
 from mastline.operators.outages import ALARM, ALARM_SPAN, alarm_intervals
@@ -32,7 +33,7 @@ class VoiceIngestStream(StreamJob):
         self.voice = BucketedTable(store, "cdrs", cdrs.schema, VOICE_DAYS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.voice.add_new_records(batch)
+        self.voice.add_new_records(batch.distinct())
 
     def read(self) -> DataFrame:
         return self.voice.read()
@@ -46,29 +47,36 @@ class AlarmMatchStream(StreamJob):
         alarm_start timestamp_ntz, alarm_stop timestamp_ntz, batch_id bigint"""
 
     def __init__(self, store: Store, cdrs: DataFrame, alarms: DataFrame, cells: DataFrame):
-        ends = F.explode(F.array("event_date", plus_seconds("event_date", duration()))).alias("moment")
-        moments = with_site(cdrs.where(all_known("event_date")), cells).select("record_id", "site_id", "event_date", ends)
+        end_time = plus_seconds("event_date", duration())
+        calls = with_site(cdrs.where(all_known("event_date")), cells).select(
+            "record_id", "site_id", "event_date", end_time.alias("end_time")
+        )
         outages = alarm_intervals(alarms)
-        super().__init__(store, "alarm_matches", union_all([moments, outages]))
-        self.moments = ArrivalLog(store, "alarm_match_calls", moments.schema, "moment", ["record_id", "moment"])
+        super().__init__(store, "alarm_matches", union_all([calls, outages]))
+        last_moment = F.greatest("event_date", "end_time")
+        self.calls = ArrivalLog(store, "alarm_match_calls", calls.schema, last_moment, ["record_id"])
         self.outages = ArrivalLog(store, "alarm_match_alarms", outages.schema, "alarm_stop", ALARM)
-        self.matches = Table(store, "alarm_matches", self.SCHEMA, ["batch_id"])
+        self.matches = Table(store, "alarm_matches", self.SCHEMA, ["batch_id"], gather=False)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earliest_moment, earliest_start = batch.agg(F.min("moment"), F.min("alarm_start")).first()
-        new_moments = self.moments.add(batch.where(all_known("moment")).drop(*ALARM_SPAN), batch_id)
-        new_outages = self.outages.add(batch.where(all_known("alarm_start")).select(*ALARM), batch_id)
-        # A pair is found in the batch of whichever side came last. Older days cannot match and are not read.
-        sides = []
-        if earliest_moment:
-            sides.append((new_moments, self.outages.since(earliest_moment.date(), before_batch=batch_id + 1)))
-        if earliest_start and batch_id:
-            sides.append((self.moments.since(earliest_start.date(), before_batch=batch_id), new_outages))
-        if sides:
-            pairs = union_all(
-                overlap_join(moments, ("moment", "moment"), outages, ALARM_SPAN, "site_id") for moments, outages in sides
-            )
-            self.matches.replace(pairs.drop("moment").distinct().withColumn("batch_id", F.lit(batch_id)))
+        with cached(batch):
+            first_call, first_alarm = batch.agg(F.min(F.least("event_date", "end_time")), F.min("alarm_start")).first()
+            new_calls = self.calls.add(batch.where(all_known("record_id")).drop(*ALARM_SPAN), batch_id)
+            new_outages = self.outages.add(batch.where(all_known("alarm_start")).select(*ALARM), batch_id)
+        # A pair is found in the batch of whichever side came last. What ended earlier is not read.
+        found = []
+        if first_call:
+            found.append(self._match(new_calls, self.outages.since(first_call.date(), before_batch=batch_id + 1)))
+        if first_alarm and batch_id:
+            found.append(self._match(self.calls.since(first_alarm.date(), before_batch=batch_id), new_outages))
+        if found:
+            self.matches.replace(union_all(found).withColumn("batch_id", F.lit(batch_id)))
+
+    @staticmethod
+    def _match(calls: DataFrame, outages: DataFrame) -> DataFrame:
+        moments = calls.withColumn("moment", F.explode(F.array("event_date", "end_time")))
+        pairs = overlap_join(moments, ("moment", "moment"), outages, ALARM_SPAN, "site_id")
+        return pairs.drop("moment", "end_time").distinct()
 
     def read(self) -> DataFrame:
         return self.matches.read().drop("batch_id")

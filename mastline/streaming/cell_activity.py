@@ -20,8 +20,8 @@ from mastline.sources.store import RevisedTable, Store, Table
 from mastline.streaming.base import StreamJob
 
 SIGHTING_SCHEMA = """
-    feed string, msisdn string, lac bigint, cellid bigint, seen_at timestamp_ntz,
-    record_id bigint, imei string, rec_type int, day date, batch_id bigint"""
+    feed string, report_time timestamp_ntz, lac bigint, cellid bigint, msisdn string, seen_at timestamp_ntz,
+    record_id bigint, imei string, rec_type int, loaded_at timestamp_ntz, day date, batch_id bigint"""
 PROGRESS_SCHEMA = "feed string, report_time timestamp_ntz, loaded_until timestamp_ntz"
 
 
@@ -45,18 +45,15 @@ class CellActivityStream(StreamJob):
         on_time = self.windows.assign(records, "seen_at").where(~is_late())
         columns = ["feed", *WINDOW_CELL, "msisdn", "seen_at", "record_id", "imei", "rec_type", "loaded_at"]
         super().__init__(store, "cell_activity", on_time.select(*columns))
-        self.sightings = Table(store, "live_cell_sightings", SIGHTING_SCHEMA, ["day", "batch_id"])
+        self.sightings = Table(store, "live_cell_sightings", SIGHTING_SCHEMA, ["day", "feed", "batch_id"], gather=False)
         # One row per feed and open window. A published window leaves only its load time, under a null window.
         self.progress = RevisedTable(store, "live_cell_progress", PROGRESS_SCHEMA)
         self.report = Table(store, "live_cell_report", REPORT_SCHEMA, ["report_time"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        latest = F.max(F.struct("seen_at", "record_id", "imei", "rec_type")).alias("latest")
-        sightings = batch.groupBy("feed", *WINDOW_CELL, "msisdn").agg(latest).select("*", "latest.*")
-        self.sightings.replace(
-            sightings.withColumns({"day": F.col("report_time").cast("date"), "batch_id": F.lit(batch_id)})
-        )
-        arrived = batch.select("feed", "report_time", F.col("loaded_at").alias("loaded_until"))
+        placed = {"day": F.col("report_time").cast("date"), "batch_id": F.lit(batch_id)}
+        sightings = self.sightings.read(self.sightings.replace(batch.withColumns(placed)))
+        arrived = sightings.select("feed", "report_time", F.col("loaded_at").alias("loaded_until"))
         self.progress.update(lambda stored: _furthest(stored.unionByName(arrived)))
 
         progress = self.progress.read().collect()

@@ -71,7 +71,7 @@ class CallQualityStream(StreamJob):
         needed = ["event_date", "msisdn", *CELL, "rec_type", "mcz_duration", "az_duration", "cause_for_termination"]
         super().__init__(store, "call_quality", cdrs.select(*needed))
         self.clear_codes = clear_codes
-        self.quality = RevisedTable(store, "live_call_quality", QUALITY_SCHEMA, "mmonth")
+        self.quality = RevisedTable(store, "live_call_quality", QUALITY_SCHEMA, "mmonth", gather=False)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def add(stored: DataFrame, new: DataFrame) -> DataFrame:

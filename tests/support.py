@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -24,6 +27,36 @@ def at(clock: str = "00:00:00", day: int = 1, seconds: int = 0) -> datetime:
     return datetime.fromisoformat(f"2024-02-01 {clock}") + timedelta(days=day - 1, seconds=seconds)
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at(target: object, method: str, call: int = 1) -> Iterator[None]:
+    """Make the given call of a method raise :class:`Stopped` instead of running."""
+    original, calls = getattr(target, method), count(1)
+
+    def interrupted(*arguments: object, **options: object) -> object:
+        if next(calls) == call:
+            raise Stopped
+        return original(*arguments, **options)
+
+    with patch.object(target, method, interrupted):
+        yield
+
+
 def arrow_table(name: str, records: Iterable[dict]) -> pa.Table:
     """Rows of an input table. Columns left out are null, except for ids, which count up."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
@@ -59,12 +92,14 @@ def query(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(statement)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """The result has the statement's columns, types and rows, in any order."""
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
+    """The result has the statement's columns, types and rows, in any order. Returns the number of rows."""
     expected = query(data_dir, statement)
     types = [(name, DUCKDB_TYPES.get(str(kind), str(kind).lower())) for name, kind, *rest in expected.description]
     assert result.dtypes == types, (result.dtypes, types)
-    assert_same_rows(rows(result), expected.fetchall())
+    records = expected.fetchall()
+    assert_same_rows(map(tuple, result.collect()), records)
+    return len(records)
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
