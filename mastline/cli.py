@@ -14,9 +14,10 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame
 
 from mastline.functions.clock import parse_typed_time
-from mastline.runtime import build_session
+from mastline.runtime import build_session, remove_run_folder
 
-PLAN_MODULES = "activity quality tasks history complaints lifecycle hygiene network subscribers streams learning".split()
+PLAN_MODULES = """
+    activity quality tasks history complaints lifecycle hygiene network subscribers streams learning""".split()
 UNITS = {"m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -36,11 +37,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     plan, out = all_plans()[options.pop("plan")], options.pop("out")
     # Tables in a named database should outlive the application, which takes a metastore.
     settings = {"spark.sql.catalogImplementation": "hive"} if options.get("database") else {}
-    result = plan(build_session(settings=settings), **options)
-    if out:
-        result.write.parquet(out, mode="errorifexists")
-    else:
-        result.show()
+    spark = build_session(settings=settings)
+    try:
+        result = plan(spark, **options)
+        if out:
+            result.write.parquet(out, mode="errorifexists")
+        else:
+            result.show(truncate=60)
+    finally:
+        remove_run_folder(spark)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -53,7 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.name == "data_dir":
                 command.add_argument("data_dir", help="folder of the input tables")
             elif parameter.kind is parameter.KEYWORD_ONLY:
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter, types[parameter.name]))
+                flag = "--" + parameter.name.replace("_", "-")
+                command.add_argument(flag, **_option(parameter, types[parameter.name]))
         command.add_argument("--out", help="new folder for the result as Parquet; without it the first rows are shown")
     return parser
 

@@ -56,6 +56,9 @@ class Layout:
         ending = label.removeprefix(f"{self.prefix}_")
         return None if ending == UNDATED else datetime.strptime(ending, LABEL_FORMATS[self.period])
 
+    def end_of(self, start: datetime) -> datetime:
+        return start_of_month(start, 1) if self.period == "MONTH" else start + timedelta(minutes=self._minutes)
+
     def upcoming(self, newest: Column, as_of: datetime, days_ahead: int) -> Column:
         """The starts of the buckets after the ``newest`` one, up to the horizon; null if there are none.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastline.functions.clock import instant
-from mastline.functions.windows import Windows
+from mastline.functions.windows import Windows, is_late
 from mastline.jobs.feed_ledger import ARRIVAL_SCHEMA, FeedLedger
 from mastline.operators import activity
 from mastline.operators.readiness import FEED_FLAGS, READY
@@ -45,6 +45,10 @@ class ReportInputs:
         """The inputs as they stood at ``as_of``, so that repeating a scheduled run gives the same rows."""
         return self.with_feeds(lambda rows, time: rows.where(F.col("loaded_at") <= instant(as_of)))
 
+    def punctual(self, windows: Windows) -> ReportInputs:
+        """The inputs without the rows that came after their window had stopped waiting."""
+        return self.with_feeds(lambda rows, time: windows.assign(rows, time).where(~is_late()).drop("report_time"))
+
     def count(self, feed: str, windows: Windows) -> DataFrame:
         """The subscribers per window and cell according to one feed."""
         if feed == "location":

@@ -51,7 +51,7 @@ class HotspotJob:
 
     def __init__(self, store: Store, percentile: float = scoring.HOTSPOT_PERCENTILE):
         self.percentile = percentile
-        self.assignments = Table(store, "hotspot_assignments", HOTSPOT_SCHEMA, ["period_start"], gather=False)
+        self.assignments = Table(store, "hotspot_assignments", HOTSPOT_SCHEMA, ["period_start"])
 
     def run(self, complaints: DataFrame, cells: DataFrame, periods: Sequence[Period]) -> None:
         """Work through the periods that are not finished yet, in order.
@@ -68,19 +68,23 @@ class HotspotJob:
 
         period = _period_of(pending)
         in_range = complaints.where(within("registration_date", pending[0][0], pending[-1][1]) & period.isNotNull())
-        matches = materialize(wide_matches(in_range, cells).withColumn("period", period).select("*", "period.*").drop("period"))
+        if finished:
+            in_range = in_range.join(self.assignments.read(), "inquiry_id", "left_anti")
+        bounds = {name: period[name] for name in ("period_start", "period_end")}
+        matches = materialize(wide_matches(in_range, cells).withColumns(bounds))
         scores = materialize(scoring.scores_as_of(matches, F.col("period_end"), per=["period_start"]))
         best = materialize(scoring.best_matches(matches, scores, per=["period_start"]))
         for start, end in pending:
             this_period = F.col("period_start") == instant(start)
             earlier = self.assignments.read().select(F.col("site_id_agr").alias("site_id"))
-            field = best.where(this_period).select("e").union(earlier.join(scores.where(this_period), "site_id").select("e"))
+            rescored = earlier.join(scores.where(this_period), "site_id")
+            field = best.where(this_period).select("e").union(rescored.select("e"))
             assigned = scoring.hotspots(
                 complaints.where(within("registration_date", start, end)),
                 best.where(this_period),
                 scoring.hotspot_threshold(field, self.percentile),
             )
-            self.assignments.replace(assigned.withColumn("period_start", instant(start)), [start])
+            self.assignments.replace(assigned, period_start=start)
 
 
 def _period_of(periods: Sequence[Period]) -> Column:

@@ -13,7 +13,8 @@ from mastline.operators.mobility import handset_periods, handset_sightings
 from mastline.runtime import materialize
 from mastline.sources.store import RevisedTable, Store, Table
 
-SIGHTING_SCHEMA = "msisdn string, date_occurrence timestamp_ntz, record_id bigint, imei string, day date, load_id string"
+SIGHTING_SCHEMA = """
+    msisdn string, date_occurrence timestamp_ntz, record_id bigint, imei string, day date, load_id string"""
 PERIOD_SCHEMA = """
     msisdn string, period_no bigint, imei string, device_type string,
     valid_from timestamp_ntz, valid_to timestamp_ntz"""
@@ -32,12 +33,13 @@ class HandsetHistory:
 
     def merge(self, locations: DataFrame, devices: DataFrame) -> None:
         """Merge a load of location updates into the history. Merging it again leaves the periods as they are."""
-        placed = {"day": F.col("date_occurrence").cast("date"), "load_id": F.lit(uuid.uuid4().hex)}
-        loaded = self.sightings.replace(handset_sightings(locations).withColumns(placed))
+        new = handset_sightings(locations).withColumn("day", F.col("date_occurrence").cast("date"))
+        loaded = self.sightings.replace(new, load_id=uuid.uuid4().hex)
         if not loaded:
             return
         cuts = materialize(self.sightings.read(loaded).groupBy("msisdn").agg(F.min("date_occurrence").alias("cut")))
-        recent = self.sightings.read().where(F.col("day") >= min(day for day, load in loaded)).drop(*placed)
+        first_day = min(day for day, load_id in loaded)
+        recent = self.sightings.read().where(F.col("day") >= first_day).drop("day", "load_id")
         replayed = recent.join(cuts, "msisdn").where(F.col("date_occurrence") >= F.col("cut")).drop("cut")
 
         def corrected(stored: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mastline.functions.clock import start_of_month, within
 from mastline.operators.load_ledger import FEED_FIELDS, MERGED, TRANSFERRED, completeness, mark_months
 from mastline.operators.quality import QUALITY_SCHEMA, call_quality
+from mastline.sources.remote import RemoteTable
 from mastline.sources.schemas import SCHEMAS
 from mastline.sources.store import RevisedTable, Store, Table
 
@@ -22,7 +23,7 @@ class LoadLedger:
 
     def take_over(self, load_days: DataFrame) -> None:
         """Store the loader's current ledger, keeping the marks that earlier closes made."""
-        earlier = self.complete_fields() if self.table.last_revision() >= 0 else {}
+        earlier = {} if self.table.is_new() else self.complete_fields()
         for field in (MERGED, TRANSFERRED):
             load_days = mark_months(load_days, [month for month in earlier if field in earlier[month]], field)
         self.table.write(load_days)
@@ -42,12 +43,13 @@ class MonthlyClose:
 
     Every step replaces a whole month and is marked only after it has succeeded, so any step can
     be repeated. History lies in the database ``<database>_history``; create that beforehand to put it
-    on other storage.
+    on other storage. A ``remote`` table gets every published month as well.
     """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, remote: RemoteTable | None = None):
+        self.remote = remote
         self.ledger = LoadLedger(store)
-        self.buffer = Table(store, "call_quality_buffer", QUALITY_SCHEMA, ["mmonth"], gather=False)
+        self.buffer = Table(store, "call_quality_buffer", QUALITY_SCHEMA, ["mmonth"])
         self.history = Table(store.sibling("history"), "call_quality_history", QUALITY_SCHEMA, ["mmonth"], gather=False)
 
     def close(self, cdrs: DataFrame, clear_codes: DataFrame, as_of: datetime) -> None:
@@ -95,7 +97,7 @@ class MonthlyClose:
     def fill_buffer(self, cdrs: DataFrame, clear_codes: DataFrame, month: datetime) -> None:
         month = start_of_month(month)
         records = cdrs.where(within("event_date", month, start_of_month(month, 1)))
-        self.buffer.replace(call_quality(records, clear_codes), [month])
+        self.buffer.replace(call_quality(records, clear_codes), mmonth=month)
 
     def publish(self, month: datetime) -> None:
         """Replace the month in history by the buffered one, even if that has no rows; then empty the buffer.
@@ -104,7 +106,10 @@ class MonthlyClose:
         """
         month = start_of_month(month)
         if _holds(self.buffer, month):
-            self.history.replace(self.buffer.read([month]), [month])
+            buffered = self.buffer.read([month])
+            self.history.replace(buffered, mmonth=month)
+            if self.remote:
+                self.remote.replace(buffered, "mmonth", month)
             self.buffer.drop([month])
 
 

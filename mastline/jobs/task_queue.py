@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastline.functions import all_known
+from mastline.functions.buckets import SESSION_HOURS
 from mastline.functions.clock import start_of_hour
 from mastline.functions.text import text_in
 from mastline.functions.windows import Windows
-from mastline.functions.buckets import SESSION_HOURS
 from mastline.operators.tasks import DONE, READY, cycle, entries
 from mastline.primitives import union_all
 from mastline.runtime import small_frame
@@ -20,6 +20,7 @@ from mastline.sources.store import RevisedTable, Store
 TASK_SCHEMA = """
     entry_id bigint, report_name string, report_time timestamp_ntz, job_prefix string,
     status string, old_status string, dispatched boolean"""
+HOUR_TASK_SCHEMA = "hour timestamp_ntz, status string"
 
 ONE_HOUR = timedelta(hours=1)
 
@@ -44,7 +45,7 @@ class HourlyDataStats:
 
     def __init__(self, store: Store):
         self.spark = store.spark
-        self.tasks = RevisedTable(store, "data_stats_tasks", "hour timestamp_ntz, status string")
+        self.tasks = RevisedTable(store, "data_stats_tasks", HOUR_TASK_SCHEMA)
         self.stats = RevisedTable(
             store, "data_stats", "bucket_label string, msisdn string, session_count bigint, day date", "day"
         )
@@ -52,7 +53,7 @@ class HourlyDataStats:
     def enqueue(self, start: datetime, end: datetime) -> None:
         """Record a ready task for each whole clock hour up to ``end`` that has none yet."""
         ends = Windows.covering(start_of_hour(start), end, ONE_HOUR).ends
-        wanted = small_frame(self.spark, [(time - ONE_HOUR, READY) for time in ends], "hour timestamp_ntz, status string")
+        wanted = small_frame(self.spark, [(time - ONE_HOUR, READY) for time in ends], HOUR_TASK_SCHEMA)
         self.tasks.update(lambda stored: stored.unionByName(wanted.join(stored, "hour", "left_anti")))
 
     def pending(self) -> Windows:
@@ -79,6 +80,7 @@ class HourlyDataStats:
             .withColumns({"bucket_label": SESSION_HOURS.label(F.col("hour")), "day": F.col("hour").cast("date")})
         )
         other_hours = ~text_in("bucket_label", map(SESSION_HOURS.label_of, hours))
-        self.stats.update(lambda stored: union_all([stored.where(other_hours), counted]), {hour.date() for hour in hours})
+        days = {hour.date() for hour in hours}
+        self.stats.update(lambda stored: union_all([stored.where(other_hours), counted]), days)
         status = F.when(text_in("hour", hours), DONE).otherwise(F.col("status"))
         self.tasks.update(lambda stored: stored.withColumn("status", status))

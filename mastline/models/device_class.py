@@ -42,7 +42,8 @@ def phone_scores(feeds: Mapping[str, DataFrame], devices: DataFrame) -> DataFram
 
 def _behaviour(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """How much of each feed a subscriber produces, and through how many cells they move."""
-    visits = traffic(feeds).groupBy("msisdn", *CELL).agg(*(F.count_if(F.col("feed") == name).alias(name) for name in feeds))
+    per_feed = (F.count_if(F.col("feed") == name).alias(name) for name in feeds)
+    visits = traffic(feeds).groupBy("msisdn", *CELL).agg(*per_feed)
     records = sum(F.sum(name) for name in feeds)
     return visits.groupBy("msisdn").agg(
         *(F.log1p(F.sum(name)).alias(f"log_{name}") for name in feeds),

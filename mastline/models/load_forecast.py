@@ -42,7 +42,8 @@ def forecast_load(
 
     site_slots = loads.where(is_past).groupBy("site_id", slot.alias("slot")).agg(F.sum("actual").alias("slot_load"))
     sites = site_slots.groupBy("site_id").agg(F.sum("slot_load").alias("site_load"))
-    network = site_slots.groupBy("slot").agg((F.sum("slot_load") / F.lit(measured["network_load"])).alias("usual_share"))
+    usual_share = F.sum("slot_load") / F.lit(measured["network_load"])
+    network = site_slots.groupBy("slot").agg(usual_share.alias("usual_share"))
 
     share = (F.col("slot_load") + PRIOR_LOAD * F.col("usual_share")) / (F.col("site_load") + PRIOR_LOAD)
     occurrences = F.create_map(*(F.lit(value) for pair in windows_per_slot.items() for value in pair))[F.col("slot")]

@@ -21,7 +21,8 @@ def usage_profiles(locations: DataFrame, cells: DataFrame, clusters: int = 4, mi
     slot = F.floor(F.hour("date_occurrence") / SLOT_HOURS).alias("slot")
     updates = with_site(locations.where(all_known("date_occurrence")), cells).select("record_id", "site_id", slot)
     shares = (F.count_if(F.col("slot") == number) / F.count("*") for number in range(24 // SLOT_HOURS))
-    sites = updates.distinct().groupBy("site_id").agg(F.count("*").alias("update_count"), F.array(*shares).alias("profile"))
+    profile = F.array(*shares).alias("profile")
+    sites = updates.distinct().groupBy("site_id").agg(F.count("*").alias("update_count"), profile)
     sites = materialize(sites.where(F.col("update_count") >= min_updates))
     clusters = len(sites.select("profile").distinct().take(clusters))
     if clusters < 2:

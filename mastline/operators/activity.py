@@ -50,6 +50,8 @@ REPORT_COUNTS = [
     "others",
 ]
 
+FEED_COUNTS = {"location": "vlr_count", "data": "data_count", "voice": "voice_count"}
+
 _WINDOW_CELL_SCHEMA = "report_time timestamp_ntz, lac bigint, cellid bigint"
 FEED_SCHEMAS = {
     feed: ", ".join([_WINDOW_CELL_SCHEMA, *(f"{name} bigint" for name in counts)])
@@ -133,6 +135,14 @@ def merge_feeds(
     )
 
 
+def staleness(reported: DataFrame, known: DataFrame, count: str) -> DataFrame:
+    """Per window, one feed's subscribers as reported and as known by now, and the cells where they differ."""
+    both = union_all([reported.withColumnRenamed(count, "reported"), known.withColumnRenamed(count, "known")])
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("reported", "known")]
+    stale_cells = F.count_if(F.col("reported") != F.col("known")).alias("stale_cells")
+    return both.groupBy(*WINDOW_CELL).agg(*totals).groupBy("report_time").agg(*totals, stale_cells)
+
+
 def network_rollup(report: DataFrame) -> DataFrame:
     """Sum the cell report per window by site, by radio technology and for the whole network."""
     level = F.when(F.grouping("site_id") == 0, "site").when(F.grouping("bs_type") == 0, "technology")

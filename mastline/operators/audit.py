@@ -11,14 +11,23 @@ from mastline.functions.clock import seconds_between
 from mastline.functions.windows import Windows, is_late
 from mastline.operators.lookups import CELL, cell_inventory
 from mastline.primitives import union_all
+from mastline.runtime import materialize
 from mastline.sources.schemas import FEED_TIMES
 
+FEED_WINDOW = ["feed", "report_time"]
+BAND_SECONDS = 1024
+
 
 def traffic(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The columns that the feeds share, in one frame, with the table's name as ``feed``."""
     return union_all(
         rows.select(
-            F.lit(name).alias("feed"), "record_id", "msisdn", *CELL, F.col(FEED_TIMES[name]).alias("seen_at"), "loaded_at"
+            F.lit(name).alias("feed"),
+            "record_id",
+            "msisdn",
+            *CELL,
+            F.col(FEED_TIMES[name]).alias("seen_at"),
+            "loaded_at",
         )
         for name, rows in feeds.items()
     )
@@ -40,30 +49,43 @@ def unknown_cells(records: DataFrame, cells: DataFrame) -> DataFrame:
 def lateness(records: DataFrame, windows: Windows) -> DataFrame:
     """Per feed and window of :func:`traffic`, how many records came twice or too late, and their delays.
 
-    The exact percentile is read off a histogram of whole seconds, so the rows that are sorted for a
-    window do not grow with its traffic.
+    The exact percentile takes two passes. The first counts the records per band of delays, which shows the
+    bands that hold the two ranks around it; the second counts seconds within those bands only. No
+    window's records are ever sorted, however much of the traffic it has.
     """
-    feed_window = ["feed", "report_time"]
-    once = (
+    once = materialize(
         windows.assign(records, "seen_at")
-        .groupBy(*feed_window, "record_id", seconds_between("seen_at", "loaded_at").alias("delay"), is_late().alias("late"))
+        .withColumns({"delay": seconds_between("seen_at", "loaded_at"), "late": is_late()})
+        .groupBy(*FEED_WINDOW, "record_id", "delay", "late")
         .agg(F.count("*").alias("copies"))
-    )
-    histogram = once.groupBy(*feed_window, "delay").agg(
-        F.count("*").alias("records"),
+        .drop("record_id")
+    ).withColumn("band", F.floor(F.col("delay") / BAND_SECONDS))
+    in_band = [*FEED_WINDOW, "band"]
+    bands = once.groupBy(*in_band).agg(
+        F.count("*").alias("in_band"),
         F.sum(F.col("copies") - 1).alias("repeats"),
         F.count_if("late").alias("late_records"),
+        F.max("delay").alias("max_delay"),
     )
-    window = Window.partitionBy(*feed_window)
-    ranked = histogram.withColumns(
-        {
-            "up_to": F.sum("records").over(window.orderBy("delay")),
-            "position": 0.9 * (F.sum("records").over(window) - 1),
-        }
+    window = Window.partitionBy(*FEED_WINDOW)
+    totals = {
+        "records": F.sum("in_band").over(window),
+        "repeats": F.sum("repeats").over(window),
+        "late_records": F.sum("late_records").over(window),
+        "max_delay": F.max("max_delay").over(window),
+    }
+    rank = 0.9 * (F.col("records") - 1)
+    earlier = F.sum("in_band").over(window.orderBy("band")) - F.col("in_band")
+    deciding = bands.withColumns({**totals, "earlier": earlier}).where(
+        (F.col("earlier") <= F.ceil(rank)) & (F.col("earlier") + F.col("in_band") > F.floor(rank))
     )
-    below, above = (F.min(F.when(F.col("up_to") > rank("position"), F.col("delay"))) for rank in (F.floor, F.ceil))
-    return ranked.groupBy(*feed_window).agg(
-        *(F.sum(name).alias(name) for name in ("records", "repeats", "late_records")),
-        (below + (above - below) * (F.max("position") % 1)).alias("p90_delay"),
-        F.max("delay").alias("max_delay"),
+
+    seconds = once.join(materialize(deciding), in_band).groupBy(*in_band, *totals, "earlier", "delay").count()
+    up_to = F.col("earlier") + F.sum("count").over(Window.partitionBy(*in_band).orderBy("delay"))
+    below, above = (F.min(F.when(F.col("up_to") > whole(rank), F.col("delay"))) for whole in (F.floor, F.ceil))
+    return (
+        seconds.withColumn("up_to", up_to)
+        .groupBy(*FEED_WINDOW, *totals)
+        .agg((below + (above - below) * (rank % 1)).alias("p90_delay"))
+        .select(*FEED_WINDOW, "records", "repeats", "late_records", "p90_delay", "max_delay")
     )

@@ -78,7 +78,8 @@ def best_matches(matches: DataFrame, scores: DataFrame, per: Sequence[str] = ())
     """
     ranked = F.struct((-F.col("e")).alias("rank"), "site_id", "distance", "radius", "bearing", "e")
     scored = matches.join(scores, [*per, "site_id"])
-    return scored.groupBy(*per, "inquiry_id").agg(F.min(ranked).alias("best")).select(*per, "inquiry_id", "best.*").drop("rank")
+    best = scored.groupBy(*per, "inquiry_id").agg(F.min(ranked).alias("best"))
+    return best.select(*per, "inquiry_id", "best.*").drop("rank")
 
 
 def clusters(complaints: DataFrame, best: DataFrame) -> DataFrame:

@@ -57,6 +57,17 @@ def wide_matches(complaints: DataFrame, cells: DataFrame, wrap: bool = False) ->
     )
 
 
+def wrap_misses(complaints: DataFrame, cells: DataFrame) -> DataFrame:
+    """The sectors that lose complaints because :func:`narrow_matches` does not wrap at north, and how many."""
+    across_north = F.abs(F.col("bearing") - F.col("azimuth")) >= F.col("width") / 2
+    return (
+        _inside_beam(positioned(complaints), cells, wrap=True)
+        .groupBy("site_id", "lac", "cell_id")
+        .agg(F.count("*").alias("covered"), F.count_if(across_north).alias("missed"))
+        .where(F.col("missed") > 0)
+    )
+
+
 def uncovered_with_nearest_site(complaints: DataFrame, cells: DataFrame) -> DataFrame:
     """The complaints outside every sector's beam, each with the nearest site however far away it is."""
     points = positioned(complaints).select("inquiry_id", "lat", "lon")

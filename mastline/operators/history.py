@@ -18,7 +18,7 @@ from mastline.functions.clock import plus_seconds, to_seconds
 from mastline.operators.lookups import with_category
 from mastline.operators.outages import ALARM_SPAN, alarm_intervals
 from mastline.primitives import repeat_rows
-from mastline.primitives.intervals import flag_covered
+from mastline.primitives.intervals import flag_covered, overlap_join
 from mastline.primitives.timeline import Timeline, along_timelines, following, max_before, previous, sum_before
 
 # What the support desk's screen shows for a missing value, and for a call in or outside an outage.
@@ -108,10 +108,18 @@ def enrich(normalized: DataFrame, clear_codes: DataFrame, cells: DataFrame, devi
     return described.withColumn("tac", calls.tac("imei")).join(handsets, "tac", "left").fillna(placeholders).drop("tac")
 
 
-def flag_alarms(sited: DataFrame, alarms: DataFrame) -> DataFrame:
-    """Add ``alarms``: whether the call started or ended during an outage of its site."""
-    flagged = flag_covered(sited, ["start_time", "end_time"], alarm_intervals(alarms), ALARM_SPAN, "site_id", "alarms")
-    return flagged.withColumn("alarms", F.when(F.col("alarms"), OUTAGE).otherwise(NO_OUTAGE))
+def flag_alarms(sited: DataFrame, alarms: DataFrame, any_overlap: bool = False) -> DataFrame:
+    """Add ``alarms``: whether the call started or ended during an outage of its site.
+
+    With ``any_overlap``, an outage that lies wholly inside the call counts too.
+    """
+    outages, ends = alarm_intervals(alarms), ("start_time", "end_time")
+    flagged = flag_covered(sited, ends, outages, ALARM_SPAN, "site_id", "alarms")
+    if any_overlap:
+        overlaps = overlap_join(sited, ends, outages.distinct(), ALARM_SPAN, "site_id")
+        touched = overlaps.select("record_id", F.lit(True).alias("touched")).distinct()
+        flagged = flagged.join(touched, "record_id", "left").withColumn("alarms", F.coalesce("touched", "alarms"))
+    return flagged.withColumn("alarms", F.when(F.col("alarms"), OUTAGE).otherwise(NO_OUTAGE)).drop("touched")
 
 
 def with_site_problem(sited: DataFrame, site_problems: DataFrame) -> DataFrame:

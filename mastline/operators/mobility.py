@@ -35,14 +35,16 @@ def cell_stays(locations: DataFrame, max_gap_seconds: int = 3 * HOUR) -> DataFra
             F.count("*").alias("update_count"),
         )
 
-    placed = locations.where(all_known(*PLACEMENT)).select("msisdn", to_seconds("date_occurrence").alias("at"), "record_id", *CELL)
+    placed = locations.where(all_known(*PLACEMENT))
+    placed = placed.select("msisdn", to_seconds("date_occurrence").alias("at"), "record_id", *CELL)
     return along_timelines(placed, ["msisdn"], stays)
 
 
 def transition_flows(locations: DataFrame, windows: Windows) -> DataFrame:
     """Moves between cells from one window to the next, by the hour at which the later window starts."""
     # A subscriber has one row per window here, however many updates they sent.
-    whereabouts = last_seen(windows.assign(locations.where(all_known(*PLACEMENT)), "date_occurrence"), "date_occurrence")
+    placed = windows.assign(locations.where(all_known(*PLACEMENT)), "date_occurrence")
+    whereabouts = last_seen(placed, "date_occurrence")
     before = F.lag(F.struct("report_time", *CELL)).over(Window.partitionBy("msisdn").orderBy("report_time"))
     window_start = F.col("report_time") - windows.step
     moved = (F.col("before.lac") != F.col("lac")) | (F.col("before.cellid") != F.col("cellid"))
@@ -71,7 +73,9 @@ def handset_periods(sightings: DataFrame) -> DataFrame:
         rows = timeline.tally(rows).withColumn("at", to_seconds("date_occurrence"))
         rows = timeline.scan(rows, UPDATE_ORDER, imei_before=previous("imei"))
         changes = rows.where(~F.col("imei").eqNullSafe(F.col("imei_before")))
-        changes = timeline.scan(changes, UPDATE_ORDER, earlier=sum_before(F.lit(1)), valid_to=following("date_occurrence"))
+        changes = timeline.scan(
+            changes, UPDATE_ORDER, earlier=sum_before(F.lit(1)), valid_to=following("date_occurrence")
+        )
         return changes.select(
             "msisdn",
             (F.col("earlier") + 1).alias("period_no"),

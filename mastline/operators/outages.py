@@ -79,7 +79,8 @@ def daily_availability(alarms: DataFrame, cells: DataFrame, first_day: date, las
             F.sum(F.greatest(stop - F.greatest(start, "down_until"), F.lit(0))).alias("outage_seconds"),
         )
     )
-    site_days = cells.select("site_id").distinct().where(first <= last).withColumn("day", F.explode(F.sequence(first, last)))
+    days = F.when(first <= last, F.sequence(first, last))
+    site_days = cells.select("site_id").distinct().withColumn("day", F.explode(days))
     return (
         site_days.join(downtime, ["site_id", "day"], "left")
         .fillna(0)

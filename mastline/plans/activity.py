@@ -14,6 +14,7 @@ from mastline.jobs.feed_ledger import FeedLedger
 from mastline.operators import activity, readiness
 from mastline.operators.tasks import entries
 from mastline.plans.defaults import PERIOD_END, PERIOD_START, REPORT_RUN
+from mastline.primitives import union_all
 from mastline.runtime import materialize
 from mastline.sources.store import Store
 from mastline.sources.tables import Tables
@@ -146,6 +147,21 @@ def report_gaps(
     return readiness.gaps(readiness.feed_arrivals(task_log), names, Windows.ending_between(start, end, step))
 
 
+def report_staleness(
+    spark: SparkSession, data_dir: str, *, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Tell how much late records have changed each feed's counts, and so which windows are worth recollecting."""
+    windows = Windows.covering(start, end)
+    known = ReportInputs.read(Tables(spark, data_dir, windows.period))
+    reported = known.punctual(windows)
+
+    def compare(feed: str) -> DataFrame:
+        counts = reported.count(feed, windows), known.count(feed, windows)
+        return activity.staleness(*counts, activity.FEED_COUNTS[feed]).select(F.lit(feed).alias("feed"), "*")
+
+    return union_all(map(compare, activity.FEED_COUNTS))
+
+
 def network_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the cell report up to sites, radio technologies and the whole network."""
     return activity.network_rollup(ReportInputs.read(Tables(spark, data_dir)).report(Windows()))

@@ -39,6 +39,11 @@ def sector_match_wide(
     return coverage.wide_matches(complaints, tables.read("cells"), wrap)
 
 
+def sector_wrap_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per north-facing sector, the complaints in its beam that the unwrapped narrow match misses."""
+    return coverage.wrap_misses(*Tables(spark, data_dir).each("complaints", "cells"))
+
+
 def site_grid_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each outdoor site the highest business priority among the map boxes that hold it."""
     return coverage.site_priorities(*Tables(spark, data_dir).each("cells", "grid"))
@@ -69,6 +74,18 @@ def site_score_accumulate(
     return book.table.read()
 
 
+def add_site_scores(
+    spark: SparkSession, data_dir: str, *, database: str, batch: int, start: datetime, end: datetime
+) -> DataFrame:
+    """Upsert the scores of one period's complaints, aged to its end, as the numbered batch."""
+    tables = Tables(spark, data_dir, (start, end))
+    complaints = tables.read("complaints", within("registration_date", start, end))
+    matches = coverage.narrow_matches(complaints, tables.read("cells"), end)
+    book = ScoreBook(Store.open(spark, database))
+    book.add(scoring.weighted_scores(matches, site_grid_priority(spark, data_dir)), batch)
+    return book.table.read()
+
+
 def site_score_asof(
     spark: SparkSession, data_dir: str, *, start: datetime = PERIOD_START, as_of: datetime = PERIOD_END
 ) -> DataFrame:

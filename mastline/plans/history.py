@@ -63,9 +63,9 @@ def cdr_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.enrich(cdr_normalize(spark, data_dir), *dimensions).select(*ENRICHED_COLUMNS)
 
 
-def call_alarm_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the calls that start or end during an outage alarm at their site."""
-    flagged = history.flag_alarms(_sited_calls(spark, data_dir), Tables(spark, data_dir).read("alarms"))
+def call_alarm_overlap(spark: SparkSession, data_dir: str, *, any_overlap: bool = False) -> DataFrame:
+    """Flag the calls that start or end during an outage alarm at their site, or that overlap one at all."""
+    flagged = history.flag_alarms(_sited_calls(spark, data_dir), Tables(spark, data_dir).read("alarms"), any_overlap)
     return flagged.select("record_id", "site_id", "start_time", "end_time", "alarms")
 
 

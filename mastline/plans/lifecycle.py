@@ -12,15 +12,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastline.functions.buckets import COMPLAINT_MONTHS, SESSION_HOURS, VOICE_DAYS, Layout
 from mastline.functions.text import text_in
-from mastline.sources.bucketed import BucketedTable
 from mastline.jobs.intake import SwitchFileIngest
 from mastline.jobs.maintenance import POLICY_SCHEMA, Maintenance, policy_layout
-from mastline.functions.buckets import COMPLAINT_MONTHS, SESSION_HOURS, VOICE_DAYS, Layout
 from mastline.operators.buckets import bucket_coverage
 from mastline.plans.defaults import HOUSEKEEPING_RUN
 from mastline.primitives import union_all
 from mastline.runtime import materialize, side_by_side, small_frame
+from mastline.sources.bucketed import BucketedTable
 from mastline.sources.store import Store
 from mastline.sources.switch_files import read_switch_files
 from mastline.sources.tables import Tables
@@ -100,7 +100,27 @@ def retention_purge(
         expired += labels
     counts = before.join(row_counts("rows_kept"), bucket, "left").fillna(0)
     removed = F.col("rows_before") - F.col("rows_kept")
-    return counts.select(*bucket, text_in("bucket_label", expired).alias("expired"), "rows_kept", removed.alias("rows_removed"))
+    is_expired = text_in("bucket_label", expired)
+    return counts.select(*bucket, is_expired.alias("expired"), "rows_kept", removed.alias("rows_removed"))
+
+
+def expire_buckets(
+    spark: SparkSession,
+    *,
+    database: str,
+    table: str,
+    as_of: datetime,
+    keep_days: int,
+    by_end: bool = False,
+    apply: bool = False,
+) -> DataFrame:
+    """List the expired buckets of a stored table with their rows, and drop them only if told to ``apply``."""
+    stored = BucketedTable.existing(Store.open(spark, database), table)
+    expired = stored.older_than(as_of, keep_days, by_end)
+    counts = materialize(stored.read(expired).groupBy("bucket_label").agg(F.count("*").alias("row_count")))
+    if apply:
+        stored.drop(expired)
+    return counts
 
 
 def cold_archive(
@@ -141,6 +161,11 @@ def partition_maintenance(
     return Maintenance(store).run(policies, as_of)
 
 
+def maintain_tables(spark: SparkSession, *, database: str, policy_table: str, as_of: datetime) -> DataFrame:
+    """Add, drop and archive the buckets of tables that are already stored; the nightly run."""
+    return Maintenance(Store.open(spark, database)).run(spark.table(policy_table), as_of)
+
+
 def ingest_switch_files(
     spark: SparkSession, data_dir: str, *, quoted_line_breaks: bool = False, database: str | None = None
 ) -> DataFrame:
@@ -152,6 +177,14 @@ def ingest_switch_files(
     )
 
 
+def unused_folders(spark: SparkSession, *, database: str) -> DataFrame:
+    """List the folders whose rows have left a database's tables, for the owner of the storage to delete.
+
+    Run it while no job writes to the database: a write that is under way is not in use yet either.
+    """
+    return small_frame(spark, [(folder,) for folder in Store(spark, database).unused_folders()], "folder string")
+
+
 def _load(store: Store, data_dir: str, layouts: Mapping[str, Layout], load_id: str) -> dict[str, BucketedTable]:
     def load(name: str) -> BucketedTable:
         rows = Tables(store.spark, data_dir).raw(name)

@@ -18,6 +18,7 @@ from mastline.sources.store import Store
 from mastline.sources.tables import Tables
 from mastline.streaming.calls import AlarmMatchStream, DropAlertStream, RetryBurstStream, VoiceIngestStream
 from mastline.streaming.cell_activity import CellActivityStream
+from mastline.streaming.monitor import hourly_arrivals
 from mastline.streaming.totals import CallQualityStream, FeedReadinessStream, PresenceStream, SiteScoreStream
 
 # A long backlog is worked off in batches of at most this many files per table.
@@ -111,3 +112,12 @@ def stream_retry_bursts(
     """Detect bursts of repeated failed call attempts per subscriber."""
     cdrs = Tables(spark, data_dir).stream("cdrs", files_per_batch)
     return RetryBurstStream(Store.open(spark, database), cdrs).catch_up().read()
+
+
+def stream_feed_arrivals(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
+    """Count what each feed delivers per hour, and how much of it late; the last two hours stay open."""
+    folder = f"{Store.open(spark, database).location}/_feed_arrivals"
+    arrivals = hourly_arrivals({name: Tables(spark, data_dir).stream(name) for name in FEED_TIMES})
+    writer = arrivals.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/checkpoint")
+    writer.start(f"{folder}/rows", format="parquet").awaitTermination()
+    return spark.read.schema(arrivals.schema).parquet(f"{folder}/rows")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastline.functions.clock import instant
+from mastline.functions.clock import instant, within
 from mastline.functions.windows import Windows
 from mastline.jobs.handset_history import HandsetHistory
 from mastline.operators import call_links, mobility
@@ -58,6 +58,16 @@ def handset_change_history(
     return history.periods.read()
 
 
+def merge_handset_load(
+    spark: SparkSession, data_dir: str, *, database: str, loaded_from: datetime, loaded_until: datetime
+) -> DataFrame:
+    """Merge the location updates that were loaded within a range of time into the stored handset history."""
+    locations, devices = Tables(spark, data_dir).each("locations", "devices")
+    history = HandsetHistory(Store.open(spark, database))
+    history.merge(locations.where(within("loaded_at", loaded_from, loaded_until)), devices)
+    return history.periods.read()
+
+
 def shared_handset_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group subscribers connected through shared handsets, to spot multi-SIM users and SIM boxes."""
     return mobility.shared_handsets(Tables(spark, data_dir).read("locations"))

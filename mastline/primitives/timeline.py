@@ -161,7 +161,8 @@ def closest_marks(
     def eligible(side: Column) -> Column:
         offset = side["at"] - F.col("at")
         order = [F.abs(offset).alias("gap"), F.bitwise_not(side["merit"]).alias("rank")]
-        return F.when(offset.between(-back, ahead), F.struct(*order, side["mark"].alias("mark"), offset.alias("offset")))
+        choice = F.struct(*order, side["mark"].alias("mark"), offset.alias("offset"))
+        return F.when(offset.between(-back, ahead), choice)
 
     def closest(rows: DataFrame, timeline: Timeline) -> DataFrame:
         rows = timeline.scan(

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from typing import Any, TypeVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_RUN_FOLDER = f"mastline-{uuid.uuid4().hex}"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -30,6 +33,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where a later step would have liked to keep its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs with many steps, and every batch of a stream, generate the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -82,8 +87,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path below this application's part of the shared folder that does not exist yet."""
-    return f"{shared_folder(spark)}/mastline-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """A path that does not exist yet, in the folder that this run makes for itself in the shared one."""
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+def remove_run_folder(spark: SparkSession) -> None:
+    """Delete this run's intermediate data and trial databases, once its results have been used."""
+    files, path = file_system(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+    files.delete(path, True)
+
+
+def file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a location, and the location as a path in it."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

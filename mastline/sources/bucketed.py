@@ -37,7 +37,7 @@ class BucketedTable:
         self.layout = layout
         self.columns = schema.names[: -len(PARTITION)]
         self.hot = Table(store, name, schema, PARTITION, comment=json.dumps(asdict(layout)))
-        self.cold = Table(store.sibling("cold"), name, schema, PARTITION, compression="zstd")
+        self.cold = Table(store.sibling("cold"), name, schema, PARTITION, gather=False, compression="zstd")
         if layout != (stored := _stored_layout(store, name)):
             raise ValueError(f"{self.hot.name} is laid out as {stored}, not as {layout}")
 
@@ -60,8 +60,7 @@ class BucketedTable:
 
     def write(self, rows: DataFrame, load_id: str) -> None:
         """Store the rows in their buckets. Writing a load again replaces it."""
-        labelled = rows.withColumns({"bucket_label": self.layout.label(), "load_id": F.lit(load_id)})
-        written = self.hot.replace(labelled)
+        written = self.hot.replace(rows.withColumn("bucket_label", self.layout.label()), load_id=load_id)
         for tier in (self.cold, self.hot):
             tier.drop(partition for partition in tier.partitions() - written if partition[1] == load_id)
 
@@ -90,15 +89,19 @@ class BucketedTable:
 
     def overlapping(self, start: datetime, end: datetime) -> list[str]:
         """The buckets that can hold rows from ``start`` up to and including ``end``."""
-        starts = self._starts()
-        first = max((moment for moment in starts.values() if moment <= start), default=start)
-        return sorted(label for label, moment in starts.items() if first <= moment <= end)
+        starts = self._starts().items()
+        return sorted(label for label, opens in starts if opens <= end and self.layout.end_of(opens) > start)
 
-    def older_than(self, as_of: datetime, days: int | None) -> list[str]:
-        """The dated buckets that start more than so many days before ``as_of``; none for no limit."""
+    def older_than(self, as_of: datetime, days: int | None, by_end: bool = False) -> list[str]:
+        """The dated buckets that start more than so many days before ``as_of``; none for no limit.
+
+        The last of them may hold younger rows too. With ``by_end`` it is left out.
+        """
         if days is None:
             return []
-        return sorted(label for label, start in self._starts().items() if start < as_of - timedelta(days=days))
+        limit = as_of - timedelta(days=days)
+        old = {label: start for label, start in self._starts().items() if start < limit}
+        return sorted(label for label, start in old.items() if not by_end or self.layout.end_of(start) <= limit)
 
     def drop(self, buckets: Iterable[str]) -> None:
         """Remove whole buckets from both tiers."""
@@ -113,7 +116,7 @@ class BucketedTable:
         self.finish_moves()
 
     def copy_to_cold(self, buckets: Iterable[str]) -> None:
-        """The first half of a move: compact and compress the buckets' hot rows into the cold tier."""
+        """The first half of a move: compress the buckets' hot rows into the cold tier, without a shuffle."""
         self._copy(_in_buckets(self.hot.partitions(), buckets))
 
     def finish_moves(self) -> None:

@@ -1,9 +1,12 @@
 """The tables that jobs keep between steps and between runs.
 
-They are managed Parquet tables in a database of the session's catalog. Rows are replaced and removed
-with Spark's table commands only. Spark refuses to create a managed table over a folder that holds
-files, and a table that someone else created is refused here, so a job cannot take over and later
-delete data that is not its own. Each table is meant to have one writer at a time.
+They are external Parquet tables in a database of the session's catalog. Nothing is overwritten in
+place: a write goes to a new folder, and only when it is complete does the catalog point the
+partitions at it. A failed write is therefore never seen.
+
+When rows are dropped or replaced, their files are deleted if this application wrote them. Files of
+earlier runs only leave the table; :meth:`Store.unused_folders` lists them for whoever owns the
+storage. Each table is meant to have one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,12 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mastline.functions.text import sql_string, text_in
-from mastline.runtime import cached, fresh_folder
+from mastline.runtime import cached, file_system, fresh_folder
 
 # The values of a table's partition columns, as text.
 Partition = tuple[str, ...]
 
 OWN_TABLE = "mastline.created"
+# The characters that Spark percent-encodes in the name of a partition's folder.
+ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+# For each table, the folders that this process wrote its partitions to. Only these are ever deleted.
+_written_in_this_run: dict[str, dict[Partition, str]] = {}
 
 
 class Store:
@@ -36,6 +44,7 @@ class Store:
         _suit_many_partitions(spark)
         place = f" LOCATION {sql_string(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}{place}")
+        self.location = unquote(spark.catalog.getDatabase(self.database).locationUri).rstrip("/")
 
     @classmethod
     def open(cls, spark: SparkSession, database: str | None = None) -> Store:
@@ -44,13 +53,9 @@ class Store:
             return cls(spark, database)
         return cls(spark, f"mastline_{uuid.uuid4().hex}", fresh_folder(spark, "store"))
 
-    @property
-    def location(self) -> str:
-        return unquote(self.spark.catalog.getDatabase(self.database).locationUri)
-
     def sibling(self, suffix: str) -> Store:
         """The database ``<this one>_<suffix>``. It is created beside this one unless it exists elsewhere."""
-        return Store(self.spark, f"{self.database}_{suffix}", f"{self.location.rstrip('/')}_{suffix}")
+        return Store(self.spark, f"{self.database}_{suffix}", f"{self.location}_{suffix}")
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of an unpartitioned table, and return the stored rows."""
@@ -58,6 +63,14 @@ class Store:
         table.replace(rows)
         return table.read()
 
+    def unused_folders(self) -> list[str]:
+        """The folders of data files that no table uses: dropped and replaced rows, and unfinished writes."""
+        listing = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        files = set(listing.load(self.location).inputFiles())
+        for table in self.spark.sql(f"SHOW TABLES IN {self.database}").where("NOT isTemporary").collect():
+            files -= set(self.spark.table(f"{self.database}.{table.tableName}").inputFiles())
+        return sorted({unquote(file.rpartition("/")[0]) for file in files})
+
 
 class Table:
     """A table whose partitions are written, replaced and dropped whole. It is created if absent.
@@ -83,21 +96,20 @@ class Table:
         self.name = f"{store.database}.{_identifier(name)}"
         self.partition_by = list(partition_by)
         self.gather = gather
+        self.compression = compression
         self.types = {field.name: field.dataType.simpleString() for field in _parsed(schema)}
-        self._stored_types = {name: kind for name, kind in self.types.items() if name not in partition_by}
-        self._stored_types |= dict.fromkeys(partition_by, "string")
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in self._stored_types.items())
-        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
-            f"OPTIONS (compression {sql_string(compression)}, partitionOverwriteMode 'dynamic') "
-            f"{layout} COMMENT {sql_string(comment)} TBLPROPERTIES ('{OWN_TABLE}' = 'true')"
-        )
-        if self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{OWN_TABLE}')").collect()[0].value != "true":
+        self._stored_types = self.types | dict.fromkeys(partition_by, "string")
+        self._root = f"{store.location}/{name}"
+        self._own_folders = _written_in_this_run.setdefault(self._root, {})
+        if not self.spark.catalog.tableExists(self.name):
+            self._create(comment)
+        elif self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{OWN_TABLE}')").collect()[0].value != "true":
             raise ValueError(f"{self.name} was not created by this library, which therefore will not write to it")
 
     def partitions(self) -> set[Partition]:
         """The registered partitions, empty ones included. No data is read."""
+        if not self.partition_by:
+            return {()}
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {tuple(unquote(part.split("=", 1)[1]) for part in row[0].split("/")) for row in listed}
 
@@ -110,50 +122,85 @@ class Table:
         return _cast(rows, self.types)
 
     def append(self, rows: DataFrame) -> None:
-        _cast(rows, self._stored_types).write.insertInto(self.name)
+        """Add rows to an unpartitioned table."""
+        _cast(rows, self.types).write.insertInto(self.name)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[object] = ()) -> set[Partition]:
+    def replace(self, rows: DataFrame, partitions: Iterable[object] = (), **fixed: object) -> set[Partition]:
         """Replace the partitions in which ``rows`` lie, and return them.
 
-        Those of ``partitions`` that get no rows are left registered and empty. A table without
-        partition columns is replaced whole.
+        Those of ``partitions`` that get no rows are left registered and empty. ``fixed`` gives one value
+        for all rows to the last partition columns. An unpartitioned table is replaced whole.
         """
-        written = self._overwrite(rows)
-        emptied = _as_partitions(partitions) - written
-        self.drop(emptied)
-        self.register(emptied)
+        varying = self.partition_by[: len(self.partition_by) - len(fixed)]
+        ending = tuple(str(fixed[column]) for column in self.partition_by[len(varying) :])
+        folder = self._new_folder()
+        stored_types = {column: kind for column, kind in self._stored_types.items() if column not in fixed}
+        written = {values + ending for values in self._write(_cast(rows, stored_types), varying, folder)}
+        self._point_to(
+            {
+                partition: "/".join([folder, *map(_folder_name, varying, partition)])
+                for partition in written | _as_partitions(partitions)
+            }
+        )
         return written
 
     def register(self, partitions: Iterable[object]) -> None:
         """Add empty partitions; those that exist stay as they are."""
-        if specs := self._specs(partitions):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(specs)}")
+        self._point_to({partition: self._new_folder() for partition in _as_partitions(partitions) - self.partitions()})
 
     def drop(self, partitions: Iterable[object]) -> None:
         """Remove partitions with their rows; an absent one is no error."""
-        if specs := self._specs(partitions):
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
-
-    def _specs(self, partitions: Iterable[object]) -> list[str]:
-        def spec(values: Partition) -> str:
-            return ", ".join(f"{name} = {sql_string(value)}" for name, value in zip(self.partition_by, values))
-
-        return [f"PARTITION ({spec(values)})" for values in sorted(_as_partitions(partitions))]
-
-    def _overwrite(self, rows: DataFrame) -> set[Partition]:
-        rows = _cast(rows, self._stored_types)
-        written = set()
-        if self.partition_by:
-            seen = Observation()
-            rows = rows.hint("rebalance", *self.partition_by) if self.gather else rows
-            rows = rows.observe(seen, F.to_json(F.collect_set(F.array(*self.partition_by))).alias("values"))
-            rows.write.insertInto(self.name, overwrite=True)
-            written = set(map(tuple, json.loads(seen.get["values"])))
-        else:
-            rows.write.insertInto(self.name, overwrite=True)
-        # A stream writes through a session of its own, which leaves this one's file list stale.
-        self.spark.catalog.refreshTable(self.name)
-        return written
+        partitions = _as_partitions(partitions)
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._spec, sorted(partitions)))}")
+            self._delete_own_folders(partitions)
+
+    def _create(self, comment: str) -> None:
+        files, root = file_system(self.spark, self._root)
+        if files.exists(root):
+            raise ValueError(f"{self._root} exists, but the catalog has no table {self.name}; is it persistent?")
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in self._stored_types.items())
+        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} COMMENT {sql_string(comment)} "
+            f"LOCATION {sql_string(self._new_folder())} TBLPROPERTIES ('{OWN_TABLE}' = 'true')"
+        )
+
+    def _new_folder(self) -> str:
+        return f"{self._root}/{uuid.uuid4().hex}"
+
+    def _spec(self, partition: Partition) -> str:
+        values = ", ".join(f"{column} = {sql_string(value)}" for column, value in zip(self.partition_by, partition))
+        return f"PARTITION ({values})" if values else ""
+
+    def _write(self, rows: DataFrame, varying: list[str], folder: str) -> set[Partition]:
+        """Write the rows to a new folder, and return the values that they have in the ``varying`` columns."""
+        if not varying:
+            rows.write.parquet(folder, compression=self.compression)
+            return {()}
+        seen = Observation()
+        rows = rows.hint("rebalance", *varying) if self.gather else rows
+        rows = rows.observe(seen, F.to_json(F.collect_set(F.array(*varying))).alias("values"))
+        rows.write.parquet(folder, partitionBy=varying, compression=self.compression)
+        return set(map(tuple, json.loads(seen.get["values"])))
+
+    def _point_to(self, folders: dict[Partition, str]) -> None:
+        """Switch partitions to the new folders that this run has just made for them."""
+        existing = folders.keys() & self.partitions()
+        for partition in sorted(existing):
+            location = sql_string(folders[partition])
+            self.spark.sql(f"ALTER TABLE {self.name} {self._spec(partition)} SET LOCATION {location}")
+        if added := sorted(folders.keys() - existing):
+            specs = (f"{self._spec(partition)} LOCATION {sql_string(folders[partition])}" for partition in added)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(specs)}")
+        self._delete_own_folders(existing)
+        self._own_folders.update(folders)
+
+    def _delete_own_folders(self, partitions: set[Partition]) -> None:
+        """Delete the files of partitions that left the table, as far as this run wrote them."""
+        for partition in partitions & self._own_folders.keys():
+            files, folder = file_system(self.spark, self._own_folders.pop(partition))
+            files.delete(folder, True)
 
 
 class RevisedTable:
@@ -169,11 +216,11 @@ class RevisedTable:
     ):
         partition_by = [slice_by, "revision"] if slice_by else ["revision"]
         self.slice_by = slice_by
-        self._table = Table(store, name, extended(schema, "revision bigint"), partition_by, gather=gather and bool(slice_by))
+        self._table = Table(store, name, extended(schema, "revision bigint"), partition_by, gather=gather)
 
-    def last_revision(self) -> int:
-        """The number of the newest revision, or -1 if the table was never written."""
-        return max((int(partition[-1]) for partition in self._table.partitions()), default=-1)
+    def is_new(self) -> bool:
+        """Whether the table was never written."""
+        return not self._table.partitions()
 
     def slices(self) -> list[str]:
         """The values of the slice column that were ever written, as text."""
@@ -195,7 +242,8 @@ class RevisedTable:
     ) -> set[Partition]:
         """Replace the rows of the given slices, or of all, by ``change(those rows)``, and return the slices written.
 
-        The new rows may also open slices that the table does not have yet. An update numbered below the newest revision was applied earlier and is ignored.
+        The new rows may also open slices that the table does not have yet. An update numbered below the
+        newest revision was applied earlier and is ignored.
         """
         stored = self._table.partitions()
         last = max((int(partition[-1]) for partition in stored), default=-1)
@@ -204,12 +252,9 @@ class RevisedTable:
             return set()
         base = _newest(partition for partition in stored if int(partition[-1]) < revision)
         self._table.drop(partition for partition in stored - base if int(partition[-1]) < revision)
-        if slices is not None:
-            touched = _as_partitions(slices)
-        else:
-            touched = {partition[:-1] for partition in stored} if self.slice_by else {()}
-        changed = change(self._read(base, touched)).withColumn("revision", F.lit(revision))
-        written = self._table.replace(changed, [(*key, revision) for key in touched])
+        touched = {partition[:-1] for partition in stored} if slices is None else _as_partitions(slices)
+        revised = [(*key, revision) for key in touched]
+        written = self._table.replace(change(self._read(base, touched)), revised, revision=revision)
         return touched | {partition[:-1] for partition in written}
 
     def merge(
@@ -219,10 +264,11 @@ class RevisedTable:
         revision: int | None = None,
     ) -> set[Partition]:
         """Upsert with ``combine(stored, changes)``, rewriting and returning only the slices that ``changes`` touch."""
-        if not (self.slice_by and self.slices()):
+        if not self.slice_by or self.is_new():
             return self.update(lambda stored: combine(stored, changes), revision=revision)
         with cached(changes):
-            return self.update(lambda stored: combine(stored, changes), distinct_values(changes, self.slice_by), revision)
+            slices = distinct_values(changes, self.slice_by)
+            return self.update(lambda stored: combine(stored, changes), slices, revision)
 
     def _read(self, partitions: set[Partition], slices: Iterable[object] | None) -> DataFrame:
         if slices is not None:
@@ -262,6 +308,10 @@ def _identifier(name: str) -> str:
     return name
 
 
+def _folder_name(column: str, value: str) -> str:
+    return f"{column}=" + ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value)
+
+
 def _parsed(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

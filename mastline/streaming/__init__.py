@@ -1,6 +1,6 @@
 """Streaming jobs that keep stored tables up to date.
 
 Records come up to weeks late and must still count, so no watermark could bound the state that Spark
-would have to hold for them. These jobs hold none. Each micro-batch is reduced and merged into the
+would have to hold for them. The jobs hold none. Each micro-batch is reduced and merged into the
 slices of a stored table that it touches, under its batch id, so a replayed batch counts once.
 """

@@ -8,7 +8,6 @@ from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -57,18 +56,19 @@ class ArrivalLog:
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log the rows of the batch that no earlier batch brought, and return them."""
-        rows = batch.distinct().withColumns({"day": self.day, "batch_id": F.lit(batch_id)})
+        rows = batch.distinct().withColumn("day", self.day)
         earlier = self._partitions_before(batch_id)
         if not earlier:
-            return self._read(self.table.replace(rows))
+            return self._read(self.table.replace(rows, batch_id=batch_id))
         with cached(rows):
             days = distinct_values(rows, "day")
             known = self._read(partition for partition in earlier if partition[0] in days)
-            return self._read(self.table.replace(rows.join(known, self.identity, "left_anti")))
+            return self._read(self.table.replace(rows.join(known, self.identity, "left_anti"), batch_id=batch_id))
 
     def since(self, first_day: date, before_batch: int) -> DataFrame:
         """The rows from ``first_day`` on that came before the given batch."""
-        return self._read(partition for partition in self._partitions_before(before_batch) if partition[0] >= str(first_day))
+        partitions = self._partitions_before(before_batch)
+        return self._read((day, batch) for day, batch in partitions if day >= str(first_day))
 
     def _partitions_before(self, batch_id: int) -> list[Partition]:
         return [(day, batch) for day, batch in self.table.partitions() if int(batch) < batch_id]

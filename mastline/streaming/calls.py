@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastline.functions import all_known
+from mastline.functions.buckets import VOICE_DAYS
 from mastline.functions.calls import duration
 from mastline.functions.clock import plus_seconds
-from mastline.sources.bucketed import BucketedTable
-from mastline.functions.buckets import VOICE_DAYS
-from mastline.runtime import cached
 from mastline.operators.call_links import BURST_GAP_SECONDS, failed_attempts, merge_bursts
 from mastline.operators.lookups import connected_calls, with_site
 from mastline.operators.outages import ALARM, ALARM_SPAN, alarm_intervals
 from mastline.primitives import union_all
 from mastline.primitives.intervals import overlap_join
+from mastline.runtime import cached
+from mastline.sources.bucketed import BucketedTable
 from mastline.sources.store import RevisedTable, Store, Table
 from mastline.streaming.base import ArrivalLog, StreamJob
 
@@ -56,7 +56,7 @@ class AlarmMatchStream(StreamJob):
         last_moment = F.greatest("event_date", "end_time")
         self.calls = ArrivalLog(store, "alarm_match_calls", calls.schema, last_moment, ["record_id"])
         self.outages = ArrivalLog(store, "alarm_match_alarms", outages.schema, "alarm_stop", ALARM)
-        self.matches = Table(store, "alarm_matches", self.SCHEMA, ["batch_id"], gather=False)
+        self.matches = Table(store, "alarm_matches", self.SCHEMA, ["batch_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -70,7 +70,7 @@ class AlarmMatchStream(StreamJob):
         if first_alarm and batch_id:
             found.append(self._match(self.calls.since(first_alarm.date(), before_batch=batch_id), new_outages))
         if found:
-            self.matches.replace(union_all(found).withColumn("batch_id", F.lit(batch_id)))
+            self.matches.replace(union_all(found), batch_id=batch_id)
 
     @staticmethod
     def _match(calls: DataFrame, outages: DataFrame) -> DataFrame:

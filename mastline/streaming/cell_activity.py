@@ -51,8 +51,8 @@ class CellActivityStream(StreamJob):
         self.report = Table(store, "live_cell_report", REPORT_SCHEMA, ["report_time"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        placed = {"day": F.col("report_time").cast("date"), "batch_id": F.lit(batch_id)}
-        sightings = self.sightings.read(self.sightings.replace(batch.withColumns(placed)))
+        dated = batch.withColumn("day", F.col("report_time").cast("date"))
+        sightings = self.sightings.read(self.sightings.replace(dated, batch_id=batch_id))
         arrived = sightings.select("feed", "report_time", F.col("loaded_at").alias("loaded_until"))
         self.progress.update(lambda stored: _furthest(stored.unionByName(arrived)))
 

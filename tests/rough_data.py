@@ -18,6 +18,9 @@ CATEGORIES = ["Ok", "error_Sub", "error_Other", "error_Bss", "error_Nss", "error
 ODD_COORDINATES = ["", " ", "NaN", "48,1", "1d", "999", "1e999", "0", "-.5", "48.\n", "４８.２", "no idea\nwhere"]
 CELL_KEYS = [(lac, cell) for lac in (1, 2) for cell in range(1, 10)]
 SITES = [11, 12, 13, 14, 15, 100001]
+# A mast far from the others, with few but weighty complaints: the one hotspot.
+LONE_CELL = {"site_id": 16, "lac": 9, "cell_id": 1, "latitude": 47.0, "longitude": 60.0}
+LONE_CELL |= {"azimuth": 180.0, "width": 65.0, "avg_ms_bs_distance": 2.5}
 MOMENTS = [
     *(datetime(2024, 2, day, 12) for day in range(2, 8)),
     *map(datetime.fromisoformat, ["2024-01-22", "2024-02-01", "2024-02-19", "2024-03-01", "2024-03-11"]),
@@ -35,7 +38,8 @@ class Dice(random.Random):
         return self.choice(MOMENTS) + timedelta(seconds=self.randint(-reach, reach))
 
     def with_copies(self, records: list[dict]) -> list[dict]:
-        copied = records + [record for record in self.sample(records, len(records) // 10) for _ in range(self.randint(1, 4))]
+        repeated = self.sample(records, len(records) // 10)
+        copied = records + [record for record in repeated for _ in range(self.randint(1, 4))]
         self.shuffle(copied)
         return copied
 
@@ -47,9 +51,9 @@ def rough_tables(seed: int) -> dict[str, list[dict]]:
         "cdrs": dice.with_copies([_feed_row(dice, n, "event_date") | _call(dice) for n in range(1500)]),
         "locations": dice.with_copies([_update(dice, n) for n in range(700)]),
         "sessions": dice.with_copies([_feed_row(dice, n, "open_time") for n in range(700)]),
-        "complaints": [_complaint(dice, n, cells) for n in range(300)],
+        "complaints": [_complaint(dice, n, cells) for n in range(300)] + [_hotspot_complaint(n) for n in range(12)],
         "task_log": [_log_entry(dice, n) for n in range(300)],
-        "cells": cells,
+        "cells": [*cells, LONE_CELL],
         "devices": [_device(dice, model) for model in range(1, 6)],
         "clear_codes": [
             {"clearcode": str(code), "category": category, "description_full": dice.maybe("", "Причина")}
@@ -132,12 +136,18 @@ def _complaint(dice: Dice, number: int, cells: list[dict]) -> dict:
     }
 
 
+def _hotspot_complaint(number: int) -> dict:
+    registered = datetime(2024, 1, 22, number)
+    return {"inquiry_id": 2000 + number, "latitude": "47", "longitude": "60.", "registration_date": registered}
+
+
 def _log_entry(dice: Dice, number: int) -> dict:
     kind = dice.choice(["FEED"] * 12 + ["TASK"] * 8 + ["OUTCOME"] * 8 + ["RUNNING"])
     prefixes = ["A", "A_", "AB", "Z", ""]
     entry = {"entry_id": number, "entry_kind": kind, "logged_at": dice.moment()}
     if kind == "FEED":
-        entry |= {"report_name": dice.maybe(*["cell_report"] * 5, "other", ""), "flag": dice.maybe(1, 10, 100, 1, 10, 100, 0, 11)}
+        entry["report_name"] = dice.maybe(*["cell_report"] * 5, "other", "")
+        entry["flag"] = dice.maybe(1, 10, 100, 1, 10, 100, 0, 11)
     elif kind == "TASK":
         entry |= {"report_name": dice.maybe(*"abcdefgh", ""), "job_prefix": dice.maybe(*prefixes)}
         entry["status"] = dice.maybe("READY", "READY", "ACTIVE", "ACTIVE", "DONE", "done", "FAILED", "")

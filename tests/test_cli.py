@@ -8,7 +8,8 @@ from tests.support import at
 
 def test_options_are_typed_from_the_plan():
     parse = cli.build_parser().parse_args
-    options = parse(["backfill_report", "data", "--database=cells", "--start=01.02.2024", "--end=2024-02-02T06:00", "--step=90m"])
+    period = ["--start=01.02.2024", "--end=2024-02-02T06:00", "--step=90m"]
+    options = parse(["backfill_report", "data", "--database=cells", *period])
     assert (options.start, options.end, options.step) == (at(), at("06:00", 2), timedelta(minutes=90))
     assert parse(["call_history", "data", "--subscribers", "1", "2"]).subscribers == ["1", "2"]
     assert parse(["sector_match_wide", "data", "--wrap"]).wrap is True

@@ -30,7 +30,7 @@ def weekly_hotspots(data_dir, tenths):
     matches = query(data_dir, STATEMENTS["sector_match_wide"]).df()
     assigned = []
     for start in (PERIOD_START + n * WEEK for n in range(7)):
-        week = list(matches[(matches.registration_date >= start) & (matches.registration_date < start + WEEK)].itertuples())
+        week = [match for match in matches.itertuples() if start <= match.registration_date < start + WEEK]
         points = defaultdict(dict)
         for match in sorted(week, key=lambda match: (match.radius, match.distance)):
             age = floor((start + WEEK - match.registration_date) / timedelta(days=1) + 0.5) + 1
@@ -55,7 +55,8 @@ def test_incremental_hotspots_resume_after_a_stop(spark, store, data_dir, rough_
     result = plans.hotspots_incremental(spark, data_dir, **options)
     expected = weekly_hotspots(data_dir, tenths)
     assert expected and set(early_files) < set(result.inputFiles())
-    assert_same_rows(rows(result, "inquiry_id", "site_id_agr", "radius", "distance", "bearing", "period_start"), expected)
+    columns = ["inquiry_id", "site_id_agr", "radius", "distance", "bearing", "period_start"]
+    assert_same_rows(rows(result, *columns), expected)
 
 
 def test_overlapping_periods_are_refused(spark, store, empty_dir):
@@ -98,6 +99,13 @@ def test_clustering_again_replaces_all_three_tables(spark, store, rough_dir, emp
     assert all(spark.table(name).isEmpty() for name in tables)
 
 
+def test_a_complaint_is_never_assigned_twice(spark, store, sample_dir):
+    options = {"database": store.database, "percentile": 0.5}
+    first = set(rows(plans.complaint_hotspots(spark, sample_dir, **options), "inquiry_id"))
+    second = set(rows(plans.complaint_hotspots(spark, sample_dir, start=at(), **options), "inquiry_id"))
+    assert first and second and first.isdisjoint(second)
+
+
 def test_a_retried_batch_of_scores_counts_once(spark, store):
     book = ScoreBook(store)
     batches = [[(1, 1.0, 1), (2, None, 1), (3, 3.0, 3)], [(1, 0.5, 2), (2, 2.0, 1), (4, 4.0, 4)]]

@@ -73,7 +73,8 @@ def test_heavy_hitters_among_more_keys_than_a_sketch_tracks(spark):
     place = F.col("id") % 1000
     msisdn = F.when(place < 5, "heavy").when(place < 7, "light").when(place < 900, F.col("id").cast("string"))
     nowhere = F.lit(None).cast("long")
-    records = spark.range(500_000).withColumns({"feed": F.lit("cdrs"), "msisdn": msisdn, "lac": nowhere, "cellid": nowhere})
+    columns = {"feed": F.lit("cdrs"), "msisdn": msisdn, "lac": nowhere, "cellid": nowhere}
+    records = spark.range(500_000).withColumns(columns)
     assert rows(heavy_hitters(records)) == [("cdrs", "subscriber", "heavy", 500_000, pytest.approx(2500, abs=500))]
 
 
@@ -88,4 +89,5 @@ def test_hotspot_thresholds(spark, data_dir):
 
 
 def test_hotspot_thresholds_without_complaints(spark, empty_dir):
-    assert rows(complaints.approx_hotspot_threshold(spark, empty_dir)) == [(p, 0, None, 0) for p in (50, 75, 90, 95, 99)]
+    expected = [(percent, 0, None, 0) for percent in (50, 75, 90, 95, 99)]
+    assert rows(complaints.approx_hotspot_threshold(spark, empty_dir)) == expected

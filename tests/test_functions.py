@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from mastline.functions import calls, clock, text
+from mastline.functions.buckets import Layout
 from mastline.functions.sphere import Position, distance_km, heading
 from mastline.functions.windows import Windows
-from mastline.functions.buckets import Layout
 from mastline.runtime import small_frame
 from tests.support import at, frame, rows
 
@@ -18,13 +18,15 @@ def evaluate(spark, kind, values, expression):
 
 def test_masking_stars_only_digits_among_the_last_three_characters(spark):
     # The numbers are made up.
-    expected = {"5001234567": "5001234***", "12": "**", "12a4": "1*a*", "１２3": "１２*", "9📶1": "*📶*", "42": "42", None: None}
+    expected = {"5001234567": "5001234***", "12": "**", "12a4": "1*a*", "42": "42", None: None}
+    expected |= {"１２3": "１２*", "9📶1": "*📶*"}
     assert evaluate(spark, "string", expected, lambda value: text.mask_number(value, F.lit("42"))) == expected
 
 
 def test_only_ascii_decimals_parse(spark):
     numbers = {"12": 12.0, " -1.5 ": -1.5, "+.5": 0.5, "5.": 5.0, "1E3": 1000.0, "1e999": float("inf")}
-    expected = numbers | dict.fromkeys(["NaN", "Infinity", "1d", "1,5", " ", ".", "1e", "1 2", "12\n", "\t1", "４", "0x1F"])
+    others = ["NaN", "Infinity", "1d", "1,5", " ", ".", "1e", "1 2", "12\n", "\t1", "４", "0x1F"]
+    expected = numbers | dict.fromkeys(others)
     assert evaluate(spark, "string", expected, text.parse_decimal) == expected
 
 
@@ -51,7 +53,8 @@ def test_half_days_of_age_go_away_from_zero(spark):
 def test_times_in_a_daylight_saving_gap_are_not_shifted(strained):
     skipped = datetime(2024, 3, 10, 2, 30)
     assert evaluate(strained, "timestamp_ntz", [skipped], clock.to_seconds) == {skipped: 1710037800}
-    labels = evaluate(strained, "timestamp_ntz", [skipped, None], lambda value: Layout(value, "T", "MINUTE", 20).label())
+    layout = Layout("value", "T", "MINUTE", 20)
+    labels = evaluate(strained, "timestamp_ntz", [skipped, None], lambda value: layout.label())
     assert labels == {skipped: "T_20240310_02_20", None: "T_MAX"}
 
 

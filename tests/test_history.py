@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mastline.operators import history
 from mastline.plans import history as plans
 from mastline.plans.statements import load_statements
-from tests.support import assert_matches_sql, at, frame, rows
+from tests.support import assert_matches_sql, at, frame, rows, write_tables
 
 # Per subscriber: records as (start second, duration, type), and the ids that survive.
 CASES = {
@@ -29,7 +29,11 @@ def record(subscriber, start, duration=0, rec_type=1, **more):
 
 
 def test_legs_and_retries_are_suppressed(either_way):
-    records = [record(name, *call, exchange_id=f"MSC{2 * n}") for name, (own, ids) in CASES.items() for n, call in enumerate(own)]
+    records = [
+        record(name, *call, exchange_id=f"MSC{2 * n}")
+        for name, (own, ids) in CASES.items()
+        for n, call in enumerate(own)
+    ]
     records.append(record("opening attempt behind a leg of its second", 0, exchange_id="MSC1"))
     cleaned = history.cleaned_calls(history.normalize(frame(either_way, "cdrs", *records)))
     assert rows(cleaned, "subscriber", "id") == sorted((name, n) for name, (own, ids) in CASES.items() for n in ids)
@@ -53,6 +57,19 @@ def test_sequence_features_keep_a_null_counterpart(either_way):
     assert rows(sequenced, "id", "prev_b_num", "weight") == expected
 
 
+@pytest.mark.parametrize(("any_overlap", "flagged"), [(False, [1]), (True, [1, 2])])
+def test_an_alarm_inside_a_call_counts_only_on_request(spark, tmp_path, any_overlap, flagged):
+    spans = {1: (at(seconds=600), at("01:00")), 2: (at(seconds=120), at(seconds=300)), 3: (at(), None)}
+    data_dir = write_tables(
+        tmp_path,
+        cdrs=[record("a", 0, 600, lac=1, cellid=site) for site in spans],
+        cells=[{"site_id": site, "lac": 1, "cell_id": site} for site in spans],
+        alarms=[{"site_id": site, "alarm_time_start": on, "alarm_time_stop": off} for site, (on, off) in spans.items()],
+    )
+    calls = rows(plans.call_alarm_overlap(spark, data_dir, any_overlap=any_overlap), "site_id", "alarms")
+    assert calls == [(site, history.OUTAGE if site in flagged else history.NO_OUTAGE) for site in spans]
+
+
 def test_rough_history_without_hot_keys(spark, rough_dir):
     assert_matches_sql(plans.call_history(spark, rough_dir), rough_dir, load_statements()["call_history"])
 

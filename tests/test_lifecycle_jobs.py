@@ -5,12 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from mastline.sources.bucketed import BucketedTable
+from mastline.functions.buckets import Layout
 from mastline.jobs.intake import SwitchFileIngest
 from mastline.jobs.maintenance import POLICY_SCHEMA, Maintenance
-from mastline.functions.buckets import Layout
-from mastline.plans import hygiene
+from mastline.plans import hygiene, lifecycle
 from mastline.runtime import small_frame
+from mastline.sources.bucketed import BucketedTable
 from mastline.sources.schemas import SCHEMAS
 from mastline.sources.switch_files import FILE_FORMAT, read_switch_files
 from mastline.sources.tables import Tables
@@ -97,6 +97,13 @@ def test_dropping_deletes_the_files_of_its_buckets_only(store, table):
     assert data_files(store) == others and len(others) == 2
 
 
+def test_expiry_is_a_dry_run_unless_applied(spark, store, table):
+    options = {"database": store.database, "table": "sessions", "as_of": at("10:00", 22), "keep_days": 20}
+    assert rows(lifecycle.expire_buckets(spark, **options)) == [(FIRST, 2), (SECOND, 1)]
+    assert rows(lifecycle.expire_buckets(spark, **options, by_end=True, apply=True)) == [(FIRST, 2)]
+    assert table.buckets() == {SECOND, "CD_MAX"}
+
+
 def test_maintenance_logs_failed_steps_and_goes_on(spark, store, table):
     rules = [(name, "open_time", "CD", "DAY", None, 0, 2, 1) for name in ("absent", "sessions")]
     policies, maintenance = small_frame(spark, rules, POLICY_SCHEMA), Maintenance(store)
@@ -129,7 +136,8 @@ def test_switch_files_come_back_exactly_and_load_once(spark, store, rough_dir, t
 
 def test_unfit_lines_are_quarantined_with_a_reason(spark, store, tmp_path):
     # Made-up lines, some of them garbled on purpose.
-    starts = ["1;0500;01.02.2024 10:00:00", "2;+7500;01.02.2024 10:00:00", "3;500;", "4;500;31.02.2024 10:00:00", ";500;"]
+    starts = ["1;0500;01.02.2024 10:00:00", "2;+7500;01.02.2024 10:00:00", "3;500;"]
+    starts += ["4;500;31.02.2024 10:00:00", ";500;"]
     lines = [start + ";" * 23 + "01.02.2024 10:05:00" for start in starts] + ["5;cut short", "noise", "noise"]
     (tmp_path / "switch.txt").write_text("\n".join(lines))
     ingest = SwitchFileIngest(store)
@@ -160,4 +168,5 @@ def test_statements_are_exported_by_month_and_never_over_a_folder(spark, rough_d
     hygiene.masked_call_statement(spark, rough_dir, export_dir=str(folder))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         hygiene.mask_numbers(spark, rough_dir, export_dir=str(folder))
-    assert sorted(path.name[:14] for path in folder.glob("mmonth=*")) == [f"mmonth=2024-0{month}" for month in (1, 2, 3)]
+    months = sorted(path.name.removeprefix("mmonth=")[:7] for path in folder.glob("mmonth=*"))
+    assert months == ["2024-01", "2024-02", "2024-03"]

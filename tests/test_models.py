@@ -55,7 +55,9 @@ def test_drop_risk_ignores_how_a_scored_call_ended(spark, rough_dir):
     scored = F.col("event_date") >= instant(MONTH_END)
     endings = {"mcz_duration": 777, "cause_for_termination": "3"}
     altered = cdrs.withColumns({name: F.when(scored, value).otherwise(F.col(name)) for name, value in endings.items()})
-    risks, altered_risks = (dict(rows(drop_risks(given, *others, MONTH_END), "record_id", "drop_risk")) for given in (cdrs, altered))
+    risks, altered_risks = (
+        dict(rows(drop_risks(given, *others, MONTH_END), "record_id", "drop_risk")) for given in (cdrs, altered)
+    )
     assert risks and all(0 <= risk <= 1 for risk in risks.values())
     assert {n: altered_risks[n] for n in risks} == pytest.approx(risks, rel=1e-6)
 
@@ -76,7 +78,8 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
 def test_the_forecast_ignores_later_rows(spark, rough_dir):
     locations, cells = Tables(spark, rough_dir).each("locations", "cells")
     past = locations.where(F.col("date_occurrence") < instant(PERIOD_END - WEEK))
-    forecasts = (forecast_load(given, cells, PERIOD_START, PERIOD_END - WEEK).drop("actual") for given in (locations, past))
+    period = PERIOD_START, PERIOD_END - WEEK
+    forecasts = (forecast_load(given, cells, *period).drop("actual") for given in (locations, past))
     assert_same_rows(*map(rows, forecasts))
 
 
@@ -97,7 +100,7 @@ def test_usage_profiles_form_tight_clusters(spark, data_dir):
 
 @pytest.mark.parametrize("hours", [[1], [1, 1, 1], [1, 1, 13], [1] * 30 + [4, 7, 10]])
 def test_each_of_a_few_distinct_profiles_gets_a_cluster(spark, hours):
-    updates = ({"lac": 1, "cellid": site, "date_occurrence": at(seconds=hour * 3600)} for site, hour in enumerate(hours))
+    updates = ({"lac": 1, "cellid": site, "date_occurrence": at(f"{hour:02}:00")} for site, hour in enumerate(hours))
     cells = ({"site_id": site, "lac": 1, "cell_id": site} for site in range(len(hours)))
     clustered = rows(usage_profiles(frame(spark, "locations", *updates), frame(spark, "cells", *cells), min_updates=1))
     numbers = {hours[site]: number for site, count, number in clustered}

@@ -8,6 +8,7 @@ from mastline.jobs.monthly_close import MonthlyClose
 from mastline.jobs.task_queue import HourlyDataStats
 from mastline.operators.load_ledger import FEED_FIELDS, MERGED, STATUS_FIELDS, TRANSFERRED
 from mastline.plans.tasks import task_queue_cycle
+from mastline.sources.remote import RemoteTable
 from tests.support import Stopped, at, frame, rows, stop_at, write_tables
 
 JANUARY, FEBRUARY, AS_OF = datetime(2024, 1, 1), datetime(2024, 2, 1), datetime(2024, 3, 11)
@@ -20,7 +21,8 @@ def job(store):
 
 
 def calls(spark, *months):
-    return frame(spark, "cdrs", *({"msisdn": "a", "event_date": month} for month in months)), frame(spark, "clear_codes")
+    records = ({"msisdn": "a", "event_date": month} for month in months)
+    return frame(spark, "cdrs", *records), frame(spark, "clear_codes")
 
 
 def published(job):
@@ -62,7 +64,8 @@ def test_a_restart_finishes_from_the_first_unfinished_step(spark, job, part, met
 
 
 def test_a_merged_month_whose_buffer_is_gone_is_computed_again(spark, job):
-    job.ledger.take_over(frame(spark, "load_days", {"dday": JANUARY, **LOADED, MERGED: "Ok"}, {"dday": AS_OF, **LOADED}))
+    days = [{"dday": JANUARY, **LOADED, MERGED: "Ok"}, {"dday": AS_OF, **LOADED}]
+    job.ledger.take_over(frame(spark, "load_days", *days))
     assert job.restart(*calls(spark, JANUARY, AS_OF), AS_OF) == []
     assert published(job) == [(JANUARY, 1)]
 
@@ -75,6 +78,17 @@ def test_an_empty_buffered_month_replaces_history_but_an_absent_one_does_not(spa
     assert published(job) == [(JANUARY, 1)]
 
 
+def test_publishing_replaces_the_month_in_a_remote_table(spark, store):
+    # The database lives inside the test's own process; nothing listens on a port.
+    url = f"jdbc:derby:memory:{store.database};create=true"
+    job = MonthlyClose(store, RemoteTable(url, "quality", {"createTableColumnTypes": "msisdn VARCHAR(32)"}))
+    for month, given in [(JANUARY, [JANUARY]), (FEBRUARY, [FEBRUARY]), (FEBRUARY, [FEBRUARY] * 2)]:
+        job.fill_buffer(*calls(spark, *given), month)
+        job.publish(month)
+    remote = spark.read.jdbc(url, "quality", properties={"preferTimestampNTZ": "true"})
+    assert rows(remote) == [(JANUARY, "a", None, None, 0, 0, 1), (FEBRUARY, "a", None, None, 0, 0, 2)]
+
+
 def test_an_unknown_status_column_is_refused(job):
     with pytest.raises(ValueError, match="not a status column"):
         job.ledger.mark(FEBRUARY, "dday")
@@ -82,7 +96,8 @@ def test_an_unknown_status_column_is_refused(job):
 
 def test_the_hourly_backfill_resumes_with_the_hours_not_done(spark, store):
     def sessions(copies):
-        return frame(spark, "sessions", *({"msisdn": "a", "open_time": at(f"0{hour}:30")} for hour in [0, 1, 3] * copies))
+        records = ({"msisdn": "a", "open_time": at(f"0{hour}:30")} for hour in [0, 1, 3] * copies)
+        return frame(spark, "sessions", *records)
 
     stats = HourlyDataStats(store)
     stats.enqueue(at(), at("04:00"))

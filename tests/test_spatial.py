@@ -25,7 +25,7 @@ def scatter(dice, count, spread):
 
 def complaints_at(spark, points, times=None):
     records = (
-        {"inquiry_id": n, "latitude": repr(point[0]), "longitude": repr(point[1]), "registration_date": at(seconds=time)}
+        {"inquiry_id": n, "latitude": str(point[0]), "longitude": str(point[1]), "registration_date": at(seconds=time)}
         for n, (point, time) in enumerate(zip(points, times or [0] * len(points)))
     )
     return frame(spark, "complaints", *records)
@@ -75,7 +75,8 @@ def test_a_complaint_on_the_mast_scores_as_a_metre_away(spark):
     matches = coverage.narrow_matches(complaints_at(spark, [(48.5, 61.5)]), cells, at(day=3))
     assert rows(matches, "distance", "bearing", "age") == [(0.0, 180.0, 2)]
     box = {"lat1": 48.0, "lat2": 48.5, "lon1": 61.0, "lon2": 61.5, "color_priority": 3}
-    priorities = coverage.site_priorities(cells, frame(spark, "grid", box, box | {"lat1": 48.5, "lat2": 49.0, "color_priority": 5}))
+    box_above = box | {"lat1": 48.5, "lat2": 49.0, "color_priority": 5}
+    priorities = coverage.site_priorities(cells, frame(spark, "grid", box, box_above))
     assert rows(scoring.weighted_scores(matches, priorities)) == [(7, 12000.0, 1)]
 
 

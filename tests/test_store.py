@@ -23,13 +23,24 @@ def test_replacing_touches_only_its_partitions(spark, store):
     assert table.partitions() == {("kept",), ("it's 10:00",)}
 
 
-def test_a_table_never_takes_over_files_that_are_not_its_own(spark, tmp_path):
-    foreign = tmp_path / "facts" / "notes.txt"
-    foreign.parent.mkdir()
-    foreign.write_text("keep me")
-    with pytest.raises(PySparkException, match="LOCATION_ALREADY_EXISTS"):
-        Table(Store(spark, "occupied", str(tmp_path)), "facts", SCHEMA)
-    assert foreign.read_text() == "keep me"
+def test_only_files_of_the_same_run_are_deleted(spark, store, monkeypatch):
+    def files():
+        return sorted(path.parent.name for path in Path(store.location.removeprefix("file:")).rglob("*.parquet"))
+
+    Table(store, "facts", SCHEMA, ["part"]).replace(small_frame(spark, [("old", 1), ("replaced", 2)], SCHEMA))
+    monkeypatch.setattr("mastline.sources.store._written_in_this_run", {})
+    table = Table(store, "facts", SCHEMA, ["part"])
+    table.replace(small_frame(spark, [("new", 3), ("replaced", 4)], SCHEMA))
+    table.drop(["old", "new"])
+    assert rows(table.read()) == [("replaced", 4)]
+    assert files() == ["part=old", "part=replaced", "part=replaced"]
+    assert [Path(folder).name for folder in store.unused_folders()] == ["part=old", "part=replaced"]
+
+
+def test_a_folder_that_the_catalog_does_not_know_is_refused(spark, tmp_path):
+    (tmp_path / "facts").mkdir()
+    with pytest.raises(ValueError, match="persistent"):
+        Table(Store(spark, "forgetful", str(tmp_path)), "facts", SCHEMA)
 
 
 def test_a_table_that_someone_else_created_is_refused(spark, store):
@@ -63,8 +74,8 @@ def test_old_revisions_are_dropped(spark, store):
     table = RevisedTable(store, "totals", SCHEMA)
     for value in range(4):
         table.write(small_frame(spark, [("a", value)], SCHEMA))
-    folders = Path(store.location.removeprefix("file:"), "totals").glob("revision=*")
-    assert sorted(folder.name for folder in folders) == ["revision=2", "revision=3"]
+    assert rows(spark.table(f"{store.database}.totals"), "revision") == [("2",), ("3",)]
+    assert store.unused_folders() == []
 
 
 def test_intermediate_data_and_trial_stores_lie_in_the_shared_folder(spark, store):

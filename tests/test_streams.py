@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut, ordered, stopped and replayed."""
 
+from inspect import signature
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 from mastline.cli import all_plans
 from mastline.jobs.cell_report import ReportInputs
 from mastline.plans.statements import load_statements
+from mastline.plans.streams import stream_feed_arrivals
 from mastline.sources.schemas import FEED_TIMES, SCHEMAS
 from mastline.sources.tables import Tables
 from mastline.streaming.base import StreamJob
 from mastline.streaming.cell_activity import CellActivityStream
 from tests.support import Stopped, arrow_table, assert_matches_sql, at, frame, rows
 
-STREAMS = {name: plan for name, plan in all_plans().items() if name.startswith("stream_")}
+STREAMS = {name: plan for name, plan in all_plans().items() if "files_per_batch" in signature(plan).parameters}
 STREAMED_TABLES = [*FEED_TIMES, "complaints", "task_log", "alarms"]
 
 
@@ -56,6 +58,17 @@ def test_a_stream_survives_a_stop_after_its_writes(spark, store, rough_dir, tmp_
     assert_matches_sql(STREAMS[name](spark, str(tmp_path), **options), rough_dir, load_statements()[name])
 
 
+def test_the_monitor_closes_an_hour_once_and_keeps_open_ones_across_runs(spark, store, tmp_path):
+    def run(number, *loaded):
+        for name in FEED_TIMES:
+            records = ({"open_time": at(), "loaded_at": at(clock)} for clock in loaded if name == "sessions")
+            deliver(tmp_path, name, number, arrow_table(name, records))
+        return rows(stream_feed_arrivals(spark, str(tmp_path), database=store.database).drop("feed"))
+
+    assert run(0, "00:10", "04:00") == [(at(), 1, 0)]
+    assert run(1, "04:30", "06:00") == [(at(), 1, 0), (at("04:00"), 2, 1)]
+
+
 def test_a_window_is_published_once_every_feed_has_passed_it(spark, store, tmp_path):
     def arrive(number, name, *sightings):
         kind = {"rec_type": 1} if name == "cdrs" else {}

@@ -70,7 +70,8 @@ def test_asof_join_takes_the_closest_mark_within_reach(either_way):
         near = [(abs(when - time), n, when - time) for own, when, n in marks if own == key and -7 <= when - time <= 3]
         return min(near)[1:] if near else (None, None)
 
-    assert_same_rows(rows(joined, "record_id", "mark.record_id", "offset"), [(n, *closest(key, time)) for n, key, time in probes])
+    expected = [(n, *closest(key, time)) for n, key, time in probes]
+    assert_same_rows(rows(joined, "record_id", "mark.record_id", "offset"), expected)
 
 
 def random_spans(spark, seed, schema):
@@ -78,7 +79,8 @@ def random_spans(spark, seed, schema):
     spans = []
     for n in range(120):
         start = dice.choice([0, SLOTS * 3600]) + dice.randrange(-20, 60) * 900
-        spans.append((n, dice.choice([1, 1, 2, None]), at(seconds=start), at(seconds=start + dice.choice([-1, 0, 900, 8000]))))
+        site, length = dice.choice([1, 1, 2, None]), dice.choice([-1, 0, 900, 8000])
+        spans.append((n, site, at(seconds=start), at(seconds=start + length)))
     spans += [(200, 2, datetime(1900, 1, 1), datetime(9999, 1, 1)), (201, 1, None, at()), (202, 1, at(), None)]
     return spans, small_frame(spark, spans, schema)
 
@@ -113,6 +115,7 @@ def test_flagging_never_multiplies_an_event(either_way):
 
 
 def test_rows_are_repeated_exactly_across_chunks(spark):
-    counts = [(n, copies) for n, copies in enumerate([1, 2, *(primitives.REPEAT_CHUNK * k + d for k in (1, 3) for d in (0, 1))])]
+    chunk = primitives.REPEAT_CHUNK
+    counts = list(enumerate([1, 2, chunk, chunk + 1, 3 * chunk, 3 * chunk + 1]))
     repeated = primitives.repeat_rows(small_frame(spark, counts, "n bigint, copies bigint"), "copies")
     assert rows(repeated.groupBy("n").count()) == counts
