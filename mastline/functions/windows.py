@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -65,6 +65,10 @@ class Windows:
         rows = rows.withColumn("report_time", window.end)
         return rows if self._has_no_gaps() else rows.where(self.includes("report_time"))
 
+    def among(self, times: Iterable[datetime]) -> Sequence[datetime]:
+        """The ends of the windows; if there is no end to them, those that are among ``times``."""
+        return [time for time in times if not (time - EPOCH) % self.step] if self.ends is None else self.ends
+
     def includes(self, report_time: str) -> Column:
         """Whether the named column holds the end of one of the windows."""
         return F.lit(True) if self.ends is None else text_in(report_time, self.ends)

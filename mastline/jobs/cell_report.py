@@ -90,17 +90,16 @@ class CellReportJob:
         A window in which a feed has no rows is recorded too, so that it cannot hold up the merge.
         """
 
-        def count(feed: str) -> set[datetime]:
-            table, windows = self.feeds[feed], wanted[feed]
-            table.replace(inputs.count(feed, windows), table.partitions() if windows.ends is None else windows.ends)
-            return {datetime.fromisoformat(time) for (time,) in table.partitions()}
-
-        stored = set().union(*side_by_side(self.spark, count, wanted))
-        arrivals = [
-            (self.name, time, FEED_FLAGS[feed])
-            for feed, windows in wanted.items()
-            for time in (stored if windows.ends is None else windows.ends)
-        ]
+        def stored_times() -> set[datetime]:
+            return {datetime.fromisoformat(time) for feed in wanted for (time,) in self.feeds[feed].partitions()}
+
+        def count(feed: str) -> None:
+            self.feeds[feed].replace(inputs.count(feed, wanted[feed]), wanted[feed].among(stored_before))
+
+        stored_before = stored_times()
+        side_by_side(self.spark, count, wanted)
+        stored = stored_times()
+        arrivals = [(self.name, time, FEED_FLAGS[feed]) for feed in wanted for time in wanted[feed].among(stored)]
         self.ledger.record(small_frame(self.spark, arrivals, ARRIVAL_SCHEMA))
 
     def merge_ready(self, cells: DataFrame, windows: Windows) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mastline.functions.clock import instant, within
 from mastline.operators import complaints as scoring
 from mastline.operators.coverage import narrow_matches, site_priorities, wide_matches
-from mastline.runtime import materialize
+from mastline.runtime import materialize, temporary_stages
 from mastline.sources.store import RevisedTable, Store, Table
 
 # A half-open range of registration times.
@@ -53,6 +53,7 @@ class HotspotJob:
         self.percentile = percentile
         self.assignments = Table(store, "hotspot_assignments", HOTSPOT_SCHEMA, ["period_start"])
 
+    @temporary_stages()
     def run(self, complaints: DataFrame, cells: DataFrame, periods: Sequence[Period]) -> None:
         """Work through the periods that are not finished yet, in order.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mastline.functions.calls import tac
 from mastline.operators.lookups import with_device_type
 from mastline.operators.mobility import handset_periods, handset_sightings
-from mastline.runtime import materialize
+from mastline.runtime import materialize, temporary_stages
 from mastline.sources.store import RevisedTable, Store, Table
 
 SIGHTING_SCHEMA = """
@@ -31,6 +31,7 @@ class HandsetHistory:
         self.sightings = Table(store, "handset_sightings", SIGHTING_SCHEMA, ["day", "load_id"])
         self.periods = RevisedTable(store, "handset_history", PERIOD_SCHEMA)
 
+    @temporary_stages()
     def merge(self, locations: DataFrame, devices: DataFrame) -> None:
         """Merge a load of location updates into the history. Merging it again leaves the periods as they are."""
         new = handset_sightings(locations).withColumn("day", F.col("date_occurrence").cast("date"))

@@ -11,7 +11,7 @@ from mastline.functions.buckets import VOICE_DAYS
 from mastline.operators import hygiene
 from mastline.operators.hygiene import OK
 from mastline.primitives import union_all
-from mastline.runtime import materialize, side_by_side
+from mastline.runtime import materialize, side_by_side, temporary_stages
 from mastline.sources.bucketed import BucketedTable
 from mastline.sources.schemas import SCHEMAS
 from mastline.sources.store import Store, Table
@@ -28,6 +28,7 @@ class SwitchFileIngest:
         rejected = f"{SCHEMAS['cdrs']}, copies bigint, verdict string, {MALFORMED_LINE} string"
         self.quarantine = Table(store, "voice_quarantine", rejected)
 
+    @temporary_stages()
     def load(self, lines: DataFrame) -> None:
         """Store the parsed ``lines`` of some switch files."""
         malformed = F.col(MALFORMED_LINE).isNotNull() | F.col("record_id").isNull()

@@ -15,7 +15,7 @@ from mastline.models.classifier import fit_probability
 from mastline.operators.lookups import CELL, cell_inventory, connected_calls
 from mastline.operators.outages import ALARM_SPAN, alarm_intervals
 from mastline.primitives.intervals import flag_covered
-from mastline.runtime import materialize_measured
+from mastline.runtime import materialize, materialize_measured
 
 # The traits whose past drop rates are features.
 TRACKED = ("site_id", "tac", "bs_type", "hour")
@@ -71,14 +71,19 @@ def _with_track_records(calls: DataFrame, traits: Sequence[str], share: float) -
     A training call is described by the other folds only, so that its own label does not leak into it.
     Calls to be scored have no fold and see them all.
     """
-    described = calls
-    for trait in traits:
-        folds = calls.groupBy(trait, "fold").agg(
-            F.count("fold").alias("calls"), F.count_if(F.col("dropped") & all_known("fold")).alias("drops")
-        )
-        seen, dropped = (F.sum(name).over(Window.partitionBy(trait)) - F.col(name) for name in ("calls", "drops"))
-        record = F.log((dropped / share + PRIOR_CALLS) / (seen + PRIOR_CALLS))
-        key = F.struct(trait, "fold")
-        records = folds.select(key.alias("key"), record.alias(f"{trait}_record"))
-        described = described.join(records, key == F.col("key")).drop("key")
-    return described
+    # Inside a struct, nulls compare equal.
+    keys = {trait: F.struct(F.col(trait).cast("string").alias("value"), "fold") for trait in traits}
+    folds = (
+        calls.withColumns(keys)
+        .unpivot(["dropped", "fold"], list(traits), "trait", "key")
+        .groupBy("trait", "key")
+        .agg(F.count("fold").alias("calls"), F.count_if(F.col("dropped") & all_known("fold")).alias("drops"))
+    )
+    all_folds = Window.partitionBy("trait", "key.value")
+    seen, dropped = (F.sum(name).over(all_folds) - F.col(name) for name in ("calls", "drops"))
+    record = F.log((dropped / share + PRIOR_CALLS) / (seen + PRIOR_CALLS))
+    records = materialize(folds.select("trait", "key", record.alias("record")))
+    for trait, key in keys.items():
+        own = records.where(F.col("trait") == trait).select("key", F.col("record").alias(f"{trait}_record"))
+        calls = calls.join(own, key == F.col("key")).drop("key")
+    return calls

@@ -17,7 +17,6 @@ from mastline.functions.calls import has_type
 from mastline.functions.clock import plus_seconds, to_seconds
 from mastline.operators.lookups import with_category
 from mastline.operators.outages import ALARM_SPAN, alarm_intervals
-from mastline.primitives import repeat_rows
 from mastline.primitives.intervals import flag_covered, overlap_join
 from mastline.primitives.timeline import Timeline, along_timelines, following, max_before, previous, sum_before
 
@@ -139,8 +138,11 @@ def with_site_problem(sited: DataFrame, site_problems: DataFrame) -> DataFrame:
 
 def drop_switch_copies(normalized: DataFrame) -> DataFrame:
     """Remove the second switch's record of each call, then the calls to routing numbers."""
-    tallied = _dated_calls(normalized, []).groupBy(*CALL_COLUMNS).agg(F.count("*").alias("copies"))
-    return repeat_rows(_without_second_record(tallied), "copies").select(*CALL_COLUMNS)
+
+    def undouble(records: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.untally(_without_second_record(timeline.tally(records))).select(*CALL_COLUMNS)
+
+    return along_timelines(_dated_calls(normalized, []), ["subscriber"], undouble)
 
 
 def cleaned_calls(normalized: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -12,6 +12,7 @@ from mastline.functions.text import is_digits
 from mastline.functions.windows import Windows
 from mastline.operators.activity import last_seen
 from mastline.operators.lookups import CELL
+from mastline.primitives import with_group_totals
 from mastline.primitives.graph import connected_components
 from mastline.primitives.timeline import Timeline, along_timelines, following, previous, sum_before
 from mastline.runtime import materialize
@@ -92,8 +93,7 @@ def shared_handsets(locations: DataFrame) -> DataFrame:
     uses = locations.select("msisdn", "imei").distinct().where(is_digits("msisdn") & is_real_imei("imei"))
     uses = materialize(uses)
     # Linking each user of a handset to its lowest one connects them all without pairing them.
-    owners = uses.groupBy("imei").agg(F.min("msisdn").alias("owner"))
-    owned = uses.join(owners, "imei")
+    owned = with_group_totals(uses, "imei", F.min("msisdn").alias("owner"))
     components = connected_components(owned.select(F.col("msisdn").alias("a"), F.col("owner").alias("b")))
     members = materialize(
         owned.groupBy("msisdn")
@@ -101,7 +101,5 @@ def shared_handsets(locations: DataFrame) -> DataFrame:
         .join(components.withColumnRenamed("node", "msisdn"), "msisdn", "left")
         .withColumn("component", F.coalesce("component", "msisdn"))
     )
-    groups = members.groupBy("component").agg(
-        F.min("msisdn").alias("group_id"), F.count("*").alias("subscribers"), F.sum("owns").alias("handsets")
-    )
-    return members.join(groups, "component").select("msisdn", "group_id", "subscribers", "handsets")
+    totals = F.min("msisdn").alias("group_id"), F.count("*").alias("subscribers"), F.sum("owns").alias("handsets")
+    return with_group_totals(members, "component", *totals).drop("component", "owns")

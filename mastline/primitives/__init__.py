@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastline.runtime import materialize
+
 REPEAT_CHUNK = 100_000
 
 
@@ -16,6 +18,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Give each row aggregates over its group, which a window could do only in one task per group.
+
+    The totals are written out first: Spark splits a hot key in a join only if both sides come straight
+    from a shuffle. The rows are read twice.
+    """
+    return rows.join(materialize(rows.groupBy(key).agg(*totals)), key)
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its positive count says. A large count is shared out among many tasks."""
     count = F.col(copies)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastline.functions.sphere import EARTH_RADIUS_KM, Position, cartesian
-from mastline.primitives import union_all
+from mastline.primitives import union_all, with_group_totals
 from mastline.primitives.graph import connected_components
 from mastline.runtime import materialize, materialize_measured
 
@@ -57,12 +57,9 @@ def proximity_clusters(
 
     components = connected_components(_links(points, boxes, reach))
     nodes = boxes.select("box.key", "box.size", F.col("box.id").alias("node")).join(components, "node", "left")
-    nodes = nodes.withColumn("component", F.coalesce("component", "node"))
-    nodes = materialize(nodes)
-    clusters = nodes.groupBy("component").agg(
-        F.min("node").alias("cluster_id"), F.sum("size").alias("cluster_size")
-    )
-    placed = points.withColumn("key", reach.box_key(0)).join(nodes.join(clusters, "component"), "key")
+    nodes = materialize(nodes.withColumn("component", F.coalesce("component", "node")))
+    totals = F.min("node").alias("cluster_id"), F.sum("size").alias("cluster_size")
+    placed = points.withColumn("key", reach.box_key(0)).join(with_group_totals(nodes, "component", *totals), "key")
     return placed.select(F.col("id").alias(point_id), "cluster_id", "cluster_size")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mastline.functions import ColumnOrName, all_known, column
+from mastline.primitives import repeat_rows
 from mastline.runtime import HOT_KEY_ROWS, materialize
 
 BLOCK_SECONDS = 300
@@ -98,6 +99,10 @@ class Timeline:
         """
         return self.gather(rows).withColumn("copies", F.lit(1).cast("long"))
 
+    def untally(self, rows: DataFrame) -> DataFrame:
+        """Undo :meth:`tally`, giving each row as often as its ``copies`` say."""
+        return rows.drop("copies")
+
     def scan(self, rows: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
         """Add one column per fold, walking each key's rows by ``order``.
 
@@ -116,6 +121,9 @@ class BlockedTimeline(Timeline):
     def tally(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
+    def untally(self, rows: DataFrame) -> DataFrame:
+        return repeat_rows(rows, "copies")
+
     def scan(self, rows: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
         block = [*self.keys, "_block"]
         rows = _with_values(rows, folds).withColumn("_block", F.floor(F.col(order[0]) / BLOCK_SECONDS))

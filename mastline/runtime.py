@@ -8,7 +8,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
@@ -24,6 +25,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _RUN_FOLDER = f"mastline-{uuid.uuid4().hex}"
+_stage_scope: ContextVar[ExitStack | None] = ContextVar("stage_scope", default=None)
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -93,8 +95,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 def remove_run_folder(spark: SparkSession) -> None:
     """Delete this run's intermediate data and trial databases, once its results have been used."""
-    files, path = file_system(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
-    files.delete(path, True)
+    _delete(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
 
 
 def file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -110,6 +111,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "stage")
+    if scope := _stage_scope.get():
+        scope.callback(_delete, spark, folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -121,6 +124,14 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows), written.get
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Delete what :func:`materialize` writes within a block or function that stores all of its results."""
+    with ExitStack() as scope:
+        scope.callback(_stage_scope.reset, _stage_scope.set(scope))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the few actions of a block. Their lineage stays, so lost blocks are computed again."""
@@ -151,3 +162,8 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
+
+
+def _delete(spark: SparkSession, own_folder: str) -> None:
+    files, path = file_system(spark, own_folder)
+    files.delete(path, True)

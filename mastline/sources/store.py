@@ -117,8 +117,11 @@ class Table:
         """The rows of the given partitions, or of all."""
         rows = self.spark.table(self.name)
         if partitions is not None:
-            wanted = sorted("/".join(partition) for partition in _as_partitions(partitions))
-            rows = rows.where(text_in(f"concat_ws('/', {', '.join(self.partition_by)})", wanted))
+            wanted = sorted(_as_partitions(partitions))
+            # The first filter is one that a metastore can apply itself; the second is the exact one.
+            rows = rows.where(text_in(self.partition_by[0], {partition[0] for partition in wanted}))
+            if len(self.partition_by) > 1:
+                rows = rows.where(text_in(f"concat_ws('/', {', '.join(self.partition_by)})", map("/".join, wanted)))
         return _cast(rows, self.types)
 
     def append(self, rows: DataFrame) -> None:

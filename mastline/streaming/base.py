@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from mastline.functions import ColumnOrName, column
-from mastline.runtime import cached
+from mastline.runtime import cached, temporary_stages
 from mastline.sources.store import Partition, Store, Table, distinct_values, extended
 
 
@@ -34,7 +34,7 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, as in ``"10 minutes"``, or else stop at the end of the input."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.stream.writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = self.stream.writeStream.foreachBatch(temporary_stages()(self.process)).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self) -> Self:

@@ -7,19 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from mastline.runtime import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_EDGES, build_session
+from mastline.runtime import build_session
 from mastline.sources.store import Store
 from tests.rough_data import rough_tables
-from tests.support import settings, write_tables
-
-# Limits so low that tiny inputs take the paths meant for huge ones, in a zone with daylight saving.
-STRAINED = {
-    HOT_KEY_ROWS.key: "3",
-    BROADCAST_ROWS.key: "0",
-    TASK_EDGES.key: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "America/New_York",
-}
+from tests.support import STRAINED, settings, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -53,6 +53,13 @@ def test_a_rerun_replaces_its_windows_and_leaves_the_others(spark, job):
     assert ledger(job) == [(THREE, 111, "DONE"), (SIX, 111, "DONE")]
 
 
+def test_a_full_rerun_leaves_a_window_off_the_grid_alone(spark, job):
+    given = inputs(spark, ("02:00", 1))
+    job.run(given, Windows.trailing(at("05:20"), hours=3, lag=1))
+    job.run(given, Windows())
+    assert report(job) == [(THREE, 1, 1, 0), (at("04:00"), 1, 1, 0)]
+
+
 def test_backfill_counts_only_absent_feeds_and_then_has_nothing_to_do(spark, job):
     job.collect(inputs(spark, ("01:00", 1)), {"location": BOTH.only([THREE])})
     with_late_rows = inputs(spark, ("01:00", 1), ("02:00", 2), ("04:00", 3), sessions=[("01:00", 1)])

@@ -17,19 +17,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(data_dir, statement):
-    return {tuple(key): value for *key, value in query(data_dir, statement).fetchall()}
+def exact(data_dir, name):
+    return {tuple(key): value for *key, value in query(data_dir, STATEMENTS[name]).fetchall()}
 
 
 def test_site_subscribers(spark, data_dir):
-    true = exact(
-        data_dir,
-        f"""SELECT site_id, time_span, count(DISTINCT msisdn) FROM (
-                SELECT *, unnest([strftime(seen_at, '%Y-%m-%d'), strftime(seen_at, '%Y-%m'), 'all']) AS time_span
-                FROM ({STATEMENTS["counted_traffic"]}) t JOIN cells s ON s.lac = t.lac AND s.cell_id = t.cellid
-                WHERE msisdn IS NOT NULL
-            ) GROUP BY ALL""",
-    )
+    true = exact(data_dir, "exact_site_subscribers")
     estimates = {(site, span): count for site, span, count in rows(network.approx_site_subscribers(spark, data_dir))}
     assert estimates.keys() == true.keys()
     errors = [(abs(estimates[key] - count), count) for key, count in true.items()]
@@ -38,12 +31,7 @@ def test_site_subscribers(spark, data_dir):
 
 
 def test_duration_quantiles(spark, data_dir):
-    true = exact(
-        data_dir,
-        f"""SELECT date_trunc('month', event_date)::TIMESTAMP, category, nullif(bs_type, ''), list(duration)
-            FROM ({STATEMENTS["counted_calls"]}) c LEFT JOIN cells s ON s.lac = c.lac AND s.cell_id = c.cellid
-            WHERE duration > 0 GROUP BY ALL""",
-    )
+    true = exact(data_dir, "exact_call_durations")
     estimates = rows(network.approx_call_duration_quantiles(spark, data_dir))
     assert len(estimates) == len(true)
     for month, category, technology, count, *quantiles in estimates:
@@ -55,13 +43,7 @@ def test_duration_quantiles(spark, data_dir):
 
 
 def test_heavy_hitters(spark, data_dir):
-    true = exact(
-        data_dir,
-        f"""SELECT *, count(*) FROM (
-                SELECT feed, unnest(['subscriber', 'cell', 'all']), unnest([msisdn, lac || '-' || cellid, NULL])
-                FROM ({STATEMENTS["traffic"]})
-            ) GROUP BY ALL""",
-    )
+    true = exact(data_dir, "exact_key_counts")
     found = {tuple(key): (total, count) for *key, total, count in rows(network.approx_heavy_hitters(spark, data_dir))}
     assert found.keys() >= {key for key, count in true.items() if key[2] and count >= 0.005 * true[key[0], "all", None]}
     for key, (total, count) in found.items():

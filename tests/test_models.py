@@ -18,9 +18,6 @@ from tests.support import assert_same_rows, at, frame, query, rows
 
 STATEMENTS = load_statements()
 WEEK = timedelta(days=7)
-SITED_UPDATES = f"""
-    SELECT DISTINCT t.*, site_id FROM ({STATEMENTS["counted_traffic"]}) t
-    JOIN cells s ON s.lac = t.lac AND s.cell_id = t.cellid WHERE feed = 'locations'"""
 
 
 @pytest.fixture(params=["sample_dir", "large_sample_dir"])
@@ -35,12 +32,7 @@ def area_under_roc(scores, labels):
 
 
 def test_drop_risk_ranks_later_calls_better_than_site_averages(spark, data_dir):
-    calls = query(
-        data_dir,
-        f"""SELECT DISTINCT record_id, event_date, dropped, site_id FROM ({STATEMENTS["counted_calls"]}) c
-            LEFT JOIN cells s ON s.lac = c.lac AND s.cell_id = c.cellid
-            WHERE rec_type IN (1, 2) AND (successful OR dropped) ORDER BY record_id""",
-    ).df()
+    calls = query(data_dir, STATEMENTS["labelled_calls"]).df().sort_values("record_id")
     past, later = calls[calls.event_date < MONTH_END], calls[calls.event_date >= MONTH_END]
     by_site = later.site_id.map(past.groupby("site_id").dropped.mean()).fillna(past.dropped.mean())
 
@@ -63,8 +55,7 @@ def test_drop_risk_ignores_how_a_scored_call_ended(spark, rough_dir):
 
 
 def test_the_forecast_beats_repeating_last_week(spark, data_dir):
-    counted = f"SELECT site_id, report_time, count(DISTINCT msisdn) n FROM ({SITED_UPDATES}) GROUP BY ALL HAVING n > 0"
-    loads = {(site, time): load for site, time, load in query(data_dir, counted).fetchall()}
+    loads = {(site, time): load for site, time, load in query(data_dir, STATEMENTS["site_loads"]).fetchall()}
     sites = {site for site, time in loads if PERIOD_START < time <= PERIOD_END - WEEK}
 
     forecasts = rows(learning.site_load_forecast(spark, data_dir))
@@ -84,13 +75,11 @@ def test_the_forecast_ignores_later_rows(spark, rough_dir):
 
 
 def test_usage_profiles_form_tight_clusters(spark, data_dir):
-    shares = ", ".join(f"avg((hour(seen_at) // 3 = {slot})::INT)" for slot in range(8))
-    counted = f"SELECT site_id, count(*) n, {shares} FROM ({SITED_UPDATES}) GROUP BY 1 HAVING n >= 20 ORDER BY 1"
-    sites = query(data_dir, counted).fetchall()
+    sites = sorted(query(data_dir, STATEMENTS["site_rhythms"]).fetchall())
     clustered = rows(learning.site_usage_profiles(spark, data_dir))
     assert [site[:2] for site in clustered] == [site[:2] for site in sites]
 
-    profiles, numbers = np.array([site[2:] for site in sites]), np.array([site[2] for site in clustered])
+    profiles, numbers = np.array([site[2] for site in sites]), np.array([site[2] for site in clustered])
     assert set(numbers) == {0, 1, 2, 3}
     means = np.array([profiles[numbers == number].mean(axis=0) for number in range(4)])
     distances = ((profiles[:, None] - means) ** 2).sum(axis=2)
@@ -113,12 +102,6 @@ def test_phones_are_recognised_among_held_out_subscribers(spark, large_sample_di
 
 
 def test_every_subscriber_with_a_handset_is_labelled_and_scored(spark, rough_dir):
-    labelled = """
-        SELECT msisdn, nullif(device_type, '') IN ('Phone', 'Smartphone', 'SmartPhone', 'Mobile Phone/Feature phone') p,
-               CASE WHEN p IS NULL THEN 'unknown' WHEN msisdn[-1] IN ('0', '1') THEN 'test' ELSE 'train' END
-        FROM locations LEFT JOIN devices ON tac = left(imei, 8)
-        WHERE msisdn <> '' AND imei <> '' AND date_occurrence IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY msisdn ORDER BY date_occurrence DESC, record_id DESC) = 1"""
     scores = rows(learning.device_class_inference(spark, rough_dir))
-    assert_same_rows([score[:3] for score in scores], query(rough_dir, labelled).fetchall())
+    assert_same_rows([score[:3] for score in scores], query(rough_dir, STATEMENTS["labelled_subscribers"]).fetchall())
     assert all(0 <= score[3] <= 1 for score in scores)

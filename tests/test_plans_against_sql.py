@@ -1,14 +1,19 @@
 """Every plan whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from mastline.cli import all_plans
 from mastline.plans.statements import load_statements
-from tests.support import assert_matches_sql
+from tests.support import STRAINED, assert_matches_sql, settings
 
 STATEMENTS = load_statements()
 PLANS = {name: plan for name, plan in all_plans().items() if name in STATEMENTS}
 
+# These report on the calendar or on columns, and so have rows even when the tables have none.
+ROWS_FROM_NOTHING = {"numeric_validation", "partition_coverage", "partition_maintenance"}
+
 # These have tests of their own: against brute force, within error bounds or on held-out rows.
 WITHOUT_SQL = {
     "hotspots_incremental",
@@ -25,19 +30,31 @@ WITHOUT_SQL = {
 }
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_on_the_sample(spark, sample_dir, name):
-    assert assert_matches_sql(PLANS[name](spark, sample_dir), sample_dir, STATEMENTS[name]) > 0
+@pytest.fixture(scope="module", params=["sample", "rough", "empty"])
+def data(request):
+    return request.param
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_on_rough_rows_without_broadcasts_and_with_hot_keys(strained, rough_dir, name):
-    assert assert_matches_sql(PLANS[name](strained, rough_dir), rough_dir, STATEMENTS[name]) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data):
+    """The comparison of each selected plan. Small inputs leave most cores idle, so several run at a time.
+
+    The rough rows are run strained: without broadcasts, and with most subscribers counting as hot.
+    """
+    data_dir = request.getfixturevalue(f"{data}_dir")
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+
+    def compare(name):
+        return assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+    with settings(spark, STRAINED if data == "rough" else {}), ThreadPoolExecutor(4) as pool:
+        return {case["name"]: pool.submit(compare, case["name"]) for case in selected if case["data"] == data}
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(PLANS[name](spark, empty_dir), empty_dir, STATEMENTS[name])
+def test_a_plan_matches_its_sql(comparisons, data, name):
+    row_count = comparisons[name].result()
+    assert (row_count == 0) == (data == "empty" and name not in ROWS_FROM_NOTHING)
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"approx_hotspot_threshold"}))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from mastline.runtime import materialize, shared_folder, small_frame
+from mastline.runtime import materialize, shared_folder, small_frame, temporary_stages
 from mastline.sources.store import RevisedTable, Store, Table
 from tests.support import rows
 
@@ -83,6 +83,17 @@ def test_intermediate_data_and_trial_stores_lie_in_the_shared_folder(spark, stor
     assert all(shared in path for path in [*materialize(spark.range(3)).inputFiles(), store.location])
 
 
+def test_temporary_stages_go_when_their_block_ends(spark):
+    def files(stage):
+        return [Path(name.removeprefix("file://")) for name in stage.inputFiles()]
+
+    kept = files(materialize(spark.range(3)))
+    with temporary_stages():
+        temporary = files(materialize(spark.range(3)))
+        assert temporary and all(path.exists() for path in temporary)
+    assert all(path.exists() for path in kept) and not any(path.exists() for path in temporary)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
