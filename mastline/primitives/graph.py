@@ -2,44 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastline.primitives import union_all
-from mastline.runtime import TASK_EDGES, materialize, materialize_measured
+from mastline.runtime import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(a, b)`` a ``component``: some node connected to it.
 
     Every pass merges each node into its first neighbour by a fresh random order, which shrinks the
-    graph by a constant factor whatever its shape (Boegeholz et al., 2020). Passes use only joins and
-    combining aggregates, so a hub never gathers its neighbours in one place. Once the counted edges
-    are within ``TASK_EDGES``, one task finishes what is left.
+    graph by a constant factor whatever its shape (randomised contraction, Boegeholz et al., 2020).
+    Passes use only joins and combining aggregates, so a hub never gathers its neighbours in one place.
     """
-    limit = TASK_EDGES.of(edges.sparkSession)
     merges = []
     while True:
         edges = edges.where(F.col("a") != F.col("b"))
         edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         edges, measured = materialize_measured(edges, edges=F.count("*"))
-        if measured["edges"] <= limit:
+        if not measured["edges"]:
             break
-        merged = materialize(_first_neighbours(edges, len(merges)))
-        merges.append(merged)
-        for end in ("a", "b"):
-            edges = edges.join(merged.toDF(end, "_into"), end).drop(end).withColumnRenamed("_into", end)
+        merges.append(materialize(_first_neighbours(edges, len(merges))))
+        edges = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])
 
-    components = _finish_in_one_task(edges)
+    components = merges.pop() if merges else edges
     for merged in reversed(merges):
-        components = merged.join(components.toDF("into", "component"), "into", "left").select(
-            "node", F.coalesce("component", "into").alias("component")
-        )
-    return components
+        components = _renamed(merged, "into", components)
+    return components.toDF("node", "component")
 
 
 def follow_chains(rules: DataFrame) -> DataFrame:
@@ -84,19 +74,7 @@ def _first_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("to")["node"].alias("into"))
 
 
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
-        a, b = ends.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch([ends.dictionary, ends.dictionary.take(root)], names=["node", "component"])
-
-    kind = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(label, f"node {kind}, component {kind}")
+def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """The rows with each node in the column replaced by its new name, if the pairs in ``names`` give it one."""
+    joined = rows.join(names.toDF(column, "_name"), column, "left")
+    return joined.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)

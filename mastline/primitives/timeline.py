@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mastline.functions import ColumnOrName, all_known, column
 from mastline.primitives import repeat_rows
-from mastline.runtime import HOT_KEY_ROWS, materialize
+from mastline.runtime import CORES, HOT_KEY_ROWS, materialize
 
 BLOCK_SECONDS = 300
 SAMPLED_ROWS_PER_HOT_KEY = 200
@@ -192,16 +192,18 @@ def closest_marks(
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the largest keys above the limit, at most one per shuffle partition.
+    """Hashes of the keys that are large and also more than one core's share of the rows.
 
-    A key that misses this list is no larger than an average partition.
+    There cannot be more such keys than shares, which bounds what is collected.
     """
     spark = rows.sparkSession
     limit = HOT_KEY_ROWS.of(spark)
+    shares = max(spark.sparkContext.defaultParallelism, CORES.of(spark))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
-    sizes = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [row["hash"] for row in largest.take(int(spark.conf.get("spark.sql.shuffle.partitions")))]
+    sizes = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).rollup("hash").count()
+    largest = dict(sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(shares + 1))
+    total = largest.pop(None, 0)
+    return [key for key, size in largest.items() if size * shares > total]
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:

@@ -52,9 +52,9 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-HOT_KEY_ROWS = Limit("spark.mastline.hotKeyRows", 250_000)
+HOT_KEY_ROWS = Limit("spark.mastline.hotKeyRows", 50_000)
+CORES = Limit("spark.mastline.expectedCores", 8)
 BROADCAST_ROWS = Limit("spark.mastline.broadcastRows", 1_000_000)
-TASK_EDGES = Limit("spark.mastline.taskEdges", 250_000)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mastline.runtime import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_EDGES
+from mastline.runtime import BROADCAST_ROWS, CORES, HOT_KEY_ROWS
 from mastline.sources.schemas import SCHEMAS
 
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -25,8 +25,8 @@ DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 # Limits so low that tiny inputs take the paths meant for huge ones, in a zone with daylight saving.
 STRAINED = {
     HOT_KEY_ROWS.key: "3",
+    CORES.key: "64",
     BROADCAST_ROWS.key: "0",
-    TASK_EDGES.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
 }

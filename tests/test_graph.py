@@ -2,17 +2,15 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from mastline.primitives.graph import connected_components, follow_chains
-from mastline.runtime import TASK_EDGES, small_frame
+from mastline.runtime import small_frame
 from tests.geometry import components
-from tests.support import assert_same_rows, rows, settings
+from tests.support import assert_same_rows, rows
 
 
-@pytest.mark.parametrize("task_edges", [0, 200, 10_000])
-def test_components_of_paths_stars_and_random_edges(spark, task_edges):
+def test_components_of_paths_stars_and_random_edges(spark):
     dice = random.Random(1)
     shuffled = dice.sample(range(1000, 1200), 200)
     edges = [
@@ -21,8 +19,7 @@ def test_components_of_paths_stars_and_random_edges(spark, task_edges):
         *((2500, leaf) for leaf in range(2400, 2600)),
         *((dice.randrange(3000, 3400), dice.randrange(3000, 3400)) for _ in range(200)),
     ]
-    with settings(spark, {TASK_EDGES.key: str(task_edges)}):
-        labelled = connected_components(small_frame(spark, edges + edges[:50], "a bigint, b bigint"))
+    labelled = connected_components(small_frame(spark, edges + edges[:50], "a bigint, b bigint"))
     groups = [members for label, members in labelled.groupBy("component").agg(F.collect_list("node")).collect()]
     nodes = {node for a, b in edges if a != b for node in (a, b)}
     assert set(map(frozenset, groups)) == components(nodes, edges)
