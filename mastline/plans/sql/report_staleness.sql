@@ -2,6 +2,7 @@
 WITH variants AS (
     SELECT * FROM counted_traffic, (VALUES (1), (-1)) signs(sign)
     WHERE (sign = 1 OR loaded_at <= report_time + INTERVAL 1 HOUR) AND (feed <> 'cdrs' OR rec_type IN (1, 2))
+      AND (feed <> 'sessions' OR msisdn IS NOT NULL)
     QUALIFY rank() OVER (PARTITION BY sign, feed, report_time, msisdn
                          ORDER BY seen_at DESC, if(feed = 'sessions', 0, record_id) DESC) = 1
 ), per_cell AS (

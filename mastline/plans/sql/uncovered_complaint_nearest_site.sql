@@ -1,7 +1,7 @@
 -- uses: complaint_intake, mast_sightlines
 WITH judged AS (
     SELECT inquiry_id, min((distance, site_id)) AS nearest,
-           bool_or(distance < 2 * avg_ms_bs_distance AND NOT isnan(width + avg_ms_bs_distance)
+           bool_or(distance < 2 * avg_ms_bs_distance AND isfinite(width + avg_ms_bs_distance)
                    AND 180 - abs(abs(bearing - azimuth) % 360 - 180) < width / 2) AS covered
     FROM mast_sightlines JOIN cells USING (latitude, longitude)
     GROUP BY inquiry_id

@@ -2,24 +2,27 @@
 
 A window partitioned by subscriber puts a call centre's whole history into one task. Here a sample
 first names the hot keys. Ordinary keys take plain windows behind a single shuffle. The rows of a
-hot key are cut into blocks of a few minutes; each block is summed up in one row, a window over
-those rows tells every block what lies before and after it, and the blocks are then walked in
-parallel. Both ways give the same result, so the sample only ever affects speed.
+hot key are cut into consecutive blocks; each block is summed up in one row, a window over those
+rows tells every block what lies before and after it, and the blocks are then walked in parallel.
+Both ways give the same result, so sampling only ever affects speed.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from mastline.functions import ColumnOrName, all_known, column
 from mastline.primitives import repeat_rows
-from mastline.runtime import CORES, HOT_KEY_ROWS, materialize
+from mastline.runtime import CORES, HOT_KEY_ROWS, materialize_measured
 
-BLOCK_SECONDS = 300
+BLOCKS_PER_CORE = 48
+MAX_BLOCKS = 50_000
 SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
@@ -104,10 +107,7 @@ class Timeline:
         return rows.drop("copies")
 
     def scan(self, rows: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
-        """Add one column per fold, walking each key's rows by ``order``.
-
-        The order is ascending, and its first column is a time in seconds.
-        """
+        """Add one column per fold, walking each key's rows in ascending ``order``."""
         window = Window.partitionBy(*self.keys).orderBy(*order)
         return _folded(_with_values(rows, folds), folds, window)
 
@@ -126,8 +126,8 @@ class BlockedTimeline(Timeline):
 
     def scan(self, rows: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
         block = [*self.keys, "_block"]
-        rows = _with_values(rows, folds).withColumn("_block", F.floor(F.col(order[0]) / BLOCK_SECONDS))
-        rows = materialize(rows)
+        rows, measured = materialize_measured(_with_values(rows, folds), size=F.count("*"))
+        rows = _with_blocks(rows, order, measured["size"])
         totals = rows.groupBy(*block).agg(
             *(fold.total(name, F.struct(*order)).alias(name) for name, fold in folds.items())
         )
@@ -198,7 +198,7 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """
     spark = rows.sparkSession
     limit = HOT_KEY_ROWS.of(spark)
-    shares = max(spark.sparkContext.defaultParallelism, CORES.of(spark))
+    shares = _cores(spark)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
     sizes = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).rollup("hash").count()
     largest = dict(sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(shares + 1))
@@ -206,6 +206,28 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, size in largest.items() if size * shares > total]
 
 
+def _with_blocks(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """Add a ``_block`` number that never falls along the order, cutting it at some sampled positions per core.
+
+    Blocks are thus short where rows are dense, and even a single crowded second is split.
+    """
+    blocks = min(BLOCKS_PER_CORE * _cores(rows.sparkSession), MAX_BLOCKS)
+    rows = rows.withColumns({"_position": F.struct(*order), "_block": F.lit(0)})
+    sample = rows.select("_position").sample(blocks / max(size, blocks), seed=0)
+    cuts = json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list("_position")))).first()[0])
+    kind = ArrayType(rows.schema["_position"].dataType)
+    # A binary search: each level halves every block so far at its middle cut.
+    for level in reversed(range(len(cuts).bit_length())):
+        middles = F.from_json(F.lit(json.dumps(cuts[2**level - 1 :: 2 ** (level + 1)])), kind)
+        in_upper_half = (F.get(middles, F.col("_block")) <= F.col("_position")).eqNullSafe(True)
+        rows = rows.withColumn("_block", 2 * F.col("_block") + in_upper_half.cast("int"))
+    return rows.drop("_position")
+
+
+def _cores(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, CORES.of(spark))
+
+
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -52,7 +52,7 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-HOT_KEY_ROWS = Limit("spark.mastline.hotKeyRows", 50_000)
+HOT_KEY_ROWS = Limit("spark.mastline.hotKeyRows", 200_000)
 CORES = Limit("spark.mastline.expectedCores", 8)
 BROADCAST_ROWS = Limit("spark.mastline.broadcastRows", 1_000_000)
 

@@ -30,7 +30,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def strained(spark: SparkSession) -> Iterator[SparkSession]:
+def strained(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[SparkSession]:
+    # Few enough blocks that each holds several rows.
+    monkeypatch.setattr("mastline.primitives.timeline.BLOCKS_PER_CORE", 2)
     with settings(spark, STRAINED):
         yield spark
 

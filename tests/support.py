@@ -25,7 +25,7 @@ DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 # Limits so low that tiny inputs take the paths meant for huge ones, in a zone with daylight saving.
 STRAINED = {
     HOT_KEY_ROWS.key: "3",
-    CORES.key: "64",
+    CORES.key: "32",
     BROADCAST_ROWS.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",

@@ -16,7 +16,7 @@ def test_folds_see_across_blocks(either_way):
     dice = random.Random(3)
     events = [
         (dice.choice([None, "hot", "hot", "warm", f"cold{n}"]), dice.randint(-2000, 4000) // 50 * 50, n, value)
-        for n in range(300)
+        for n in range(2000)
         for value in [dice.choice([None, None, None, dice.randint(-9, 9)])]
     ]
     folds = {
@@ -41,11 +41,12 @@ def test_folds_see_across_blocks(either_way):
     assert_same_rows(rows(scanned, "n", *folds), expected)
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
+def test_a_key_with_a_third_of_the_rows_is_spread_even_if_most_share_one_second(spark):
     events = spark.range(1_500_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 5000).alias("key"), "id")
+    events = events.withColumn("second", F.greatest(F.col("id") - 1_400_000, F.lit(0)))
 
     def number(part, line):
-        return line.scan(part, ["id"], place=timeline.sum_before(F.lit(1)))
+        return line.scan(part, ["second", "id"], place=timeline.sum_before(F.lit(1)))
 
     numbered = timeline.along_timelines(events, ["key"], number).withColumn("task", F.spark_partition_id())
     hot = numbered.where(F.col("key").isNull())
