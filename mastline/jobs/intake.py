@@ -11,7 +11,7 @@ from mastline.functions.buckets import VOICE_DAYS
 from mastline.operators import hygiene
 from mastline.operators.hygiene import OK
 from mastline.primitives import union_all
-from mastline.runtime import materialize, side_by_side, temporary_stages
+from mastline.runtime import materialize, temporary_stages
 from mastline.sources.bucketed import BucketedTable
 from mastline.sources.schemas import SCHEMAS
 from mastline.sources.store import Store, Table
@@ -46,35 +46,34 @@ class SwitchFileIngest:
         return union_all([accepted.withColumn("verdict", F.lit(OK)), self.quarantine.read()])
 
 
-def take_in_complaints(store: Store, complaints: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store complaints with usable coordinates as numbers, and the others as typed, with their verdict.
+def take_in_complaints(store: Store, complaints: DataFrame) -> list[DataFrame]:
+    """Store complaints with usable coordinates as numbers, and the others with their raw text and verdict.
 
     Returns the accepted and the quarantined table.
     """
-    judged = hygiene.judge_coordinates(complaints)
-    typed = judged.withColumns({"latitude": F.col("lat"), "longitude": F.col("lon")})
-    accepted = typed.where(F.col("verdict") == OK).select(*complaints.columns)
-    rejected = judged.where(F.col("verdict") != OK).select(*complaints.columns, "verdict")
-    return _save_both(store, {"complaints_typed": accepted, "complaints_rejected": rejected})
-
-
-def split_numeric(store: Store, name: str, rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    raw = {"latitude": "raw_latitude", "longitude": "raw_longitude"}
+    judged = hygiene.judge_coordinates(complaints).withColumnsRenamed(raw)
+    judged = judged.withColumnsRenamed({"lat": "latitude", "lon": "longitude"})
+    tables = {
+        "complaints_typed": complaints.columns,
+        "complaints_rejected": [*(raw.get(column, column) for column in complaints.columns), "verdict"],
+    }
+    target = F.when(F.col("verdict") == OK, "complaints_typed").otherwise("complaints_rejected")
+    return store.split(judged, target, tables)
+
+
+def split_numeric(store: Store, name: str, rows: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
     """Store the rows whose ``columns`` are all numeric apart from the others, which keep their flags.
 
     Returns the clean and the quarantined table.
     """
     flags = [hygiene.numeric_flag(column) for column in columns]
-    flagged = hygiene.flag_numeric(rows, columns)
-    failed = F.array_contains(F.array(*flags), "N")
-    parts = {f"{name}_clean": flagged.where(~failed).drop(*flags), f"{name}_quarantine": flagged.where(failed)}
-    return _save_both(store, parts)
+    clean, quarantine = f"{name}_clean", f"{name}_quarantine"
+    target = F.when(F.array_contains(F.array(*flags), "N"), quarantine).otherwise(clean)
+    tables = {clean: rows.columns, quarantine: [*rows.columns, *flags]}
+    return store.split(hygiene.flag_numeric(rows, columns), target, tables)
 
 
 def _append_new(table: Table, rows: DataFrame, *identity: str) -> None:
     known = table.read().select(F.struct(*identity).alias("known"))
     table.append(rows.join(known, F.struct(*identity) == F.col("known"), "left_anti"))
-
-
-def _save_both(store: Store, parts: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    good, bad = side_by_side(store.spark, lambda name: store.save(name, parts[name]), parts)
-    return good, bad

@@ -19,8 +19,9 @@ from mastline.functions.calls import (
 from mastline.functions.clock import HOUR, from_seconds, plus_seconds, to_seconds
 from mastline.operators.lookups import CELL, with_category
 from mastline.primitives import union_all
+from mastline.primitives.asof import closest_marks
 from mastline.primitives.graph import follow_chains
-from mastline.primitives.timeline import Timeline, along_timelines, closest_marks, max_before, sum_before
+from mastline.primitives.timeline import Timeline, along_timelines, max_before, sum_before
 from mastline.runtime import materialize
 
 BURST_GAP_SECONDS = 5

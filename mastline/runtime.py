@@ -65,11 +65,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -80,7 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not is_local(spark):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     temporary = tempfile.mkdtemp(prefix="mastline-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)

@@ -14,10 +14,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,6 +63,18 @@ class Store:
         table.replace(rows)
         return table.read()
 
+    def split(self, rows: DataFrame, target: Column, tables: Mapping[str, Sequence[str]]) -> list[DataFrame]:
+        """Like :meth:`save` for several tables, each with the given columns, in one pass over the rows.
+
+        ``target`` names the table that a row goes to.
+        """
+        opened = {name: Table(self, name, rows.select(*columns).schema) for name, columns in tables.items()}
+        folder = f"{self.location}/split-{uuid.uuid4().hex}"
+        rows.withColumn("target", target).write.parquet(folder, partitionBy="target")
+        for name, table in opened.items():
+            table._point_to({(): f"{folder}/target={name}"})
+        return [table.read() for table in opened.values()]
+
     def unused_folders(self) -> list[str]:
         """The folders of data files that no table uses: dropped and replaced rows, and unfinished writes."""
         listing = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from mastline.functions.buckets import Layout
-from mastline.jobs.intake import SwitchFileIngest
+from mastline.jobs.intake import SwitchFileIngest, take_in_complaints
 from mastline.jobs.maintenance import POLICY_SCHEMA, Maintenance
 from mastline.plans import hygiene, lifecycle
 from mastline.runtime import small_frame
@@ -163,6 +163,13 @@ def test_clean_and_quarantined_rows_add_up_to_the_input(spark, store, rough_dir)
     assert set(rows(rejected, "msisdn_numeric", "imei_numeric")) == {("N", "N"), ("N", "Y"), ("Y", "N")}
 
 
+def test_rejected_complaints_keep_their_raw_text(spark, store):
+    typed = [{"latitude": " 48.5 ", "longitude": "6e1"}, {"latitude": "48,5", "longitude": "999"}]
+    accepted, rejected = take_in_complaints(store, frame(spark, "complaints", *typed))
+    assert rows(accepted) == [(1, None, 48.5, 60.0, None)]
+    assert rows(rejected) == [(2, None, "48,5", "999", None, "not_numeric")]
+
+
 def test_statements_are_exported_by_month_and_never_over_a_folder(spark, rough_dir, tmp_path):
     folder = tmp_path / "statements"
     hygiene.masked_call_statement(spark, rough_dir, export_dir=str(folder))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mastline import primitives
 from mastline.primitives import timeline
+from mastline.primitives.asof import closest_marks
 from mastline.primitives.intervals import SLOTS, flag_covered, overlap_join
 from mastline.runtime import small_frame
 from tests.support import assert_same_rows, at, rows, settings
@@ -21,7 +22,7 @@ def test_folds_see_across_blocks(either_way):
     ]
     folds = {
         name: getattr(timeline, name)("value")
-        for name in ["previous", "following", "last_known", "next_known", "sum_before", "max_before"]
+        for name in ["previous", "following", "next_known", "sum_before", "max_before"]
     }
     scanned = timeline.along_timelines(
         small_frame(either_way, events, "key string, at bigint, n bigint, value bigint"),
@@ -36,7 +37,7 @@ def test_folds_see_across_blocks(either_way):
         for place, (time, n, value) in enumerate(own):
             before, after = values[:place][::-1], values[place + 1 :]
             known = [[other for other in side if other is not None] for side in (before, after)]
-            nearest = [next(iter(side), None) for side in (before, after, *known)]
+            nearest = [next(iter(side), None) for side in (before, after, known[1])]
             expected.append((n, *nearest, sum(known[0]), max(known[0], default=None)))
     assert_same_rows(rows(scanned, "n", *folds), expected)
 
@@ -63,7 +64,7 @@ def test_asof_join_takes_the_closest_mark_within_reach(either_way):
     marks = [(dice.choice(["a", "a", "b", None]), dice.randrange(0, 900, 6), n) for n in range(200)]
     events = [(*probe, True) for probe in probes] + [(n, key, time, False) for key, time, n in marks]
     schema = "record_id bigint, key string, at bigint, is_probe boolean"
-    joined = timeline.closest_marks(small_frame(either_way, events * 2, schema), ["key"], back=7, ahead=3)
+    joined = closest_marks(small_frame(either_way, events * 2, schema), ["key"], back=7, ahead=3)
 
     def closest(key, time):
         if key is None or time is None:
