@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from mastline.functions.clock import parse_typed_time
 from mastline.runtime import build_session, remove_run_folder
+from mastline.sources.tables import CATALOG
 
 PLAN_MODULES = """
     activity quality tasks history complaints lifecycle hygiene network subscribers streams learning""".split()
@@ -36,8 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     plan, out = all_plans()[options.pop("plan")], options.pop("out")
     # Tables in a named database should outlive the application, which takes a metastore.
-    settings = {"spark.sql.catalogImplementation": "hive"} if options.get("database") else {}
-    spark = build_session(settings=settings)
+    uses_catalog = options.get("database") or options.get("data_dir", "").startswith(CATALOG)
+    spark = build_session(settings={"spark.sql.catalogImplementation": "hive"} if uses_catalog else None)
     try:
         result = plan(spark, **options)
         if out:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
@@ -19,12 +19,17 @@ MINUTES_PER_DAY = 24 * 60
 
 @dataclass(frozen=True)
 class Layout:
-    """Half-open buckets of a month, a day, an hour or so many ``minutes`` counted from midnight."""
+    """Half-open buckets of a month, a day, an hour or so many ``minutes`` counted from midnight.
+
+    Files are sorted by the ``lookup_column``, if there is one, so that a search for one value of it
+    skips most of their pages.
+    """
 
     time_column: str
     prefix: str
     period: str
     minutes: int | None = None
+    lookup_column: str | None = field(default=None, compare=False)
 
     def __post_init__(self) -> None:
         if self.period not in LABEL_FORMATS:
@@ -80,6 +85,6 @@ class Layout:
         return {"DAY": MINUTES_PER_DAY, "HOUR": 60}.get(self.period, self.minutes)
 
 
-VOICE_DAYS = Layout("event_date", "CV", "DAY")
+VOICE_DAYS = Layout("event_date", "CV", "DAY", lookup_column="msisdn")
 SESSION_HOURS = Layout("open_time", "CD", "HOUR")
 COMPLAINT_MONTHS = Layout("registration_date", "CI", "MONTH")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastline.functions import all_known, calls
@@ -18,7 +18,7 @@ from mastline.functions.clock import plus_seconds, to_seconds
 from mastline.operators.lookups import with_category
 from mastline.operators.outages import ALARM_SPAN, alarm_intervals
 from mastline.primitives.intervals import flag_covered, overlap_join
-from mastline.primitives.timeline import Timeline, along_timelines, following, max_before, previous, sum_before
+from mastline.primitives.timeline import Timeline, along_timelines, following, previous, sum_before
 
 # What the support desk's screen shows for a missing value, and for a call in or outside an outage.
 UNKNOWN = "Не определен"
@@ -45,7 +45,7 @@ HISTORY_COLUMNS = """
     problem_desc unix_time weight""".split()
 
 # A record's place within its second keeps exact copies in the same order in every sort.
-_START_ORDER = ["unix_time", "_type_order", "record_id", "_last_place"]
+_START_ORDER = ["unix_time", "_type_order", "record_id", "_ahead"]
 _END_ORDER = ["_ends_at", "id"]
 
 
@@ -140,7 +140,7 @@ def drop_switch_copies(normalized: DataFrame) -> DataFrame:
     """Remove the second switch's record of each call, then the calls to routing numbers."""
 
     def undouble(records: DataFrame, timeline: Timeline) -> DataFrame:
-        return timeline.untally(_without_second_record(timeline.tally(records))).select(*CALL_COLUMNS)
+        return timeline.untally(_without_second_record(records, timeline)).select(*CALL_COLUMNS)
 
     return along_timelines(_dated_calls(normalized, []), ["subscriber"], undouble)
 
@@ -181,16 +181,16 @@ def _dated_calls(normalized: DataFrame, carry: Sequence[str]) -> DataFrame:
     return placed.select(*dict.fromkeys([*CALL_COLUMNS, *carry]))
 
 
-def _without_second_record(tallied: DataFrame) -> DataFrame:
-    """Take one off the ``copies`` of whichever record holds second place within its subscriber and second."""
-    by_switch = Window.partitionBy("subscriber", "start_time").orderBy(F.asc_nulls_last("msc"), "record_id")
-    last_place = F.sum("copies").over(by_switch.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    holds_second = (F.col("_last_place") >= 2) & (F.col("_last_place") - F.col("copies") < 2)
-    return (
-        tallied.withColumn("_last_place", last_place)
-        .withColumn("copies", F.col("copies") - holds_second.cast("long"))
-        .where((F.col("copies") > 0) & ~F.col("called_number").startswith(ROUTING_PREFIX))
+def _without_second_record(records: DataFrame, timeline: Timeline) -> DataFrame:
+    """Tally the records, less the one that holds second place by switch within its subscriber and second."""
+    records = timeline.tally(records).withColumns(
+        {"unix_time": to_seconds("start_time"), "_no_switch": F.col("msc").isNull()}
     )
+    by_switch = ["unix_time", "_no_switch", "msc", "record_id"]
+    records = timeline.per("unix_time").scan(records, by_switch, _ahead=sum_before("copies"))
+    holds_second = (F.col("_ahead") < 2) & (F.col("_ahead") + F.col("copies") >= 2)
+    records = records.withColumn("copies", F.col("copies") - holds_second.cast("long")).drop("_no_switch")
+    return records.where((F.col("copies") > 0) & ~F.col("called_number").startswith(ROUTING_PREFIX))
 
 
 def _clean(records: DataFrame, timeline: Timeline) -> DataFrame:
@@ -198,24 +198,25 @@ def _clean(records: DataFrame, timeline: Timeline) -> DataFrame:
 
     Exact copies may travel as one row with a count. They take consecutive ids, and ``id`` is the first.
     """
-    records = _without_second_record(timeline.tally(records)).withColumn("unix_time", to_seconds("start_time"))
     untyped_last = F.coalesce(F.col("rec_type").cast("long"), F.lit(2**31))
-    records = records.withColumns({"_type_order": untyped_last, "_ends_at": F.col("unix_time") + F.col("duration")})
-
-    records = timeline.scan(records, ["_ends_at", *_START_ORDER], _end_before=previous("_ends_at"))
-    records = timeline.scan(
-        records,
+    records = _without_second_record(records, timeline).withColumns(
+        {"_type_order": untyped_last, "_ends_at": F.col("unix_time") + F.col("duration")}
+    )
+    neighboured = timeline.scan(
+        timeline.scan(records, ["_ends_at", *_START_ORDER], _end_before=previous("_ends_at")),
         _START_ORDER,
         _ids_taken=sum_before("copies"),
         _start_before=previous("unix_time"),
         _start_after=following("unix_time"),
     )
-    records = records.withColumn("id", F.col("_ids_taken") + 1)
-    records = records.withColumns({"_is_call": _stands_for_a_call(), "_opening_id": _opening_id()})
-    opens = F.col("_is_call") | F.col("_opening_id").isNotNull()
-    records = timeline.scan(records, _START_ORDER, _opened=max_before(opens))
-    kept_id = F.when(F.col("_is_call"), F.col("id")).when(~F.col("_opened").eqNullSafe(True), F.col("_opening_id"))
-    return with_end_time(records.withColumn("id", kept_id).where(F.col("id").isNotNull()))
+    candidates = (
+        neighboured.withColumns({"id": F.col("_ids_taken") + 1, "_is_call": _stands_for_a_call()})
+        .withColumn("id", F.when(F.col("_is_call"), F.col("id")).otherwise(_opening_id()))
+        .where(all_known("id"))
+        .select(*records.columns, "id", "_is_call")
+    )
+    candidates = timeline.scan(candidates, _START_ORDER, _id_before=previous("id"))
+    return with_end_time(candidates.where(F.col("_is_call") | F.col("_id_before").isNull()))
 
 
 def _is_leg() -> Column:

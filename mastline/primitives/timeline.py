@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -82,6 +83,10 @@ class Timeline:
 
     keys: Sequence[str]
 
+    def per(self, part: str) -> Self:
+        """The timeline whose scans start afresh for each value of one more column."""
+        return replace(self, keys=[*self.keys, part])
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Place the rows so that grouping them by the key and more columns is as cheap as it can be."""
         return rows.repartition(*self.keys)

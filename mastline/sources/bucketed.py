@@ -36,7 +36,8 @@ class BucketedTable:
         self.spark = store.spark
         self.layout = layout
         self.columns = schema.names[: -len(PARTITION)]
-        self.hot = Table(store, name, schema, PARTITION, comment=json.dumps(asdict(layout)))
+        sort_by = layout.lookup_column
+        self.hot = Table(store, name, schema, PARTITION, sort_by=sort_by, comment=json.dumps(asdict(layout)))
         self.cold = Table(store.sibling("cold"), name, schema, PARTITION, gather=False, compression="zstd")
         if layout != (stored := _stored_layout(store, name)):
             raise ValueError(f"{self.hot.name} is laid out as {stored}, not as {layout}")

@@ -101,6 +101,7 @@ class Table:
         partition_by: Sequence[str] = (),
         *,
         gather: bool = True,
+        sort_by: str | None = None,
         compression: str = "snappy",
         comment: str = "",
     ):
@@ -108,6 +109,7 @@ class Table:
         self.name = f"{store.database}.{_identifier(name)}"
         self.partition_by = list(partition_by)
         self.gather = gather
+        self.sort_by = sort_by
         self.compression = compression
         self.types = {field.name: field.dataType.simpleString() for field in _parsed(schema)}
         self._stored_types = self.types | dict.fromkeys(partition_by, "string")
@@ -178,12 +180,18 @@ class Table:
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} COMMENT {sql_string(comment)} "
-            f"LOCATION {sql_string(self._new_folder())} TBLPROPERTIES ('{OWN_TABLE}' = 'true')"
+            f"LOCATION {self._existing(self._new_folder())} TBLPROPERTIES ('{OWN_TABLE}' = 'true')"
         )
 
     def _new_folder(self) -> str:
         return f"{self._root}/{uuid.uuid4().hex}"
 
+    def _existing(self, folder: str) -> str:
+        """The folder as a SQL literal. It is made if no rows were written to it, since readers warn otherwise."""
+        files, path = file_system(self.spark, folder)
+        files.mkdirs(path)
+        return sql_string(folder)
+
     def _spec(self, partition: Partition) -> str:
         values = ", ".join(f"{column} = {sql_string(value)}" for column, value in zip(self.partition_by, partition))
         return f"PARTITION ({values})" if values else ""
@@ -196,6 +204,7 @@ class Table:
         seen = Observation()
         rows = rows.hint("rebalance", *varying) if self.gather else rows
         rows = rows.observe(seen, F.to_json(F.collect_set(F.array(*varying))).alias("values"))
+        rows = rows.sortWithinPartitions(*varying, self.sort_by) if self.sort_by else rows
         rows.write.parquet(folder, partitionBy=varying, compression=self.compression)
         return set(map(tuple, json.loads(seen.get["values"])))
 
@@ -203,7 +212,7 @@ class Table:
         """Switch partitions to the new folders that this run has just made for them."""
         existing = folders.keys() & self.partitions()
         for partition in sorted(existing):
-            location = sql_string(folders[partition])
+            location = self._existing(folders[partition])
             self.spark.sql(f"ALTER TABLE {self.name} {self._spec(partition)} SET LOCATION {location}")
         if added := sorted(folders.keys() - existing):
             specs = (f"{self._spec(partition)} LOCATION {sql_string(folders[partition])}" for partition in added)

@@ -2,10 +2,11 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from mastline.functions.buckets import Layout
+from mastline.functions.buckets import VOICE_DAYS, Layout
 from mastline.jobs.intake import SwitchFileIngest, take_in_complaints
 from mastline.jobs.maintenance import POLICY_SCHEMA, Maintenance
 from mastline.plans import hygiene, lifecycle
@@ -53,6 +54,14 @@ def test_a_plan_opens_only_the_buckets_of_its_period(spark, store, table):
     assert rows(morning, "record_id") == [(1,), (1,)]
 
 
+def test_files_are_sorted_for_lookups_in_both_tiers(spark, store, rough_dir):
+    voice = BucketedTable(store, "cdrs", SCHEMAS["cdrs"], VOICE_DAYS)
+    voice.write(Tables(spark, rough_dir).raw("cdrs").dropna(subset="msisdn"), "first")
+    voice.archive(voice.older_than(at(day=9), 0))
+    stored = [pq.ParquetFile(file.removeprefix("file://")).read()["msisdn"] for file in voice.read().inputFiles()]
+    assert stored and all(numbers.to_pylist() == sorted(numbers.to_pylist()) for numbers in stored)
+
+
 def test_a_table_keeps_its_layout(store, table):
     with pytest.raises(ValueError, match="laid out as"):
         BucketedTable(store, "sessions", SCHEMAS["sessions"], Layout("open_time", "CD", "HOUR"))
