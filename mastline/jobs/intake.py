@@ -34,11 +34,11 @@ class SwitchFileIngest:
         malformed = F.col(MALFORMED_LINE).isNotNull() | F.col("record_id").isNull()
         tallied = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
         verdict = F.when(malformed, "malformed").otherwise(F.col("verdict"))
-        judged = materialize(hygiene.judge_switch_records(tallied).withColumn("verdict", verdict))
-        accepted = judged.where(F.col("verdict") == OK)
+        assessed = materialize(hygiene.assess_switch_records(tallied).withColumn("verdict", verdict))
+        accepted = assessed.where(F.col("verdict") == OK)
         self.voice.add_new_records(accepted)
         _append_new(self.repeats, accepted.where(F.col("copies") > 1), "record_id")
-        _append_new(self.quarantine, judged.where(F.col("verdict") != OK), "record_id", MALFORMED_LINE)
+        _append_new(self.quarantine, assessed.where(F.col("verdict") != OK), "record_id", MALFORMED_LINE)
 
     def read(self) -> DataFrame:
         """Everything that was loaded, accepted or not, with its ``verdict``, ``bucket_label`` and ``copies``."""
@@ -52,14 +52,14 @@ def take_in_complaints(store: Store, complaints: DataFrame) -> list[DataFrame]:
     Returns the accepted and the quarantined table.
     """
     raw = {"latitude": "raw_latitude", "longitude": "raw_longitude"}
-    judged = hygiene.judge_coordinates(complaints).withColumnsRenamed(raw)
-    judged = judged.withColumnsRenamed({"lat": "latitude", "lon": "longitude"})
+    assessed = hygiene.assess_coordinates(complaints).withColumnsRenamed(raw)
+    assessed = assessed.withColumnsRenamed({"lat": "latitude", "lon": "longitude"})
     tables = {
         "complaints_typed": complaints.columns,
         "complaints_rejected": [*(raw.get(column, column) for column in complaints.columns), "verdict"],
     }
     target = F.when(F.col("verdict") == OK, "complaints_typed").otherwise("complaints_rejected")
-    return store.split(judged, target, tables)
+    return store.split(assessed, target, tables)
 
 
 def split_numeric(store: Store, name: str, rows: DataFrame, columns: Sequence[str]) -> list[DataFrame]:

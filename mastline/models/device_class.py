@@ -1,4 +1,4 @@
-"""Whether a subscriber uses a phone, judged by behaviour alone, for handsets that the inventory lacks."""
+"""Whether a subscriber uses a phone, told by behaviour alone, for handsets that the inventory lacks."""
 
 from __future__ import annotations
 

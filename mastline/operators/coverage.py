@@ -73,11 +73,7 @@ def uncovered_with_nearest_site(complaints: DataFrame, cells: DataFrame) -> Data
     points = positioned(complaints).select("inquiry_id", "lat", "lon")
     covered = _inside_beam(points, cells, wrap=True).select("inquiry_id").distinct()
     uncovered = materialize(points.join(covered, "inquiry_id", "left_anti"))
-    masts = (
-        cells.where(_has_position())
-        .groupBy("latitude", "longitude")
-        .agg(F.min("site_id").alias("site_id"))
-    )
+    masts = cells.where(_has_position()).groupBy("latitude", "longitude").agg(F.min("site_id").alias("site_id"))
     complaint, mast = Position.of("lat", "lon"), Position.of("latitude", "longitude")
     nearest = F.min(F.struct(distance_km(complaint, mast).alias("distance"), "site_id"))
     return (

@@ -30,7 +30,7 @@ def call_statements(normalized: DataFrame) -> DataFrame:
 
 
 def numeric_flag(column: str) -> str:
-    """The name of the column in which :func:`flag_numeric` judges ``column``."""
+    """The name of the column in which :func:`flag_numeric` flags ``column``."""
     return f"{column}_numeric"
 
 
@@ -62,7 +62,7 @@ def is_on_earth() -> Column:
     return (F.abs("lat") <= 90) & (F.abs("lon") <= 180)
 
 
-def judge_coordinates(complaints: DataFrame) -> DataFrame:
+def assess_coordinates(complaints: DataFrame) -> DataFrame:
     """:func:`with_coordinates` and a ``verdict`` on whether they are usable."""
     verdict = (
         F.when(is_on_earth(), OK)
@@ -73,7 +73,7 @@ def judge_coordinates(complaints: DataFrame) -> DataFrame:
     return with_coordinates(complaints).withColumn("verdict", verdict)
 
 
-def judge_switch_records(cdrs: DataFrame) -> DataFrame:
+def assess_switch_records(cdrs: DataFrame) -> DataFrame:
     """Add a ``verdict`` on whether a record has the time and the subscriber that the voice table needs."""
     verdict = F.when(F.col("event_date").isNull(), "no_time").when(is_digits("msisdn"), OK)
     return cdrs.withColumn("verdict", verdict.otherwise("bad_subscriber"))

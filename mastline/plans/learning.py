@@ -1,4 +1,4 @@
-"""Models learned from the traffic, each returned with what is needed to judge it."""
+"""Models learned from the traffic, each returned with what is needed to evaluate it."""
 
 from __future__ import annotations
 

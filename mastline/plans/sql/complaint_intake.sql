@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT *, try_cast(trim(latitude) AS DOUBLE) AS lat, try_cast(trim(longitude) AS DOUBLE) AS lon,
            CASE WHEN coalesce(latitude, '') = '' OR coalesce(longitude, '') = '' THEN 'missing'
                 WHEN NOT (regexp_full_match(latitude, form) AND regexp_full_match(longitude, form))
@@ -9,4 +9,4 @@ WITH judged AS (
 )
 SELECT inquiry_id, verdict, if(verdict = 'ok', lat, NULL) AS latitude, if(verdict = 'ok', lon, NULL) AS longitude,
        registration_date
-FROM judged
+FROM assessed

@@ -9,12 +9,12 @@ WITH checked(table_name, column_name) AS (
     UNION ALL SELECT 'locations', 'imei', imei FROM locations
     UNION ALL SELECT 'complaints', 'latitude', latitude FROM complaints
     UNION ALL SELECT 'complaints', 'longitude', longitude FROM complaints
-), judged AS (
+), assessed AS (
     SELECT *, coalesce(text, '') = '' AS missing,
            regexp_full_match(coalesce(text, ''), '| *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *') AS passes
     FROM texts
 )
 SELECT table_name, column_name, count(*) FILTER (passes) AS y_count, count(*) FILTER (NOT passes) AS n_count,
        count(*) FILTER (missing) AS null_count
-FROM checked LEFT JOIN judged USING (table_name, column_name)
+FROM checked LEFT JOIN assessed USING (table_name, column_name)
 GROUP BY 1, 2

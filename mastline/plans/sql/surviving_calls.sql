@@ -9,7 +9,7 @@ WITH numbered AS MATERIALIZED (
            coalesce(lead(began) OVER (PARTITION BY subscriber ORDER BY id), began) AS next_start,
            id = min(id) OVER (PARTITION BY subscriber, start_time) AS leads_its_second
     FROM numbered
-), judged AS (
+), assessed AS (
     SELECT *,
            leads_its_second
                AND NOT (kind IN (11, 12, 17) AND began - last_end <= 5)
@@ -18,5 +18,5 @@ WITH numbered AS MATERIALIZED (
            kind NOT IN (11, 12) AND next_start >= ended AS may_open
     FROM neighboured
 )
-SELECT * FROM judged
+SELECT * FROM assessed
 QUALIFY ordinary OR id = min(id) FILTER (ordinary OR may_open) OVER (PARTITION BY subscriber)

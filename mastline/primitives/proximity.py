@@ -113,15 +113,15 @@ def _links(points: DataFrame, boxes: DataFrame, reach: _Reach) -> DataFrame:
 
     pairs, links = _neighbours(boxes), []
     for depth in count():
-        judged = pairs.where(bounds_in_reach).withColumn("linked", linked).where(F.col("linked") | has_inner_points)
-        judged, measured = materialize_measured(
-            judged.select("a", "b", "linked", one.key.alias("one_key"), other.key.alias("other_key")),
+        assessed = pairs.where(bounds_in_reach).withColumn("linked", linked).where(F.col("linked") | has_inner_points)
+        assessed, measured = materialize_measured(
+            assessed.select("a", "b", "linked", one.key.alias("one_key"), other.key.alias("other_key")),
             unsettled=F.count_if(~F.col("linked")),
         )
-        links.append(judged.where("linked").select("a", "b"))
+        links.append(assessed.where("linked").select("a", "b"))
         if not measured["unsettled"]:
             break
-        unsettled = judged.where("NOT linked").join(links[-1], ["a", "b"], "left_anti")
+        unsettled = assessed.where("NOT linked").join(links[-1], ["a", "b"], "left_anti")
         involved = unsettled.select(F.explode(F.array("one_key", "other_key")).alias("key")).distinct()
         points = materialize(points.join(involved, reach.box_key(depth) == F.col("key"), "left_semi"))
         halves = _boxes(points, reach, depth + 1)

@@ -242,9 +242,12 @@ class RevisedTable:
         self.slice_by = slice_by
         self._table = Table(store, name, extended(schema, "revision bigint"), partition_by, gather=gather)
 
+    def last_revision(self) -> int:
+        """The number of the newest revision, or -1 if the table was never written."""
+        return _last_revision(self._table.partitions())
+
     def is_new(self) -> bool:
-        """Whether the table was never written."""
-        return not self._table.partitions()
+        return self.last_revision() < 0
 
     def slices(self) -> list[str]:
         """The values of the slice column that were ever written, as text."""
@@ -270,7 +273,7 @@ class RevisedTable:
         newest revision was applied earlier and is ignored.
         """
         stored = self._table.partitions()
-        last = max((int(partition[-1]) for partition in stored), default=-1)
+        last = _last_revision(stored)
         revision = last + 1 if revision is None else revision
         if revision < last:
             return set()
@@ -348,6 +351,10 @@ def _as_partitions(values: Iterable[object]) -> set[Partition]:
     return {tuple(map(str, value)) if isinstance(value, tuple) else (str(value),) for value in values}
 
 
+def _last_revision(partitions: Iterable[Partition]) -> int:
+    return max((int(partition[-1]) for partition in partitions), default=-1)
+
+
 def _newest(partitions: Iterable[Partition]) -> set[Partition]:
     in_order = sorted(partitions, key=lambda partition: int(partition[-1]))
     return set({partition[:-1]: partition for partition in in_order}.values())

@@ -1,9 +1,9 @@
-"""What the streaming jobs share: running a stream batch by batch, and remembering the rows seen so far."""
+"""What the streaming jobs share: running batch by batch, keeping totals and remembering the rows seen."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import Self
 
@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from mastline.functions import ColumnOrName, column
+from mastline.primitives import union_all
 from mastline.runtime import cached, temporary_stages
-from mastline.sources.store import Partition, Store, Table, distinct_values, extended
+from mastline.sources.store import Partition, RevisedTable, Store, Table, distinct_values, extended
 
 
 class StreamJob(ABC):
@@ -43,6 +44,38 @@ class StreamJob(ABC):
         return self
 
 
+class RunningTotal:
+    """A large stored aggregate that batches add to, where ``combine`` merges any rows of one group.
+
+    At full traffic every batch touches every slice, so upserting each would rewrite the table each time.
+    Only the first batch and every twelfth one after it upsert. The others store their reduced rows
+    beside the table, and readers combine the two.
+    """
+
+    UPSERT_EVERY = 12
+
+    def __init__(self, store: Store, name: str, table: RevisedTable, combine: Callable[..., DataFrame]):
+        self.table = table
+        self.combine = combine
+        self.waiting = Table(store, f"{name}_waiting", extended(table.read().schema, "batch_id bigint"), ["batch_id"])
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        last_upsert = (batch_id - 1) // self.UPSERT_EVERY * self.UPSERT_EVERY
+        self.waiting.drop(batch for batch in self.waiting.partitions() if int(batch[0]) < last_upsert)
+        if batch_id % self.UPSERT_EVERY:
+            self.waiting.replace(self.combine(changes), batch_id=batch_id)
+        else:
+            self.table.merge(union_all([changes, *self._waiting_since(last_upsert)]), self.combine, batch_id)
+
+    def read(self) -> DataFrame:
+        waiting = self._waiting_since(self.table.last_revision())
+        return self.combine(self.table.read(), *waiting) if waiting else self.table.read()
+
+    def _waiting_since(self, batch_id: int) -> list[DataFrame]:
+        later = [batch for batch in self.waiting.partitions() if int(batch[0]) > batch_id]
+        return [self.waiting.read(later).drop("batch_id")] if later else []
+
+
 class ArrivalLog:
     """Each distinct row of a stream, filed under its day and the batch that first brought it.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from mastline.operators.quality import QUALITY_COUNTS, QUALITY_KEY, QUALITY_SCHE
 from mastline.operators.readiness import FEED_FLAGS, READY, WINDOW_KEY, feed_arrivals, readiness
 from mastline.primitives import union_all
 from mastline.sources.store import RevisedTable, Store
-from mastline.streaming.base import StreamJob
+from mastline.streaming.base import RunningTotal, StreamJob
 
 
 class FeedReadinessStream(StreamJob):
@@ -55,9 +56,7 @@ class SiteScoreStream(StreamJob):
         self.scores = RevisedTable(store, "live_site_scores", SCORE_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return _summed([stored, new], ["site_id"], ["e", "inquiries"])
-
+        add = partial(_summed, ["site_id"], ["e", "inquiries"])
         self.scores.merge(weighted_scores(batch, self.priorities), add, batch_id)
 
     def read(self) -> DataFrame:
@@ -65,26 +64,24 @@ class SiteScoreStream(StreamJob):
 
 
 class CallQualityStream(StreamJob):
-    """Month-to-date call quality per subscriber and cell. A batch rewrites only the months it touches."""
+    """Month-to-date call quality per subscriber and cell. An upsert rewrites only the months it touches."""
 
     def __init__(self, store: Store, cdrs: DataFrame, clear_codes: DataFrame):
         needed = ["event_date", "msisdn", *CELL, "rec_type", "mcz_duration", "az_duration", "cause_for_termination"]
         super().__init__(store, "call_quality", cdrs.select(*needed))
         self.clear_codes = clear_codes
-        self.quality = RevisedTable(store, "live_call_quality", QUALITY_SCHEMA, "mmonth", gather=False)
+        table = RevisedTable(store, "live_call_quality", QUALITY_SCHEMA, "mmonth", gather=False)
+        self.quality = RunningTotal(store, "live_call_quality", table, partial(_summed, QUALITY_KEY, QUALITY_COUNTS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return _summed([stored, new], QUALITY_KEY, QUALITY_COUNTS)
-
-        self.quality.merge(call_quality(batch, self.clear_codes), add, batch_id)
+        self.quality.add(call_quality(batch, self.clear_codes), batch_id)
 
     def read(self) -> DataFrame:
         return self.quality.read()
 
 
 class PresenceStream(StreamJob):
-    """Every subscriber's latest sighting in any feed. A batch rewrites only the shards it touches."""
+    """Every subscriber's latest sighting in any feed. An upsert rewrites only the shards it touches."""
 
     # Between sightings of the same second, the later feed in this list wins.
     TRUST = ("cdrs", "sessions", "locations")
@@ -95,19 +92,20 @@ class PresenceStream(StreamJob):
         records = traffic({**feeds, "cdrs": feeds["cdrs"].where(has_type(OUTGOING, INCOMING))})
         sightings = records.where(all_known("msisdn", "seen_at", *CELL)).drop("loaded_at")
         super().__init__(store, "presence", sightings.withColumn("shard", F.pmod(F.hash("msisdn"), F.lit(self.SHARDS))))
-        self.presence = RevisedTable(store, "subscriber_presence", self.SCHEMA, "shard")
+        table = RevisedTable(store, "subscriber_presence", self.SCHEMA, "shard")
+        self.presence = RunningTotal(store, "subscriber_presence", table, self._latest)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            recency = F.struct("seen_at", F.array_position(F.lit(list(self.TRUST)), F.col("feed")), "record_id")
-            sighting = F.max_by(F.struct("seen_at", *CELL, "feed", "record_id"), recency).alias("sighting")
-            return stored.unionByName(new).groupBy("msisdn", "shard").agg(sighting).select("*", "sighting.*")
-
-        self.presence.merge(batch, latest, batch_id)
+        self.presence.add(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.presence.read().drop("record_id", "shard")
 
+    def _latest(self, *parts: DataFrame) -> DataFrame:
+        recency = F.struct("seen_at", F.array_position(F.lit(list(self.TRUST)), F.col("feed")), "record_id")
+        sighting = F.max_by(F.struct("seen_at", *CELL, "feed", "record_id"), recency).alias("sighting")
+        return union_all(parts).groupBy("msisdn", "shard").agg(sighting).select("msisdn", "sighting.*", "shard")
+
 
-def _summed(parts: list[DataFrame], keys: list[str], counts: list[str]) -> DataFrame:
+def _summed(keys: list[str], counts: list[str], *parts: DataFrame) -> DataFrame:
     return union_all(parts).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))

@@ -1,12 +1,10 @@
 """Every plan whose result SQL can state returns exactly that result."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from mastline.cli import all_plans
 from mastline.plans.statements import load_statements
-from tests.support import STRAINED, assert_matches_sql, settings
+from tests.support import STRAINED, assert_matches_sql, run_selected, settings
 
 STATEMENTS = load_statements()
 PLANS = {name: plan for name, plan in all_plans().items() if name in STATEMENTS}
@@ -37,18 +35,14 @@ def data(request):
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data):
-    """The comparison of each selected plan. Small inputs leave most cores idle, so several run at a time.
-
-    The rough rows are run strained: without broadcasts, and with most subscribers counting as hot.
-    """
+    """The rough rows are run strained: without broadcasts, and with most subscribers counting as hot."""
     data_dir = request.getfixturevalue(f"{data}_dir")
-    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
 
     def compare(name):
         return assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
 
-    with settings(spark, STRAINED if data == "rough" else {}), ThreadPoolExecutor(4) as pool:
-        return {case["name"]: pool.submit(compare, case["name"]) for case in selected if case["data"] == data}
+    with settings(spark, STRAINED if data == "rough" else {}):
+        return run_selected(request, compare, data=data)
 
 
 @pytest.mark.parametrize("name", PLANS)

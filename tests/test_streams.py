@@ -1,7 +1,9 @@
 """Streams give the batch result however their input is cut, ordered, stopped and replayed."""
 
+from functools import partial
 from inspect import signature
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,50 +14,62 @@ from mastline.jobs.cell_report import ReportInputs
 from mastline.plans.statements import load_statements
 from mastline.plans.streams import stream_feed_arrivals
 from mastline.sources.schemas import FEED_TIMES, SCHEMAS
+from mastline.sources.store import Store
 from mastline.sources.tables import Tables
-from mastline.streaming.base import StreamJob
+from mastline.streaming.base import RunningTotal, StreamJob
 from mastline.streaming.cell_activity import CellActivityStream
-from tests.support import Stopped, arrow_table, assert_matches_sql, at, frame, rows
+from tests.support import Stopped, arrow_table, assert_matches_sql, at, frame, rows, run_selected
 
 STREAMS = {name: plan for name, plan in all_plans().items() if "files_per_batch" in signature(plan).parameters}
 STREAMED_TABLES = [*FEED_TIMES, "complaints", "task_log", "alarms"]
 
 
 def deliver(folder, name, number, table):
-    Path(folder, f"{name}.parquet").mkdir(exist_ok=True)
+    Path(folder, f"{name}.parquet").mkdir(parents=True, exist_ok=True)
     pq.write_table(table, Path(folder, f"{name}.parquet", f"part-{number}.parquet"))
 
 
-def deliver_third(source, folder, number):
+def deliver_quarter(source, folder, number):
     for name in STREAMED_TABLES if number else SCHEMAS:
         table = pq.read_table(Path(source, f"{name}.parquet"))
-        third = -(-len(table) // 3)
-        deliver(folder, name, number, table.slice(number * third, third) if name in STREAMED_TABLES else table)
+        size = -(-len(table) // 4)
+        deliver(folder, name, number, table.slice(number * size, size) if name in STREAMED_TABLES else table)
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_survives_a_stop_after_its_writes(spark, store, rough_dir, tmp_path, monkeypatch, name):
-    start = StreamJob.start
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, rough_dir, tmp_path_factory):
+    """Each stream's result from four deliveries, the middle two of which stop between their writes and commit."""
+    start, stopped, root = StreamJob.start, set(), tmp_path_factory.mktemp("deliveries")
 
     def start_doomed(job):
         process = job.process
 
-        def stop_before_the_commit(batch, batch_id):
+        def stop_once_before_the_commit(batch, batch_id):
             process(batch, batch_id)
-            if batch_id == 1:
+            if batch_id in (1, 2) and (job.checkpoint, batch_id) not in stopped:
+                stopped.add((job.checkpoint, batch_id))
                 raise Stopped
 
-        job.process = stop_before_the_commit
+        job.process = stop_once_before_the_commit
         return start(job)
 
-    options = {"files_per_batch": 1, "database": store.database}
-    deliver_third(rough_dir, tmp_path, 0)
-    deliver_third(rough_dir, tmp_path, 1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-        patch.setattr(StreamJob, "start", start_doomed)
-        STREAMS[name](spark, str(tmp_path), **options)
-    deliver_third(rough_dir, tmp_path, 2)
-    assert_matches_sql(STREAMS[name](spark, str(tmp_path), **options), rough_dir, load_statements()[name])
+    def run_with_stops(name):
+        run = partial(STREAMS[name], spark, str(root / name), files_per_batch=1, database=Store.open(spark).database)
+        deliver_quarter(rough_dir, root / name, 0)
+        for number in (1, 2):
+            deliver_quarter(rough_dir, root / name, number)
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                run()
+        deliver_quarter(rough_dir, root / name, 3)
+        return run()
+
+    with patch.object(StreamJob, "start", start_doomed), patch.object(RunningTotal, "UPSERT_EVERY", 2):
+        return run_selected(request, run_with_stops)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_survives_stops_after_its_writes(interrupted_runs, rough_dir, name):
+    assert_matches_sql(interrupted_runs[name].result(), rough_dir, load_statements()[name])
 
 
 def test_the_monitor_closes_an_hour_once_and_keeps_open_ones_across_runs(spark, store, tmp_path):
