@@ -14,7 +14,7 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame
 
 from mastline.functions.clock import parse_typed_time
-from mastline.runtime import build_session, remove_run_folder
+from mastline.runtime import build_session, run_folder
 from mastline.sources.tables import CATALOG
 
 PLAN_MODULES = """
@@ -39,14 +39,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     # Tables in a named database should outlive the application, which takes a metastore.
     uses_catalog = options.get("database") or options.get("data_dir", "").startswith(CATALOG)
     spark = build_session(settings={"spark.sql.catalogImplementation": "hive"} if uses_catalog else None)
-    try:
+    with run_folder(spark):
         result = plan(spark, **options)
         if out:
             result.write.parquet(out, mode="errorifexists")
         else:
             result.show(truncate=60)
-    finally:
-        remove_run_folder(spark)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -88,9 +88,14 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
 
 
-def remove_run_folder(spark: SparkSession) -> None:
-    """Delete this run's intermediate data and trial databases, once its results have been used."""
-    _delete(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+@contextmanager
+def run_folder(spark: SparkSession) -> Iterator[None]:
+    """Wrap a whole run; at its end, the intermediate data and trial databases that it made are deleted."""
+    folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
+    try:
+        yield
+    finally:
+        _delete(spark, folder)
 
 
 def file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

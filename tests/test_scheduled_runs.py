@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from mastline.functions.buckets import Layout
 from mastline.jobs.maintenance import POLICY_SCHEMA
@@ -38,6 +39,11 @@ def test_the_report_reads_bucketed_feeds_after_their_maintenance(spark, store, c
     assert_matches_sql(activity.trailing_window_report(spark, catalog), rough_dir, STATEMENTS["trailing_window_report"])
 
 
+def test_a_filter_reaches_the_files_of_a_bucketed_table(spark, catalog, capsys):
+    Tables(spark, catalog, (at(), at(day=3))).read("cdrs", F.col("msisdn") == "unknown").explain(mode="formatted")
+    assert "EqualTo(msisdn,unknown)" in capsys.readouterr().out
+
+
 def test_purged_windows_come_back_by_backfill_and_by_recollecting(spark, store, rough_dir):
     period = {"database": store.database, "start": at(day=2), "end": at(day=3)}
     whole = rows(activity.backfill_report(spark, rough_dir, **period).drop("repaired"))
