@@ -13,6 +13,8 @@ from mastline.models.usage_profiles import usage_profiles
 from mastline.plans.defaults import MONTH_END, PERIOD_END, PERIOD_START
 from mastline.sources.tables import Tables
 
+WEEK = timedelta(days=7)
+
 
 def call_drop_risk_model(spark: SparkSession, data_dir: str, *, learn_until: datetime = MONTH_END) -> DataFrame:
     """Learn from site, handset, alarms and known problems how likely a call is to drop, and score later calls."""
@@ -25,10 +27,11 @@ def site_load_forecast(
     data_dir: str,
     *,
     learn_from: datetime = PERIOD_START,
-    learn_until: datetime = PERIOD_END - timedelta(days=7),
+    learn_until: datetime = PERIOD_END - WEEK,
 ) -> DataFrame:
     """Forecast each site's subscribers per three-hour window for the week after ``learn_until``."""
-    return forecast_load(*Tables(spark, data_dir).each("locations", "cells"), learn_from, learn_until)
+    tables = Tables(spark, data_dir, (learn_from, learn_until + WEEK))
+    return forecast_load(*tables.each("locations", "cells"), learn_from, learn_until, WEEK.days)
 
 
 def site_usage_profiles(spark: SparkSession, data_dir: str, *, clusters: int = 4) -> DataFrame:

@@ -42,11 +42,7 @@ def month_mark_done(
 
 
 def monthly_close(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    as_of: datetime = PERIOD_END,
-    database: str | None = None,
+    spark: SparkSession, data_dir: str, *, as_of: datetime = PERIOD_END, database: str | None = None
 ) -> DataFrame:
     """Compute last month's call quality and publish it to history, if the load ledger shows it complete."""
     tables = Tables(spark, data_dir, (start_of_month(as_of, -1), start_of_month(as_of)))
@@ -56,20 +52,16 @@ def monthly_close(
     return job.history.read()
 
 
-def restart_monthly_close(
-    spark: SparkSession, data_dir: str, *, as_of: datetime, database: str
-) -> DataFrame:
+def restart_monthly_close(spark: SparkSession, data_dir: str, *, as_of: datetime, database: str) -> DataFrame:
     """Finish a close that stopped halfway without duplicates, and close every other month that is due."""
-    tables = Tables(spark, data_dir)
     job = MonthlyClose(Store.open(spark, database))
-    job.ledger.take_over(tables.raw("load_days"))
+    job.ledger.take_over(Tables(spark, data_dir).raw("load_days"))
+    tables = Tables(spark, data_dir, (min(job.due_months(as_of), default=as_of), start_of_month(as_of)))
     resumed = job.restart(tables.read("cdrs"), tables.read("clear_codes"), as_of)
     return job.history.read().withColumn("resumed", text_in("mmonth", resumed))
 
 
-def publish_month(
-    spark: SparkSession, data_dir: str, *, month: datetime, database: str
-) -> DataFrame:
+def publish_month(spark: SparkSession, data_dir: str, *, month: datetime, database: str) -> DataFrame:
     """Compute one month's call quality and replace it in history, whatever the load ledger says."""
     tables = Tables(spark, data_dir, (start_of_month(month), start_of_month(month, 1)))
     job = MonthlyClose(Store.open(spark, database))

@@ -25,11 +25,14 @@ class RemoteTable:
         """
         staging = f"{self.name}_staging"
         self._writer(rows.limit(0), self.name).save(mode="ignore")
-        self._writer(rows, staging).save(mode="overwrite")
+        # Null text is staged as empty text, because some dialects bind it with a type that the column rejects.
+        self._writer(rows.fillna(""), staging).save(mode="overwrite")
 
         jvm = rows.sparkSession._jvm
         dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        columns = ", ".join(map(dialect.quoteIdentifier, rows.columns))
+        types = {dialect.quoteIdentifier(name): kind for name, kind in rows.dtypes}
+        values = ", ".join(f"NULLIF({name}, '')" if kind == "string" else name for name, kind in types.items())
+        insert = f"INSERT INTO {self.name} ({', '.join(types)}) SELECT DISTINCT {values} FROM {staging}"
         properties = jvm.java.util.Properties()
         properties.putAll(dict(self.options))
         connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
@@ -39,7 +42,6 @@ class RemoteTable:
             moment = jvm.java.time.LocalDateTime.parse(value.isoformat())
             delete.setTimestamp(1, dialect.convertTimestampNTZToJavaTimestamp(moment))
             delete.executeUpdate()
-            insert = f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
             connection.createStatement().executeUpdate(insert)
             connection.commit()
         except Exception:

@@ -7,8 +7,10 @@ import pytest
 from mastline.jobs.monthly_close import MonthlyClose
 from mastline.jobs.task_queue import HourlyDataStats
 from mastline.operators.load_ledger import FEED_FIELDS, MERGED, STATUS_FIELDS, TRANSFERRED
+from mastline.operators.quality import call_quality
 from mastline.plans.tasks import task_queue_cycle
 from mastline.sources.remote import RemoteTable
+from mastline.sources.tables import Tables
 from tests.support import Stopped, at, frame, rows, stop_at, write_tables
 
 JANUARY, FEBRUARY, AS_OF = datetime(2024, 1, 1), datetime(2024, 2, 1), datetime(2024, 3, 11)
@@ -78,15 +80,17 @@ def test_an_empty_buffered_month_replaces_history_but_an_absent_one_does_not(spa
     assert published(job) == [(JANUARY, 1)]
 
 
-def test_publishing_replaces_the_month_in_a_remote_table(spark, store):
+def test_publishing_replaces_the_month_in_a_remote_table(spark, store, rough_dir):
     # The database lives inside the test's own process; nothing listens on a port.
     url = f"jdbc:derby:memory:{store.database};create=true"
     job = MonthlyClose(store, RemoteTable(url, "quality", {"createTableColumnTypes": "msisdn VARCHAR(32)"}))
-    for month, given in [(JANUARY, [JANUARY]), (FEBRUARY, [FEBRUARY]), (FEBRUARY, [FEBRUARY] * 2)]:
-        job.fill_buffer(*calls(spark, *given), month)
+    cdrs, clear_codes = Tables(spark, rough_dir).each("cdrs", "clear_codes")
+    for month, given in [(JANUARY, cdrs), (FEBRUARY, cdrs.union(cdrs)), (FEBRUARY, cdrs)]:
+        job.fill_buffer(given, clear_codes, month)
         job.publish(month)
     remote = spark.read.jdbc(url, "quality", properties={"preferTimestampNTZ": "true"})
-    assert rows(remote) == [(JANUARY, "a", None, None, 0, 0, 1), (FEBRUARY, "a", None, None, 0, 0, 2)]
+    assert rows(remote) == rows(call_quality(cdrs, clear_codes).where("month(mmonth) < 3"))
+    assert (None,) in rows(remote, "msisdn")
 
 
 def test_an_unknown_status_column_is_refused(job):
