@@ -23,7 +23,7 @@ class RemoteTable:
         Executors fill a staging table in parallel, and one transaction then swaps the slice. A task that
         is run again may stage its rows twice, so the swap takes each of them once.
         """
-        staging = f"{self.name}_staging"
+        staging = f"{self.name}_mastline_staging"
         self._writer(rows.limit(0), self.name).save(mode="ignore")
         # Null text is staged as empty text, because some dialects bind it with a type that the column rejects.
         self._writer(rows.fillna(""), staging).save(mode="overwrite")
