@@ -2,33 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastline.primitives import union_all
-from mastline.runtime import materialize, materialize_measured
+from mastline.runtime import materialize, materialize_measured, release
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_edges: int = 0
+) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(a, b)`` a ``component``: some node connected to it.
 
     Every pass merges each node into its first neighbour by a fresh random order, which shrinks the
     graph by a constant factor whatever its shape (randomised contraction, Boegeholz et al., 2020).
     Passes use only joins and combining aggregates, so a hub never gathers its neighbours in one place.
+
+    A caller with a quicker way for small graphs passes it as ``finish``. It gets what is left once that is
+    counted at ``finish_edges`` edges or fewer, and returns their nodes with a component each.
     """
     merges = []
-    while True:
-        edges = edges.where(F.col("a") != F.col("b"))
-        edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        edges, measured = materialize_measured(edges, edges=F.count("*"))
-        if not measured["edges"]:
-            break
+    edges, count = _distinct_edges(edges)
+    while count > finish_edges:
         merges.append(materialize(_first_neighbours(edges, len(merges))))
-        edges = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])
-
-    components = merges.pop() if merges else edges
-    for merged in reversed(merges):
-        components = _renamed(merged, "into", components)
+        spent = edges
+        edges, count = _distinct_edges(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]))
+        release(spent)
+    if count:
+        merges.append(materialize(finish(edges)))
+    if not merges:
+        return edges.toDF("node", "component")
+
+    components = merges[-1]
+    if len(merges) > 1:
+        for merged in reversed(merges[:-1]):
+            components = _renamed(merged, "into", components)
+        components = materialize(components)
+        release(*merges)
+    release(edges)
     return components.toDF("node", "component")
 
 
@@ -40,7 +53,7 @@ def follow_chains(rules: DataFrame) -> DataFrame:
     because the shortest of any finite ones would have ended.
     """
     walks = rules.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)})
-    ended = []
+    ended, spent = [], []
     while True:
         onward = union_all([walks, *ended]).select(
             F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("onward")
@@ -52,14 +65,23 @@ def follow_chains(rules: DataFrame) -> DataFrame:
             F.coalesce("onward.ended", F.lit(True)).alias("ended"),
         )
         longer, measured = materialize_measured(longer, ended=F.count_if("ended"), walks=F.count("*"))
-        ended.append(longer.where("ended"))
+        release(*spent)
         walks = longer.where("NOT ended")
         if measured["ended"] in (0, measured["walks"]):
             break
-    finished = union_all(ended).select("node", F.col("target").alias("final"), "hops")
+        ended.append(materialize(longer.where("ended")))
+        spent = [longer]
+    finished = union_all([*ended, longer.where("ended")]).select("node", F.col("target").alias("final"), "hops")
     return union_all([finished, walks.select("node")])
 
 
+def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Each edge between two different nodes once, written out and counted."""
+    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
+    edges, measured = materialize_measured(ordered.distinct(), edges=F.count("*"))
+    return edges, measured["edges"]
+
+
 def _first_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
     """Each node with the first of itself and its neighbours.
 

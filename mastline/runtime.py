@@ -12,6 +12,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -26,6 +27,7 @@ Result = TypeVar("Result")
 
 _RUN_FOLDER = f"mastline-{uuid.uuid4().hex}"
 _stage_scope: ContextVar[ExitStack | None] = ContextVar("stage_scope", default=None)
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -65,6 +67,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -114,7 +132,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     if scope := _stage_scope.get():
         scope.callback(_delete, spark, folder)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stage = spark.read.schema(rows.schema).parquet(folder)
+    _stage_folders[stage] = folder
+    return stage
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -124,6 +144,12 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows), written.get
 
 
+def release(*stages: DataFrame) -> None:
+    """Delete the files behind results of :func:`materialize` that nothing will read again."""
+    for stage in stages:
+        _delete(stage.sparkSession, _stage_folders.pop(stage))
+
+
 @contextmanager
 def temporary_stages() -> Iterator[None]:
     """Delete what :func:`materialize` writes within a block or function that stores all of its results."""
