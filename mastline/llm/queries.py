@@ -8,13 +8,19 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastline.llm import bpe, secret_scan
+from mastline.llm import bpe, personal_data, secret_scan, vector_search
+from mastline.llm.decontamination import find_leaks
+from mastline.llm.line_dedup import dedup_lines
+from mastline.llm.near_dedup import Likeness, near_duplicate_classes
 from mastline.llm.quality import QualityModel
 from mastline.llm.token_counts import TokenizerFile, count_tokens
+from mastline.llm.toxicity import ToxicityModel
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
 CONTEXT_TOKENS = 4096
+VECTOR_SCALE = 1024
+QUERY_EVERY = 100
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 
@@ -38,6 +44,18 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
     return read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col(column).alias("label"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic, learned from the labels that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, training_labels(spark, data_dir, "toxic"))
+    return _score_report(model.score(docs), "toxicity", TOXIC_FROM)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with each benchmark item of which it holds four fifths of the five-word shingles."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the secrets that each rule finds, a digest of those spans, and all spans with the model's."""
     docs = read_table(spark, data_dir, "documents")
@@ -52,6 +70,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_report(model.score(docs), "quality", GOOD_FROM)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest fixed-point inner product."""
+    vectors = vector_search.to_fixed_point(read_table(spark, data_dir, "embeddings"), VECTOR_SCALE)
+    return vector_search.top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the lines that repeat an earlier line of the corpus, and the text without them."""
+    cleaned = dedup_lines(read_table(spark, data_dir, "documents"))
+    n_removed = F.size("removed_lines").cast("long")
+    return cleaned.select("doc_id", "n_lines", n_removed.alias("n_removed"), "removed_lines", "text")
+
+
 def token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its bytes and tokens, and whether it overflows a context window."""
     tokenizer = TokenizerFile.load(tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
@@ -59,6 +90,19 @@ def token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | Non
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of near copies by two-word shingles, and whether it is the one to keep."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"), Likeness(shingle_words=2))
+    kept = F.col("doc_id") == F.col("component_id")
+    return classes.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the personal data that each rule finds, a digest of those spans, and all spans with the learned."""
+    scanned = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    return _span_report(scanned, "personal_data", personal_data.RULE_KINDS)
+
+
 def bpe_digests(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of the text that they decode to."""
     vocabulary = bpe.Vocabulary.load(tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir))
