@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,9 @@ from mastline.functions.text import text_in
 REPORT_STEP = timedelta(hours=3)
 ALLOWED_LATENESS = timedelta(hours=1)
 
+# A half-open range of time.
+Period = tuple[datetime, datetime]
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -31,17 +35,21 @@ class Windows:
 
     @classmethod
     def covering(cls, start: datetime | None, end: datetime | None, step: timedelta = REPORT_STEP) -> Windows:
-        """The whole windows that follow one another from ``start`` up to ``end``; all, without a range."""
+        """The windows that make up the range, which must be a whole number of them; all, without a range."""
         if start is None and end is None:
             return cls(step)
         if start is None or end is None:
             raise ValueError("give both start and end, or neither")
-        return cls(step).only(start + step * number for number in range(1, (end - start) // step + 1))
+        windows = cls(step)
+        if end > start and (end - start) % step:
+            raise ValueError(f"the range from {start} to {end} is not a whole number of windows of {step}")
+        return windows.only(start + step * number for number in range(1, (end - start) // step + 1))
 
     @classmethod
     def ending_between(cls, start: datetime, end: datetime, step: timedelta = REPORT_STEP) -> Windows:
         """The windows that end from the midnight beginning ``start``'s day up to and including ``end``."""
-        return cls.covering(start_of_day(start) - step, end, step)
+        midnight = start_of_day(start)
+        return cls.covering(midnight - step, end - (end - midnight) % step, step)
 
     @classmethod
     def trailing(cls, as_of: datetime, hours: int, lag: int) -> Windows:
@@ -65,9 +73,15 @@ class Windows:
         rows = rows.withColumn("report_time", window.end)
         return rows if self._has_no_gaps() else rows.where(self.includes("report_time"))
 
-    def among(self, times: Iterable[datetime]) -> Sequence[datetime]:
-        """The ends of the windows; if there is no end to them, those that are among ``times``."""
-        return [time for time in times if not (time - EPOCH) % self.step] if self.ends is None else self.ends
+    def among(self, times: Iterable[str]) -> list[str]:
+        """The ends of the windows; if there is no end to them, those that are among ``times``.
+
+        All are text, because the data can hold times beyond the years that Python knows.
+        """
+        if self.ends is not None:
+            return list(map(str, self.ends))
+        step = np.timedelta64(self.step)
+        return [time for time in times if not (np.datetime64(time.lstrip("+")) - np.datetime64(EPOCH)) % step]
 
     def includes(self, report_time: str) -> Column:
         """Whether the named column holds the end of one of the windows."""
@@ -77,6 +91,13 @@ class Windows:
         return bool(self.ends) and max(self.ends) - min(self.ends) == self.step * (len(self.ends) - 1)
 
 
+def periods(start: datetime, end: datetime, step: timedelta) -> list[Period]:
+    """The range cut into periods of length ``step``, of which the last may be shorter."""
+    if step <= timedelta():
+        raise ValueError("a period must have a positive length")
+    return [(start + step * number, min(start + step * (number + 1), end)) for number in range(-((start - end) // step))]
+
+
 def is_late(allowed: timedelta = ALLOWED_LATENESS) -> Column:
     """Whether a row was loaded after its window, given as ``report_time``, had stopped waiting."""
     return F.col("loaded_at") > F.col("report_time") + allowed

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mastline.functions.clock import instant
 from mastline.functions.windows import Windows, is_late
-from mastline.jobs.feed_ledger import ARRIVAL_SCHEMA, FeedLedger
+from mastline.jobs.feed_ledger import FeedLedger
 from mastline.operators import activity
 from mastline.operators.readiness import FEED_FLAGS, READY
 from mastline.primitives import union_all
@@ -90,8 +90,8 @@ class CellReportJob:
         A window in which a feed has no rows is recorded too, so that it cannot hold up the merge.
         """
 
-        def stored_times() -> set[datetime]:
-            return {datetime.fromisoformat(time) for feed in wanted for (time,) in self.feeds[feed].partitions()}
+        def stored_times() -> set[str]:
+            return {time for feed in wanted for (time,) in self.feeds[feed].partitions()}
 
         def count(feed: str) -> None:
             self.feeds[feed].replace(inputs.count(feed, wanted[feed]), wanted[feed].among(stored_before))
@@ -100,7 +100,8 @@ class CellReportJob:
         side_by_side(self.spark, count, wanted)
         stored = stored_times()
         arrivals = [(self.name, time, FEED_FLAGS[feed]) for feed in wanted for time in wanted[feed].among(stored)]
-        self.ledger.record(small_frame(self.spark, arrivals, ARRIVAL_SCHEMA))
+        spelled = small_frame(self.spark, arrivals, "report_name string, report_time string, flag int")
+        self.ledger.record(spelled.withColumn("report_time", F.col("report_time").cast("timestamp_ntz")))
 
     def merge_ready(self, cells: DataFrame, windows: Windows) -> None:
         """Merge those of the windows whose three feeds are in, and mark them done."""
@@ -114,7 +115,7 @@ class CellReportJob:
         """Count only the feeds that the ledger lacks for the windows, merge, and return the repaired windows."""
         flags = {entry.report_time: entry.flag for entry in self.ledger.entries(self.name, windows)}
         absent = {
-            feed: windows.only(end for end in windows.ends if not flags.get(end, 0) & flag)
+            feed: windows.only(end for end in windows.ends if not flags.get(str(end), 0) & flag)
             for feed, flag in FEED_FLAGS.items()
         }
         holes = {feed: lacking for feed, lacking in absent.items() if lacking.ends}

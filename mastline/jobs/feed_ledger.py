@@ -41,9 +41,10 @@ class FeedLedger:
         self.table.update(lambda stored: stored.where(~_is_entry(report_name, report_times)))
 
     def entries(self, report_name: str, windows: Windows) -> list[Row]:
-        """The ledger's row for each of the windows that has one."""
+        """The ledger's row for each of the windows that has one, with its ``report_time`` as text."""
         wanted = (F.col("report_name") == report_name) & windows.includes("report_time")
-        return self.table.read().where(wanted).collect()
+        entries = self.table.read().where(wanted)
+        return entries.withColumn("report_time", F.col("report_time").cast("string")).collect()
 
 
 def _is_entry(report_name: str, report_times: Iterable[datetime]) -> Column:

@@ -39,6 +39,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs with many steps, and every batch of a stream, generate the same code again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A write to many partitions costs by the file and not by the byte, so small tasks are not merged into one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # Listing those partitions needs a few tasks and not one per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

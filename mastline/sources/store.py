@@ -41,7 +41,6 @@ class Store:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = _identifier(database)
-        _suit_many_partitions(spark)
         place = f" LOCATION {sql_string(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}{place}")
         self.location = unquote(spark.catalog.getDatabase(self.database).locationUri).rstrip("/")
@@ -168,9 +167,12 @@ class Table:
     def drop(self, partitions: Iterable[object]) -> None:
         """Remove partitions with their rows; an absent one is no error."""
         partitions = _as_partitions(partitions)
+        self._unregister(partitions)
+        self._delete_own_folders(partitions)
+
+    def _unregister(self, partitions: set[Partition]) -> None:
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._spec, sorted(partitions)))}")
-            self._delete_own_folders(partitions)
 
     def _create(self, comment: str) -> None:
         files, root = file_system(self.spark, self._root)
@@ -209,13 +211,17 @@ class Table:
         return set(map(tuple, json.loads(seen.get["values"])))
 
     def _point_to(self, folders: dict[Partition, str]) -> None:
-        """Switch partitions to the new folders that this run has just made for them."""
+        """Switch partitions to the new folders that this run has just made for them, in two statements at most.
+
+        A stop between the two leaves all of these partitions absent, never some old and some new, and deletes nothing.
+        """
         existing = folders.keys() & self.partitions()
-        for partition in sorted(existing):
-            location = self._existing(folders[partition])
-            self.spark.sql(f"ALTER TABLE {self.name} {self._spec(partition)} SET LOCATION {location}")
-        if added := sorted(folders.keys() - existing):
-            specs = (f"{self._spec(partition)} LOCATION {sql_string(folders[partition])}" for partition in added)
+        if len(existing) == len(folders) == 1:
+            [(partition, folder)] = folders.items()
+            self.spark.sql(f"ALTER TABLE {self.name} {self._spec(partition)} SET LOCATION {self._existing(folder)}")
+        elif folders:
+            specs = (f"{self._spec(partition)} LOCATION {sql_string(folder)}" for partition, folder in folders.items())
+            self._unregister(existing)
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(specs)}")
         self._delete_own_folders(existing)
         self._own_folders.update(folders)
@@ -270,13 +276,13 @@ class RevisedTable:
         """Replace the rows of the given slices, or of all, by ``change(those rows)``, and return the slices written.
 
         The new rows may also open slices that the table does not have yet. An update numbered below the
-        newest revision was applied earlier and is ignored.
+        newest revision is refused, since the rows that it would start from are gone.
         """
         stored = self._table.partitions()
         last = _last_revision(stored)
         revision = last + 1 if revision is None else revision
         if revision < last:
-            return set()
+            raise ValueError(f"{self._table.name} is at revision {last} and cannot go back to {revision}")
         base = _newest(partition for partition in stored if int(partition[-1]) < revision)
         self._table.drop(partition for partition in stored - base if int(partition[-1]) < revision)
         touched = {partition[:-1] for partition in stored} if slices is None else _as_partitions(slices)
@@ -314,21 +320,6 @@ def distinct_values(rows: DataFrame, partition_column: str) -> list[str]:
     return sorted(row[0] for row in rows.select(F.col(partition_column).cast("string")).distinct().collect())
 
 
-def _suit_many_partitions(spark: SparkSession) -> None:
-    """Adjust two defaults, unless the session has its own values. Neither can change a result.
-
-    A write to many partitions costs by the file and not by the byte, so small tasks should not be merged
-    into one. Listing those partitions needs a task per core and not a task per folder.
-    """
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(spark.sparkContext.defaultParallelism, 8),
-    }
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"{name!r} is not a valid database or table name")
