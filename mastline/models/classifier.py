@@ -11,19 +11,16 @@ from pyspark.sql import functions as F
 
 from mastline.runtime import materialize_measured
 
-# Examples whose features agree to this many decimals are fitted as one weighted example.
-FEATURE_DECIMALS = 1
-
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str, penalty: float) -> Column:
     """Fit a logistic regression, and return its probability of ``label`` as an expression over the features.
 
-    Features should be of the order of one, such as flags and logarithms. Like examples are counted
-    first, so the solver's many passes go over a table that hardly grows with the data. Without
+    Features should be of the order of one, such as flags and logarithms. Equal examples are counted
+    first, so the solver's many passes see each of them once, with a weight. Without
     examples of both labels, the probability is their share, or one half if there are none at all.
     """
-    rounded = F.array(*(F.round(F.col(name).cast("double"), FEATURE_DECIMALS) for name in features))
-    counted = examples.groupBy(rounded.alias("features"), F.col(label).cast("double").alias("label")).count()
+    exact = F.array(*(F.col(name).cast("double") for name in features))
+    counted = examples.groupBy(exact.alias("features"), F.col(label).cast("double").alias("label")).count()
     counted, measured = materialize_measured(
         counted, share=F.try_divide(F.sum(F.col("label") * F.col("count")), F.sum("count"))
     )
