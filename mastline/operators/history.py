@@ -183,11 +183,12 @@ def _dated_calls(normalized: DataFrame, carry: Sequence[str]) -> DataFrame:
 
 def _without_second_record(records: DataFrame, timeline: Timeline) -> DataFrame:
     """Tally the records, less the one that holds second place by switch within its subscriber and second."""
-    records = timeline.tally(records).withColumns(
-        {"unix_time": to_seconds("start_time"), "_no_switch": F.col("msc").isNull()}
-    )
+    keys = {"unix_time": to_seconds("start_time"), "_no_switch": F.col("msc").isNull()}
+    singly = records.withColumns({**keys, "copies": F.lit(1)})
     by_switch = ["unix_time", "_no_switch", "msc", "record_id"]
-    records = timeline.per("unix_time").scan(records, by_switch, _ahead=sum_before("copies"))
+    records = timeline.per("unix_time").scan(
+        timeline.tally(records).withColumns(keys), by_switch, singly, _ahead=sum_before("copies")
+    )
     holds_second = (F.col("_ahead") < 2) & (F.col("_ahead") + F.col("copies") >= 2)
     records = records.withColumn("copies", F.col("copies") - holds_second.cast("long")).drop("_no_switch")
     return records.where((F.col("copies") > 0) & ~F.col("called_number").startswith(ROUTING_PREFIX))
@@ -199,12 +200,12 @@ def _clean(records: DataFrame, timeline: Timeline) -> DataFrame:
     Exact copies may travel as one row with a count. They take consecutive ids, and ``id`` is the first.
     """
     untyped_last = F.coalesce(F.col("rec_type").cast("long"), F.lit(2**31))
-    records = _without_second_record(records, timeline).withColumns(
-        {"_type_order": untyped_last, "_ends_at": F.col("unix_time") + F.col("duration")}
-    )
+    orders = {"_type_order": untyped_last, "_ends_at": F.col("unix_time") + F.col("duration")}
+    records = timeline.settle(_without_second_record(records, timeline).withColumns(orders))
     neighboured = timeline.scan(
-        timeline.scan(records, ["_ends_at", *_START_ORDER], _end_before=previous("_ends_at")),
+        timeline.scan(records, ["_ends_at", *_START_ORDER], records, _end_before=previous("_ends_at")),
         _START_ORDER,
+        records,
         _ids_taken=sum_before("copies"),
         _start_before=previous("unix_time"),
         _start_after=following("unix_time"),
@@ -215,8 +216,8 @@ def _clean(records: DataFrame, timeline: Timeline) -> DataFrame:
         .where(all_known("id"))
         .select(*records.columns, "id", "_is_call")
     )
-    candidates = timeline.scan(candidates, _START_ORDER, _id_before=previous("id"))
-    return with_end_time(candidates.where(F.col("_is_call") | F.col("_id_before").isNull()))
+    candidates = timeline.with_least(timeline.settle(candidates), "id", "_first_id")
+    return with_end_time(candidates.where(F.col("_is_call") | (F.col("id") == F.col("_first_id"))))
 
 
 def _is_leg() -> Column:
@@ -258,11 +259,11 @@ def _with_sequence_features(cleaned: DataFrame, timeline: Timeline) -> DataFrame
         .when(has_type(calls.FORWARDED), F.col("number_c"))
         .otherwise(F.col("called_number"))
     )
-    cleaned = timeline.scan(cleaned, _START_ORDER, prev_b_num=previous(counterpart), _id_before=previous("id"))
-    cleaned = timeline.scan(cleaned, _END_ORDER, _end_before=previous("_ends_at"))
-    is_first = F.col("_id_before").isNull()
+    by_start = timeline.scan(cleaned, _START_ORDER, cleaned, prev_b_num=previous(counterpart))
+    by_end = timeline.scan(by_start, _END_ORDER, cleaned, _end_before=previous("_ends_at"))
+    is_first = F.col("id") == F.col("_first_id")
     idle = F.col("unix_time") - F.coalesce("_end_before", "_ends_at")
-    return cleaned.withColumns(
+    return by_end.withColumns(
         {
             "prev_b_num": F.when(is_first, counterpart).otherwise(F.col("prev_b_num")),
             "weight": F.when(is_first, FIRST_CALL_WEIGHT).otherwise(idle),

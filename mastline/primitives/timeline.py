@@ -1,10 +1,11 @@
 """Computations that walk each key's rows in time order, however many rows a key has.
 
 A window partitioned by subscriber puts a call centre's whole history into one task. Here a sample
-first names the hot keys. Ordinary keys take plain windows behind a single shuffle. The rows of a
-hot key are cut into consecutive blocks; each block is summed up in one row, a window over those
-rows tells every block what lies before and after it, and the blocks are then walked in parallel.
-Both ways give the same result, so sampling only ever affects speed.
+first names the hot keys: all that have too many rows for a task, whatever their share of the table.
+Ordinary keys take plain windows behind a single shuffle. The rows of a hot key are cut into consecutive
+blocks; each block is summed up in one row, a window over those rows tells every block what lies before
+and after it, and the blocks are then walked in parallel. Both ways give the same result, so sampling
+only ever affects speed.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from mastline.functions import ColumnOrName, column
-from mastline.primitives import repeat_rows
-from mastline.runtime import CORES, HOT_KEY_ROWS, materialize_measured
+from mastline.primitives import repeat_rows, with_group_totals
+from mastline.runtime import CORES, HOT_KEY_ROWS, materialize
 
 BLOCKS_PER_CORE = 48
 MAX_BLOCKS = 50_000
+MAX_HOT_KEYS = 10_000
 SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
@@ -102,14 +104,28 @@ class Timeline:
         """Undo :meth:`tally`, giving each row as often as its ``copies`` say."""
         return rows.drop("copies")
 
-    def scan(self, rows: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
-        """Add one column per fold, walking each key's rows in ascending ``order``."""
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Make the rows cheap to read again, if this kind of timeline reads them more than once."""
+        return rows
+
+    def with_least(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Give each of the settled rows the least value of its key."""
+        return rows.withColumn(name, F.min(value).over(Window.partitionBy(*self.keys)))
+
+    def scan(self, rows: DataFrame, order: Sequence[str], basis: DataFrame | None = None, **folds: Fold) -> DataFrame:
+        """Add one column per fold, walking each key's rows in ascending ``order``.
+
+        A ``basis`` gives the same totals as the rows and is cheap to read, which spares settling the rows themselves.
+        """
         window = Window.partitionBy(*self.keys).orderBy(*order)
         return _folded(_with_values(rows, folds), folds, window)
 
 
+@dataclass(frozen=True)
 class BlockedTimeline(Timeline):
-    """Ordered access to keys whose rows must be spread over many tasks."""
+    """Ordered access to keys whose rows, about ``size`` in all, must be spread over many tasks."""
+
+    size: int
 
     def gather(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -120,11 +136,19 @@ class BlockedTimeline(Timeline):
     def untally(self, rows: DataFrame) -> DataFrame:
         return repeat_rows(rows, "copies")
 
-    def scan(self, rows: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
-        block = [*self.keys, "_block"]
-        rows, measured = materialize_measured(_with_values(rows, folds), size=F.count("*"))
-        rows = _with_blocks(rows, order, measured["size"])
-        totals = rows.groupBy(*block).agg(
+    def settle(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows)
+
+    def with_least(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        keyed = rows.withColumn("_key", F.struct(*self.keys))
+        return with_group_totals(keyed, "_key", F.min(value).alias(name)).drop("_key")
+
+    def scan(self, rows: DataFrame, order: Sequence[str], basis: DataFrame | None = None, **folds: Fold) -> DataFrame:
+        if basis is None:
+            rows = basis = self.settle(rows)
+        block, cuts = [*self.keys, "_block"], _cuts(basis, order, self.size)
+        rows, basis = (_with_blocks(_with_values(side, folds), order, cuts) for side in (rows, basis))
+        totals = basis.groupBy(*block).agg(
             *(fold.total(name, F.struct(*order)).alias(name) for name, fold in folds.items())
         )
         # A stand-in row at either edge of a block carries in what the other blocks contribute.
@@ -139,38 +163,39 @@ def along_timelines(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Timeline], DataFrame]
 ) -> DataFrame:
     """Run ``compute`` over the rows of every key, each with the kind of timeline that its size calls for."""
-    hot = _hot_key_hashes(rows, keys)
+    hot = _hot_keys(rows, keys)
     if not hot:
         return compute(rows, Timeline(keys))
-    is_hot = F.xxhash64(*keys).isin(hot)
+    if len(hot) > MAX_HOT_KEYS:
+        return compute(rows, BlockedTimeline(keys, rows.count()))
+    is_hot = F.xxhash64(*keys).isin(list(hot))
     ordinary = compute(rows.where(~is_hot), Timeline(keys))
-    return ordinary.unionByName(compute(rows.where(is_hot), BlockedTimeline(keys)))
-
+    return ordinary.unionByName(compute(rows.where(is_hot), BlockedTimeline(keys, sum(hot.values()))))
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that are large and also more than one core's share of the rows.
 
-    There cannot be more such keys than shares, which bounds what is collected.
-    """
-    spark = rows.sparkSession
-    limit = HOT_KEY_ROWS.of(spark)
-    shares = _cores(spark)
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The estimated rows of each key above the limit, by its hash; one more than ``MAX_HOT_KEYS`` at most."""
+    limit = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
-    sizes = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).rollup("hash").count()
-    largest = dict(sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(shares + 1))
-    total = largest.pop(None, 0)
-    return [key for key, size in largest.items() if size * shares > total]
+    sizes = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
+    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    return {key: round(sampled / fraction) for key, sampled in largest}
 
 
-def _with_blocks(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
-    """Add a ``_block`` number that never falls along the order, cutting it at some sampled positions per core.
+def _cuts(rows: DataFrame, order: Sequence[str], size: int) -> list[dict]:
+    """Sampled positions along the order: some per core, and enough to keep blocks below the limit for a key.
 
     Blocks are thus short where rows are dense, and even a single crowded second is split.
     """
-    blocks = min(BLOCKS_PER_CORE * _cores(rows.sparkSession), MAX_BLOCKS)
+    spark = rows.sparkSession
+    blocks = min(max(BLOCKS_PER_CORE * _cores(spark), size // HOT_KEY_ROWS.of(spark)), MAX_BLOCKS)
+    sample = rows.select(F.struct(*order).alias("position")).sample(blocks / max(size, blocks), seed=0)
+    return json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list("position")))).first()[0])
+
+
+def _with_blocks(rows: DataFrame, order: Sequence[str], cuts: list[dict]) -> DataFrame:
+    """Add a ``_block`` number that never falls along the order and rises at each cut."""
     rows = rows.withColumns({"_position": F.struct(*order), "_block": F.lit(0)})
-    sample = rows.select("_position").sample(blocks / max(size, blocks), seed=0)
-    cuts = json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list("_position")))).first()[0])
     kind = ArrayType(rows.schema["_position"].dataType)
     # A binary search: each level halves every block so far at its middle cut.
     for level in reversed(range(len(cuts).bit_length())):
