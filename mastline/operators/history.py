@@ -91,12 +91,16 @@ def with_cell(normalized: DataFrame, cells: DataFrame) -> DataFrame:
 
 def enrich(normalized: DataFrame, clear_codes: DataFrame, cells: DataFrame, devices: DataFrame) -> DataFrame:
     """Add each call's end, cause, cell and handset, then put placeholders where nothing is known."""
+    return _describe(with_cell(with_end_time(normalized), cells), clear_codes, devices)
+
+
+def _describe(sited: DataFrame, clear_codes: DataFrame, devices: DataFrame) -> DataFrame:
     maker, model = (
         F.coalesce(F.substring(name, 1, length), F.lit(""))
         for name, length in (("marketing_name", 48), ("model_name", 30))
     )
     handsets = devices.select("tac", F.concat_ws(" ", maker, model).alias("model"), "band")
-    described = with_cell(with_category(with_end_time(normalized), clear_codes, "description_full"), cells)
+    described = with_category(sited, clear_codes, "description_full")
     placeholders = {
         **dict.fromkeys(["msc", "msisdn", "imei", "imsi", "band"], UNKNOWN),
         **dict.fromkeys(["bs_type", "bs_band"], DASH),
@@ -115,12 +119,26 @@ def flag_alarms(sited: DataFrame, alarms: DataFrame, any_overlap: bool = False)
     outages, ends = alarm_intervals(alarms), ("start_time", "end_time")
     flagged = flag_covered(sited, ends, outages, ALARM_SPAN, "site_id", "alarms")
     if any_overlap:
-        overlaps = overlap_join(sited, ends, outages.distinct(), ALARM_SPAN, "site_id")
+        spans = sited.select("record_id", "site_id", F.least(*ends).alias("first"), F.greatest(*ends).alias("last"))
+        overlaps = overlap_join(spans, ("first", "last"), outages.distinct(), ALARM_SPAN, "site_id")
         touched = overlaps.select("record_id", F.lit(True).alias("touched")).distinct()
         flagged = flagged.join(touched, "record_id", "left").withColumn("alarms", F.coalesce("touched", "alarms"))
     return flagged.withColumn("alarms", F.when(F.col("alarms"), OUTAGE).otherwise(NO_OUTAGE)).drop("touched")
 
 
+def alarms_near(normalized: DataFrame, alarms: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+    """The alarms within the calls' span of time and, if ``cells`` are given, at their sites."""
+    ends = ("start_time", "end_time")
+    extent = F.min(F.least(*ends)).cast("string"), F.max(F.greatest(*ends)).cast("string")
+    first, last = with_end_time(normalized).agg(*extent).first()
+    first, last = (F.lit(time).cast("timestamp_ntz") for time in (first, last))
+    still_on = (F.col("alarm_time_stop") >= first) | (F.col("prdv_time_stop_webmap") >= first)
+    in_time = alarms.where((F.col("alarm_time_start") <= last) & still_on)
+    if cells is None:
+        return in_time
+    return in_time.join(with_cell(normalized, cells).select("site_id").distinct(), "site_id", "left_semi")
+
+
 def with_site_problem(sited: DataFrame, site_problems: DataFrame) -> DataFrame:
     """Add the site's known problem with the lowest index, or else the texts for "no known problem"."""
     fields = ["problem_index", "problem_desc_short", "problem_desc"]
@@ -169,11 +187,16 @@ def call_history(
     devices: DataFrame,
     alarms: DataFrame,
     site_problems: DataFrame,
+    few_subscribers: bool = False,
 ) -> DataFrame:
-    """The whole history of every subscriber in ``cdrs``."""
+    """The whole history of every subscriber in ``cdrs``. For ``few_subscribers``, only their sites' alarms are read.
+
+    Alarms are flagged before the long descriptions are joined, since a large index of them takes a shuffle.
+    """
     normalized = normalize(cdrs)
-    enriched = enrich(sequenced_calls(normalized, normalized.columns), clear_codes, cells, devices)
-    return with_site_problem(flag_alarms(enriched, alarms), site_problems).select(*HISTORY_COLUMNS)
+    alarms = alarms_near(normalized, alarms, cells if few_subscribers else None)
+    flagged = flag_alarms(with_cell(sequenced_calls(normalized, normalized.columns), cells), alarms)
+    return with_site_problem(_describe(flagged, clear_codes, devices), site_problems).select(*HISTORY_COLUMNS)
 
 
 def _dated_calls(normalized: DataFrame, carry: Sequence[str]) -> DataFrame:

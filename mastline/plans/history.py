@@ -31,7 +31,7 @@ def call_history(
     if subscribers is not None:
         wanted &= F.col("msisdn").isin(subscribers)
     dimensions = tables.each("clear_codes", "cells", "devices", "alarms", "site_problems")
-    return history.call_history(tables.read("cdrs", wanted), *dimensions)
+    return history.call_history(tables.read("cdrs", wanted), *dimensions, few_subscribers=subscribers is not None)
 
 
 def subscriber_call_lookup(

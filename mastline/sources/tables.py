@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mastline.functions.text import blank_to_null
@@ -14,6 +15,7 @@ from mastline.sources.schemas import FEED_TIMES, SCHEMAS
 from mastline.sources.store import Store
 
 CATALOG = "catalog:"
+DAY_COLUMN_SETTING = "spark.mastline.dayColumn"
 
 # Columns that are only ever compared with fixed words. Left as stored, those filters reach the scan.
 KEYWORD_COLUMNS = {"entry_kind"}
@@ -29,9 +31,9 @@ def blanks_to_null(rows: DataFrame) -> DataFrame:
 class Tables:
     """The input tables below ``root``, each a Parquet file or folder called ``<name>.parquet``.
 
-    A root of ``catalog:<database>`` names tables in the session's catalog instead. That is the way to
-    read a long history: Spark does not skip Parquet row groups by a time without a zone, but of a
-    bucketed table only the buckets of the ``period`` are opened.
+    A root of ``catalog:<database>`` names tables in the session's catalog instead. Spark does not skip Parquet
+    row groups by a time without a zone, so a long history should be partitioned: either by ``event_day``, the
+    date of each row's own time, or in this library's buckets. Only the partitions of the ``period`` are then opened.
     """
 
     spark: SparkSession
@@ -41,13 +43,20 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         """The table as stored. Rows outside the period may or may not be among them."""
         if not self.root.startswith(CATALOG):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
+            return self._days_of_period(rows).select(StructType.fromDDL(SCHEMAS[name]).names)
         database = self.root.removeprefix(CATALOG)
         rows = self.spark.table(f"{database}.{name}")
         if set(PARTITION) <= set(rows.columns):
             table = BucketedTable.existing(Store(self.spark, database), name)
             rows = table.read(self.period and table.overlapping(*self.period))
-        return rows.to(StructType.fromDDL(SCHEMAS[name]))
+        return self._days_of_period(rows).to(StructType.fromDDL(SCHEMAS[name]))
+
+    def _days_of_period(self, rows: DataFrame) -> DataFrame:
+        day = self.spark.conf.get(DAY_COLUMN_SETTING, "event_day")
+        if not self.period or day not in rows.columns:
+            return rows
+        return rows.where(F.col(day).cast("date").between(*(moment.date() for moment in self.period)))
 
     def read(self, name: str, where: Column | None = None) -> DataFrame:
         """The table with empty text as null. ``where`` sees the stored text, so it reaches the scan."""
