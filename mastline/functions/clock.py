@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +57,11 @@ def age_in_days(time: ColumnOrName, as_of: ColumnOrName) -> Column:
     return F.round(seconds_between(time, as_of) / DAY).cast("long")
 
 
+def day_number(day: str) -> int:
+    """Days since 1970 of a date as Spark spells it, even in a year that Python's dates lack."""
+    return int(np.datetime64(day.lstrip("+"), "D").astype(np.int64))
+
+
 def start_of_hour(moment: datetime) -> datetime:
     return moment.replace(minute=0, second=0, microsecond=0)
 

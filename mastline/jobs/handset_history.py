@@ -2,54 +2,76 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastline.functions.calls import tac
+from mastline.functions.clock import day_number
+from mastline.functions.text import text_in
 from mastline.operators.lookups import with_device_type
 from mastline.operators.mobility import handset_periods, handset_sightings
+from mastline.primitives import union_all
 from mastline.runtime import materialize, temporary_stages
-from mastline.sources.store import RevisedTable, Store, Table
+from mastline.sources.loads import LoadLog
+from mastline.sources.store import RevisedTable, Store
 
-SIGHTING_SCHEMA = """
-    msisdn string, date_occurrence timestamp_ntz, record_id bigint, imei string, day date, load_id string"""
+SIGHTING_SCHEMA = "msisdn string, date_occurrence timestamp_ntz, record_id bigint, imei string"
 PERIOD_SCHEMA = """
     msisdn string, period_no bigint, imei string, device_type string,
-    valid_from timestamp_ntz, valid_to timestamp_ntz"""
+    valid_from timestamp_ntz, valid_to timestamp_ntz, ended_in string"""
+OPEN = "open"
+DAYS_PER_SLICE = 7
 
 
 class HandsetHistory:
-    """The periods, and the sightings behind them.
+    """The periods, sliced by the week in which they ended, and the sightings behind them.
 
-    A late record can split a stored period, and only the sightings tell when the first handset came
-    back. They are therefore kept, by day, and replayed from each subscriber's earliest new record on.
+    A late record can split a stored period, and only the sightings tell when the first handset came back. A load
+    replays those of the days that it touches. For any other day, its first sighting and the stored periods are enough.
     """
 
     def __init__(self, store: Store):
-        self.sightings = Table(store, "handset_sightings", SIGHTING_SCHEMA, ["day", "load_id"])
-        self.periods = RevisedTable(store, "handset_history", PERIOD_SCHEMA)
+        self.sightings = LoadLog(store, "handset_sightings", SIGHTING_SCHEMA)
+        self.openings = LoadLog(store, "handset_day_openings", SIGHTING_SCHEMA)
+        self.periods = RevisedTable(store, "handset_history", PERIOD_SCHEMA, "ended_in")
+
+    def read(self) -> DataFrame:
+        return self.periods.read().drop("ended_in")
 
     @temporary_stages()
     def merge(self, locations: DataFrame, devices: DataFrame) -> None:
         """Merge a load of location updates into the history. Merging it again leaves the periods as they are."""
-        new = handset_sightings(locations).withColumn("day", F.col("date_occurrence").cast("date"))
-        loaded = self.sightings.replace(new, load_id=uuid.uuid4().hex)
-        if not loaded:
+        written = self.sightings.add(handset_sightings(locations).withColumn("day", F.to_date("date_occurrence")))
+        if not written:
             return
-        cuts = materialize(self.sightings.read(loaded).groupBy("msisdn").agg(F.min("date_occurrence").alias("cut")))
-        first_day = min(day for day, load_id in loaded)
-        recent = self.sightings.read().where(F.col("day") >= first_day).drop("day", "load_id")
-        replayed = recent.join(cuts, "msisdn").where(F.col("date_occurrence") >= F.col("cut")).drop("cut")
+        new, days = self.sightings.table.read(written), {day for day, load_id in written}
+        self.openings.add(_first_of_each_day(new))
+        subscribers = materialize(new.select("msisdn").distinct())
+        first_day = min(map(day_number, days))
+        other_days = [day for day in self.openings.days() if day not in days and day_number(day) > first_day]
 
         def corrected(stored: DataFrame) -> DataFrame:
-            # Before the cut nothing changes, so one sighting at its start stands for each period.
-            settled = stored.join(cuts, "msisdn").where(F.col("valid_from") < F.col("cut"))
-            starts = settled.select(
+            # On untouched days, period numbers stand in for record ids, after the day's first sighting.
+            starts = stored.where(~text_in("to_date(valid_from)", days)).select(
                 "msisdn", F.col("valid_from").alias("date_occurrence"), F.col("period_no").alias("record_id"), "imei"
             )
-            rebuilt = handset_periods(starts.unionByName(replayed)).withColumn("tac", tac("imei"))
-            return stored.join(cuts, "msisdn", "left_anti").unionByName(with_device_type(rebuilt, devices).drop("tac"))
+            openings = _first_of_each_day(self.openings.read(other_days)).withColumn("record_id", F.lit(0))
+            evidence = union_all([starts, openings, self.sightings.read(days)]).drop("day")
+            rebuilt = handset_periods(evidence.join(subscribers, "msisdn", "left_semi"))
+            earlier = materialize(stored.groupBy("msisdn").agg((F.min("period_no") - 1).alias("earlier")))
+            placed = {
+                "period_no": F.col("period_no") + F.coalesce("earlier", F.lit(0)),
+                "ended_in": F.floor(F.unix_date(F.to_date("valid_to")) / DAYS_PER_SLICE).cast("string"),
+                "tac": tac("imei"),
+            }
+            rebuilt = rebuilt.join(earlier, "msisdn", "left").withColumns(placed).fillna({"ended_in": OPEN})
+            return union_all([stored.join(subscribers, "msisdn", "left_anti"), with_device_type(rebuilt, devices)])
+
+        # A period that ended before the first touched day cannot change.
+        weeks = [week for week in self.periods.slices() if week == OPEN or int(week) >= first_day // DAYS_PER_SLICE]
+        self.periods.update(corrected, weeks)
+
 
-        self.periods.update(corrected)
+def _first_of_each_day(sightings: DataFrame) -> DataFrame:
+    first = F.min(F.struct("date_occurrence", "record_id", "imei")).alias("first")
+    return sightings.groupBy("msisdn", "day").agg(first).select("msisdn", "first.*", "day")

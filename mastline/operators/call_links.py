@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,26 +115,27 @@ def failed_attempts(cdrs: DataFrame) -> DataFrame:
     )
 
 
-def merge_bursts(bursts: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
-    """Merge each subscriber's bursts that overlap or lie at most ``gap_seconds`` apart.
+def merge_bursts(bursts: DataFrame, gap_seconds: int = BURST_GAP_SECONDS, per: Sequence[str] = ()) -> DataFrame:
+    """Merge each subscriber's bursts that overlap or lie at most ``gap_seconds`` apart, for each value of ``per``.
 
     Merged bursts can be merged again with new ones, which is how a late attempt joins two of them.
     """
+    keys = ["msisdn", *per]
 
     def merge(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        starts = timeline.gather(rows).groupBy("msisdn", to_seconds("burst_start").alias("start"))
+        starts = timeline.gather(rows).groupBy(*keys, to_seconds("burst_start").alias("start"))
         rows = starts.agg(F.max(to_seconds("burst_end")).alias("end"), F.sum("attempts").alias("attempts"))
         rows = timeline.scan(rows, ["start"], busy_until=max_before("end"))
         opens = F.coalesce(F.col("start") - F.col("busy_until") > gap_seconds, F.lit(True)).cast("long")
         rows = timeline.scan(rows, ["start"], opened=sum_before(opens))
-        merged = rows.groupBy("msisdn", (F.col("opened") + opens).alias("burst")).agg(
+        merged = rows.groupBy(*keys, (F.col("opened") + opens).alias("burst")).agg(
             from_seconds(F.min("start")).alias("burst_start"),
             from_seconds(F.max("end")).alias("burst_end"),
             F.sum("attempts").alias("attempts"),
         )
         return merged.drop("burst")
 
-    return along_timelines(bursts, ["msisdn"], merge)
+    return along_timelines(bursts, keys, merge)
 
 
 def _dated(cdrs: DataFrame, *rec_types: int) -> DataFrame:

@@ -2,5 +2,4 @@
 SELECT feed, date_trunc('hour', loaded_at) AS loaded_hour, count(*) AS records,
        count(*) FILTER (loaded_at > report_time + INTERVAL 1 HOUR) AS late_records
 FROM traffic
-WHERE date_trunc('hour', loaded_at) + INTERVAL 2 HOUR <= (SELECT max(loaded_at) FROM traffic)
 GROUP BY 1, 2

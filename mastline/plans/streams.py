@@ -18,7 +18,7 @@ from mastline.sources.store import Store
 from mastline.sources.tables import Tables
 from mastline.streaming.calls import AlarmMatchStream, DropAlertStream, RetryBurstStream, VoiceIngestStream
 from mastline.streaming.cell_activity import CellActivityStream
-from mastline.streaming.monitor import hourly_arrivals
+from mastline.streaming.monitor import FeedArrivalStream
 from mastline.streaming.totals import CallQualityStream, FeedReadinessStream, PresenceStream, SiteScoreStream
 
 # A long backlog is worked off in batches of at most this many files per table.
@@ -26,13 +26,22 @@ FILES_PER_BATCH = 1000
 
 
 def stream_cell_activity(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int = FILES_PER_BATCH, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feeds_ended: bool = False,
+    files_per_batch: int = FILES_PER_BATCH,
+    database: str | None = None,
 ) -> DataFrame:
-    """Produce the three-hour cell report from three streams, allowing one hour for late records."""
+    """Produce the three-hour cell report from three streams, allowing one hour for late records.
+
+    Windows that could still get records stay unpublished, unless the caller knows that the ``feeds_ended``.
+    """
     tables = Tables(spark, data_dir)
     feeds = {name: tables.stream(name, files_per_batch) for name in FEED_TIMES}
     inputs = ReportInputs(**feeds, devices=tables.read("devices"), cells=tables.read("cells"))
-    return CellActivityStream(Store.open(spark, database), inputs).catch_up().close_open_windows().read()
+    job = CellActivityStream(Store.open(spark, database), inputs).catch_up()
+    return (job.close_open_windows() if feeds_ended else job).read()
 
 
 def stream_feed_readiness(
@@ -114,10 +123,9 @@ def stream_retry_bursts(
     return RetryBurstStream(Store.open(spark, database), cdrs).catch_up().read()
 
 
-def stream_feed_arrivals(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
-    """Count what each feed delivers per hour, and how much of it late; the last two hours stay open."""
-    folder = f"{Store.open(spark, database).location}/_feed_arrivals"
-    arrivals = hourly_arrivals({name: Tables(spark, data_dir).stream(name) for name in FEED_TIMES})
-    writer = arrivals.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/checkpoint")
-    writer.start(f"{folder}/rows", format="parquet").awaitTermination()
-    return spark.read.schema(arrivals.schema).parquet(f"{folder}/rows")
+def stream_feed_arrivals(
+    spark: SparkSession, data_dir: str, *, files_per_batch: int = FILES_PER_BATCH, database: str | None = None
+) -> DataFrame:
+    """Count what each feed delivers per hour of arrival, and how much of it late."""
+    feeds = {name: Tables(spark, data_dir).stream(name, files_per_batch) for name in FEED_TIMES}
+    return FeedArrivalStream(Store.open(spark, database), feeds).catch_up().read()

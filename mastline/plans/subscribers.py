@@ -55,7 +55,7 @@ def handset_change_history(
     early = F.col("loaded_at") < instant(first_load_until)
     for load in (early, ~early):
         history.merge(locations.where(load), devices)
-    return history.periods.read()
+    return history.read()
 
 
 def merge_handset_load(
@@ -65,7 +65,7 @@ def merge_handset_load(
     locations, devices = Tables(spark, data_dir).each("locations", "devices")
     history = HandsetHistory(Store.open(spark, database))
     history.merge(locations.where(within("loaded_at", loaded_from, loaded_until)), devices)
-    return history.periods.read()
+    return history.read()
 
 
 def shared_handset_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Iterable
 from dataclasses import asdict
 from datetime import datetime, timedelta
@@ -14,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from mastline.functions.buckets import Layout
 from mastline.runtime import cached, small_frame
+from mastline.sources import loads
 from mastline.sources.store import Partition, Store, Table, extended
 
 PARTITION = ["bucket_label", "load_id"]
@@ -54,7 +54,7 @@ class BucketedTable:
 
     def read(self, buckets: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given buckets, or of all, from both tiers, with ``bucket_label`` and ``tier``."""
-        hot, cold = self.hot.partitions(), self.cold.partitions()
+        hot, cold = loads.current(self.hot.partitions()), self.cold.partitions()
         if buckets is not None:
             hot, cold = _in_buckets(hot, buckets), _in_buckets(cold, buckets)
         return self._tiers(hot, cold - hot).drop("load_id")
@@ -68,9 +68,14 @@ class BucketedTable:
     def add_new_records(self, rows: DataFrame) -> None:
         """Store those of the distinct ``rows`` whose ``record_id`` the table does not hold yet.
 
-        Copies of a record share its time, so only the buckets that the rows touch are searched.
+        Copies of a record share its time, so only the buckets that the rows touch are searched. These
+        loads are numbered and folded together from time to time, so that frequent ones do not pile up.
         """
-        load_id = uuid.uuid4().hex
+        load = loads.next_load(self.hot.partitions() | self.cold.partitions())
+        load_id = loads.load_name(load)
+        if loads.fold_is_due(load):
+            self.finish_moves()
+            loads.fold_loads(self.hot, load)
         if not self.buckets():
             self.write(rows, load_id)
             return
@@ -118,6 +123,7 @@ class BucketedTable:
 
     def copy_to_cold(self, buckets: Iterable[str]) -> None:
         """The first half of a move: compress the buckets' hot rows into the cold tier, without a shuffle."""
+        loads.drop_folded(self.hot)
         self._copy(_in_buckets(self.hot.partitions(), buckets))
 
     def finish_moves(self) -> None:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,8 @@ from pyspark.sql.types import StructType
 from mastline.functions import ColumnOrName, column
 from mastline.primitives import union_all
 from mastline.runtime import cached, temporary_stages
-from mastline.sources.store import Partition, RevisedTable, Store, Table, distinct_values, extended
+from mastline.sources.loads import LoadLog
+from mastline.sources.store import RevisedTable, Store, Table, distinct_values, extended
 
 
 class StreamJob(ABC):
@@ -85,26 +85,19 @@ class ArrivalLog:
     def __init__(self, store: Store, name: str, schema: StructType | str, time: ColumnOrName, identity: Sequence[str]):
         self.day = column(time).cast("date")
         self.identity = list(identity)
-        self.table = Table(store, name, extended(schema, "day date, batch_id bigint"), ["day", "batch_id"])
+        self.log = LoadLog(store, name, schema)
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log the rows of the batch that no earlier batch brought, and return them."""
         rows = batch.distinct().withColumn("day", self.day)
-        earlier = self._partitions_before(batch_id)
-        if not earlier:
-            return self._read(self.table.replace(rows, batch_id=batch_id))
-        with cached(rows):
-            days = distinct_values(rows, "day")
-            known = self._read(partition for partition in earlier if partition[0] in days)
-            return self._read(self.table.replace(rows.join(known, self.identity, "left_anti"), batch_id=batch_id))
-
-    def since(self, first_day: date, before_batch: int) -> DataFrame:
-        """The rows from ``first_day`` on that came before the given batch."""
-        partitions = self._partitions_before(before_batch)
-        return self._read((day, batch) for day, batch in partitions if day >= str(first_day))
-
-    def _partitions_before(self, batch_id: int) -> list[Partition]:
-        return [(day, batch) for day, batch in self.table.partitions() if int(batch) < batch_id]
-
-    def _read(self, partitions: Iterable[Partition]) -> DataFrame:
-        return self.table.read(partitions).drop("day", "batch_id")
+        if not batch_id:
+            written = self.log.add(rows, batch_id)
+        else:
+            with cached(rows):
+                known = self.read(distinct_values(rows, "day"), batch_id)
+                written = self.log.add(rows.join(known, self.identity, "left_anti"), batch_id)
+        return self.log.table.read(written).drop("day", "load_id")
+
+    def read(self, days: Collection[str], before_batch: int) -> DataFrame:
+        """The rows of these days that came before the given batch."""
+        return self.log.read(days, before_batch).drop("day")

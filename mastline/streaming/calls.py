@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastline.functions import all_known
 from mastline.functions.buckets import VOICE_DAYS
 from mastline.functions.calls import duration
-from mastline.functions.clock import plus_seconds
+from mastline.functions.clock import day_number, plus_seconds
 from mastline.operators.call_links import BURST_GAP_SECONDS, failed_attempts, merge_bursts
 from mastline.operators.lookups import connected_calls, with_site
 from mastline.operators.outages import ALARM, ALARM_SPAN, alarm_intervals
 from mastline.primitives import union_all
 from mastline.primitives.intervals import overlap_join
-from mastline.runtime import cached
+from mastline.runtime import cached, materialize
 from mastline.sources.bucketed import BucketedTable
-from mastline.sources.store import RevisedTable, Store, Table
+from mastline.sources.loads import LoadLog
+from mastline.sources.store import RevisedTable, Store, Table, distinct_values
 from mastline.streaming.base import ArrivalLog, StreamJob
 
 
@@ -44,42 +43,39 @@ class AlarmMatchStream(StreamJob):
 
     SCHEMA = """
         record_id bigint, site_id bigint, event_date timestamp_ntz,
-        alarm_start timestamp_ntz, alarm_stop timestamp_ntz, batch_id bigint"""
+        alarm_start timestamp_ntz, alarm_stop timestamp_ntz"""
 
     def __init__(self, store: Store, cdrs: DataFrame, alarms: DataFrame, cells: DataFrame):
-        end_time = plus_seconds("event_date", duration())
-        calls = with_site(cdrs.where(all_known("event_date")), cells).select(
-            "record_id", "site_id", "event_date", end_time.alias("end_time")
+        both_ends = F.array("event_date", plus_seconds("event_date", duration()))
+        moments = with_site(cdrs.where(all_known("event_date")), cells).select(
+            "record_id", "site_id", "event_date", F.explode(both_ends).alias("moment")
         )
         outages = alarm_intervals(alarms)
-        super().__init__(store, "alarm_matches", union_all([calls, outages]))
-        last_moment = F.greatest("event_date", "end_time")
-        self.calls = ArrivalLog(store, "alarm_match_calls", calls.schema, last_moment, ["record_id"])
+        super().__init__(store, "alarm_matches", union_all([moments, outages]))
+        self.moments = ArrivalLog(store, "alarm_match_moments", moments.schema, "moment", ["record_id"])
         self.outages = ArrivalLog(store, "alarm_match_alarms", outages.schema, "alarm_stop", ALARM)
-        self.matches = Table(store, "alarm_matches", self.SCHEMA, ["batch_id"])
+        self.matches = LoadLog(store, "alarm_matches", self.SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            first_call, first_alarm = batch.agg(F.min(F.least("event_date", "end_time")), F.min("alarm_start")).first()
-            new_calls = self.calls.add(batch.where(all_known("record_id")).drop(*ALARM_SPAN), batch_id)
+            new_moments = self.moments.add(batch.where(all_known("record_id")).drop(*ALARM_SPAN), batch_id)
             new_outages = self.outages.add(batch.where(all_known("alarm_start")).select(*ALARM), batch_id)
-        # A pair is found in the batch of whichever side came last. What ended earlier is not read.
-        found = []
-        if first_call:
-            found.append(self._match(new_calls, self.outages.since(first_call.date(), before_batch=batch_id + 1)))
-        if first_alarm and batch_id:
-            found.append(self._match(self.calls.since(first_alarm.date(), before_batch=batch_id), new_outages))
-        if found:
-            self.matches.replace(union_all(found), batch_id=batch_id)
+        # A pair is found in the batch of whichever side came last, reading only the days that the new side touches.
+        call_days = list(map(day_number, distinct_values(new_moments.select(F.to_date("moment").alias("day")), "day")))
+        not_over = [day for day in self.outages.log.days() if call_days and day_number(day) >= min(call_days)]
+        found = [self._match(new_moments, self.outages.read(not_over, before_batch=batch_id + 1))]
+        if batch_id:
+            spans = new_outages.select(*(F.unix_date(F.to_date(time)) for time in ALARM_SPAN)).distinct().collect()
+            days = [day for day in self.moments.log.days() if any(a <= day_number(day) <= b for a, b in spans)]
+            found.append(self._match(self.moments.read(days, before_batch=batch_id), new_outages))
+        self.matches.add(union_all(found).withColumn("day", F.to_date("event_date")), batch_id)
 
     @staticmethod
-    def _match(calls: DataFrame, outages: DataFrame) -> DataFrame:
-        moments = calls.withColumn("moment", F.explode(F.array("event_date", "end_time")))
-        pairs = overlap_join(moments, ("moment", "moment"), outages, ALARM_SPAN, "site_id")
-        return pairs.drop("moment", "end_time").distinct()
+    def _match(moments: DataFrame, outages: DataFrame) -> DataFrame:
+        return overlap_join(moments, ("moment", "moment"), outages, ALARM_SPAN, "site_id").drop("moment").distinct()
 
     def read(self) -> DataFrame:
-        return self.matches.read().drop("batch_id")
+        return self.matches.read().drop("day")
 
 
 class DropAlertStream(StreamJob):
@@ -120,8 +116,8 @@ class DropAlertStream(StreamJob):
 class RetryBurstStream(StreamJob):
     """Bursts of failed call attempts per subscriber. A late attempt can join two stored bursts into one.
 
-    Lone attempts are stored too, as a later one may extend them. Bursts are sliced by the day on which
-    they end, so those that ended before the batch's earliest attempt are never read.
+    Lone attempts are stored too, as a later one may extend them. Each day's attempts are merged among themselves,
+    so a late attempt rewrites its own day alone. The few bursts that reach a midnight are joined when they are read.
     """
 
     SCHEMA = "msisdn string, burst_start timestamp_ntz, burst_end timestamp_ntz, attempts bigint, day date"
@@ -132,19 +128,23 @@ class RetryBurstStream(StreamJob):
         self.bursts = RevisedTable(store, "retry_bursts", self.SCHEMA, "day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.agg(F.min("burst_start")).first()[0]
-        if earliest is None:
-            return
-        new = self.attempts.add(batch, batch_id).drop("record_id")
-        first_day = str((earliest - timedelta(seconds=BURST_GAP_SECONDS)).date())
-
-        def extend(stored: DataFrame) -> DataFrame:
+        def extend(stored: DataFrame, new: DataFrame) -> DataFrame:
             subscribers = new.select("msisdn").distinct()
-            merged = merge_bursts(stored.join(subscribers, "msisdn", "left_semi").drop("day").unionByName(new))
-            untouched = stored.join(subscribers, "msisdn", "left_anti")
-            return untouched.unionByName(merged.withColumn("day", F.col("burst_end").cast("date")))
+            touched = stored.join(subscribers, "msisdn", "left_semi").unionByName(new)
+            return stored.join(subscribers, "msisdn", "left_anti").unionByName(merge_bursts(touched, per=["day"]))
 
-        self.bursts.update(extend, [day for day in self.bursts.slices() if day >= first_day], batch_id)
+        new = self.attempts.add(batch, batch_id).drop("record_id")
+        self.bursts.merge(new.withColumn("day", F.to_date("burst_start")), extend, batch_id)
 
     def read(self) -> DataFrame:
-        return self.bursts.read().where(F.col("attempts") > 1).drop("day")
+        bursts = self.bursts.read()
+        reach = plus_seconds("burst_end", F.lit(BURST_GAP_SECONDS))
+        overnight = F.to_date(reach) > F.col("day")
+        stored_days = F.lit(self.bursts.slices()).cast("array<date>")
+        later_days = F.filter(stored_days, lambda day: (day > F.col("day")) & (day <= F.to_date(reach)))
+        mornings = bursts.where(overnight).select("msisdn", F.explode(later_days).alias("day"), reach.alias("until"))
+        reached = mornings.groupBy("msisdn", "day").agg(F.max("until").alias("until"))
+        bursts = bursts.join(materialize(reached), ["msisdn", "day"], "left")
+        loose = overnight | (F.col("burst_start") <= F.col("until")).eqNullSafe(True)
+        joined = merge_bursts(bursts.where(loose))
+        return joined.union(bursts.where(~loose).select(joined.columns)).where(F.col("attempts") > 1)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -13,76 +12,83 @@ from mastline.functions.calls import INCOMING, OUTGOING, has_type
 from mastline.functions.text import text_in
 from mastline.functions.windows import ALLOWED_LATENESS, Windows, is_late
 from mastline.jobs.cell_report import ReportInputs
-from mastline.operators.activity import REPORT_SCHEMA, WINDOW_CELL
+from mastline.operators.activity import REPORT_SCHEMA
+from mastline.operators.lookups import CELL
 from mastline.primitives import union_all
+from mastline.sources.loads import LoadLog
 from mastline.sources.schemas import FEED_TIMES
-from mastline.sources.store import RevisedTable, Store, Table
+from mastline.sources.store import RevisedTable, Store, Table, distinct_values
 from mastline.streaming.base import StreamJob
 
 SIGHTING_SCHEMA = """
     feed string, report_time timestamp_ntz, lac bigint, cellid bigint, msisdn string, seen_at timestamp_ntz,
-    record_id bigint, imei string, rec_type int, loaded_at timestamp_ntz, day date, batch_id bigint"""
-PROGRESS_SCHEMA = "feed string, report_time timestamp_ntz, loaded_until timestamp_ntz"
+    record_id bigint, imei string, rec_type int"""
+PROGRESS_SCHEMA = "report_time timestamp_ntz, loaded_until timestamp_ntz"
 
 
 class CellActivityStream(StreamJob):
-    """Publishes a window once every feed has been loaded to more than an hour past its end.
+    """Publishes a window once any feed has been loaded to more than an hour past its end, so a silent one blocks none.
 
     Whether a row is late is decided by its own ``loaded_at`` and not by a watermark on event time,
     which a record stamped in the future would push ahead. The report therefore does not depend on how
-    the feeds are cut into batches. Should a row that counts turn up after its window was published,
-    the window is published again.
+    the feeds are cut into batches. Should a row that counts turn up after its window was published, as from
+    a loader that lags, the window is published again. Only each subscriber's latest rows are kept for that.
     """
 
     def __init__(self, store: Store, inputs: ReportInputs):
         self.inputs = inputs
         self.windows = Windows()
-        feeds = replace(inputs, cdrs=inputs.cdrs.where(has_type(OUTGOING, INCOMING)))
         records = union_all(
-            getattr(feeds, name).withColumns({"feed": F.lit(name), "seen_at": F.col(time)})
+            getattr(inputs, name).withColumns({"feed": F.lit(name), "seen_at": F.col(time)})
             for name, time in FEED_TIMES.items()
         )
-        on_time = self.windows.assign(records, "seen_at").where(~is_late())
-        columns = ["feed", *WINDOW_CELL, "msisdn", "seen_at", "record_id", "imei", "rec_type", "loaded_at"]
-        super().__init__(store, "cell_activity", on_time.select(*columns))
-        self.sightings = Table(store, "live_cell_sightings", SIGHTING_SCHEMA, ["day", "feed", "batch_id"], gather=False)
-        # One row per feed and open window. A published window leaves only its load time, under a null window.
+        columns = ["feed", *CELL, "msisdn", "seen_at", "record_id", "imei", "rec_type", "loaded_at"]
+        super().__init__(store, "cell_activity", records.select(*columns))
+        self.sightings = LoadLog(store, "live_cell_sightings", SIGHTING_SCHEMA)
+        # One row per open window, and one under a null window for the newest load time of all.
         self.progress = RevisedTable(store, "live_cell_progress", PROGRESS_SCHEMA)
         self.report = Table(store, "live_cell_report", REPORT_SCHEMA, ["report_time"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("day", F.col("report_time").cast("date"))
-        sightings = self.sightings.read(self.sightings.replace(dated, batch_id=batch_id))
-        arrived = sightings.select("feed", "report_time", F.col("loaded_at").alias("loaded_until"))
-        self.progress.update(lambda stored: _furthest(stored.unionByName(arrived)))
-
-        progress = self.progress.read().collect()
-        loaded_until = min(
-            max((row.loaded_until for row in progress if row.feed == feed), default=datetime.min) for feed in FEED_TIMES
-        )
-        opened = {row.report_time for row in progress if row.report_time}
-        self._publish({end for end in opened if end + ALLOWED_LATENESS < loaded_until})
+        counted = batch.where((F.col("feed") != "cdrs") | has_type(OUTGOING, INCOMING))
+        latest = _latest(self.windows.assign(counted, "seen_at").where(~is_late()))
+        written = self.sightings.add(latest.withColumn("day", F.to_date("report_time")), batch_id)
+        news = [self.sightings.table.read(written).select("report_time"), batch.selectExpr("loaded_at AS loaded_until")]
+        self.progress.update(lambda stored: _furthest(union_all([stored, *news])))
+
+        progress = self.progress.read()
+        loaded_until = progress.agg(F.max("loaded_until")).scalar()
+        self._publish(progress.where(F.col("report_time") + ALLOWED_LATENESS < loaded_until))
 
     def close_open_windows(self) -> Self:
         """Publish the windows that are still waiting. Call this while the stream is stopped."""
-        self._publish({row.report_time for row in self.progress.read().collect() if row.report_time})
+        self._publish(self.progress.read().where(F.col("report_time").isNotNull()))
         return self
 
     def read(self) -> DataFrame:
         return self.report.read()
 
-    def _publish(self, ends: set[datetime]) -> None:
+    def _publish(self, finished: DataFrame) -> None:
+        ends = distinct_values(finished, "report_time")
         if not ends:
             return
-        sightings = self.sightings.read().where(text_in("day", {end.date() for end in ends}))
+        sightings = self.sightings.read({end.partition(" ")[0] for end in ends}).where(text_in("report_time", ends))
         feeds = {
             name: sightings.where(F.col("feed") == name).withColumnRenamed("seen_at", time)
             for name, time in FEED_TIMES.items()
         }
-        self.report.replace(replace(self.inputs, **feeds).report(self.windows.only(ends)), ends)
+        self.report.replace(replace(self.inputs, **feeds).report(self.windows), ends)
         still_open = F.when(~text_in("report_time", ends), F.col("report_time"))
         self.progress.update(lambda stored: _furthest(stored.withColumn("report_time", still_open)))
 
 
+def _latest(sightings: DataFrame) -> DataFrame:
+    """Each subscriber's last row per feed and window. Sessions can tie in several cells, and keep one for each."""
+    session_cell = F.when(F.col("feed") == "sessions", F.struct(*CELL))
+    last = F.max(F.struct("seen_at", "record_id", *CELL, "imei", "rec_type")).alias("last")
+    key = ["feed", "report_time", "msisdn"]
+    return sightings.groupBy(*key, session_cell).agg(last).select(*key, "last.*")
+
+
 def _furthest(progress: DataFrame) -> DataFrame:
-    return progress.groupBy("feed", "report_time").agg(F.max("loaded_until").alias("loaded_until"))
+    return progress.groupBy("report_time").agg(F.max("loaded_until").alias("loaded_until"))

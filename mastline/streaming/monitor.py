@@ -1,35 +1,47 @@
-"""A monitor of the feeds themselves: how many records each delivers per hour, and how many of them late.
-
-It runs on the time of arrival, which only moves forward. A watermark is therefore exact here, and
-Spark's own windowed state and file sink do all the work.
-"""
+"""A monitor of the feeds themselves: how many records each delivers per hour, and how many of them late."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastline.functions.clock import from_seconds, to_seconds
+from mastline.functions.clock import HOUR, from_seconds, month_of, to_seconds
 from mastline.functions.windows import REPORT_STEP, is_late
 from mastline.operators.audit import traffic
+from mastline.sources.store import RevisedTable, Store
+from mastline.streaming.base import StreamJob
+
+
+class FeedArrivalStream(StreamJob):
+    """Counts per feed and hour of arrival. No hour is ever closed, so a loader may lag by any time."""
+
+    SCHEMA = "feed string, loaded_hour timestamp_ntz, records bigint, late_records bigint, month timestamp_ntz"
+
+    def __init__(self, store: Store, feeds: Mapping[str, DataFrame]):
+        step = int(REPORT_STEP.total_seconds())
+        records = traffic(feeds).withColumn("report_time", _cut_to("seen_at", step) + REPORT_STEP)
+        arrivals = records.select(
+            "feed",
+            _cut_to("loaded_at", HOUR).alias("loaded_hour"),
+            F.lit(1).alias("records"),
+            is_late().eqNullSafe(True).cast("int").alias("late_records"),
+            month_of("loaded_at").alias("month"),
+        )
+        super().__init__(store, "feed_arrivals", arrivals)
+        self.counts = RevisedTable(store, "feed_arrivals", self.SCHEMA, "month")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+            hours = stored.unionByName(new).groupBy("feed", "loaded_hour", "month")
+            return hours.agg(F.sum("records").alias("records"), F.sum("late_records").alias("late_records"))
+
+        self.counts.merge(batch, add, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.counts.read().drop("month")
+
 
-# How far one loader may lag behind another.
-LOADER_LAG = "1 hour"
-
-
-def hourly_arrivals(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """A stream with one row per feed and finished hour of arrival."""
-    step = int(REPORT_STEP.total_seconds())
-    # A watermark needs a zoned time; going through seconds keeps the session's zone out of it.
-    arrived = F.timestamp_seconds(to_seconds("loaded_at"))
-    report_time = from_seconds((F.floor(to_seconds("seen_at") / step) + 1) * step)
-    return (
-        traffic(feeds)
-        .withColumns({"arrived": arrived, "report_time": report_time})
-        .withWatermark("arrived", LOADER_LAG)
-        .groupBy("feed", F.window("arrived", "1 hour"))
-        .agg(F.count("*").alias("records"), F.count_if(is_late()).alias("late_records"))
-        .select("feed", from_seconds(F.unix_seconds("window.start")).alias("loaded_hour"), "records", "late_records")
-    )
+def _cut_to(time: str, seconds: int) -> Column:
+    return from_seconds(F.floor(to_seconds(time) / seconds) * seconds)
