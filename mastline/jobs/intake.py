@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastline.functions.buckets import VOICE_DAYS
@@ -15,35 +16,48 @@ from mastline.runtime import materialize, temporary_stages
 from mastline.sources.bucketed import BucketedTable
 from mastline.sources.schemas import SCHEMAS
 from mastline.sources.store import Store, Table
-from mastline.sources.switch_files import MALFORMED_LINE
+from mastline.sources.switch_files import MALFORMED_LINE, SOURCE_FILE
 
 
 class SwitchFileIngest:
-    """Loads switch files into the day-bucketed voice table. Loading a file again adds nothing."""
+    """Loads switch files into the day-bucketed voice table. Loading a file again adds nothing.
+
+    Every load counts the copies of each record in its new files. It enters those files in the ledger last, and
+    only the counts of loads that got so far are added up.
+    """
 
     def __init__(self, store: Store):
         self.voice = BucketedTable(store, "cdrs", SCHEMAS["cdrs"], VOICE_DAYS)
-        # The accepted records that came more than once within a load.
-        self.repeats = Table(store, "voice_repeats", "record_id bigint, copies bigint")
-        rejected = f"{SCHEMAS['cdrs']}, copies bigint, verdict string, {MALFORMED_LINE} string"
+        rejected = f"{SCHEMAS['cdrs']}, verdict string, {MALFORMED_LINE} string"
         self.quarantine = Table(store, "voice_quarantine", rejected)
+        counts = f"record_id bigint, {MALFORMED_LINE} string, copies bigint, load_id string"
+        self.copies = Table(store, "voice_copies", counts, ["load_id"])
+        self.files = Table(store, "voice_files", f"{SOURCE_FILE} string, load_id string", ["load_id"])
 
     @temporary_stages()
     def load(self, lines: DataFrame) -> None:
         """Store the parsed ``lines`` of some switch files."""
         malformed = F.col(MALFORMED_LINE).isNotNull() | F.col("record_id").isNull()
-        tallied = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+        new = lines.join(self.files.read(), SOURCE_FILE, "left_anti")
+        tallied = new.groupBy(new.drop(SOURCE_FILE).columns).agg(
+            F.count("*").alias("copies"), F.collect_set(SOURCE_FILE).alias("files")
+        )
         verdict = F.when(malformed, "malformed").otherwise(F.col("verdict"))
         assessed = materialize(hygiene.assess_switch_records(tallied).withColumn("verdict", verdict))
-        accepted = assessed.where(F.col("verdict") == OK)
-        self.voice.add_new_records(accepted)
-        _append_new(self.repeats, accepted.where(F.col("copies") > 1), "record_id")
-        _append_new(self.quarantine, assessed.where(F.col("verdict") != OK), "record_id", MALFORMED_LINE)
+        self.voice.add_new_records(assessed.where(F.col("verdict") == OK))
+        known = self.quarantine.read().select(_identity().alias("known"))
+        rejected = assessed.where(F.col("verdict") != OK)
+        self.quarantine.append(rejected.join(known, _identity() == F.col("known"), "left_anti"))
+        load_id = uuid.uuid4().hex
+        self.copies.replace(assessed, load_id=load_id)
+        self.files.replace(assessed.select(F.explode("files").alias(SOURCE_FILE)).distinct(), load_id=load_id)
 
     def read(self) -> DataFrame:
         """Everything that was loaded, accepted or not, with its ``verdict``, ``bucket_label`` and ``copies``."""
-        accepted = self.voice.read().join(self.repeats.read(), "record_id", "left").fillna({"copies": 1})
-        return union_all([accepted.withColumn("verdict", F.lit(OK)), self.quarantine.read()])
+        records = union_all([self.voice.read().withColumn("verdict", F.lit(OK)), self.quarantine.read()])
+        counted = self.copies.read(self.files.partitions()).groupBy(_identity().alias("counted"))
+        copies = counted.agg(F.sum("copies").alias("copies"))
+        return records.join(copies, _identity() == F.col("counted")).drop("counted")
 
 
 def take_in_complaints(store: Store, complaints: DataFrame) -> list[DataFrame]:
@@ -74,6 +88,5 @@ def split_numeric(store: Store, name: str, rows: DataFrame, columns: Sequence[st
     return store.split(hygiene.flag_numeric(rows, columns), target, tables)
 
 
-def _append_new(table: Table, rows: DataFrame, *identity: str) -> None:
-    known = table.read().select(F.struct(*identity).alias("known"))
-    table.append(rows.join(known, F.struct(*identity) == F.col("known"), "left_anti"))
+def _identity() -> Column:
+    return F.struct("record_id", MALFORMED_LINE)

@@ -59,7 +59,7 @@ class MonthlyClose:
         if complete.issuperset(FEED_FIELDS):
             self.merge(cdrs, clear_codes, month)
             self.transfer(month)
-        elif MERGED in complete and _holds(self.buffer, month):
+        elif MERGED in complete:
             self.transfer(month)
 
     def restart(self, cdrs: DataFrame, clear_codes: DataFrame, as_of: datetime) -> list[datetime]:

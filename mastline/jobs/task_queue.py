@@ -52,7 +52,7 @@ class HourlyDataStats:
 
     def enqueue(self, start: datetime, end: datetime) -> None:
         """Record a ready task for each whole clock hour up to ``end`` that has none yet."""
-        ends = Windows.covering(start_of_hour(start), end, ONE_HOUR).ends
+        ends = Windows.covering(start_of_hour(start), start_of_hour(end), ONE_HOUR).ends
         wanted = small_frame(self.spark, [(time - ONE_HOUR, READY) for time in ends], HOUR_TASK_SCHEMA)
         self.tasks.update(lambda stored: stored.unionByName(wanted.join(stored, "hour", "left_anti")))
 

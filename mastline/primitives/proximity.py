@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mastline.functions.sphere import EARTH_RADIUS_KM, Position, cartesian
 from mastline.primitives import union_all, with_group_totals
 from mastline.primitives.graph import connected_components
-from mastline.runtime import materialize, materialize_measured
+from mastline.runtime import materialize, materialize_measured, release
 
 SPACE = ("x", "y", "z")
 AXES = (*SPACE, "t")
@@ -111,19 +111,21 @@ def _links(points: DataFrame, boxes: DataFrame, reach: _Reach) -> DataFrame:
     )
     has_inner_points = (one["size"] > F.size(one.outermost)) | (other["size"] > F.size(other.outermost))
 
-    pairs, links = _neighbours(boxes), []
+    pairs, links, spent = _neighbours(boxes), [], []
     for depth in count():
         assessed = pairs.where(bounds_in_reach).withColumn("linked", linked).where(F.col("linked") | has_inner_points)
         assessed, measured = materialize_measured(
             assessed.select("a", "b", "linked", one.key.alias("one_key"), other.key.alias("other_key")),
             unsettled=F.count_if(~F.col("linked")),
         )
+        release(*spent)
         links.append(assessed.where("linked").select("a", "b"))
         if not measured["unsettled"]:
             break
         unsettled = assessed.where("NOT linked").join(links[-1], ["a", "b"], "left_anti")
         involved = unsettled.select(F.explode(F.array("one_key", "other_key")).alias("key")).distinct()
         points = materialize(points.join(involved, reach.box_key(depth) == F.col("key"), "left_semi"))
+        spent = [points]
         halves = _boxes(points, reach, depth + 1)
         pairs = unsettled.join(halves.toDF("one_key", "one"), "one_key")
         pairs = pairs.join(halves.toDF("other_key", "other"), "other_key")

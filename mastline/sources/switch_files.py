@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mastline.sources.schemas import SCHEMAS
 from mastline.sources.tables import blanks_to_null
@@ -17,15 +18,19 @@ FILE_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 MALFORMED_LINE = "malformed_line"
+SOURCE_FILE = "source_file"
 
 
 def read_switch_files(spark: SparkSession, path: str, quoted_line_breaks: bool = False) -> DataFrame:
     """The records in the files. A line that does not fit the schema is kept in ``malformed_line``.
 
+    ``source_file`` tells deliveries apart, by the file's path, size and time of last change.
     Allow ``quoted_line_breaks`` only if fields may hold them: a file is then read by a single task.
     """
     reader = spark.read.schema(f"{SCHEMAS['cdrs']}, {MALFORMED_LINE} string").options(**FILE_FORMAT)
     lines = reader.csv(
         path, mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED_LINE, multiLine=quoted_line_breaks
     )
-    return blanks_to_null(lines)
+    file = F.col("_metadata")
+    delivery = F.concat_ws(" ", file.file_path, file.file_size, F.unix_millis(file.file_modification_time))
+    return blanks_to_null(lines.withColumn(SOURCE_FILE, delivery))
