@@ -14,6 +14,7 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame
 
 from mastline.functions.clock import parse_typed_time
+from mastline.functions.windows import Period
 from mastline.runtime import build_session, run_folder
 from mastline.sources.tables import CATALOG
 
@@ -75,6 +76,12 @@ def length(text: str) -> timedelta:
     return timedelta(**{UNITS[parts[2]]: int(parts[1])})
 
 
+def period(text: str) -> Period:
+    """Two times with a slash between them."""
+    start, end = map(moment, text.split("/"))
+    return start, end
+
+
 def _option(parameter: inspect.Parameter, kind: type) -> dict:
     if parameter.default is parameter.empty:
         option = {"required": True}
@@ -86,4 +93,4 @@ def _option(parameter: inspect.Parameter, kind: type) -> dict:
         return {**option, "action": argparse.BooleanOptionalAction}
     if get_origin(kind) is list:
         option["nargs"], kind = "+", get_args(kind)[0]
-    return {**option, "type": {datetime: moment, timedelta: length}.get(kind, kind)}
+    return {**option, "type": {datetime: moment, timedelta: length, Period: period}.get(kind, kind)}

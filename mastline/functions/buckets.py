@@ -14,6 +14,7 @@ from mastline.functions.clock import instant, month_of, start_of_day, start_of_h
 LABEL_FORMATS = {"MONTH": "%Y%m", "DAY": "%Y%m%d", "HOUR": "%Y%m%d_%H", "MINUTE": "%Y%m%d_%H_%M"}
 # The label ending of the bucket for rows without a time.
 UNDATED = "MAX"
+COLD = "cold"
 MINUTES_PER_DAY = 24 * 60
 
 
@@ -22,7 +23,7 @@ class Layout:
     """Half-open buckets of a month, a day, an hour or so many ``minutes`` counted from midnight.
 
     Files are sorted by the ``lookup_column``, if there is one, so that a search for one value of it
-    skips most of their pages.
+    skips most of their pages. Aged buckets move to the database ``<database>_<cold_location>``.
     """
 
     time_column: str
@@ -30,6 +31,7 @@ class Layout:
     period: str
     minutes: int | None = None
     lookup_column: str | None = field(default=None, compare=False)
+    cold_location: str = COLD
 
     def __post_init__(self) -> None:
         if self.period not in LABEL_FORMATS:

@@ -91,11 +91,12 @@ class Windows:
         return bool(self.ends) and max(self.ends) - min(self.ends) == self.step * (len(self.ends) - 1)
 
 
-def periods(start: datetime, end: datetime, step: timedelta) -> list[Period]:
+def cut_into_periods(start: datetime, end: datetime, step: timedelta) -> list[Period]:
     """The range cut into periods of length ``step``, of which the last may be shorter."""
     if step <= timedelta():
         raise ValueError("a period must have a positive length")
-    return [(start + step * number, min(start + step * (number + 1), end)) for number in range(-((start - end) // step))]
+    starts = (start + step * number for number in range(-((start - end) // step)))
+    return [(opens, min(opens + step, end)) for opens in starts]
 
 
 def is_late(allowed: timedelta = ALLOWED_LATENESS) -> Column:

@@ -10,17 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastline.functions.clock import instant, within
+from mastline.functions.windows import Period
 from mastline.operators import complaints as scoring
 from mastline.operators.coverage import narrow_matches, site_priorities, wide_matches
-from mastline.runtime import materialize, temporary_stages
+from mastline.primitives import union_all
+from mastline.runtime import materialize, small_frame, temporary_stages
 from mastline.sources.store import RevisedTable, Store, Table
 
-# A half-open range of registration times.
-Period = tuple[datetime, datetime]
-
+PERIOD = ["period_start", "period_end"]
+PERIOD_SCHEMA = "period_start timestamp_ntz, period_end timestamp_ntz"
 HOTSPOT_SCHEMA = """
     sp_id string, site_id_agr bigint, site_id_cms bigint, inquiry_id bigint, latitude string, longitude string,
-    registration_date timestamp_ntz, radius double, distance double, bearing double, period_start timestamp_ntz"""
+    registration_date timestamp_ntz, radius double, distance double, bearing double"""
+MATCH_SCHEMA = """
+    inquiry_id bigint, site_id bigint, lac bigint, cell_id bigint, radius double, distance double,
+    registration_date timestamp_ntz, bearing double"""
+BACKLOG_SCHEMA = f"{scoring.SCORE_SCHEMA}, carried bigint, assigned bigint, threshold double"
 
 
 def cluster_complaints(
@@ -33,14 +38,20 @@ def cluster_complaints(
 
 
 class ScoreBook:
-    """Site scores that numbered batches add to. A batch that is tried again still counts once."""
+    """Site scores that numbered batches add to, in any order. A batch that is tried again still counts once."""
 
     def __init__(self, store: Store):
         self.table = RevisedTable(store, "accumulated_site_scores", f"{scoring.SCORE_SCHEMA}, merge_action string")
+        columns = "note string, batch bigint, revision bigint"
+        self.applied = Table(store, "accumulated_batches", columns, ["batch", "revision"])
 
     def add(self, scores: DataFrame, batch: int) -> None:
-        """Upsert a batch of scores. Batches must come in ascending order of their numbers."""
-        self.table.merge(scores, scoring.accumulate_scores, revision=batch)
+        """Upsert a batch of scores. It claims a revision first, and counts as applied once that revision exists."""
+        revision = self.table.last_revision() + 1
+        self.applied.drop(claim for claim in self.applied.partitions() if int(claim[1]) >= revision)
+        if all(int(number) != batch for number, claimed in self.applied.partitions()):
+            self.applied.register([(batch, revision)])
+            self.table.merge(scores, scoring.accumulate_scores, revision)
 
 
 class HotspotJob:
@@ -51,7 +62,11 @@ class HotspotJob:
 
     def __init__(self, store: Store, percentile: float = scoring.HOTSPOT_PERCENTILE):
         self.percentile = percentile
-        self.assignments = Table(store, "hotspot_assignments", HOTSPOT_SCHEMA, ["period_start"])
+        self.assignments = _by_period(store, "hotspot_assignments", HOTSPOT_SCHEMA)
+
+    def read(self, periods: Sequence[Period] | None = None) -> DataFrame:
+        """The assignments of the given periods, or of all, each with its ``period_start``."""
+        return self.assignments.read(periods).drop("period_end")
 
     @temporary_stages()
     def run(self, complaints: DataFrame, cells: DataFrame, periods: Sequence[Period]) -> None:
@@ -63,7 +78,9 @@ class HotspotJob:
         if any(start >= end for start, end in periods) or any(one[1] > later[0] for one, later in pairwise(periods)):
             raise ValueError("periods must be in order and must not overlap")
         finished = self.assignments.partitions()
-        pending = [period for period in periods if (str(period[0]),) not in finished]
+        pending = [(start, end) for start, end in periods if (str(start), str(end)) not in finished]
+        if changed := {str(start) for start, end in pending} & {start for start, end in finished}:
+            raise ValueError(f"the period from {min(changed)} was finished with another end; go on from that end")
         if not pending:
             return
 
@@ -85,7 +102,58 @@ class HotspotJob:
                 best.where(this_period),
                 scoring.hotspot_threshold(field, self.percentile),
             )
-            self.assignments.replace(assigned, period_start=start)
+            self.assignments.replace(assigned, period_start=start, period_end=end)
+
+
+class BacklogReview:
+    """Like :class:`HotspotJob` for periods that may overlap, so that complaints left unassigned are tried again.
+
+    Each period stores its matches, its sites' backlog and, last of all, its new assignments.
+    """
+
+    def __init__(self, store: Store, percentile: float = scoring.HOTSPOT_PERCENTILE):
+        self.percentile = percentile
+        self.matches = _by_period(store, "backlog_matches", MATCH_SCHEMA)
+        self.backlog = _by_period(store, "backlog_site_scores", BACKLOG_SCHEMA)
+        self.assignments = _by_period(store, "backlog_assignments", HOTSPOT_SCHEMA)
+
+    def run(self, complaints: DataFrame, cells: DataFrame, periods: Sequence[Period]) -> DataFrame:
+        """Work through the periods that are not finished, in order, and return the backlog of all by ``period_no``."""
+        if any(start >= end for start, end in periods) or len(set(periods)) < len(periods):
+            raise ValueError("every period must end after its start and be listed once")
+        finished = self.assignments.partitions()
+        for start, end in periods:
+            if (str(start), str(end)) not in finished:
+                self._review(complaints.where(within("registration_date", start, end)), cells, start, end)
+        numbered = [(number, *period) for number, period in enumerate(periods, 1)]
+        numbers = small_frame(complaints.sparkSession, numbered, f"period_no int, {PERIOD_SCHEMA}")
+        return numbers.join(self.backlog.read(periods), PERIOD).drop(*PERIOD)
+
+    @temporary_stages()
+    def _review(self, complaints: DataFrame, cells: DataFrame, start: datetime, end: datetime) -> None:
+        period, earlier = dict(zip(PERIOD, (start, end))), self.assignments.read()
+        self.matches.replace(scoring.matches_with_assignments(complaints, cells, earlier), **period)
+        matches = self.matches.read([(start, end)])
+        of_open_complaints, carried = matches.where("cell_id IS NOT NULL"), matches.where("cell_id IS NULL")
+        scores = materialize(scoring.scores_as_of(of_open_complaints, instant(end)))
+        best = materialize(scoring.best_matches(of_open_complaints, scores))
+        field = best.select("e").union(carried.join(scores, "site_id").select("e"))
+        threshold = scoring.hotspot_threshold(field, self.percentile)
+        assigned = scoring.hotspots(complaints, best, threshold)
+
+        tallies = [
+            scores,
+            carried.select("site_id", F.lit(1).alias("carried")),
+            best.where(F.col("e") > threshold).select("site_id", F.lit(1).alias("assigned")),
+        ]
+        counts = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("inquiries", "carried", "assigned"))
+        backlog = union_all(tallies).groupBy("site_id").agg(F.max("e").alias("e"), *counts)
+        self.backlog.replace(backlog.withColumn("threshold", threshold), **period)
+        self.assignments.replace(assigned, **period)
+
+
+def _by_period(store: Store, name: str, schema: str) -> Table:
+    return Table(store, name, f"{schema}, {PERIOD_SCHEMA}", PERIOD)
 
 
 def _period_of(periods: Sequence[Period]) -> Column:

@@ -3,31 +3,34 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from mastline.functions.buckets import Layout
+from mastline.functions.buckets import COLD, Layout
+from mastline.functions.clock import within
 from mastline.runtime import side_by_side, small_frame
 from mastline.sources.bucketed import BucketedTable
 from mastline.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
 
-# One row per managed table. A null number of days switches its step off.
+# One row per managed table. A null number of days switches its step off, and so does a null cold location.
 POLICY_SCHEMA = """
     table_name string, time_column string, prefix string, period string, minutes int,
-    days_ahead int, keep_days int, move_after_days int"""
+    days_ahead int, keep_days int, move_after_days int, cold_location string"""
 OUTCOME_SCHEMA = "table_name string, bucket_label string, bucket_state string, rows_before bigint, rows_after bigint"
 FAILURE_SCHEMA = "as_of timestamp_ntz, table_name string, step string, message string"
 RUN_SCHEMA = "as_of timestamp_ntz, tables bigint, failed_steps bigint"
 
 
 def policy_layout(policy: Row) -> Layout:
-    return Layout(policy.time_column, policy.prefix, policy.period, policy.minutes)
+    cold_location = policy.cold_location or COLD
+    return Layout(policy.time_column, policy.prefix, policy.period, policy.minutes, cold_location=cold_location)
 
 
 class Maintenance:
@@ -66,11 +69,69 @@ class Maintenance:
             with step("drop"):
                 table.drop(table.older_than(as_of, policy.keep_days))
             with step("move"):
-                table.archive(table.older_than(as_of, policy.move_after_days))
+                if policy.cold_location not in (None, table.layout.cold_location):
+                    raise ValueError(f"the table's cold location is {table.layout.cold_location}")
+                table.archive(table.older_than(as_of, policy.move_after_days if policy.cold_location else None))
             return _outcomes(policy.table_name, table, before)
         return []
 
 
+class NightlyHousekeeping:
+    """Loads what arrived since the last night into each table's buckets, and then applies the policies.
+
+    How far each table is loaded is stored, and a load is named after where it begins. A night that stopped is
+    therefore replaced by the next one, and a night that is repeated finds nothing to load.
+    """
+
+    SCHEMA = """
+        as_of timestamp_ntz, table_name string, bucket_label string,
+        rows_loaded bigint, rows_dropped bigint, rows_moved bigint, rows_stored bigint, stored_in string"""
+
+    def __init__(self, store: Store):
+        self.store = store
+        self.maintenance = Maintenance(store)
+        columns = "note string, table_name string, loaded_until timestamp_ntz"
+        self.progress = Table(store, "housekeeping_loads", columns, ["table_name", "loaded_until"])
+
+    def run(
+        self, source: Callable[[str], DataFrame], policies: DataFrame, as_of: datetime, load_all: bool = False
+    ) -> DataFrame:
+        """Load the rows that ``source`` gives for each table, those before ``as_of`` or all, and report per bucket."""
+        spark, rules = self.store.spark, policies.collect()
+        loads = side_by_side(spark, lambda rule: self._load(source(rule.table_name), rule, as_of, load_all), rules)
+        self.maintenance.run(policies, as_of)
+        outcomes = []
+        for policy, (table, loaded, before) in zip(rules, loads):
+            after = _tier_counts(table)
+            for label in sorted({label for label, tier in before}):
+                stored = after[label, "hot"] + after[label, "cold"]
+                dropped = before[label, "hot"] + before[label, "cold"] - stored
+                moved = after[label, "cold"] - before[label, "cold"] if stored else 0
+                place = "hot" if after[label, "hot"] else policy.cold_location if stored else None
+                outcomes.append((as_of, policy.table_name, label, loaded.get(label, 0), dropped, moved, stored, place))
+        return small_frame(spark, outcomes, self.SCHEMA)
+
+    def _load(
+        self, rows: DataFrame, policy: Row, as_of: datetime, load_all: bool
+    ) -> tuple[BucketedTable, dict, Counter]:
+        """The table, its new rows per bucket, and all of its rows per bucket and tier."""
+        table, loaded = BucketedTable(self.store, policy.table_name, rows.schema, policy_layout(policy)), {}
+        marks = (datetime.fromisoformat(mark) for name, mark in self.progress.partitions() if name == policy.table_name)
+        since, until = max(marks, default=datetime.min), as_of
+        if load_all and (newest := rows.agg(F.max("loaded_at")).first()[0]):
+            until = max(as_of, newest + timedelta(seconds=1))
+        if since < until:
+            written = table.write(rows.where(within("loaded_at", since, until)), f"from{since:%Y%m%d%H%M%S}")
+            loaded = dict(written.groupBy("bucket_label").count().collect())
+            self.progress.register([(policy.table_name, until)])
+        return table, loaded, _tier_counts(table)
+
+
+def _tier_counts(table: BucketedTable) -> Counter:
+    counts = table.read().groupBy("bucket_label", "tier").count().collect()
+    return Counter({(label, tier): count for label, tier, count in counts})
+
+
 def _row_counts(table: BucketedTable) -> dict[str, int]:
     return dict(table.read().groupBy("bucket_label").agg(F.count("*")).collect())
 

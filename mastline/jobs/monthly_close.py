@@ -7,9 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastline.functions.clock import start_of_month, within
+from mastline.functions.clock import instant, start_of_month, within
+from mastline.functions.text import text_in
 from mastline.operators.load_ledger import FEED_FIELDS, MERGED, TRANSFERRED, completeness, mark_months
-from mastline.operators.quality import QUALITY_SCHEMA, call_quality
+from mastline.operators.quality import QUALITY_SCHEMA, call_quality, quality_changes
+from mastline.runtime import materialize, temporary_stages
 from mastline.sources.remote import RemoteTable
 from mastline.sources.schemas import SCHEMAS
 from mastline.sources.store import RevisedTable, Store, Table
@@ -50,7 +52,7 @@ class MonthlyClose:
         self.remote = remote
         self.ledger = LoadLedger(store)
         self.buffer = Table(store, "call_quality_buffer", QUALITY_SCHEMA, ["mmonth"])
-        self.history = Table(store.sibling("history"), "call_quality_history", QUALITY_SCHEMA, ["mmonth"], gather=False)
+        self.history = _history(store)
 
     def close(self, cdrs: DataFrame, clear_codes: DataFrame, as_of: datetime) -> None:
         """Close the month before ``as_of``, as far as the ledger allows."""
@@ -113,5 +115,43 @@ class MonthlyClose:
             self.buffer.drop([month])
 
 
+class Restatement:
+    """Corrects the published history for records that came after their month was closed.
+
+    Restatements are numbered, and one that stopped is taken up again under its number. Its changes are stored before
+    any month is replaced, and a month reaches the remote table first, so a retry still sees what is left to do.
+    """
+
+    CHANGE_SCHEMA = """
+        mmonth timestamp_ntz, msisdn string, cellid bigint, lac bigint, change_kind string,
+        old_succ_calls bigint, old_drop_calls bigint, old_zero_calls bigint,
+        succ_calls bigint, drop_calls bigint, zero_calls bigint, restatement bigint"""
+
+    def __init__(self, store: Store, remote: RemoteTable | None = None):
+        self.remote = remote
+        self.history = _history(store)
+        self.changes = Table(store, "call_quality_changes", self.CHANGE_SCHEMA, ["mmonth", "restatement"])
+        self.finished = Table(store, "restatements", "note string, restatement bigint", ["restatement"])
+
+    @temporary_stages()
+    def run(self, cdrs: DataFrame, clear_codes: DataFrame, before: datetime | None = None) -> DataFrame:
+        """Republish the months that differ, of all or of those ``before`` a month, and return the changes."""
+        number = len(self.finished.partitions())
+        in_scope = F.col("mmonth") < instant(start_of_month(before)) if before else F.lit(True)
+        recomputed = materialize(call_quality(cdrs, clear_codes).where(in_scope))
+        changes = quality_changes(self.history.read().where(in_scope), recomputed)
+        for month, _ in sorted(self.changes.replace(changes, restatement=number)):
+            rows = recomputed.where(text_in("mmonth", [month]))
+            if self.remote:
+                self.remote.replace(rows, "mmonth", datetime.fromisoformat(month))
+            self.history.replace(rows, mmonth=month)
+        self.finished.register([number])
+        return self.changes.read().where(F.col("restatement") == number).drop("restatement")
+
+
+def _history(store: Store) -> Table:
+    return Table(store.sibling("history"), "call_quality_history", QUALITY_SCHEMA, ["mmonth"], gather=False)
+
+
 def _holds(table: Table, month: datetime) -> bool:
     return (str(month),) in table.partitions()

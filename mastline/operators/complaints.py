@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mastline.functions import all_known
 from mastline.functions.clock import DAY, age_in_days, to_seconds
 from mastline.functions.sphere import Position
-from mastline.operators.coverage import positioned
+from mastline.operators.coverage import positioned, wide_matches
 from mastline.operators.lookups import CELL, with_site
 from mastline.operators.outages import ALARM_SPAN, alarm_intervals
 from mastline.operators.quality import call_quality, drop_rate
@@ -42,6 +42,15 @@ def weighted_scores(narrow_matches: DataFrame, priorities: DataFrame) -> DataFra
     return weighted.drop("priority")
 
 
+def matches_with_assignments(
+    complaints: DataFrame, cells: DataFrame, assignments: DataFrame, wrap: bool = False
+) -> DataFrame:
+    """The wide matches of the unassigned complaints, and every earlier assignment as a match without a cell."""
+    earlier = assignments.selectExpr("inquiry_id", "site_id_agr AS site_id", "registration_date", *MATCH_COLUMNS)
+    unassigned = complaints.join(assignments, "inquiry_id", "left_anti")
+    return wide_matches(unassigned, cells, wrap).unionByName(earlier, allowMissingColumns=True)
+
+
 def scores_as_of(wide_matches: DataFrame, as_of: Column, per: Sequence[str] = ()) -> DataFrame:
     """Unweighted site scores from the complaints before ``as_of``, separately for each value of ``per``.
 

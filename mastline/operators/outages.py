@@ -12,6 +12,7 @@ from mastline.functions.clock import DAY, EPOCH, instant, plus_seconds, to_secon
 from mastline.functions.windows import Windows
 from mastline.operators.lookups import with_category, with_site
 from mastline.primitives.intervals import overlap_join
+from mastline.primitives.timeline import Timeline, along_timelines, max_before, sum_before
 from mastline.runtime import materialize
 
 ALARM_SPAN = ("alarm_start", "alarm_stop")
@@ -28,6 +29,22 @@ def alarm_intervals(alarms: DataFrame) -> DataFrame:
     return intervals.where(F.col("site_id").isNotNull() & (F.col("alarm_start") <= F.col("alarm_stop")))
 
 
+def merged_outages(alarms: DataFrame) -> DataFrame:
+    """Each site's half-open outages, from ``outage_start`` to ``outage_stop``; alarms that overlap or touch are one."""
+
+    def merge(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        starts = timeline.gather(rows).groupBy("site_id", "alarm_start").agg(F.max("alarm_stop").alias("alarm_stop"))
+        starts = starts.withColumn("at", to_seconds("alarm_start"))
+        rows = timeline.scan(starts, ["at"], down_until=max_before("alarm_stop"))
+        opens = F.coalesce(F.col("alarm_start") > F.col("down_until"), F.lit(True)).cast("long")
+        outages = timeline.scan(rows, ["at"], opened=sum_before(opens)).groupBy("site_id", F.col("opened") + opens)
+        spans = outages.agg(F.min("alarm_start").alias("outage_start"), F.max("alarm_stop").alias("outage_stop"))
+        return spans.select("site_id", "outage_start", "outage_stop")
+
+    lasting = alarm_intervals(alarms).where(F.col("alarm_start") < F.col("alarm_stop"))
+    return materialize(along_timelines(lasting, ["site_id"], merge))
+
+
 def call_impact(alarms: DataFrame, cdrs: DataFrame, cells: DataFrame, clear_codes: DataFrame) -> DataFrame:
     """Per distinct alarm, the calls at its site that share an instant with it, their drops and subscribers."""
     outages = alarm_intervals(alarms).distinct()

@@ -119,3 +119,17 @@ def handset_drops(cdrs: DataFrame, clear_codes: DataFrame, devices: DataFrame) -
 
 def _summed_calls() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("succ_calls", "drop_calls")]
+
+
+def quality_changes(published: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The keys whose counts differ, with their ``change_kind`` and the counts before, as ``old_``, and after."""
+    counts = F.struct(*QUALITY_COUNTS)
+    both = published.withColumn("old", counts).unionByName(recomputed.withColumn("new", counts), True)
+    old, new = F.col("old"), F.col("new")
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("corrected")
+    return (
+        both.groupBy(*QUALITY_KEY)
+        .agg(F.max(old).alias("old"), F.max(new).alias("new"))
+        .where(~old.eqNullSafe(new))
+        .select(*QUALITY_KEY, kind.alias("change_kind"), *(old[n].alias(f"old_{n}") for n in QUALITY_COUNTS), "new.*")
+    )

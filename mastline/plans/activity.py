@@ -13,7 +13,6 @@ from mastline.jobs.cell_report import CellReportJob, ReportInputs
 from mastline.jobs.feed_ledger import FeedLedger
 from mastline.operators import activity, readiness
 from mastline.operators.tasks import entries
-from mastline.plans.defaults import PERIOD_END, PERIOD_START, REPORT_RUN
 from mastline.primitives import union_all
 from mastline.runtime import materialize
 from mastline.sources.store import Store
@@ -79,13 +78,7 @@ def cell_voice_users(
 
 
 def trailing_window_report(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    as_of: datetime = REPORT_RUN,
-    hours: int = 3,
-    lag: int = 1,
-    database: str | None = None,
+    spark: SparkSession, data_dir: str, *, as_of: datetime, hours: int = 3, lag: int = 1, database: str | None = None
 ) -> DataFrame:
     """Add to the cell report the window that ended ``lag`` hours before the current hour; the scheduled run."""
     windows = Windows.trailing(as_of, hours, lag)
@@ -134,12 +127,7 @@ def feed_readiness(spark: SparkSession, data_dir: str, *, database: str | None =
 
 
 def report_gaps(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    start: datetime = PERIOD_START,
-    end: datetime = PERIOD_END,
-    step: timedelta = REPORT_STEP,
+    spark: SparkSession, data_dir: str, *, start: datetime, end: datetime, step: timedelta = REPORT_STEP
 ) -> DataFrame:
     """List every expected window of every report as missing, partial or complete, naming the absent feeds."""
     task_log = Tables(spark, data_dir).read("task_log")

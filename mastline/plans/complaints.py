@@ -8,19 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline.functions.clock import DAY, instant, within
-from mastline.functions.windows import Windows
-from mastline.jobs.complaints import HotspotJob, ScoreBook, cluster_complaints
+from mastline.functions.windows import Period, cut_into_periods
+from mastline.jobs.complaints import BacklogReview, HotspotJob, ScoreBook, cluster_complaints
 from mastline.operators import complaints as scoring
 from mastline.operators import coverage, estimates
-from mastline.plans.defaults import PERIOD_END, PERIOD_START
 from mastline.runtime import materialize
 from mastline.sources.store import Store
 from mastline.sources.tables import Tables
 
 
-def sector_match_narrow(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = PERIOD_END, wrap: bool = False
-) -> DataFrame:
+def sector_match_narrow(spark: SparkSession, data_dir: str, *, as_of: datetime, wrap: bool = False) -> DataFrame:
     """Join complaints to the sectors whose radius and half beam width cover them."""
     return coverage.narrow_matches(*Tables(spark, data_dir).each("complaints", "cells"), as_of, wrap)
 
@@ -29,14 +26,20 @@ def sector_match_wide(
     spark: SparkSession,
     data_dir: str,
     *,
-    start: datetime = PERIOD_START,
-    end: datetime = PERIOD_END,
+    start: datetime,
+    end: datetime,
     wrap: bool = False,
+    assignments_table: str | None = None,
 ) -> DataFrame:
-    """Join a period's complaints to sectors, with a capped radius and the full beam width on either side."""
+    """Join a period's complaints to sectors, with a capped radius and the full beam width on either side.
+
+    Complaints that the ``assignments_table`` holds are not matched again; all of its rows are added as they are.
+    """
     tables = Tables(spark, data_dir, (start, end))
-    complaints = tables.read("complaints", within("registration_date", start, end))
-    return coverage.wide_matches(complaints, tables.read("cells"), wrap)
+    complaints, cells = tables.read("complaints", within("registration_date", start, end)), tables.read("cells")
+    if assignments_table:
+        return scoring.matches_with_assignments(complaints, cells, spark.table(assignments_table), wrap)
+    return coverage.wide_matches(complaints, cells, wrap)
 
 
 def sector_wrap_misses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,19 +52,14 @@ def site_grid_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.site_priorities(*Tables(spark, data_dir).each("cells", "grid"))
 
 
-def site_score_weighted(spark: SparkSession, data_dir: str, *, as_of: datetime = PERIOD_END) -> DataFrame:
+def site_score_weighted(spark: SparkSession, data_dir: str, *, as_of: datetime) -> DataFrame:
     """Score each site by the age and closeness of the complaints it covers, weighted by map priority."""
     matches = sector_match_narrow(spark, data_dir, as_of=as_of)
     return scoring.weighted_scores(matches, site_grid_priority(spark, data_dir))
 
 
 def site_score_accumulate(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    first_run: datetime = datetime(2024, 2, 19),
-    as_of: datetime = PERIOD_END,
-    database: str | None = None,
+    spark: SparkSession, data_dir: str, *, first_run: datetime, as_of: datetime, database: str | None = None
 ) -> DataFrame:
     """Store the site scores of the complaints before ``first_run``, then upsert those of all others."""
     complaints, cells = Tables(spark, data_dir).each("complaints", "cells")
@@ -87,14 +85,17 @@ def add_site_scores(
 
 
 def site_score_asof(
-    spark: SparkSession, data_dir: str, *, start: datetime = PERIOD_START, as_of: datetime = PERIOD_END
+    spark: SparkSession, data_dir: str, *, start: datetime, as_of: datetime, assignments_table: str | None = None
 ) -> DataFrame:
-    """Score sites at a date without map priority, counting each complaint once per site."""
-    return scoring.scores_as_of(sector_match_wide(spark, data_dir, start=start, end=as_of), instant(as_of))
+    """Score sites at a date without map priority, counting each complaint that is not yet assigned once per site."""
+    matches = sector_match_wide(spark, data_dir, start=start, end=as_of)
+    if assignments_table:
+        matches = matches.join(spark.table(assignments_table), "inquiry_id", "left_anti")
+    return scoring.scores_as_of(matches, instant(as_of))
 
 
 def complaint_clusters(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = PERIOD_END, database: str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: datetime, database: str | None = None
 ) -> DataFrame:
     """Match complaints to sectors, score the sites, and give every complaint its best-scoring site."""
     inputs = Tables(spark, data_dir).each("complaints", "cells", "grid")
@@ -105,37 +106,60 @@ def complaint_hotspots(
     spark: SparkSession,
     data_dir: str,
     *,
-    start: datetime = PERIOD_START,
-    end: datetime = PERIOD_END,
+    start: datetime,
+    end: datetime,
     percentile: float = scoring.HOTSPOT_PERCENTILE,
     database: str | None = None,
 ) -> DataFrame:
     """Assign only those of a period's complaints whose best site scores above the percentile."""
     job = HotspotJob(Store.open(spark, database), percentile)
     job.run(*Tables(spark, data_dir, (start, end)).each("complaints", "cells"), [(start, end)])
-    return job.assignments.read([start]).drop("period_start")
+    return job.read([(start, end)]).drop("period_start")
 
 
 def hotspots_incremental(
     spark: SparkSession,
     data_dir: str,
     *,
-    start: datetime = PERIOD_START,
-    end: datetime = PERIOD_END,
+    start: datetime,
+    end: datetime,
     step: timedelta = timedelta(days=7),
     percentile: float = scoring.HOTSPOT_PERCENTILE,
     database: str | None = None,
 ) -> DataFrame:
     """Assign new complaints to hotspot sites period by period; a restart goes on after the last finished one."""
-    periods = [(stop - step, stop) for stop in Windows.covering(start, end, step).ends]
+    periods = cut_into_periods(start, end, step)
+    return hotspots_by_period(spark, data_dir, periods=periods, percentile=percentile, database=database)
+
+
+def hotspots_by_period(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    periods: list[Period],
+    percentile: float = scoring.HOTSPOT_PERCENTILE,
+    database: str | None = None,
+) -> DataFrame:
+    """Assign new complaints to hotspot sites over listed periods of any lengths, which must not overlap."""
     job = HotspotJob(Store.open(spark, database), percentile)
-    job.run(*Tables(spark, data_dir, (start, end)).each("complaints", "cells"), periods)
-    return job.assignments.read()
+    job.run(*_tables_for(spark, data_dir, periods).each("complaints", "cells"), periods)
+    return job.read()
 
 
-def approx_hotspot_threshold(
-    spark: SparkSession, data_dir: str, *, start: datetime = PERIOD_START, end: datetime = PERIOD_END
+def hotspot_backlog_review(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    periods: list[Period],
+    percentile: float = scoring.HOTSPOT_PERCENTILE,
+    database: str | None = None,
 ) -> DataFrame:
+    """Retry the unassigned complaints of periods that may overlap, and report each site's backlog per period."""
+    job = BacklogReview(Store.open(spark, database), percentile)
+    return job.run(*_tables_for(spark, data_dir, periods).each("complaints", "cells"), periods)
+
+
+def approx_hotspot_threshold(spark: SparkSession, data_dir: str, *, start: datetime, end: datetime) -> DataFrame:
     """Estimate the hotspot threshold at several percentiles, and how many complaints each would assign."""
     matches = materialize(sector_match_wide(spark, data_dir, start=start, end=end))
     best = scoring.best_matches(matches, scoring.scores_as_of(matches, instant(end)))
@@ -147,7 +171,7 @@ def uncovered_complaint_nearest_site(spark: SparkSession, data_dir: str) -> Data
     return coverage.uncovered_with_nearest_site(*Tables(spark, data_dir).each("complaints", "cells"))
 
 
-def complaint_site_diagnosis(spark: SparkSession, data_dir: str, *, as_of: datetime = PERIOD_END) -> DataFrame:
+def complaint_site_diagnosis(spark: SparkSession, data_dir: str, *, as_of: datetime) -> DataFrame:
     """Explain each complaint cluster with its site's alarms, dropped calls and known problems."""
     evidence = Tables(spark, data_dir).each("cells", "alarms", "cdrs", "clear_codes", "site_problems")
     return scoring.diagnose_sites(complaint_clusters(spark, data_dir, as_of=as_of), *evidence)
@@ -166,7 +190,12 @@ def complaint_proximity_clusters(
 
 
 def site_repair_plan(
-    spark: SparkSession, data_dir: str, *, start: datetime = PERIOD_START, end: datetime = PERIOD_END, sites: int = 10
+    spark: SparkSession, data_dir: str, *, start: datetime, end: datetime, sites: int = 10
 ) -> DataFrame:
     """Choose, one after another, the sites whose repair would answer the most remaining complaints."""
     return scoring.repair_plan(sector_match_wide(spark, data_dir, start=start, end=end), sites)
+
+
+def _tables_for(spark: SparkSession, data_dir: str, periods: list[Period]) -> Tables:
+    moments = [moment for period in periods for moment in period]
+    return Tables(spark, data_dir, (min(moments), max(moments)) if moments else None)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from mastline.functions.clock import instant, parse_typed_time
 from mastline.operators import history
-from mastline.plans.defaults import PERIOD_END, PERIOD_START
 from mastline.sources.tables import Tables
 
 ENRICHED_COLUMNS = """
@@ -18,12 +17,7 @@ ENRICHED_COLUMNS = """
 
 
 def call_history(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    start: datetime = PERIOD_START,
-    end: datetime = PERIOD_END,
-    subscribers: list[str] | None = None,
+    spark: SparkSession, data_dir: str, *, start: datetime, end: datetime, subscribers: list[str] | None = None
 ) -> DataFrame:
     """Build the cleaned, enriched call history of all or some subscribers over a closed range of time."""
     tables = Tables(spark, data_dir, (start, end))
@@ -35,12 +29,7 @@ def call_history(
 
 
 def subscriber_call_lookup(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    subscriber: str = "5000000000",
-    time_from: str = "01.02.2024 00:00:00",
-    time_to: str = "29.02.2024 23:59:59",
+    spark: SparkSession, data_dir: str, *, subscriber: str, time_from: str, time_to: str
 ) -> DataFrame:
     """Look up one subscriber's calls, in start order, between two times typed as day.month.year."""
     start, end = parse_typed_time(time_from), parse_typed_time(time_to)
@@ -69,6 +58,11 @@ def call_alarm_overlap(spark: SparkSession, data_dir: str, *, any_overlap: bool
     return flagged.select("record_id", "site_id", "start_time", "end_time", "alarms")
 
 
+def call_alarm_any_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the calls that share any instant with an outage alarm at their site, even one wholly inside the call."""
+    return call_alarm_overlap(spark, data_dir, any_overlap=True)
+
+
 def call_site_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each call the known problem of its site, or the text for no known problem."""
     sited = _sited_calls(spark, data_dir).select("record_id", "site_id")

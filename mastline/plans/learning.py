@@ -10,25 +10,18 @@ from mastline.models.device_class import phone_scores
 from mastline.models.drop_risk import drop_risks
 from mastline.models.load_forecast import forecast_load
 from mastline.models.usage_profiles import usage_profiles
-from mastline.plans.defaults import MONTH_END, PERIOD_END, PERIOD_START
 from mastline.sources.tables import Tables
 
 WEEK = timedelta(days=7)
 
 
-def call_drop_risk_model(spark: SparkSession, data_dir: str, *, learn_until: datetime = MONTH_END) -> DataFrame:
+def call_drop_risk_model(spark: SparkSession, data_dir: str, *, learn_until: datetime) -> DataFrame:
     """Learn from site, handset, alarms and known problems how likely a call is to drop, and score later calls."""
     inputs = Tables(spark, data_dir).each("cdrs", "clear_codes", "cells", "devices", "alarms", "site_problems")
     return drop_risks(*inputs, learn_until)
 
 
-def site_load_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    learn_from: datetime = PERIOD_START,
-    learn_until: datetime = PERIOD_END - WEEK,
-) -> DataFrame:
+def site_load_forecast(spark: SparkSession, data_dir: str, *, learn_from: datetime, learn_until: datetime) -> DataFrame:
     """Forecast each site's subscribers per three-hour window for the week after ``learn_until``."""
     tables = Tables(spark, data_dir, (learn_from, learn_until + WEEK))
     return forecast_load(*tables.each("locations", "cells"), learn_from, learn_until, WEEK.days)

@@ -12,12 +12,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastline.functions.buckets import COMPLAINT_MONTHS, SESSION_HOURS, VOICE_DAYS, Layout
+from mastline.functions.buckets import COLD, COMPLAINT_MONTHS, SESSION_HOURS, VOICE_DAYS, Layout
 from mastline.functions.text import text_in
 from mastline.jobs.intake import SwitchFileIngest
-from mastline.jobs.maintenance import POLICY_SCHEMA, Maintenance, policy_layout
+from mastline.jobs.maintenance import POLICY_SCHEMA, Maintenance, NightlyHousekeeping, policy_layout
 from mastline.operators.buckets import bucket_coverage
-from mastline.plans.defaults import HOUSEKEEPING_RUN
 from mastline.primitives import union_all
 from mastline.runtime import materialize, side_by_side, small_frame
 from mastline.sources.bucketed import BucketedTable
@@ -41,11 +40,11 @@ RETENTION = {
     "complaints": (COMPLAINT_MONTHS, 20),
 }
 
-# Rows of the policy table: table, time column, prefix, period, minutes, days ahead, kept and hot.
+# Rows of the policy table: table, time column, prefix, period, minutes, days ahead, kept and hot, cold location.
 POLICIES = [
-    ("cdrs", "event_date", "CV", "DAY", None, 3, 30, 7),
-    ("sessions", "open_time", "CD", "HOUR", None, 3, 20, None),
-    ("complaints", "registration_date", "CI", "MONTH", None, 3, None, 30),
+    ("cdrs", "event_date", "CV", "DAY", None, 3, 30, 7, COLD),
+    ("sessions", "open_time", "CD", "HOUR", None, 3, 20, None, None),
+    ("complaints", "registration_date", "CI", "MONTH", None, 3, None, 30, COLD),
 ]
 
 
@@ -65,9 +64,7 @@ def partitioned_write(
     )
 
 
-def partition_coverage(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = HOUSEKEEPING_RUN, days_ahead: int = 3
-) -> DataFrame:
+def partition_coverage(spark: SparkSession, data_dir: str, *, as_of: datetime, days_ahead: int = 3) -> DataFrame:
     """Count rows per time bucket, and list the buckets still to be added up to the horizon."""
     tables = Tables(spark, data_dir)
     return _by_table(
@@ -76,12 +73,7 @@ def partition_coverage(
 
 
 def retention_purge(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    as_of: datetime = HOUSEKEEPING_RUN,
-    load_id: str = FIRST_LOAD,
-    database: str | None = None,
+    spark: SparkSession, data_dir: str, *, as_of: datetime, load_id: str = FIRST_LOAD, database: str | None = None
 ) -> DataFrame:
     """Store the tables in buckets, delete the expired buckets, and report the rows kept and removed."""
     layouts = {name: layout for name, (layout, keep_days) in RETENTION.items()}
@@ -123,11 +115,39 @@ def expire_buckets(
     return counts
 
 
+def expire_by_policy(
+    spark: SparkSession, *, database: str, policy_table: str, as_of: datetime, dry_run: bool = True
+) -> DataFrame:
+    """Announce the buckets whose last row is older than their policy keeps, and drop them unless this is a dry run."""
+    store = Store.open(spark, database)
+    keep_days = dict(spark.table(policy_table).select("table_name", "keep_days").collect())
+    tables = {name: BucketedTable.existing(store, name) for name in keep_days}
+    expired = {name: table.older_than(as_of, keep_days[name], by_end=True) for name, table in tables.items()}
+    verdicts = _by_table(
+        {
+            name: table.read().select("bucket_label", text_in("bucket_label", expired[name]).alias("expired"))
+            for name, table in tables.items()
+        }
+    )
+    announced = materialize(verdicts.groupBy(verdicts.columns).agg(F.count_if("expired").alias("rows_to_remove")))
+    if not dry_run:
+        for name, table in tables.items():
+            table.drop(expired[name])
+    return announced
+
+
+def stored_buckets(spark: SparkSession, *, database: str, tables: list[str]) -> DataFrame:
+    """Count the rows in each bucket of some stored tables."""
+    store = Store.open(spark, database)
+    labels = _by_table({name: BucketedTable.existing(store, name).read().select("bucket_label") for name in tables})
+    return labels.groupBy(labels.columns).agg(F.count("*").alias("row_count"))
+
+
 def cold_archive(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = HOUSEKEEPING_RUN,
+    as_of: datetime,
     move_after_days: int = 7,
     load_id: str = FIRST_LOAD,
     database: str | None = None,
@@ -149,7 +169,7 @@ def partition_maintenance(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = HOUSEKEEPING_RUN,
+    as_of: datetime,
     policy_table: str | None = None,
     load_id: str = FIRST_LOAD,
     database: str | None = None,
@@ -166,6 +186,14 @@ def maintain_tables(spark: SparkSession, *, database: str, policy_table: str, as
     return Maintenance(Store.open(spark, database)).run(spark.table(policy_table), as_of)
 
 
+def nightly_housekeeping(
+    spark: SparkSession, data_dir: str, *, database: str, policy_table: str, as_of: datetime, load_all: bool = False
+) -> DataFrame:
+    """Load the feeds' rows that arrived since the last night, then drop and archive buckets by the policies."""
+    job = NightlyHousekeeping(Store.open(spark, database))
+    return job.run(Tables(spark, data_dir).raw, spark.table(policy_table), as_of, load_all)
+
+
 def ingest_switch_files(
     spark: SparkSession, data_dir: str, *, quoted_line_breaks: bool = False, database: str | None = None
 ) -> DataFrame:

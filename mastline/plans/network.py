@@ -7,8 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from mastline.functions.windows import Windows
-from mastline.operators import audit, estimates, outages
-from mastline.plans.defaults import PERIOD_END, PERIOD_START
+from mastline.operators import audit, estimates, outages, presence
 from mastline.sources.tables import Tables
 
 
@@ -18,19 +17,22 @@ def alarm_call_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.withColumnsRenamed({"alarm_start": "start_time", "alarm_stop": "stop_time"})
 
 
-def site_daily_availability(
-    spark: SparkSession, data_dir: str, *, start: datetime = PERIOD_START, end: datetime = PERIOD_END
-) -> DataFrame:
+def site_daily_availability(spark: SparkSession, data_dir: str, *, start: datetime, end: datetime) -> DataFrame:
     """Merge overlapping alarms into outages, and report each site's downtime on every day before ``end``."""
     alarms, cells = Tables(spark, data_dir).each("alarms", "cells")
     return outages.daily_availability(alarms, cells, start.date(), (end - timedelta.resolution).date())
 
 
-def silent_site_windows(spark: SparkSession, data_dir: str, *, until: datetime = PERIOD_END) -> DataFrame:
+def silent_site_windows(spark: SparkSession, data_dir: str, *, until: datetime) -> DataFrame:
     """Detect sites that fall silent at a usually active time, and tell whether an alarm explains it."""
     return outages.silent_windows(*Tables(spark, data_dir).each("locations", "cells", "alarms"), until)
 
 
+def outage_subscriber_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every outage how many subscribers were at its site, what became of them and which site took over."""
+    return presence.outage_fallback(*Tables(spark, data_dir).each("alarms", "locations", "cells"))
+
+
 def unknown_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cells that carry traffic but are missing from the inventory."""
     tables = Tables(spark, data_dir)

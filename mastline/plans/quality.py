@@ -1,4 +1,7 @@
-"""Monthly call quality, its close into history, and the rankings built on it."""
+"""Monthly call quality, its close into history, and the rankings built on it.
+
+Given a ``jdbc_url``, the plans that publish also replace each month in that database's ``jdbc_table``.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastline.functions.clock import start_of_month
 from mastline.functions.text import text_in
-from mastline.jobs.monthly_close import LoadLedger, MonthlyClose
+from mastline.jobs.monthly_close import LoadLedger, MonthlyClose, Restatement
 from mastline.operators import load_ledger, quality
-from mastline.plans.defaults import MONTH_START, PERIOD_END
+from mastline.sources.remote import RemoteTable
 from mastline.sources.store import Store
 from mastline.sources.tables import Tables
 
+REMOTE_TABLE = "call_quality_history"
+
 
 def monthly_call_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count successful, dropped and zero-length calls per month, subscriber and cell."""
@@ -27,12 +32,7 @@ def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_mark_done(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    month: datetime = MONTH_START,
-    field: str = load_ledger.MERGED,
-    database: str | None = None,
+    spark: SparkSession, data_dir: str, *, month: datetime, field: str = load_ledger.MERGED, database: str | None = None
 ) -> DataFrame:
     """Mark one column of the stored load ledger Ok for every day of a month."""
     ledger = LoadLedger(Store.open(spark, database))
@@ -42,34 +42,70 @@ def month_mark_done(
 
 
 def monthly_close(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = PERIOD_END, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime,
+    database: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_table: str = REMOTE_TABLE,
 ) -> DataFrame:
     """Compute last month's call quality and publish it to history, if the load ledger shows it complete."""
     tables = Tables(spark, data_dir, (start_of_month(as_of, -1), start_of_month(as_of)))
-    job = MonthlyClose(Store.open(spark, database))
+    job = MonthlyClose(Store.open(spark, database), _remote(jdbc_url, jdbc_table))
     job.ledger.take_over(tables.raw("load_days"))
     job.close(tables.read("cdrs"), tables.read("clear_codes"), as_of)
     return job.history.read()
 
 
-def restart_monthly_close(spark: SparkSession, data_dir: str, *, as_of: datetime, database: str) -> DataFrame:
+def restart_monthly_close(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime,
+    database: str,
+    jdbc_url: str | None = None,
+    jdbc_table: str = REMOTE_TABLE,
+) -> DataFrame:
     """Finish a close that stopped halfway without duplicates, and close every other month that is due."""
-    job = MonthlyClose(Store.open(spark, database))
+    job = MonthlyClose(Store.open(spark, database), _remote(jdbc_url, jdbc_table))
     job.ledger.take_over(Tables(spark, data_dir).raw("load_days"))
     tables = Tables(spark, data_dir, (min(job.due_months(as_of), default=as_of), start_of_month(as_of)))
     resumed = job.restart(tables.read("cdrs"), tables.read("clear_codes"), as_of)
     return job.history.read().withColumn("resumed", text_in("mmonth", resumed))
 
 
-def publish_month(spark: SparkSession, data_dir: str, *, month: datetime, database: str) -> DataFrame:
+def publish_month(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    month: datetime,
+    database: str,
+    jdbc_url: str | None = None,
+    jdbc_table: str = REMOTE_TABLE,
+) -> DataFrame:
     """Compute one month's call quality and replace it in history, whatever the load ledger says."""
     tables = Tables(spark, data_dir, (start_of_month(month), start_of_month(month, 1)))
-    job = MonthlyClose(Store.open(spark, database))
+    job = MonthlyClose(Store.open(spark, database), _remote(jdbc_url, jdbc_table))
     job.fill_buffer(tables.read("cdrs"), tables.read("clear_codes"), month)
     job.publish(month)
     return job.history.read()
 
 
+def restate_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str,
+    before: datetime | None = None,
+    jdbc_url: str | None = None,
+    jdbc_table: str = REMOTE_TABLE,
+) -> DataFrame:
+    """Republish the months of history that late records have changed, and report every change."""
+    job = Restatement(Store.open(spark, database), _remote(jdbc_url, jdbc_table))
+    return job.run(*Tables(spark, data_dir).each("cdrs", "clear_codes"), before)
+
+
 def worst_cells_by_drop_rate(spark: SparkSession, data_dir: str, *, top: int = 20, min_calls: int = 10) -> DataFrame:
     """Rank the cells with the highest drop rate per month and radio technology."""
     cells = Tables(spark, data_dir).read("cells")
@@ -84,3 +120,7 @@ def subscriber_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def handset_drop_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the handset models that drop more calls than the cells they are used in explain."""
     return quality.handset_drops(*Tables(spark, data_dir).each("cdrs", "clear_codes", "devices"))
+
+
+def _remote(jdbc_url: str | None, jdbc_table: str) -> RemoteTable | None:
+    return RemoteTable(jdbc_url, jdbc_table, {"createTableColumnTypes": "msisdn VARCHAR(255)"}) if jdbc_url else None

@@ -1,18 +1,5 @@
--- uses: alarm_spans
-WITH spans AS (
-    SELECT DISTINCT * FROM alarm_spans WHERE alarm_stop > alarm_start
-), openings AS (
-    SELECT DISTINCT site_id, alarm_start AS began FROM spans a
-    WHERE NOT EXISTS (SELECT 1 FROM spans b WHERE b.site_id = a.site_id
-                      AND b.alarm_start < a.alarm_start AND b.alarm_stop >= a.alarm_start)
-), closings AS (
-    SELECT site_id, alarm_stop FROM spans a
-    WHERE NOT EXISTS (SELECT 1 FROM spans b WHERE b.site_id = a.site_id
-                      AND b.alarm_start <= a.alarm_stop AND b.alarm_stop > a.alarm_stop)
-), merged AS (
-    SELECT site_id, began, min(alarm_stop) AS ended FROM openings JOIN closings USING (site_id)
-    WHERE alarm_stop > began GROUP BY 1, 2
-), site_days AS (
+-- uses: merged_outages
+WITH site_days AS (
     SELECT DISTINCT site_id, midnight, midnight + INTERVAL 1 DAY AS next_midnight
     FROM cells, generate_series(TIMESTAMP '2024-01-22', TIMESTAMP '2024-03-10', INTERVAL 1 DAY) days(midnight)
 )
@@ -20,5 +7,6 @@ SELECT d.site_id, midnight::DATE AS report_day, count(began) AS outages,
        coalesce(sum(date_diff('second', greatest(began, midnight), least(ended, next_midnight)))
                 FILTER (began IS NOT NULL), 0)::BIGINT AS outage_seconds,
        1 - outage_seconds / 86400 AS availability
-FROM site_days d LEFT JOIN merged m ON m.site_id = d.site_id AND began < next_midnight AND ended > midnight
+FROM site_days d LEFT JOIN merged_outages m
+  ON m.site_id = d.site_id AND began < next_midnight AND ended > midnight
 GROUP BY 1, 2

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from mastline.functions.calls import duration
 from mastline.jobs.cell_report import ReportInputs
-from mastline.plans.defaults import PERIOD_END
 from mastline.sources.schemas import FEED_TIMES
 from mastline.sources.store import Store
 from mastline.sources.tables import Tables
@@ -56,7 +55,7 @@ def stream_site_scores(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = PERIOD_END,
+    as_of: datetime,
     files_per_batch: int = FILES_PER_BATCH,
     database: str | None = None,
 ) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from mastline.functions.clock import instant, within
 from mastline.functions.windows import Windows
+from mastline.jobs.daily_experience import DailyExperience
 from mastline.jobs.handset_history import HandsetHistory
-from mastline.operators import call_links, mobility
-from mastline.plans.defaults import MONTH_END
+from mastline.operators import call_links, mobility, presence
 from mastline.sources.store import Store
 from mastline.sources.tables import Tables
 
@@ -47,7 +47,7 @@ def cell_transition_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def handset_change_history(
-    spark: SparkSession, data_dir: str, *, first_load_until: datetime = MONTH_END, database: str | None = None
+    spark: SparkSession, data_dir: str, *, first_load_until: datetime, database: str | None = None
 ) -> DataFrame:
     """Build the table of who used which handset when from a first load, then merge the later load into it."""
     locations, devices = Tables(spark, data_dir).each("locations", "devices")
@@ -71,3 +71,25 @@ def merge_handset_load(
 def shared_handset_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group subscribers connected through shared handsets, to spot multi-SIM users and SIM boxes."""
     return mobility.shared_handsets(Tables(spark, data_dir).read("locations"))
+
+
+def subscriber_home_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer each subscriber's home and work site from all three feeds, to tell residents from commuters."""
+    tables = Tables(spark, data_dir)
+    return presence.home_and_work(tables.feeds(), tables.read("cells"))
+
+
+def subscriber_daily_experience(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    loaded_from: datetime = datetime.min,
+    loaded_until: datetime = datetime.max,
+    database: str | None = None,
+) -> DataFrame:
+    """Merge the records loaded within a range into the table of each subscriber's calls, data use and sites per day."""
+    tables = Tables(spark, data_dir)
+    load = {name: rows.where(within("loaded_at", loaded_from, loaded_until)) for name, rows in tables.feeds().items()}
+    job = DailyExperience(Store.open(spark, database))
+    job.merge(presence.experienced_records(load, *tables.each("cells", "clear_codes", "alarms")))
+    return job.days.read()

@@ -10,18 +10,12 @@ from pyspark.sql import functions as F
 from mastline.jobs.task_queue import HourlyDataStats, TaskQueue
 from mastline.operators import tasks
 from mastline.operators.tasks import entries
-from mastline.plans.defaults import MONTH_END, MONTH_START, PERIOD_END, PERIOD_START
 from mastline.sources.store import Store
 from mastline.sources.tables import Tables
 
 
 def run_status_counts(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    start: datetime = MONTH_START,
-    end: datetime = MONTH_END,
-    status: str = "FAILED",
+    spark: SparkSession, data_dir: str, *, start: datetime, end: datetime, status: str = "FAILED"
 ) -> DataFrame:
     """Count each report's unfinished tasks, and those in one status, over a closed range of report times."""
     return tasks.status_counts(entries(Tables(spark, data_dir).read("task_log"), "TASK"), start, end, status)
@@ -56,8 +50,8 @@ def hourly_data_stats_backfill(
     spark: SparkSession,
     data_dir: str,
     *,
-    start: datetime = PERIOD_START,
-    end: datetime = PERIOD_END,
+    start: datetime,
+    end: datetime,
     hours_per_commit: int | None = None,
     database: str | None = None,
 ) -> DataFrame:

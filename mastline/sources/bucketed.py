@@ -28,7 +28,7 @@ class BucketedTable:
     hot one. Rows that arrive meanwhile belong to another load and are never touched. A partition
     that is in both tiers marks an unfinished move, and readers take its hot copy.
 
-    The cold tier lies in the database ``<database>_cold``; create that beforehand to put it on cheaper storage.
+    The cold tier lies in a database of its own, named by the layout; create it beforehand to choose its storage.
     """
 
     def __init__(self, store: Store, name: str, schema: StructType | str, layout: Layout):
@@ -38,9 +38,10 @@ class BucketedTable:
         self.columns = schema.names[: -len(PARTITION)]
         sort_by = layout.lookup_column
         self.hot = Table(store, name, schema, PARTITION, sort_by=sort_by, comment=json.dumps(asdict(layout)))
-        self.cold = Table(store.sibling("cold"), name, schema, PARTITION, gather=False, compression="zstd")
         if layout != (stored := _stored_layout(store, name)):
             raise ValueError(f"{self.hot.name} is laid out as {stored}, not as {layout}")
+        cold_store = store.sibling(layout.cold_location)
+        self.cold = Table(cold_store, name, schema, PARTITION, gather=False, compression="zstd")
 
     @classmethod
     def existing(cls, store: Store, name: str) -> BucketedTable:
@@ -59,11 +60,12 @@ class BucketedTable:
             hot, cold = _in_buckets(hot, buckets), _in_buckets(cold, buckets)
         return self._tiers(hot, cold - hot).drop("load_id")
 
-    def write(self, rows: DataFrame, load_id: str) -> None:
-        """Store the rows in their buckets. Writing a load again replaces it."""
+    def write(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """Store the rows in their buckets and return them. Writing a load again replaces it."""
         written = self.hot.replace(rows.withColumn("bucket_label", self.layout.label()), load_id=load_id)
         for tier in (self.cold, self.hot):
             tier.drop(partition for partition in tier.partitions() - written if partition[1] == load_id)
+        return self.hot.read(written)
 
     def add_new_records(self, rows: DataFrame) -> None:
         """Store those of the distinct ``rows`` whose ``record_id`` the table does not hold yet.

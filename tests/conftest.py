@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from mastline.runtime import build_session
+from mastline.runtime import build_session, session_settings
 from mastline.sources.store import Store
 from tests.rough_data import rough_tables
-from tests.support import STRAINED, settings, write_tables
+from tests.support import STRAINED, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 def strained(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[SparkSession]:
     # Few enough blocks that each holds several rows.
     monkeypatch.setattr("mastline.primitives.timeline.BLOCKS_PER_CORE", 2)
-    with settings(spark, STRAINED):
+    with session_settings(spark, STRAINED):
         yield spark
 
 
@@ -50,12 +50,12 @@ def store(spark: SparkSession) -> Store:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +66,9 @@ def rough_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+def _sample(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))

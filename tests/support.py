@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -19,9 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from mastline.cli import all_plans
+from mastline.plans import examples
 from mastline.runtime import BROADCAST_ROWS, CORES, HOT_KEY_ROWS
 from mastline.sources.schemas import SCHEMAS
 
+# Every plan by name, or its worked example if it needs more than a session and a folder.
+PLANS = {name: getattr(examples, name, plan) for name, plan in all_plans().items()}
+
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 # Limits so low that tiny inputs take the paths meant for huge ones, in a zone with daylight saving.
@@ -39,18 +44,6 @@ def at(clock: str = "00:00:00", day: int = 1, seconds: int = 0) -> datetime:
     return datetime.fromisoformat(f"2024-02-01 {clock}") + timedelta(days=day - 1, seconds=seconds)
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def run_selected(request: pytest.FixtureRequest, work: Callable[[str], object], **case: str) -> dict[str, Future]:
     """Do the work of every selected test that uses the calling fixture, by the test's parameter ``name``.
 

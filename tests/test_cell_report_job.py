@@ -1,5 +1,7 @@
 """The stored cell report: reruns, repairs and purges."""
 
+from datetime import datetime
+
 import pytest
 
 from mastline.functions.windows import Windows
@@ -98,3 +100,9 @@ def test_a_feed_job_covers_the_last_three_full_hours(spark, store, job, sample_d
     counts = activity.cell_voice_users(spark, sample_dir, as_of=at("13:40", 5), database=store.database)
     assert set(rows(counts, "report_time")) == {(at("13:00", 5),)}
     assert ledger(job) == [(at("13:00", 5), 100, "WAIT")]
+
+
+def test_a_row_at_the_end_of_time_does_not_stop_the_report(spark, tmp_path):
+    updates = [{"msisdn": "a", "lac": 1, "cellid": 1, "date_occurrence": time} for time in (at(), datetime.max)]
+    stored = activity.cell_activity_report(spark, write_tables(tmp_path, locations=updates))
+    assert rows(stored.selectExpr("year(report_time)", "vlr_count")) == [(2024, 1), (10000, 1)]

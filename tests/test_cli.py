@@ -11,8 +11,14 @@ def test_options_are_typed_from_the_plan():
     period = ["--start=01.02.2024", "--end=2024-02-02T06:00", "--step=90m"]
     options = parse(["backfill_report", "data", "--database=cells", *period])
     assert (options.start, options.end, options.step) == (at(), at("06:00", 2), timedelta(minutes=90))
-    assert parse(["call_history", "data", "--subscribers", "1", "2"]).subscribers == ["1", "2"]
-    assert parse(["sector_match_wide", "data", "--wrap"]).wrap is True
+    assert parse(["call_history", "data", *period[:2], "--subscribers", "1", "2"]).subscribers == ["1", "2"]
+    assert parse(["sector_match_wide", "data", *period[:2], "--wrap"]).wrap is True
+    assert parse(["hotspots_by_period", "data", "--periods", "01.02.2024/2024-02-03"]).periods == [(at(), at(day=3))]
+
+
+def test_a_plan_assumes_no_period():
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["call_history", "data"])
 
 
 def test_a_purge_must_name_its_database():

@@ -1,21 +1,21 @@
 """The complaint jobs that SQL cannot state, against brute force, and their stored state."""
 
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from math import floor, fsum
 
 import pytest
 
-from mastline.jobs.complaints import HotspotJob, ScoreBook
+from mastline.jobs.complaints import BacklogReview, HotspotJob, ScoreBook
 from mastline.operators.complaints import SCORE_SCHEMA
 from mastline.plans import complaints as plans
-from mastline.plans.defaults import PERIOD_START
+from mastline.plans.examples import PERIOD, PERIOD_END, PERIOD_START, REVIEWS
 from mastline.plans.statements import load_statements
 from mastline.runtime import small_frame
 from mastline.sources.tables import Tables
 from tests.geometry import components, km_between
-from tests.support import assert_same_rows, at, query, rows
+from tests.support import Stopped, assert_same_rows, at, query, rows, stop_at
 
 WEEK = timedelta(days=7)
 STATEMENTS = load_statements()
@@ -50,9 +50,9 @@ def weekly_hotspots(data_dir, tenths):
 
 def test_incremental_hotspots_resume_after_a_stop(spark, store, data_dir, rough_dir):
     tenths = 3 if data_dir == rough_dir else 9
-    options = {"database": store.database, "percentile": tenths / 10}
+    options = {"database": store.database, "percentile": tenths / 10, "start": PERIOD_START}
     early_files = plans.hotspots_incremental(spark, data_dir, end=PERIOD_START + 3 * WEEK, **options).inputFiles()
-    result = plans.hotspots_incremental(spark, data_dir, **options)
+    result = plans.hotspots_incremental(spark, data_dir, end=PERIOD_END, **options)
     expected = weekly_hotspots(data_dir, tenths)
     assert expected and set(early_files) < set(result.inputFiles())
     columns = ["inquiry_id", "site_id_agr", "radius", "distance", "bearing", "period_start"]
@@ -75,7 +75,7 @@ def test_repair_plan_is_the_greedy_cover(spark, data_dir):
         if gain := len(covers[site] - answered):
             answered |= covers[site]
             expected.append((pick_no, site, gain, len(answered)))
-    assert rows(plans.site_repair_plan(spark, data_dir)) == expected
+    assert rows(plans.site_repair_plan(spark, data_dir, **PERIOD)) == expected
 
 
 def test_proximity_clusters_equal_those_of_all_pairs(spark, data_dir):
@@ -93,15 +93,15 @@ def test_proximity_clusters_equal_those_of_all_pairs(spark, data_dir):
 
 def test_clustering_again_replaces_all_three_tables(spark, store, rough_dir, empty_dir):
     tables = [f"{store.database}.{name}" for name in ("sector_matches", "site_scores", "complaint_clusters")]
-    plans.complaint_clusters(spark, rough_dir, database=store.database)
+    plans.complaint_clusters(spark, rough_dir, as_of=PERIOD_END, database=store.database)
     assert not any(spark.table(name).isEmpty() for name in tables)
-    plans.complaint_clusters(spark, empty_dir, database=store.database)
+    plans.complaint_clusters(spark, empty_dir, as_of=PERIOD_END, database=store.database)
     assert all(spark.table(name).isEmpty() for name in tables)
 
 
 def test_a_complaint_is_never_assigned_twice(spark, store, sample_dir):
-    options = {"database": store.database, "percentile": 0.5}
-    first = set(rows(plans.complaint_hotspots(spark, sample_dir, **options), "inquiry_id"))
+    options = {"database": store.database, "percentile": 0.5, "end": PERIOD_END}
+    first = set(rows(plans.complaint_hotspots(spark, sample_dir, start=PERIOD_START, **options), "inquiry_id"))
     second = set(rows(plans.complaint_hotspots(spark, sample_dir, start=at(), **options), "inquiry_id"))
     assert first and second and first.isdisjoint(second)
 
@@ -113,3 +113,56 @@ def test_a_retried_batch_of_scores_counts_once(spark, store):
         book.add(small_frame(spark, batches[batch], SCORE_SCHEMA), batch)
     expected = [(1, 1.5, 3, "updated"), (2, None, 2, "updated"), (3, 3.0, 3, "kept"), (4, 4.0, 4, "inserted")]
     assert rows(book.table.read()) == expected
+
+
+def test_batches_of_scores_may_come_in_any_order_and_after_a_stop(spark, store):
+    book, scores = ScoreBook(store), small_frame(spark, [(1, 1.0, 1)], SCORE_SCHEMA)
+    book.add(scores, 0)
+    with stop_at(book.table, "merge"), pytest.raises(Stopped):
+        book.add(scores, 1)
+    for batch in (2, 1, 2):
+        book.add(scores, batch)
+    assert rows(book.table.read(), "inquiries") == [(3,)]
+
+
+def test_a_range_ends_with_a_short_period_whose_end_cannot_change(spark, store, empty_dir):
+    options = {"database": store.database, "start": at(day=1), "step": 2 * WEEK}
+    plans.hotspots_incremental(spark, empty_dir, end=at(day=30), **options)
+    assert max(HotspotJob(store).assignments.partitions()) == (str(at(day=29)), str(at(day=30)))
+    with pytest.raises(ValueError, match="another end"):
+        plans.hotspots_incremental(spark, empty_dir, end=at(day=31), **options)
+
+
+def reviewed_backlog(data_dir):
+    matches = list(query(data_dir, STATEMENTS["sector_match_wide"]).df().itertuples())
+    assigned, backlog = {}, []
+    for number, (start, end) in enumerate(REVIEWS, 1):
+        still_open = [m for m in matches if start <= m.registration_date < end and m.inquiry_id not in assigned]
+        points = defaultdict(dict)
+        for match in sorted(still_open, key=lambda match: (match.radius, match.distance)):
+            age = floor((end - match.registration_date) / timedelta(days=1) + 0.5) + 1
+            points[match.site_id].setdefault(match.inquiry_id, age * match.radius / max(match.distance, 0.001))
+        scores = {site: fsum(own.values()) for site, own in points.items()}
+        best = {m.inquiry_id: m.site_id for m in sorted(still_open, key=lambda m: (scores[m.site_id], -m.site_id))}
+        field = [scores[site] for site in [*best.values(), *assigned.values()] if site in scores]
+        threshold = statistics.quantiles(field, n=10, method="inclusive")[-1]
+        new = {complaint: site for complaint, site in best.items() if scores[site] > threshold * (1 + 1e-14)}
+        carried, added = Counter(assigned.values()), Counter(new.values())
+        for site in {*scores, *carried}:
+            backlog.append((number, site, scores.get(site), len(points[site]), carried[site], added[site], threshold))
+        assigned |= new
+    return backlog, assigned
+
+
+def test_a_backlog_review_resumes_and_its_steps_also_run_alone(spark, store, sample_dir):
+    backlog, assigned = reviewed_backlog(sample_dir)
+    plans.hotspot_backlog_review(spark, sample_dir, periods=REVIEWS[:3], database=store.database)
+    earlier = {"assignments_table": f"{store.database}.backlog_assignments", "start": PERIOD_START}
+    scores = rows(plans.site_score_asof(spark, sample_dir, as_of=PERIOD_END, **earlier))
+    matches = rows(plans.sector_match_wide(spark, sample_dir, end=PERIOD_END, **earlier))
+
+    review = plans.hotspot_backlog_review(spark, sample_dir, periods=REVIEWS, database=store.database)
+    assert_same_rows(rows(review), backlog)
+    assert rows(spark.table(earlier["assignments_table"]), "inquiry_id", "site_id_agr") == sorted(assigned.items())
+    assert_same_rows(scores, [row[1:4] for row in backlog if row[0] == 4 and row[3]])
+    assert matches == rows(BacklogReview(store).matches.read(REVIEWS[3:]).drop("period_start", "period_end"))

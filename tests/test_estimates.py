@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mastline.operators.estimates import heavy_hitters
-from mastline.plans import complaints, network
+from mastline.plans import examples, network
 from mastline.plans.statements import load_statements
 from tests.support import query, rows
 
@@ -62,7 +62,7 @@ def test_heavy_hitters_among_more_keys_than_a_sketch_tracks(spark):
 
 def test_hotspot_thresholds(spark, data_dir):
     scores = query(data_dir, STATEMENTS["best_wide_matches"]).df().e.to_numpy()
-    estimates = rows(complaints.approx_hotspot_threshold(spark, data_dir))
+    estimates = rows(examples.approx_hotspot_threshold(spark, data_dir))
     assert [estimate[0] for estimate in estimates] == [50, 75, 90, 95, 99]
     for percent, matched, threshold, above in estimates:
         low, high = threshold * (1 - 1e-9), threshold * (1 + 1e-9)
@@ -72,4 +72,4 @@ def test_hotspot_thresholds(spark, data_dir):
 
 def test_hotspot_thresholds_without_complaints(spark, empty_dir):
     expected = [(percent, 0, None, 0) for percent in (50, 75, 90, 95, 99)]
-    assert rows(complaints.approx_hotspot_threshold(spark, empty_dir)) == expected
+    assert rows(examples.approx_hotspot_threshold(spark, empty_dir)) == expected

@@ -77,7 +77,7 @@ def test_malformed_times_are_refused(typed):
 
 
 def test_window_ranges():
-    assert Windows.covering(at("01:00"), at("08:00")).ends == (at("04:00"), at("07:00"))
+    assert Windows.covering(at("01:00"), at("07:00")).ends == (at("04:00"), at("07:00"))
     assert Windows.ending_between(at("05:00"), at("09:00")).ends == (at(), at("03:00"), at("06:00"), at("09:00"))
     assert Windows.trailing(at("18:20"), hours=3, lag=1).ends == (at("17:00"),)
     assert Windows.covering(at("08:00"), at("01:00")).ends == ()
@@ -89,6 +89,7 @@ def test_window_ranges():
         lambda: Windows(timedelta()),
         lambda: Windows().only([at("03:00"), at("04:00")]),
         lambda: Windows.covering(at(), None),
+        lambda: Windows.covering(at("01:00"), at("08:00")),
         lambda: Layout("time", "T", "WEEK"),
         lambda: Layout("time", "T", "MINUTE", 7),
     ],

@@ -1,11 +1,15 @@
 """The rules of the call history on hand-made records. All numbers are made up."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from mastline.operators import history
+from mastline.plans import examples
 from mastline.plans import history as plans
 from mastline.plans.statements import load_statements
+from mastline.primitives import timeline
 from tests.support import assert_matches_sql, at, frame, rows, write_tables
 
 # Per subscriber: records as (start second, duration, type), and the ids that survive.
@@ -71,20 +75,26 @@ def test_an_alarm_inside_a_call_counts_only_on_request(spark, tmp_path, any_over
 
 
 def test_rough_history_without_hot_keys(spark, rough_dir):
-    assert_matches_sql(plans.call_history(spark, rough_dir), rough_dir, load_statements()["call_history"])
+    assert_matches_sql(examples.call_history(spark, rough_dir), rough_dir, load_statements()["call_history"])
 
 
 def test_a_history_does_not_depend_on_other_subscribers(spark, rough_dir):
     chosen = ["5000000003", "unknown"]
-    everyone = plans.call_history(spark, rough_dir).where(F.col("subscriber").isin(chosen))
-    assert rows(plans.call_history(spark, rough_dir, subscribers=chosen)) == rows(everyone) != []
+    everyone = examples.call_history(spark, rough_dir).where(F.col("subscriber").isin(chosen))
+    assert rows(plans.call_history(spark, rough_dir, subscribers=chosen, **examples.PERIOD)) == rows(everyone) != []
 
 
 def test_a_lookup_comes_in_start_order(spark, rough_dir):
-    starts = [call.start_time for call in plans.subscriber_call_lookup(spark, rough_dir).collect()]
+    starts = [call.start_time for call in examples.subscriber_call_lookup(spark, rough_dir).collect()]
     assert starts == sorted(set(starts)) != []
 
 
 def test_a_lookup_refuses_a_malformed_date(spark, rough_dir):
     with pytest.raises(ValueError):
-        plans.subscriber_call_lookup(spark, rough_dir, time_to="31.02.2024 00:00:00")
+        plans.subscriber_call_lookup(spark, rough_dir, subscriber="1", time_from="01.02.2024", time_to="31.02.2024")
+
+
+def test_the_records_of_hot_subscribers_are_written_only_twice(strained, rough_dir):
+    with patch.object(timeline, "materialize", wraps=timeline.materialize) as written:
+        plans.call_sequence_features(strained, rough_dir)
+    assert written.call_count == 2

@@ -11,11 +11,12 @@ from mastline.jobs.intake import SwitchFileIngest, take_in_complaints
 from mastline.jobs.maintenance import POLICY_SCHEMA, Maintenance
 from mastline.plans import hygiene, lifecycle
 from mastline.runtime import small_frame
+from mastline.sources import loads
 from mastline.sources.bucketed import BucketedTable
 from mastline.sources.schemas import SCHEMAS
 from mastline.sources.switch_files import FILE_FORMAT, read_switch_files
 from mastline.sources.tables import Tables
-from tests.support import at, frame, rows, stop_at
+from tests.support import Stopped, at, frame, rows, stop_at
 
 DAYS = Layout("open_time", "CD", "DAY")
 FIRST, SECOND = "CD_20240201", "CD_20240202"
@@ -114,7 +115,7 @@ def test_expiry_is_a_dry_run_unless_applied(spark, store, table):
 
 
 def test_maintenance_logs_failed_steps_and_goes_on(spark, store, table):
-    rules = [(name, "open_time", "CD", "DAY", None, 0, 2, 1) for name in ("absent", "sessions")]
+    rules = [(name, "open_time", "CD", "DAY", None, 0, 2, 1, "cold") for name in ("absent", "sessions")]
     policies, maintenance = small_frame(spark, rules, POLICY_SCHEMA), Maintenance(store)
     with stop_at(BucketedTable, "drop"):
         first = maintenance.run(policies, at("10:00", 3))
@@ -164,6 +165,30 @@ def test_unfit_lines_are_quarantined_with_a_reason(spark, store, tmp_path):
     assert ("noise",) in rows(ingest.quarantine.read(), "malformed_line")
 
 
+def test_copies_are_counted_across_deliveries_even_after_a_stop(spark, store, tmp_path):
+    # Two made-up lines, of which the second has no time.
+    lines = [start + ";" * 23 + "01.02.2024 10:05:00" for start in ("1;500;01.02.2024 10:00:00", "2;500;")]
+    ingest = SwitchFileIngest(store)
+    for delivery in ("monday", "tuesday"):
+        (tmp_path / f"{delivery}.txt").write_text("\n".join(lines))
+        with stop_at(ingest.files, "replace"), pytest.raises(Stopped):
+            ingest.load(read_switch_files(spark, str(tmp_path)))
+        ingest.load(read_switch_files(spark, str(tmp_path)))
+    assert rows(ingest.read(), "record_id", "verdict", "copies") == [(1, "ok", 2), (2, "no_time", 2)]
+
+
+def test_frequent_loads_are_folded_and_a_stopped_fold_doubles_nothing(spark, table, monkeypatch):
+    monkeypatch.setattr(loads, "FAN_IN", 2)
+    for record in (10, 11, 12, 13):
+        table.add_new_records(sessions(spark, (record, 2)))
+    with stop_at(loads, "drop_folded"), pytest.raises(Stopped):
+        table.add_new_records(sessions(spark, (14, 2)))
+    assert rows(table.read([SECOND]), "record_id") == [(2,), (10,), (11,), (12,), (13,)]
+    table.archive([SECOND])
+    assert table.cold.partitions() == {(SECOND, "first"), (SECOND, "no0-3")}
+    assert rows(table.read([SECOND]), "record_id") == [(2,), (10,), (11,), (12,), (13,)]
+
+
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, store, rough_dir):
     hygiene.numeric_validation(spark, rough_dir, database=store.database)
     given = Tables(spark, rough_dir).read("locations")

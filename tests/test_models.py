@@ -10,8 +10,8 @@ from mastline.functions.clock import instant
 from mastline.models.drop_risk import drop_risks
 from mastline.models.load_forecast import forecast_load
 from mastline.models.usage_profiles import usage_profiles
-from mastline.plans import learning
-from mastline.plans.defaults import MONTH_END, PERIOD_END, PERIOD_START
+from mastline.plans import examples, learning
+from mastline.plans.examples import MONTH_END, PERIOD_END, PERIOD_START
 from mastline.plans.statements import load_statements
 from mastline.sources.tables import Tables
 from tests.support import assert_same_rows, at, frame, query, rows
@@ -36,7 +36,7 @@ def test_drop_risk_ranks_later_calls_better_than_site_averages(spark, data_dir):
     past, later = calls[calls.event_date < MONTH_END], calls[calls.event_date >= MONTH_END]
     by_site = later.site_id.map(past.groupby("site_id").dropped.mean()).fillna(past.dropped.mean())
 
-    risks = learning.call_drop_risk_model(spark, data_dir).toPandas().sort_values("record_id")
+    risks = examples.call_drop_risk_model(spark, data_dir).toPandas().sort_values("record_id")
     assert list(zip(risks.record_id, risks.dropped)) == list(zip(later.record_id, later.dropped))
     assert area_under_roc(risks.drop_risk, risks.dropped) > area_under_roc(by_site, later.dropped)
     assert 0.8 < risks.drop_risk.mean() / past.dropped.mean() < 1.25
@@ -58,7 +58,7 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     loads = {(site, time): load for site, time, load in query(data_dir, STATEMENTS["site_loads"]).fetchall()}
     sites = {site for site, time in loads if PERIOD_START < time <= PERIOD_END - WEEK}
 
-    forecasts = rows(learning.site_load_forecast(spark, data_dir))
+    forecasts = rows(examples.site_load_forecast(spark, data_dir))
     assert len({forecast[:2] for forecast in forecasts}) == len(forecasts) == 56 * len(sites)
     assert all(actual == loads.get((site, time), 0) and forecast >= 0 for site, time, actual, forecast in forecasts)
     own = np.mean([(actual - forecast) ** 2 for site, time, actual, forecast in forecasts])

@@ -8,6 +8,7 @@ from mastline.jobs.monthly_close import MonthlyClose
 from mastline.jobs.task_queue import HourlyDataStats
 from mastline.operators.load_ledger import FEED_FIELDS, MERGED, STATUS_FIELDS, TRANSFERRED
 from mastline.operators.quality import call_quality
+from mastline.plans import quality
 from mastline.plans.tasks import task_queue_cycle
 from mastline.sources.remote import RemoteTable
 from mastline.sources.tables import Tables
@@ -39,6 +40,12 @@ def test_a_blocked_month_writes_and_marks_nothing(spark, job, days):
     assert rows(job.ledger.table.read()) == rows(frame(spark, "load_days", *days))
 
 
+def test_a_merged_month_is_marked_transferred_although_a_feed_failed(spark, job):
+    job.ledger.take_over(frame(spark, "load_days", {"dday": FEBRUARY, "status_calls": "Failed", MERGED: "Ok"}))
+    job.close(*calls(spark, FEBRUARY), AS_OF)
+    assert job.ledger.complete_fields() == {FEBRUARY: {MERGED, TRANSFERRED}} and published(job) == []
+
+
 def test_closing_twice_gives_the_same_history(spark, job):
     for attempt in range(2):
         job.ledger.take_over(frame(spark, "load_days", {"dday": FEBRUARY, **LOADED}))
@@ -93,6 +100,22 @@ def test_publishing_replaces_the_month_in_a_remote_table(spark, store, rough_dir
     assert (None,) in rows(remote, "msisdn")
 
 
+def test_a_stopped_restatement_reports_each_change_once_and_reaches_the_remote_table(spark, store, job, tmp_path):
+    # The database lives inside the test's own process; nothing listens on a port.
+    target = {"database": store.database, "jdbc_url": f"jdbc:derby:memory:{store.database};create=true"}
+    january, february = ({"msisdn": "a", "event_date": month} for month in (JANUARY, FEBRUARY))
+    quality.publish_month(spark, write_tables(tmp_path, cdrs=[january]), month=JANUARY, **target)
+    data_dir = write_tables(tmp_path, cdrs=[january, january, february])
+    with stop_at(RemoteTable, "replace", 2), pytest.raises(Stopped):
+        quality.restate_history(spark, data_dir, **target)
+
+    changes = rows(quality.restate_history(spark, data_dir, **target), "change_kind", "old_zero_calls", "zero_calls")
+    assert changes == [("added", None, 1), ("corrected", 1, 2)]
+    remote = spark.read.jdbc(target["jdbc_url"], quality.REMOTE_TABLE, properties={"preferTimestampNTZ": "true"})
+    assert rows(remote, "mmonth", "zero_calls") == published(job) == [(JANUARY, 2), (FEBRUARY, 1)]
+    assert quality.restate_history(spark, data_dir, **target).isEmpty()
+
+
 def test_an_unknown_status_column_is_refused(job):
     with pytest.raises(ValueError, match="not a status column"):
         job.ledger.mark(FEBRUARY, "dday")

@@ -5,12 +5,13 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
-from mastline.cli import all_plans
-from mastline.runtime import BROADCAST_ROWS
-from tests.support import settings
-
-PLANS = all_plans()
+from mastline.plans.statements import load_statements
+from mastline.runtime import BROADCAST_ROWS, session_settings
+from mastline.sources.schemas import FEED_TIMES
+from mastline.sources.tables import Tables
+from tests.support import PLANS, assert_matches_sql, at
 
 
 def physical_plan(result, mode="simple"):
@@ -27,6 +28,7 @@ def physical_plan(result, mode="simple"):
         "call_last_known_cell",
         "grid_complaint_heatmap",
         "network_activity_rollup",
+        "outage_subscriber_fallback",
         "redial_after_drop",
         "report_gaps",
         "run_backlog",
@@ -38,7 +40,7 @@ def physical_plan(result, mode="simple"):
     ],
 )
 def test_every_join_is_an_equi_join_that_can_do_without_a_broadcast(spark, rough_dir, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_ROWS.key: "0"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_ROWS.key: "0"}):
         plan = physical_plan(PLANS[name](spark, rough_dir))
     assert not re.findall(r"CartesianProduct|Broadcast\w+|\w*Python\w*", plan)
 
@@ -67,3 +69,27 @@ def test_a_lookup_pushes_its_subscriber_into_the_scan(spark, sample_dir):
 def test_call_quality_reads_no_numbers_or_handsets(spark, sample_dir):
     plan = physical_plan(PLANS["monthly_call_quality"](spark, sample_dir), "formatted")
     assert "ReadSchema" in plan and not re.search(r"ReadSchema: .*(_number|_imei|_imsi)", plan)
+
+
+def test_a_lookup_reads_only_the_alarms_of_its_time_and_sites(spark, sample_dir):
+    plan = physical_plan(PLANS["subscriber_call_lookup"](spark, sample_dir), "formatted")
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(alarm_time_start,2024-0[23]", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(alarm_time_stop,2024-0[12]", plan) and "LeftSemi" in plan
+
+
+def test_the_scheduled_report_opens_only_its_day_of_a_partitioned_folder(spark, rough_dir, tmp_path):
+    tables = Tables(spark, rough_dir)
+    for name, time in FEED_TIMES.items():
+        dated = tables.raw(name).withColumn("event_day", F.to_date(time))
+        dated.write.parquet(f"{tmp_path}/{name}.parquet", partitionBy="event_day")
+        # Files of any other day are garbled on purpose, so that opening one would fail the report.
+        for file in (tmp_path / f"{name}.parquet").glob("*/*.parquet"):
+            if file.parent.name != "event_day=2024-03-08":
+                file.write_text("not Parquet")
+    for name in ("cells", "devices"):
+        tables.raw(name).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    report = PLANS["trailing_window_report"](spark, str(tmp_path))
+    assert assert_matches_sql(report, rough_dir, load_statements()["trailing_window_report"])
+    scan = physical_plan(Tables(spark, str(tmp_path), (at(), at("03:00"))).read("cdrs"), "formatted")
+    assert re.search(r"PartitionFilters: .*event_day#\d+ >= 2024-02-01", scan)

@@ -2,12 +2,11 @@
 
 import pytest
 
-from mastline.cli import all_plans
 from mastline.plans.statements import load_statements
-from tests.support import STRAINED, assert_matches_sql, run_selected, settings
+from mastline.runtime import session_settings
+from tests.support import PLANS, STRAINED, assert_matches_sql, run_selected
 
 STATEMENTS = load_statements()
-PLANS = {name: plan for name, plan in all_plans().items() if name in STATEMENTS}
 
 # These report on the calendar or on columns, and so have rows even when the tables have none.
 ROWS_FROM_NOTHING = {"numeric_validation", "partition_coverage", "partition_maintenance"}
@@ -15,6 +14,7 @@ ROWS_FROM_NOTHING = {"numeric_validation", "partition_coverage", "partition_main
 # These have tests of their own: against brute force, within error bounds or on held-out rows.
 WITHOUT_SQL = {
     "hotspots_incremental",
+    "hotspot_backlog_review",
     "complaint_proximity_clusters",
     "site_repair_plan",
     "approx_hotspot_threshold",
@@ -41,11 +41,11 @@ def comparisons(request, spark, data):
     def compare(name):
         return assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
 
-    with settings(spark, STRAINED if data == "rough" else {}):
+    with session_settings(spark, STRAINED if data == "rough" else {}):
         return run_selected(request, compare, data=data)
 
 
-@pytest.mark.parametrize("name", PLANS)
+@pytest.mark.parametrize("name", [name for name in PLANS if name in STATEMENTS])
 def test_a_plan_matches_its_sql(comparisons, data, name):
     row_count = comparisons[name].result()
     assert (row_count == 0) == (data == "empty" and name not in ROWS_FROM_NOTHING)
@@ -53,4 +53,4 @@ def test_a_plan_matches_its_sql(comparisons, data, name):
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"approx_hotspot_threshold"}))
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert all_plans()[name](spark, empty_dir).collect() == []
+    assert PLANS[name](spark, empty_dir).collect() == []

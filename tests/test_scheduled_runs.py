@@ -1,14 +1,15 @@
 """Plans that are run one after another on the same database, as a scheduler would."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from mastline.functions.buckets import Layout
 from mastline.jobs.maintenance import POLICY_SCHEMA
-from mastline.plans import activity, complaints, lifecycle, quality, subscribers
-from mastline.plans.defaults import HOUSEKEEPING_RUN, PERIOD_END, PERIOD_START
+from mastline.plans import activity, complaints, examples, lifecycle, quality, subscribers
+from mastline.plans.examples import HOUSEKEEPING_RUN, PERIOD_END, PERIOD_START
 from mastline.plans.statements import load_statements
 from mastline.runtime import small_frame
 from mastline.sources.bucketed import BucketedTable
@@ -31,12 +32,12 @@ def catalog(spark, store, rough_dir):
 
 
 def test_the_report_reads_bucketed_feeds_after_their_maintenance(spark, store, catalog, rough_dir):
-    policies = [(name, time, "T", "DAY", None, 1, 30, 2) for name, time in FEED_TIMES.items()]
+    policies = [(name, time, "T", "DAY", None, 1, 30, 2, "cold") for name, time in FEED_TIMES.items()]
     store.save("policies", small_frame(spark, policies, POLICY_SCHEMA))
     options = {"database": store.database, "policy_table": f"{store.database}.policies", "as_of": HOUSEKEEPING_RUN}
     states = set(rows(lifecycle.maintain_tables(spark, **options), "bucket_state"))
     assert states == {("added",), ("cold",), ("dropped",), ("hot",)}
-    assert_matches_sql(activity.trailing_window_report(spark, catalog), rough_dir, STATEMENTS["trailing_window_report"])
+    assert_matches_sql(examples.trailing_window_report(spark, catalog), rough_dir, STATEMENTS["trailing_window_report"])
 
 
 def test_a_filter_reaches_the_files_of_a_bucketed_table(spark, catalog, capsys):
@@ -55,7 +56,7 @@ def test_purged_windows_come_back_by_backfill_and_by_recollecting(spark, store,
 
 
 def test_a_restart_after_a_close_adds_only_the_older_month(spark, store, rough_dir):
-    quality.monthly_close(spark, rough_dir, database=store.database)
+    quality.monthly_close(spark, rough_dir, as_of=PERIOD_END, database=store.database)
     history = quality.restart_monthly_close(spark, rough_dir, as_of=PERIOD_END, database=store.database)
     expected = rows(quality.monthly_call_quality(spark, rough_dir).where("month(mmonth) < 3"))
     assert rows(history.where("NOT resumed").drop("resumed")) == expected
@@ -84,3 +85,41 @@ def test_each_period_adds_its_scores_once(spark, store, tmp_path):
         period = {"batch": batch, "start": cuts[batch], "end": cuts[batch + 1]}
         scores = complaints.add_site_scores(spark, data_dir, database=store.database, **period)
     assert rows(scores) == [(7, 2 * (3 + 1) * 1000.0, 2, "updated")]
+
+
+def test_a_late_sighting_splits_a_period_and_leaves_older_weeks_alone(spark, store, tmp_path):
+    one, other = "1" * 15, "2" * 15
+    sightings = [(1, other, 1), (2, one, 2), (12, one, 12), (20, one, 20), (21, one, 21), (16, other, 25)]
+    locations = [
+        {"msisdn": "a", "imei": imei, "date_occurrence": at(day=seen), "loaded_at": at(day=loaded)}
+        for seen, imei, loaded in sightings
+    ]
+    merge = partial(subscribers.merge_handset_load, spark, write_tables(tmp_path, locations=locations))
+    merge(database=store.database, loaded_from=at(), loaded_until=at(day=25))
+    history = merge(database=store.database, loaded_from=at(day=25), loaded_until=at(day=26))
+    expected = [(1, other, at(day=1)), (2, one, at(day=2)), (3, other, at(day=16)), (4, one, at(day=20))]
+    assert rows(history, "period_no", "imei", "valid_from") == expected
+    assert rows(spark.table(f"{store.database}.handset_history").where("period_no = 1"), "revision") == [("0",)]
+
+
+def test_a_load_of_daily_experience_counts_once_and_rewrites_only_its_days(spark, store, tmp_path):
+    days = [(1, 1), (2, 2), (2, 9)]
+    sessions = [{"msisdn": "a", "open_time": at(day=seen), "loaded_at": at(day=loaded)} for seen, loaded in days]
+    merge = partial(subscribers.subscriber_daily_experience, spark, write_tables(tmp_path, sessions=sessions))
+    first_files = merge(loaded_until=at(day=5), database=store.database).inputFiles()
+    for attempt in range(2):
+        stored = merge(loaded_from=at(day=5), database=store.database)
+    assert rows(stored, "report_day", "data_sessions") == [(at(day=1).date(), 1), (at(day=2).date(), 2)]
+    assert ["2024-02-01" in file for file in set(first_files) & set(stored.inputFiles())] == [True]
+
+
+def test_a_night_moves_rows_to_the_location_of_its_policy_and_can_be_repeated(spark, store, tmp_path):
+    sessions = [{"open_time": at(day=day), "loaded_at": at(day=9)} for day in (1, 5, 9)]
+    policy = ("sessions", "open_time", "CD", "DAY", None, None, 7, 3, "tape")
+    store.save("policies", small_frame(spark, [policy], POLICY_SCHEMA))
+    options = {"database": store.database, "policy_table": f"{store.database}.policies", "as_of": at("02:00", 10)}
+    night = partial(lifecycle.nightly_housekeeping, spark, write_tables(tmp_path, sessions=sessions), **options)
+    columns = ["rows_loaded", "rows_dropped", "rows_moved", "rows_stored", "stored_in"]
+    assert rows(night(), *columns) == [(1, 0, 0, 1, "hot"), (1, 0, 1, 1, "tape"), (1, 1, 0, 0, None)]
+    assert rows(night(), *columns) == [(0, 0, 0, 1, "hot"), (0, 0, 0, 1, "tape")]
+    assert rows(spark.table(f"{store.database}_tape.sessions"), "record_id") == [(2,)]

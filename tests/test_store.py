@@ -1,13 +1,16 @@
 """Stored tables and the shared folder."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mastline.runtime import materialize, shared_folder, small_frame, temporary_stages
+from mastline.sources.loads import LoadLog
 from mastline.sources.store import RevisedTable, Store, Table
 from tests.support import rows
 
@@ -23,6 +26,39 @@ def test_replacing_touches_only_its_partitions(spark, store):
     assert table.partitions() == {("kept",), ("it's 10:00",)}
 
 
+def test_replacing_many_partitions_takes_two_changes_to_the_catalog(spark, store):
+    table, facts = Table(store, "facts", SCHEMA, ["part"]), spark.range(30).selectExpr("id AS part", "id AS value")
+    table.replace(facts)
+    with patch.object(spark, "sql", wraps=spark.sql) as sql:
+        table.replace(facts.withColumn("value", F.lit(1)))
+    assert sum(call.args[0].startswith("ALTER") for call in sql.call_args_list) == 2
+    assert rows(table.read(), "value") == [(1,)] * 30
+
+
+def test_opening_a_store_changes_no_setting(spark):
+    before = spark.conf.getAll
+    Store.open(spark).save("facts", spark.range(1))
+    assert spark.conf.getAll == before
+
+
+def test_partitions_of_a_log_grow_with_days_and_not_with_loads(spark, store, monkeypatch):
+    monkeypatch.setattr("mastline.sources.loads.FAN_IN", 3)
+    log = LoadLog(store, "log", "value bigint")
+    for load in range(11):
+        days = [1, 2, 3] if load == 0 else [1, 2] if load < 5 else [1]
+        log.add(small_frame(spark, [(load, date(2024, 2, day)) for day in days], "value bigint, day date"))
+    layout = sorted((int(day[-1]), load_id) for day, load_id in log.table.partitions())
+    assert layout == [(1, "no0-8"), (1, "no10"), (1, "no9"), (2, "no0-8"), (3, "no0")]
+    assert rows(log.read(["2024-02-01"], before_load=10), "value") == [(load,) for load in range(10)]
+
+
+def test_an_update_cannot_go_back(spark, store):
+    table = RevisedTable(store, "totals", SCHEMA)
+    table.update(lambda stored: stored, revision=2)
+    with pytest.raises(ValueError, match="cannot go back"):
+        table.update(lambda stored: stored, revision=1)
+
+
 def test_only_files_of_the_same_run_are_deleted(spark, store, monkeypatch):
     def files():
         return sorted(path.parent.name for path in Path(store.location.removeprefix("file:")).rglob("*.parquet"))

@@ -10,17 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mastline.cli import all_plans
-from mastline.jobs.cell_report import ReportInputs
+from mastline.plans.examples import PERIOD_END
 from mastline.plans.statements import load_statements
-from mastline.plans.streams import stream_feed_arrivals
+from mastline.plans.streams import stream_cell_activity, stream_feed_arrivals, stream_retry_bursts
 from mastline.sources.schemas import FEED_TIMES, SCHEMAS
 from mastline.sources.store import Store
-from mastline.sources.tables import Tables
 from mastline.streaming.base import RunningTotal, StreamJob
-from mastline.streaming.cell_activity import CellActivityStream
-from tests.support import Stopped, arrow_table, assert_matches_sql, at, frame, rows, run_selected
+from tests.support import Stopped, arrow_table, assert_matches_sql, at, rows, run_selected
 
 STREAMS = {name: plan for name, plan in all_plans().items() if "files_per_batch" in signature(plan).parameters}
+OPTIONS = {"stream_cell_activity": {"feeds_ended": True}, "stream_site_scores": {"as_of": PERIOD_END}}
 STREAMED_TABLES = [*FEED_TIMES, "complaints", "task_log", "alarms"]
 
 
@@ -54,7 +53,8 @@ def interrupted_runs(request, spark, rough_dir, tmp_path_factory):
         return start(job)
 
     def run_with_stops(name):
-        run = partial(STREAMS[name], spark, str(root / name), files_per_batch=1, database=Store.open(spark).database)
+        options = {"files_per_batch": 1, "database": Store.open(spark).database, **OPTIONS.get(name, {})}
+        run = partial(STREAMS[name], spark, str(root / name), **options)
         deliver_quarter(rough_dir, root / name, 0)
         for number in (1, 2):
             deliver_quarter(rough_dir, root / name, number)
@@ -72,18 +72,19 @@ def test_a_stream_survives_stops_after_its_writes(interrupted_runs, rough_dir, n
     assert_matches_sql(interrupted_runs[name].result(), rough_dir, load_statements()[name])
 
 
-def test_the_monitor_closes_an_hour_once_and_keeps_open_ones_across_runs(spark, store, tmp_path):
-    def run(number, *loaded):
-        for name in FEED_TIMES:
-            records = ({"open_time": at(), "loaded_at": at(clock)} for clock in loaded if name == "sessions")
+def test_the_monitor_counts_the_newest_hour_and_a_loader_that_lags(spark, store, tmp_path):
+    def run(number, feed, *loaded):
+        for name, time in FEED_TIMES.items():
+            records = ({time: at(), "loaded_at": at(clock)} for clock in loaded if name == feed)
             deliver(tmp_path, name, number, arrow_table(name, records))
-        return rows(stream_feed_arrivals(spark, str(tmp_path), database=store.database).drop("feed"))
+        return rows(stream_feed_arrivals(spark, str(tmp_path), database=store.database))
 
-    assert run(0, "00:10", "04:00") == [(at(), 1, 0)]
-    assert run(1, "04:30", "06:00") == [(at(), 1, 0), (at("04:00"), 2, 1)]
+    sessions = [("sessions", at(), 1, 0), ("sessions", at("04:00"), 2, 1), ("sessions", at("06:00"), 1, 1)]
+    assert run(0, "sessions", "00:10", "04:00", "04:30", "06:00") == sessions
+    assert run(1, "cdrs", "02:10", "02:20") == [("cdrs", at("02:00"), 2, 0), *sessions]
 
 
-def test_a_window_is_published_once_every_feed_has_passed_it(spark, store, tmp_path):
+def test_a_window_is_published_once_any_feed_has_passed_it_and_again_for_stragglers(spark, store, tmp_path):
     def arrive(number, name, *sightings):
         kind = {"rec_type": 1} if name == "cdrs" else {}
         records = (
@@ -92,17 +93,32 @@ def test_a_window_is_published_once_every_feed_has_passed_it(spark, store, tmp_p
         )
         deliver(tmp_path, name, number, arrow_table(name, records))
 
-    def report():
-        return rows(job.catch_up().read(), "report_time", "vlr_count", "data_count", "voice_count")
+    def report(**options):
+        published = stream_cell_activity(spark, str(tmp_path), database=store.database, **options)
+        return rows(published, "report_time", "vlr_count", "voice_count")
 
-    arrive(0, "locations", ("a", "01:00", "01:05"), ("early", "23:00", "01:05"), ("a", "04:30", "04:35"))
-    arrive(0, "sessions", ("a", "04:30", "04:35"))
+    for silent in ("sessions", "devices", "cells"):
+        arrive(0, silent)
+    arrive(0, "locations", ("a", "01:00", "01:05"), ("early", "23:00", "01:05"))
     arrive(0, "cdrs", ("a", "02:00", "04:00"))
-    feeds = {name: Tables(spark, str(tmp_path)).stream(name) for name in FEED_TIMES}
-    job = CellActivityStream(store, ReportInputs(**feeds, devices=frame(spark, "devices"), cells=frame(spark, "cells")))
     assert report() == []
 
+    arrive(1, "locations", ("a", "04:30", "04:35"))
+    assert report() == [(at("03:00"), 1, 1)]
     arrive(1, "cdrs", ("just in time", "02:00", "04:00"), ("late", "02:00", "04:00:01"), ("a", "04:10", "04:15"))
-    assert report() == [(at("03:00"), 1, 0, 2)]
-    job.close_open_windows()
-    assert report() == [(at("03:00"), 1, 0, 2), (at("06:00"), 1, 1, 1), (at(day=2), 1, 0, 0)]
+    assert report() == [(at("03:00"), 1, 2)]
+    assert report(feeds_ended=True) == [(at("03:00"), 1, 2), (at("06:00"), 1, 1), (at(day=2), 1, 0)]
+
+
+def test_a_late_attempt_rewrites_its_own_day_and_joins_bursts_across_midnight(spark, store, tmp_path):
+    def run(number, *starts):
+        attempts = (
+            {"record_id": 10 * number + place, "msisdn": "a", "rec_type": 17, "event_date": start}
+            for place, start in enumerate(starts)
+        )
+        deliver(tmp_path, "cdrs", number, arrow_table("cdrs", attempts))
+        return rows(stream_retry_bursts(spark, str(tmp_path), database=store.database), "burst_start", "attempts")
+
+    assert run(0, at("23:59:53"), at("00:00:03", 2), at("00:00:08", 2), at(day=9)) == [(at("00:00:03", 2), 2)]
+    assert run(1, at("23:59:58")) == [(at("23:59:53"), 4)]
+    assert rows(spark.table(f"{store.database}.retry_bursts").where("revision = '1'"), "day") == [("2024-02-01",)]

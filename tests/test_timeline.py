@@ -9,8 +9,8 @@ from mastline import primitives
 from mastline.primitives import timeline
 from mastline.primitives.asof import closest_marks
 from mastline.primitives.intervals import SLOTS, flag_covered, overlap_join
-from mastline.runtime import small_frame
-from tests.support import assert_same_rows, at, rows, settings
+from mastline.runtime import session_settings, small_frame
+from tests.support import assert_same_rows, at, rows
 
 
 def test_folds_see_across_blocks(either_way):
@@ -52,12 +52,30 @@ def test_a_key_with_a_third_of_the_rows_is_spread_even_if_most_share_one_second(
     numbered = timeline.along_timelines(events, ["key"], number).withColumn("task", F.spark_partition_id())
     hot = numbered.where(F.col("key").isNull())
     # At this size Spark would merge the small partitions again, and hide how the rows were spread.
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         per_task = hot.groupBy("task").agg(F.count("*"), F.bool_and(F.col("place") * 3 == F.col("id"))).collect()
     assert sum(size for task, size, right in per_task) == 500_000
     assert all(right and size < 200_000 for task, size, right in per_task)
 
 
+def test_a_key_above_the_row_limit_is_split_whatever_its_share(spark):
+    events = spark.range(3_000_000).select(F.when(F.col("id") % 10 > 0, F.col("id") % 5000).alias("key"))
+
+    def name_timeline(part, line):
+        return part.withColumn("blocked", F.lit(isinstance(line, timeline.BlockedTimeline)))
+
+    assert rows(timeline.along_timelines(events, ["key"], name_timeline).where("blocked").distinct()) == [(None, True)]
+
+
+def test_more_hot_keys_than_can_be_listed_are_all_split(strained, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_HOT_KEYS", 2)
+    events = strained.range(100).withColumn("key", F.col("id") % 5)
+    numbered = timeline.along_timelines(
+        events, ["key"], lambda part, line: line.scan(part, ["id"], place=timeline.sum_before(F.lit(1)))
+    )
+    assert rows(numbered, "id", "place") == [(n, n // 5) for n in range(100)]
+
+
 def test_asof_join_takes_the_closest_mark_within_reach(either_way):
     dice = random.Random(4)
     probes = [(n, dice.choice("aab") if n % 20 else None, dice.randrange(900) if n % 23 else None) for n in range(200)]
