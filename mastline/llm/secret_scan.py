@@ -108,15 +108,15 @@ def labelled_strings(docs: DataFrame, max_documents: int = 1_000) -> DataFrame:
     spread = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     triples = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![a-z])[a-z]+ [a-z]+ [a-z]+"), 0)
     phrase, digest = F.col("phrase"), F.sha1("phrase")
-    capitalised, encoded = F.replace(F.initcap(phrase), F.lit(" ")), F.base64(F.unhex(digest))
     identifiers = [
         F.replace(phrase, F.lit(" ")),
-        capitalised,
-        F.concat(capitalised, F.pmod(F.hash(phrase), F.lit(100))),
+        F.replace(F.initcap(phrase), F.lit(" ")),
+        F.replace(F.initcap(phrase), F.lit(" "), F.pmod(F.hash(phrase), F.lit(40)).cast("string")),
         F.upper(F.translate(phrase, " ", "_")),
-        F.concat_ws("_", F.translate(phrase, " ", "_"), F.pmod(F.hash(phrase), F.lit(10**8))),
+        F.replace(phrase, F.lit(" "), F.format_string("_%d_", F.pmod(F.hash(phrase), F.lit(3000)))),
         *(F.translate(phrase, " ", separator) for separator in "_-/"),
     ]
+    encoded = F.base64(F.unhex(digest))
     alphanumeric = F.translate(encoded, "+/", "")
     keys = [digest, F.upper(digest), encoded, F.translate(encoded, "+/", "-_"), alphanumeric]
     keys += [F.upper(alphanumeric), F.lower(alphanumeric)]

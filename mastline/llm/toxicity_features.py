@@ -89,6 +89,10 @@ class Featurizer:
 
     def features(self, texts: pa.Array, column: int = -1) -> pa.ListArray:
         """One list of numbers per text, using that column of the lexicon's weights."""
+        return arrays.matrix_to_arrow(np.column_stack([*self.columns(texts, column).values()]).astype(np.float64))
+
+    def columns(self, texts: pa.Array, column: int = -1) -> dict[str, np.ndarray]:
+        """Each feature of all the texts, by name."""
         words = Words(texts)
         stems, stem_words = words.stems()
         by_word = self._weights[self._terms.get_indexer(words.hashes.values), column]
@@ -97,13 +101,14 @@ class Featurizer:
         by_seed = (self._insults.get_indexer(words.hashes.values) >= 0).astype(np.float32)
         by_any = np.maximum.reduce([by_word, by_stem, by_seed])
         addressed = self._pronouns.get_indexer(words.hashes.values) >= 0
-        columns = [
-            *(feature for weights in (by_word, by_stem, by_any) for feature in _densities(words.hashes, weights)),
-            _rate(words.hashes, by_seed > 0),
-            *_proximity(words.hashes, addressed, by_any >= WEIGHT_TIERS[1]),
-            *_style(texts, words),
-        ]
-        return arrays.matrix_to_arrow(np.column_stack(columns).astype(np.float64))
+        return {
+            **_densities("word", words.hashes, by_word),
+            **_densities("stem", words.hashes, by_stem),
+            **_densities("any", words.hashes, by_any),
+            "seed_share": _rate(words.hashes, by_seed > 0),
+            **_proximity(words.hashes, addressed, by_any >= WEIGHT_TIERS[1]),
+            **_style(texts, words),
+        }
 
 
 def _rate(units: Lists, flags: np.ndarray) -> np.ndarray:
@@ -111,13 +116,17 @@ def _rate(units: Lists, flags: np.ndarray) -> np.ndarray:
     return units.where(flags).sizes / np.maximum(units.sizes, 1)
 
 
-def _densities(words: Lists, weights: np.ndarray) -> list[np.ndarray]:
+def _densities(name: str, words: Lists, weights: np.ndarray) -> dict[str, np.ndarray]:
     """The highest weight, and for each tier the number of words that reach it and their share."""
-    counts = [words.where(weights >= tier).sizes for tier in WEIGHT_TIERS]
-    return [words.reduce(np.maximum, weights), *counts, *(count / np.maximum(words.sizes, 1) for count in counts)]
+    counts = {tier: words.where(weights >= tier).sizes for tier in WEIGHT_TIERS}
+    return {
+        f"{name}_peak": words.reduce(np.maximum, weights),
+        **{f"{name}_hits_{tier}": count for tier, count in counts.items()},
+        **{f"{name}_share_{tier}": count / np.maximum(words.sizes, 1) for tier, count in counts.items()},
+    }
 
 
-def _proximity(words: Lists, addressed: np.ndarray, hostile: np.ndarray) -> list[np.ndarray]:
+def _proximity(words: Lists, addressed: np.ndarray, hostile: np.ndarray) -> dict[str, np.ndarray]:
     """The share of second-person pronouns, and how many hostile words stand near one and how near at best."""
     hits = Lists(np.arange(len(hostile)), words.offsets).where(hostile)
     pronouns = np.concatenate([[-1], np.flatnonzero(addressed), [len(addressed)]])
@@ -127,21 +136,23 @@ def _proximity(words: Lists, addressed: np.ndarray, hostile: np.ndarray) -> list
         np.where(before >= words.offsets[text], hits.values - before, np.inf),
         np.where(after < words.offsets[text + 1], after - hits.values, np.inf),
     )
-    closeness = hits.reduce(np.maximum, 1 / (1 + distance))
-    return [_rate(words, addressed), hits.where(distance <= NEAR_WORDS).sizes, closeness]
+    return {
+        "pronouns": _rate(words, addressed),
+        "addressed_hits": hits.where(distance <= NEAR_WORDS).sizes,
+        "closeness": hits.reduce(np.maximum, 1 / (1 + distance)),
+    }
 
 
-def _style(texts: pa.Array, words: Words) -> list[np.ndarray]:
-    """Length and the rates of capitals, punctuation, exclamations, stand-ins, stretched and spaced-out letters."""
+def _style(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
     cased, data = arrays.text_bytes(texts), words.bytes.values
     repeated = words.letters & (data == np.roll(data, 1))
     lone = words.lengths == 1
-    return [
-        np.log1p(words.hashes.sizes),
-        _rate(cased, (cased.values >= ord("A")) & (cased.values <= ord("Z"))),
-        _rate(words.bytes, _PUNCTUATION[data]),
-        _rate(words.bytes, data == ord("!")),
-        _rate(words.bytes, words.stand_ins),
-        _rate(words.bytes, repeated & np.roll(repeated, 1)),
-        _rate(words.hashes, lone & np.roll(lone, 1) & ~arrays.run_starts(words.hashes.owners())),
-    ]
+    return {
+        "length": np.log1p(words.hashes.sizes),
+        "capitals": _rate(cased, (cased.values >= ord("A")) & (cased.values <= ord("Z"))),
+        "punctuation": _rate(words.bytes, _PUNCTUATION[data]),
+        "exclamations": _rate(words.bytes, data == ord("!")),
+        "stand_ins": _rate(words.bytes, words.stand_ins),
+        "stretched_letters": _rate(words.bytes, repeated & np.roll(repeated, 1)),
+        "spaced_letters": _rate(words.hashes, lone & np.roll(lone, 1) & ~arrays.run_starts(words.hashes.owners())),
+    }
