@@ -3,7 +3,7 @@
 Rules with checksums give the seeds: e-mail and IP addresses, card and phone numbers. The words around any
 identifier-shaped string form its lexical patterns, which makes a graph of patterns and instances over the whole
 corpus. Spark scores it in turns: a pattern is as good as the share of its instances that are known, and an instance
-as good as its patterns. So "call me on ..." is learned from international numbers and then finds local ones.
+as good as its best pattern. So "call me on ..." is learned from international numbers and finds local ones.
 """
 
 from __future__ import annotations
@@ -49,13 +49,18 @@ RULE_KINDS = tuple(RULES)
 KINDS = (*RULE_KINDS, "identifier")
 
 # What could be an identifier: groups of digits, or one token with a digit or an at sign. Dates and amounts are not.
-CANDIDATE = re.compile(r"(?<![\w@])(?:\(?\d++(?:[ ()./-]{1,2}\d++)++(?![\w@])|(?=[\w.-]{0,64}[\d@])[\w@]++(?:[.-][\w@]++)*+)")
-HARMLESS = re.compile(r"\d{4}[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-]\d{2,4}|\d+\.\d\d?|\d{4}-\d{4}")
+DIGIT_GROUPS = r"\(?\d++(?:[ ()./-]{1,2}\d++(?![\w@]))++"
+MARKED_TOKEN = r"(?=[\w.-]{0,64}[\d@])[\w@]++(?:[.-][\w@]++)*+"
+CANDIDATE = re.compile(rf"(?<![\w@])(?:{DIGIT_GROUPS}|{MARKED_TOKEN})")
+HARMLESS = re.compile(r"\d{4}[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-]\d{2,4}|\d+\.\d\d?|(19|20)\d\d-(19|20)\d\d")
 MIN_IDENTIFIER_CHARS = 6
-CONTEXT_WORD = re.compile(r"[^\W\d_]+")
+# A colon counts as a word, which makes any label a pattern of its own.
+CONTEXT_WORD = re.compile(r"[^\W\d_]+|:")
 CONTEXT_CHARS = 64
 # Unknown instances that every pattern is charged with, so that it takes several known ones to be trusted.
 SCEPTICISM = 1
+# Decimals add up to the same sum in any order of tasks.
+CONFIDENCE = "decimal(5,4)"
 
 
 def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, iterations: int = 3) -> DataFrame:
@@ -88,20 +93,18 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, iterations:
 def bootstrap(mentions: DataFrame, min_confidence: float, iterations: int) -> DataFrame:
     """Every ``instance`` that is a seed or was discovered, with its ``confidence``.
 
-    An instance is promoted if one of its patterns is trusted, unless its patterns on the whole, each weighed by its
-    evidence, speak against it. All steps are joins and combining aggregates, so a very common pattern is no burden.
+    A pattern's trust is the mean confidence of its distinct instances, unknown ones counting 0. A new instance takes
+    the trust of its best pattern as its confidence, so belief fades with every step away from the seeds. All steps
+    are joins and combining aggregates, so a very common pattern is no burden.
     """
     edges = stage(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
     seeds = mentions.where(F.col("kind") < len(RULE_KINDS)).select("instance").distinct()
-    known = stage(seeds.withColumn("confidence", F.lit(1).cast("decimal(5,4)")))
+    known = stage(seeds.withColumn("confidence", F.lit(1).cast(CONFIDENCE)))
     for _ in range(iterations):
         by_pattern = edges.join(known, "instance", "left").groupBy("pattern")
         trust = F.coalesce(F.sum("confidence"), F.lit(0)).cast("double") / (F.count("*") + SCEPTICISM)
-        patterns = stage(by_pattern.agg(trust.alias("trust"), F.log(F.count("*")).alias("evidence")))
-        by_instance = edges.join(patterns.where(F.col("evidence") > 0), "pattern").groupBy("instance")
-        vote = F.sum((F.col("evidence") * (F.col("trust") - 0.5)).cast("decimal(12,6)"))
-        judged = by_instance.agg(F.max("trust").cast("decimal(5,4)").alias("confidence"), vote.alias("vote"))
-        promoted = judged.where((F.col("confidence") >= min_confidence) & (F.col("vote") >= 0)).drop("vote")
+        patterns = stage(by_pattern.agg(trust.alias("trust")).where(F.col("trust") >= min_confidence))
+        promoted = edges.join(patterns, "pattern").groupBy("instance").agg(F.max("trust").cast(CONFIDENCE))
         before, known = known, stage(known.union(promoted.join(known, "instance", "left_anti")))
         settled = known.count() == before.count()
         release(patterns, before)
@@ -152,9 +155,9 @@ def _mentions_in(text: str) -> Iterator[tuple]:
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The words before a span, after it and around it, with a slot that tells whether it holds letters."""
+    """The two words before a span on its line and the two around it. The slot tells whether the span holds letters."""
     before = CONTEXT_WORD.findall(text[max(start - CONTEXT_CHARS, 0) : start].rpartition("\n")[2].lower())[-2:]
-    after = CONTEXT_WORD.findall(text[end : end + CONTEXT_CHARS].partition("\n")[0].lower())[:2]
-    slot = "<name>" if CONTEXT_WORD.search(text, start, end) else "<number>"
-    contexts = [(before[-1:], []), (before, []), (before[-1:], after[:1]), ([], after)]
-    return sorted({" ".join([*left, slot, *right]) for left, right in contexts if left or right})
+    after = CONTEXT_WORD.findall(text[end : end + CONTEXT_CHARS].partition("\n")[0].lower())[:1]
+    slot = "<name>" if any(map(str.isalpha, text[start:end])) else "<number>"
+    contexts = [[*before, slot], *([*before[-1:], slot, word] for word in after)]
+    return [" ".join(context) for context in contexts if before]
