@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from mastline.llm import arrays
 from mastline.llm.arrays import Lists
-from mastline.llm.frames import free_name, stage, whole_text, with_results
+from mastline.llm.frames import free_name, stage, with_results
 from mastline.runtime import broadcast_if_small, release
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -50,17 +50,15 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, crowd: int = 4_000) -> D
     no part and lose nothing. An empty table gives an empty result. A token that starts more than ``crowd`` lines
     is dealt over many tasks, which does not change the result.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     firsts = stage(_first_of_each_set(_describe_lines(texts, _token_levels(texts), min_percent, crowd)))
     suspects = stage(_suspects(firsts, min_percent, crowd))
-    words = stage(_words_of(suspects, texts))
-    verdicts = firsts.select(*_LINE, F.lit(False).alias("repeats")).union(
-        _later_matches(suspects.join(words, _LINE), min_percent).withColumn("repeats", F.lit(True))
-    )
+    matches = _later_matches(suspects.join(_words_of(suspects, texts), _LINE), min_percent)
+    verdicts = firsts.select(*_LINE, F.lit(False).alias("repeats")).union(matches.withColumn("repeats", F.lit(True)))
     new_lines = F.array_except(F.collect_list("line_no"), F.collect_set(F.when(F.col("repeats"), F.col("line_no"))))
     kept = free_name(docs, "kept")
     by_document = stage(verdicts.groupBy("doc_id").agg(new_lines.alias(kept)))
-    release(firsts, suspects, words)
+    release(firsts, suspects)
     return _rewrite(with_results(docs, by_document), kept)
 
 
@@ -184,7 +182,9 @@ def _filter_postings(postings: DataFrame, min_percent: int) -> DataFrame:
             yield pa.record_batch([*leaders.columns, *own.columns], [*_LEADER, *own.column_names])
 
     columns = "leader_doc long, leader_line int, doc_id long, line_no int, size int, bits_a long, bits_b long"
-    in_lists = postings.repartition("token").sortWithinPartitions("token", "size")
+    # Spark uses its much faster radix sort only for a single key.
+    token_then_size = F.shiftleft(F.col("token").cast("long"), 32) + F.col("size")
+    in_lists = postings.repartition("token").sortWithinPartitions(token_then_size)
     return in_lists.mapInArrow(scan, f"{columns}, position int")
 
 
@@ -247,7 +247,8 @@ def _later_matches(members: DataFrame, min_percent: int) -> DataFrame:
     sizes = own["size"] + other["size"]
     similar = _few_enough(sizes - 2 * F.size(F.array_intersect(own["words"], other["words"])), sizes, min_percent)
 
-    line = F.struct(F.struct(*_LINE).alias("at"), F.col("size").cast("long").alias("size"), "position", "bits_a", "bits_b", "words")
+    size = F.col("size").cast("long").alias("size")
+    line = F.struct(F.struct(*_LINE).alias("at"), size, "position", "bits_a", "bits_b", "words")
     leads = (F.col("leader_doc") == F.col("doc_id")) & (F.col("leader_line") == F.col("line_no"))
     members = stage(members.select(*_LEADER, leads.alias("leads"), line.alias("own")))
     followers = members.where("NOT leads").drop("leads")
@@ -279,7 +280,8 @@ def _rewrite(docs: DataFrame, kept: str) -> DataFrame:
     """Remove the lines with words whose numbers are not in the column ``kept``."""
     lines, worded = free_name(docs, "lines"), free_name(docs, "worded")
     numbered = F.transform(lines, lambda line, number: F.when(line.rlike(WORD), number))
-    docs = docs.withColumn(lines, F.split(whole_text(), "\n")).withColumn(worded, F.array_compact(numbered))
+    docs = docs.withColumn(lines, F.split(F.coalesce("text", F.lit("")), "\n"))
+    docs = docs.withColumn(worded, F.array_compact(numbered))
     spared = F.when(F.col("doc_id").isNull(), F.col(worded)).otherwise(F.coalesce(kept, F.array()))
     docs = docs.withColumns({"n_lines": F.size(worded).cast("long"), "removed_lines": F.array_except(worded, spared)})
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
