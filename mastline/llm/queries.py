@@ -16,6 +16,9 @@ from mastline.llm.quality import QualityModel
 from mastline.llm.token_counts import TokenizerFile, count_tokens
 from mastline.llm.toxicity import ToxicityModel
 
+# Plain DuckDB SQL that states the results of some of these queries, for the tests to compare them with.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
 CONTEXT_TOKENS = 4096

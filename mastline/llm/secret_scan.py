@@ -151,7 +151,8 @@ def _spans(text: Column, kind: str, pattern: str, accept: Callable[[Column], Col
         return F.when(F.size(matches) > 0, F.array_compact(F.zip_with(matches, ends, span))).otherwise(F.array())
 
     def span(match: Column, end: Column) -> Column:
-        found = F.struct((end - F.length(match)).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
+        start = end - F.length(match)
+        found = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
         return F.when(accept(match), found) if accept else found
 
     return _once(F.regexp_extract_all(text, F.lit(pattern), 0), located)

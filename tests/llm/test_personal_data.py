@@ -42,7 +42,8 @@ def discovered(spark, texts, **options):
 
 
 def test_the_rules_equal_their_plain_patterns(spark):
-    parts = ["a@b.c", "_", "@", ".", "-", " ", "+1", "(0)", "255.", "256.", "0007.", "9", "4111 1111 1111 1111", "😀", "x"]
+    parts = ["a@b.c", "_", "@", ".", "-", " ", "+1", "(0)", "255.", "256.", "0007.", "9"]
+    parts += ["4111 1111 1111 1111", "😀", "x"]
     dice = random.Random(9)
     texts = ["".join(dice.choices(parts, k=40)) for _ in range(1500)]
     found = by_id(find_personal_data(documents(spark, texts), iterations=1), "personal_data")

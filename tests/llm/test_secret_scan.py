@@ -40,7 +40,8 @@ def model(spark, sample_dir):
 
 
 def test_the_rules_find_the_same_code_points_as_python(spark, model):
-    parts = ["Token", "api_key", "PASSWD", "ſecret", '"', " ", "=", ": ", "AKIA", "ABCDEF", "0123456789abcdef", "😀", "\n"]
+    parts = ["Token", "api_key", "PASSWD", "ſecret", '"', " ", "=", ": ", "AKIA", "ABCDEF"]
+    parts += ["0123456789abcdef", "😀", "\n"]
     dice = random.Random(3)
     texts = ["".join(dice.choices(parts, k=60)) for _ in range(300)] + ["😀 token=12345678" * 20_000]
     found = by_id(scan_secrets(documents(spark, texts), model), "secrets")
@@ -51,13 +52,15 @@ def test_unseen_random_keys_are_told_from_unseen_identifiers(spark, model):
     dice = random.Random(4)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789ABCDEF"]
     keys = ["".join(dice.choices(alphabet, k=dice.randint(24, 48))) for alphabet in alphabets * 100]
-    found = by_id(scan_secrets(documents(spark, [f"use {token} here" for token in keys + IDENTIFIERS]), model), "secrets")
+    docs = documents(spark, [f"use {token} here" for token in keys + IDENTIFIERS])
+    found = by_id(scan_secrets(docs, model), "secrets")
     caught = [list(map(tuple, spans)) == [("random", 4, 4 + len(key))] for key, spans in zip(keys, found)]
     assert sum(caught) >= 0.97 * len(keys) and found[len(keys) :] == [[]] * len(IDENTIFIERS)
 
 
 def test_the_model_follows_the_labels_it_is_given(spark):
-    samples = small_frame(spark, [("xq" * 40, 1), ("ab" * 40, 0), (None, 1), ("xq" * 99, None)], "text string, label int")
+    labelled = [("xq" * 40, 1), ("ab" * 40, 0), (None, 1), ("xq" * 99, None)]
+    samples = small_frame(spark, labelled, "text string, label int")
     scanned = scan_secrets(documents(spark, ["xq" * 10, "ab" * 10]), RandomnessModel.fit(samples))
     assert list(map(len, by_id(scanned, "secrets"))) == [1, 0]
 
