@@ -24,6 +24,8 @@ DICTIONARY_BYTES = 112_640
 LEVEL = 3
 # One example in so many is held back for calibration.
 FOLDS = 3
+# Every text is scored as if so many bytes of typical text were added, or a chance byte would decide a short one.
+STEADYING_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,7 @@ class QualityModel:
 
     prior: float
     dictionaries: tuple[bytes, bytes] | None = None
+    typical_saving: float = 0.0
     calibration: Calibration | None = None
 
     @classmethod
@@ -50,20 +53,24 @@ class QualityModel:
         model = cls(prior)
         if bad and good and not held_back.isEmpty():
             dictionaries = _dictionary(bad), _dictionary(good)
-            model = cls(prior, dictionaries, Calibration.fit(held_back.withColumn("margin", _saving(dictionaries))))
+            measured = stage(held_back.select("label", _saved(dictionaries).alias("saved"), _size().alias("size")))
+            typical = measured.agg(F.coalesce(F.median(F.try_divide("saved", "size")), F.lit(0.0))).first()[0]
+            margins = measured.withColumn("margin", _margin(F.col("saved"), F.col("size"), typical))
+            model = cls(prior, dictionaries, typical, Calibration.fit(margins))
+            release(measured)
         release(sample)
         return model
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``quality``, the probability that each whole text is good.
 
-        Only the text counts, so copies tie, and repeated rows, null ids and empty tables need no rule. Neither
-        dictionary saves anything on a null or empty text, which is scored as such. Every block of a long text counts.
+        Only the text counts, so copies tie, and repeated rows, null ids and empty tables need no rule. A null or
+        empty text holds no evidence and scores like a typical one. Every block of a long text counts.
         """
         if not self.calibration:
             return docs.withColumn("quality", F.lit(self.prior))
-        margin = free_name(docs, "margin")
-        return self.calibration.apply(docs.withColumn(margin, _saving(self.dictionaries)), margin, "quality")
+        name, margin = free_name(docs, "margin"), _margin(_saved(self.dictionaries), _size(), self.typical_saving)
+        return self.calibration.apply(docs.withColumn(name, margin), name, "quality")
 
 
 def _blocks(examples: DataFrame, at_most: int) -> list[bytes]:
@@ -80,8 +87,16 @@ def _dictionary(blocks: list[bytes]) -> bytes:
     return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=200, d=6, level=LEVEL).as_bytes()
 
 
-def _saving(dictionaries: tuple[bytes, bytes]) -> Column:
-    """The compressed size of ``text`` under the bad dictionary less that under the good one, per byte."""
+def _size() -> Column:
+    return F.octet_length(F.coalesce("text", F.lit("")))
+
+
+def _margin(saved: Column, size: Column, typical_saving: float) -> Column:
+    return (saved + STEADYING_BYTES * typical_saving) / (size + STEADYING_BYTES)
+
+
+def _saved(dictionaries: tuple[bytes, bytes]) -> Column:
+    """The compressed size of ``text`` under the bad dictionary less that under the good one."""
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
         bad, good = (
@@ -89,10 +104,10 @@ def _saving(dictionaries: tuple[bytes, bytes]) -> Column:
             for content in dictionaries
         )
 
-        def saving(text: bytes) -> float:
+        def saved(text: bytes) -> int:
             blocks = (text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES))
-            return sum(len(bad(block)) - len(good(block)) for block in blocks) / max(len(text), 1)
+            return sum(len(bad(block)) - len(good(block)) for block in blocks)
 
-        return lambda texts: pa.array(map(saving, texts.cast(pa.binary()).to_pylist()), pa.float64())
+        return lambda texts: pa.array(map(saved, texts.cast(pa.binary()).to_pylist()), pa.int64())
 
-    return map_texts(prepare, "double")(whole_text())
+    return map_texts(prepare, "long")(whole_text())
