@@ -118,7 +118,7 @@ def expire_buckets(
 def expire_by_policy(
     spark: SparkSession, *, database: str, policy_table: str, as_of: datetime, dry_run: bool = True
 ) -> DataFrame:
-    """Announce the buckets whose last row is older than their policy keeps, and drop them unless this is a dry run."""
+    """Announce the buckets that ended before the days their policy keeps, and drop them unless this is a dry run."""
     store = Store.open(spark, database)
     keep_days = dict(spark.table(policy_table).select("table_name", "keep_days").collect())
     tables = {name: BucketedTable.existing(store, name) for name in keep_days}

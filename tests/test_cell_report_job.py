@@ -7,7 +7,7 @@ import pytest
 from mastline.functions.windows import Windows
 from mastline.jobs.cell_report import CellReportJob, ReportInputs
 from mastline.plans import activity
-from tests.support import at, frame, rows
+from tests.support import at, frame, rows, write_tables
 
 THREE, SIX = at("03:00"), at("06:00")
 BOTH = Windows.covering(at(), SIX)
