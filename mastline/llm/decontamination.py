@@ -1,12 +1,13 @@
 """Finding benchmark items inside documents, with Spark's own functions only.
 
 A short item has almost no Jaccard similarity to a long document that holds it, so the search is by *containment*:
-the share of the item's shingles that the document has. Items are partitioned by size, as in LSH Ensemble (Zhu et
-al., 2016), and each partition has its own length of bottom-k MinHash sketch. Every shingle of every document is
-screened against those sketches (containment MinHash, Koslicki and Zabeti, 2019), and the few documents that hold
-enough of a sketch are verified on the shingles themselves.
+the share of the item's shingles that the document has. As in LSH Ensemble (Zhu et al., 2016), sets are partitioned
+by size, and each partition is searched with parameters that are safe for its largest member.
 
-A partition's sketches are longer than the number of shingles that its largest item may lack, so no leak is missed.
+An item's MinHash sketch is its k lowest shingle hashes, with k set by its partition. A document's sketch must reach
+as far up as those of the partitions that fit into it, so it grows with the document. The share of an item's sketch
+that a document's holds estimates the containment, and the few pairs that pass are verified on the shingles themselves.
+Since k exceeds the number of shingles that an item may lack, no leak is missed.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from mastline.llm.frames import stage, whole_text
 from mastline.runtime import broadcast_if_small, materialize_measured, release
 
 WORD = r"[\p{L}\p{N}]+"
+# The ratio of the sizes at which successive partitions end.
+PARTITION_GROWTH = 1.5
 # Sketch values beyond the least that can miss nothing. Each makes chance hits rarer.
 SPARE_VALUES = 2
 
@@ -40,10 +43,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, min_pe
     )
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
 
-    sketches = index.select("item", "required", "fewest", F.explode("sketch").alias("shingle"))
-    hits = _shingles(texts, shingle_words, F.xxhash64).join(broadcast_if_small(sketches, size["values"]), "shingle")
-    long_enough = hits.where(F.col("positions") >= F.col("fewest"))
-    found = long_enough.groupBy("doc_id", "item", "required").agg(F.count_distinct("shingle").alias("found"))
+    sketches = index.select("item", "required", F.explode("sketch").alias("shingle"))
+    hits = _sketch_documents(texts, index, shingle_words).join(broadcast_if_small(sketches, size["values"]), "shingle")
+    found = hits.groupBy("doc_id", "item", "required").agg(F.count_distinct("shingle").alias("found"))
     candidates = stage(found.where(F.col("found") >= F.col("required")).select("doc_id", "item"))
 
     suspects = texts.join(candidates.select("doc_id").distinct(), "doc_id")
@@ -87,7 +89,7 @@ def _shingles(texts: DataFrame, width: int, combine: Callable[..., Column]) -> D
 def _sketch_items(items: DataFrame, width: int, min_percent: int) -> DataFrame:
     """Each distinct ``item`` text with its shingles, its sketch, and how many of that a leak is ``required`` to hold.
 
-    Partitions end at powers of two. ``fewest`` is the least size of a document that can hold an item of the partition.
+    ``fewest`` is the least size of a document that can hold the item.
     """
 
     def both_forms(*words: Column) -> Column:
@@ -100,7 +102,8 @@ def _sketch_items(items: DataFrame, width: int, min_percent: int) -> DataFrame:
     by_item = _shingles(texts, width, both_forms).groupBy("item")
     sets = by_item.agg(F.collect_set("item_id").alias("item_ids"), F.collect_set("shingle").alias("set"))
     size = F.size("set").cast("long")
-    largest = F.pow(F.lit(2), F.ceil(F.log2(size)))
+    partition = F.ceil(F.log(PARTITION_GROWTH, size))
+    largest = F.ceil(F.pow(F.lit(PARTITION_GROWTH), partition))
     sketch = F.slice(F.sort_array("set.hash"), 1, (may_lack(largest) + 1 + SPARE_VALUES).cast("int"))
     return sets.select(
         "item",
@@ -109,5 +112,18 @@ def _sketch_items(items: DataFrame, width: int, min_percent: int) -> DataFrame:
         F.col("set.spelled").alias("shingles"),
         sketch.alias("sketch"),
         (F.size(sketch) - may_lack(size)).alias("required"),
-        (largest / 2 * min_percent / 100).alias("fewest"),
+        (size - may_lack(size)).alias("fewest"),
+        partition.alias("partition"),
     )
+
+
+def _sketch_documents(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
+    """Each document's lowest hashes, up to the highest in any partition of items that its size allows.
+
+    One row per partition is collected, and sizes grow too fast for there to be more than about fifty.
+    """
+    partitions = index.groupBy("partition").agg(F.min("fewest"), F.max(F.array_max("sketch"))).collect()
+    reach = F.lit(None)
+    for _, fewest, highest in sorted(partitions, key=lambda partition: partition[-1]):
+        reach = F.when(F.col("positions") >= fewest, highest).otherwise(reach)
+    return _shingles(texts, width, F.xxhash64).where(F.col("shingle") <= reach)
