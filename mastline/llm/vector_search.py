@@ -147,12 +147,16 @@ def _promising(lower: np.ndarray, upper: np.ndarray, rows: np.ndarray, k: int) -
 
 
 def _read_exact(candidates: DataFrame, queries: DataFrame, vectors: DataFrame, k: int, depth: int) -> DataFrame:
-    """The best k of the candidates, and whether that is ``certain``: no bound beyond ``depth`` reaches the k-th."""
+    """The best k of the candidates, and whether that is ``certain``: no bound beyond ``depth`` beats the k-th."""
+
+    def place(value: str) -> Column:
+        return F.struct((-F.col(value)).cast("double").alias("distance"), "vec_id")
+
     pairs = candidates.join(vectors, "vec_id").join(queries.toDF("query_id", "query"), "query_id")
     products = F.zip_with("query", "vector", lambda left, right: F.coalesce(left * right, F.lit(0)))
     score = F.aggregate(products, F.lit(0).cast("long"), lambda total, product: total + product)
     by_query = Window.partitionBy("query_id")
-    unread = F.max(F.when(F.col("rank") > depth, F.col("bound"))).over(by_query)
+    unread = F.min(F.when(F.col("rank") > depth, place("bound"))).over(by_query)
     best = _best(pairs.withColumns({"score": score, "unread": unread}), "query_id", k, F.desc("score"))
-    certain = F.coalesce(F.col("unread") < F.min("score").over(by_query), F.lit(True))
+    certain = F.coalesce(F.col("unread") >= F.max(place("score")).over(by_query), F.lit(True))
     return best.select("query_id", "rank", "vec_id", "score", certain.alias("certain"))
