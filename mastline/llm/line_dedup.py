@@ -58,7 +58,7 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, crowd: int = 4_000) -> D
     new_lines = F.array_except(F.collect_list("line_no"), F.collect_set(F.when(F.col("repeats"), F.col("line_no"))))
     kept = free_name(docs, "kept")
     by_document = stage(verdicts.groupBy("doc_id").agg(new_lines.alias(kept)))
-    release(firsts, suspects)
+    release(firsts, suspects, matches)
     return _rewrite(with_results(docs, by_document), kept)
 
 
@@ -273,7 +273,9 @@ def _later_matches(members: DataFrame, min_percent: int) -> DataFrame:
         & (other["at"] < own["at"])
     )
     by_others = asking.join(offered, (F.col("asked") == F.col("offered")) & passes & similar, "left_semi")
-    return tried.where("matched").select("own.at.*").union(by_others.select("own.at.*"))
+    matches = stage(tried.where("matched").select("own.at.*").union(by_others.select("own.at.*")))
+    release(tried)
+    return matches
 
 
 def _rewrite(docs: DataFrame, kept: str) -> DataFrame:
