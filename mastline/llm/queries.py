@@ -117,6 +117,20 @@ def bpe_digests(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None
     )
 
 
+ALL = (
+    toxicity_scores,
+    benchmark_leaks,
+    secret_findings,
+    quality_scores,
+    nearest_vectors,
+    deduplicated_lines,
+    token_counts,
+    near_duplicates,
+    personal_data_findings,
+    bpe_digests,
+)
+
+
 def _score_report(scored: DataFrame, score: str, threshold: float) -> DataFrame:
     predicted = (F.col(score) >= threshold).cast("int")
     return scored.select(
