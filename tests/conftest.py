@@ -12,6 +12,9 @@ from mastline.sources.store import Store
 from tests.rough_data import rough_tables
 from tests.support import STRAINED, write_tables
 
+# Without its native library, Hadoop starts a process for every file that it writes, and the tests write many.
+QUICK_JVM = "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -21,7 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {QUICK_JVM}",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.log.level": "ERROR",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
