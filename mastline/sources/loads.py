@@ -3,8 +3,7 @@
 The last partition column names a load, such as ``no13``, or a range of loads that were folded together, such as
 ``no0-7``. Before every eighth load the last eight are folded, before every 64th the last 64, and so on. A day thus has
 a few partitions while rows still arrive for it and one in the end, and each row is rewritten only a few times.
-Readers ignore a partition that a wider range covers, so a fold that stops before it has dropped its sources
-doubles nothing.
+Readers ignore a partition that a wider range covers. It stays until the next load for those who were already reading.
 """
 
 from __future__ import annotations
@@ -30,8 +29,10 @@ class LoadLog:
     def add(self, rows: DataFrame, load: int | None = None) -> set[Partition]:
         """Store the rows as the given load or the next one. The newest load may be stored again, which replaces it."""
         load = next_load(self.table.partitions()) if load is None else load
+        # The rows may stem from partitions that the fold replaces, so they are written first.
+        written = self.table.replace(rows, load_id=load_name(load))
         fold_loads(self.table, load)
-        return self.table.replace(rows, load_id=load_name(load))
+        return written
 
     def days(self) -> list[str]:
         return sorted({day for day, load_id in self.table.partitions()})
@@ -75,7 +76,8 @@ def fold_is_due(load: int) -> bool:
 
 
 def fold_loads(table: Table, before_load: int) -> None:
-    """Fold the loads that are due before the given one, for each key that has several of them."""
+    """Drop what was folded earlier, and fold the loads that are due for each key that has several of them."""
+    drop_folded(table)
     if not fold_is_due(before_load):
         return
     length = FAN_IN
@@ -86,7 +88,6 @@ def fold_loads(table: Table, before_load: int) -> None:
     per_key = Counter(partition[:-1] for partition in within)
     if sources := [partition for partition in within if per_key[partition[:-1]] > 1]:
         table.replace(table.read(sources), load_id=f"{load_name(due[0])}-{due[-1]}")
-    drop_folded(table)
 
 
 def drop_folded(table: Table) -> None:

@@ -17,7 +17,7 @@ from mastline.primitives.intervals import overlap_join
 from mastline.runtime import cached, materialize
 from mastline.sources.bucketed import BucketedTable
 from mastline.sources.loads import LoadLog
-from mastline.sources.store import RevisedTable, Store, Table, distinct_values
+from mastline.sources.store import RevisedTable, Store, Table
 from mastline.streaming.base import ArrivalLog, StreamJob
 
 
@@ -61,8 +61,8 @@ class AlarmMatchStream(StreamJob):
             new_moments = self.moments.add(batch.where(all_known("record_id")).drop(*ALARM_SPAN), batch_id)
             new_outages = self.outages.add(batch.where(all_known("alarm_start")).select(*ALARM), batch_id)
         # A pair is found in the batch of whichever side came last, reading only the days that the new side touches.
-        call_days = list(map(day_number, distinct_values(new_moments.select(F.to_date("moment").alias("day")), "day")))
-        not_over = [day for day in self.outages.log.days() if call_days and day_number(day) >= min(call_days)]
+        first_day = new_moments.agg(F.min(F.unix_date(F.to_date("moment")))).first()[0]
+        not_over = [day for day in self.outages.log.days() if first_day is not None and day_number(day) >= first_day]
         found = [self._match(new_moments, self.outages.read(not_over, before_batch=batch_id + 1))]
         if batch_id:
             spans = new_outages.select(*(F.unix_date(F.to_date(time)) for time in ALARM_SPAN)).distinct().collect()

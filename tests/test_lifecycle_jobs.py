@@ -177,12 +177,11 @@ def test_copies_are_counted_across_deliveries_even_after_a_stop(spark, store, tm
     assert rows(ingest.read(), "record_id", "verdict", "copies") == [(1, "ok", 2), (2, "no_time", 2)]
 
 
-def test_frequent_loads_are_folded_and_a_stopped_fold_doubles_nothing(spark, table, monkeypatch):
+def test_frequent_loads_are_folded_and_their_sources_are_neither_read_nor_archived(spark, table, monkeypatch):
     monkeypatch.setattr(loads, "FAN_IN", 2)
-    for record in (10, 11, 12, 13):
+    for record in (10, 11, 12, 13, 10):
         table.add_new_records(sessions(spark, (record, 2)))
-    with stop_at(loads, "drop_folded"), pytest.raises(Stopped):
-        table.add_new_records(sessions(spark, (14, 2)))
+    assert {(SECOND, "no0-3"), (SECOND, "no3")} < table.hot.partitions()
     assert rows(table.read([SECOND]), "record_id") == [(2,), (10,), (11,), (12,), (13,)]
     table.archive([SECOND])
     assert table.cold.partitions() == {(SECOND, "first"), (SECOND, "no0-3")}

@@ -13,10 +13,11 @@ from mastline.cli import all_plans
 from mastline.plans.examples import PERIOD_END
 from mastline.plans.statements import load_statements
 from mastline.plans.streams import stream_cell_activity, stream_feed_arrivals, stream_retry_bursts
+from mastline.sources import loads
 from mastline.sources.schemas import FEED_TIMES, SCHEMAS
 from mastline.sources.store import Store
-from mastline.streaming.base import RunningTotal, StreamJob
-from tests.support import Stopped, arrow_table, assert_matches_sql, at, rows, run_selected
+from mastline.streaming.base import ArrivalLog, RunningTotal, StreamJob
+from tests.support import Stopped, arrow_table, assert_matches_sql, at, frame, rows, run_selected
 
 STREAMS = {name: plan for name, plan in all_plans().items() if "files_per_batch" in signature(plan).parameters}
 OPTIONS = {"stream_cell_activity": {"feeds_ended": True}, "stream_site_scores": {"as_of": PERIOD_END}}
@@ -63,7 +64,11 @@ def interrupted_runs(request, spark, rough_dir, tmp_path_factory):
         deliver_quarter(rough_dir, root / name, 3)
         return run()
 
-    with patch.object(StreamJob, "start", start_doomed), patch.object(RunningTotal, "UPSERT_EVERY", 2):
+    with (
+        patch.object(StreamJob, "start", start_doomed),
+        patch.object(RunningTotal, "UPSERT_EVERY", 2),
+        patch.object(loads, "FAN_IN", 2),
+    ):
         return run_selected(request, run_with_stops)
 
 
@@ -72,6 +77,15 @@ def test_a_stream_survives_stops_after_its_writes(interrupted_runs, rough_dir, n
     assert_matches_sql(interrupted_runs[name].result(), rough_dir, load_statements()[name])
 
 
+def test_a_log_of_many_batches_knows_every_earlier_row_and_stays_small(spark, store, monkeypatch):
+    monkeypatch.setattr(loads, "FAN_IN", 2)
+    log = ArrivalLog(store, "log", SCHEMAS["sessions"], "open_time", ["record_id"])
+    for batch_id in range(10):
+        so_far = frame(spark, "sessions", *({"record_id": n, "open_time": at()} for n in range(batch_id + 1)))
+        assert rows(log.add(so_far, batch_id), "record_id") == [(batch_id,)]
+    assert {load_id for day, load_id in log.log.table.partitions()} == {"no0-7", "no8", "no9"}
+
+
 def test_the_monitor_counts_the_newest_hour_and_a_loader_that_lags(spark, store, tmp_path):
     def run(number, feed, *loaded):
         for name, time in FEED_TIMES.items():
