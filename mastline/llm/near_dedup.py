@@ -1,8 +1,8 @@
 """Classes of near-duplicate documents, found with HyperMinHash and confirmed on full shingle sets.
 
 Documents with equal sets are folded into one. The rest meet in buckets of banded registers, in two steps that
-list no pairs of a bucket. First every member is compared with the bucket's leader alone, which joins a group of
-near copies in linear time. Then only members that are still outside their bucket's main class are compared with
+list no pairs of a bucket. First every document is compared with just one leader of its buckets, which joins a group
+of near copies in linear time. Then only members that are still outside their bucket's main class are compared with
 the others, in bounded tiles. In both steps the estimate from the sketches decides whose sets are compared.
 """
 
@@ -83,12 +83,14 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     by_set = sketches.where(F.col("n_shingles") > 0).groupBy("set_a", "set_b")
     originals = stage(by_set.agg(F.min("doc_id").alias("doc_id"), *carried))
     members = _bucket_members(originals)
-    homes = members.groupBy("doc_id").agg(F.min("leader").alias("home"))
-    suspects = stage(originals.select("doc_id", "n_shingles", "registers").join(homes, "doc_id").join(texts, "doc_id"))
+    described = originals.select("doc_id", "n_shingles", "registers").join(members, "doc_id", "left_semi")
+    suspects = stage(described.join(texts, "doc_id"))
 
-    star_links = _links(_leaders_and_followers(members), suspects, likeness)
+    near_leaders = _likely(_leaders_and_followers(members), suspects, likeness)
+    star_links = _links(near_leaders, suspects, likeness)
     stars = _components(star_links)
-    other_links = _links(_divided_buckets(members, stars), suspects, likeness)
+    near_others = _likely(_divided_buckets(members, stars, near_leaders), suspects, likeness)
+    other_links = _links(near_others, suspects, likeness)
     linked = _components(stars.toDF("a", "b").union(other_links))
     smallest = stage(linked.groupBy("component").agg(F.min("doc_id").alias("smallest")))
 
@@ -97,7 +99,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     component = F.min(F.coalesce("smallest", "original", "doc_id")).alias("component_id")
     placed = sketches.join(sets, ["set_a", "set_b"], "left")
     classes = stage(placed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), component))
-    release(sketches, originals, members, suspects, star_links, other_links, smallest)
+    release(sketches, originals, members, suspects, near_leaders, star_links, near_others, other_links, smallest)
     return classes
 
 
@@ -123,47 +125,64 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
-    """The documents in each ``bucket`` that has several, with the smallest id among them as its ``leader``."""
+    """The documents in each ``bucket`` that has several, with its ``leader``.
+
+    That is the member with the most company over all its buckets: in a group of near copies, the one that the
+    others stem from, or the nearest to it. They may all be linked with that one and yet not with each other.
+    """
     entries = originals.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    shared = stage(buckets.where(F.col("size") > 1))
-    members = stage(entries.join(shared, "bucket"))
-    release(shared)
+    shared = stage(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+    by_document = entries.join(shared, "bucket").groupBy("doc_id")
+    ranked = stage(by_document.agg(F.sum("size").alias("company"), F.collect_list("bucket").alias("buckets")))
+    entries = ranked.select("doc_id", "company", F.explode("buckets").alias("bucket"))
+    leader = F.max_by("doc_id", F.struct("company", "doc_id"))
+    leaders = stage(entries.groupBy("bucket").agg(leader.alias("leader")))
+    members = stage(entries.drop("company").join(leaders, "bucket"))
+    release(shared, ranked, leaders)
     return members
 
 
 def _leaders_and_followers(members: DataFrame) -> DataFrame:
-    """Meetings of each leader with everyone whom it leads in some bucket."""
-    asks = F.col("doc_id") != F.col("leader")
-    meetings = members.select(F.col("leader").alias("group"), "doc_id", asks.alias("asks")).distinct()
-    return meetings.withColumn("component", F.col("doc_id"))
+    """Meetings of each document with the one that leads most of its buckets."""
+    followers = members.where(F.col("doc_id") != F.col("leader")).groupBy("doc_id")
+    chosen = followers.agg(F.mode("leader", deterministic=True).alias("group"))
+    both_sides = chosen.withColumn("doc_id", F.explode(F.array("doc_id", "group"))).distinct()
+    alone = F.col("doc_id")
+    return both_sides.withColumns({"asks": alone != F.col("group"), "component": alone, "home": alone})
 
 
-def _divided_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Meetings in each bucket whose followers lie in several components: those outside the largest meet all."""
-    followers = members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("leader")))
-    placed = followers.join(components, "doc_id", "left").select(
+def _divided_buckets(members: DataFrame, components: DataFrame, near_leaders: DataFrame) -> DataFrame:
+    """Meetings in each bucket whose members lie in several components: those outside the largest meet all.
+
+    A document's ``home`` is the leader that it came close to, linked or not, or else the document itself.
+    """
+    placed = members.join(components, "doc_id", "left").select(
         F.col("bucket").alias("group"), "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     parts = placed.groupBy("group", "component").count().groupBy("group")
     mains = parts.agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts"))
-    divided = placed.join(stage(mains.where(F.col("parts") > 1)), "group")
+    homes = near_leaders.where("asks").select("doc_id", F.col("group").alias("home"))
+    divided = placed.join(homes, "doc_id", "left").join(stage(mains.where(F.col("parts") > 1)), "group")
     sides = F.when(F.col("component") == F.col("main"), F.lit([False])).otherwise(F.lit([False, True]))
-    return divided.select("group", "doc_id", F.explode(sides).alias("asks"), "component")
+    home = F.coalesce("home", "doc_id").alias("home")
+    return divided.select("group", "doc_id", F.explode(sides).alias("asks"), "component", home)
 
 
-def _links(meetings: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
-    """Edges ``(a, b)`` between components, enough to connect all those whose documents meet and are alike."""
+def _likely(meetings: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
+    """Smaller meetings, of just the documents whose sketches suggest a link between their components."""
     meetings = stage(meetings)
     sketched = split_groups(meetings, "doc_id", F.lit(1), TILE_DOCUMENTS).join(suspects.drop("text"), "doc_id")
     columns = "group long, doc_id long, asks boolean, component long, n_shingles long"
     likely = stage(compare_tiles(sketched, lambda *sides: _estimate(*sides, likeness), columns).distinct())
+    release(meetings)
+    return likely
+
 
+def _links(likely: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
+    """Edges ``(a, b)`` between components, enough to connect all those whose documents meet and are alike."""
     weight = F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_DOCUMENTS))
     worded = split_groups(likely, "doc_id", weight, TILE_SHINGLES).join(suspects.select("doc_id", "text"), "doc_id")
-    links = stage(compare_tiles(worded, lambda *sides: _confirm(*sides, likeness), "a long, b long"))
-    release(meetings, likely)
-    return links
+    return stage(compare_tiles(worded, lambda *sides: _confirm(*sides, likeness), "a long, b long"))
 
 
 def _estimate(asking: pa.Table, others: pa.Table, likeness: Likeness) -> pa.Table:
