@@ -29,7 +29,9 @@ from mastline.llm.frames import map_texts, whole_text, with_fields
 
 # Scanning costs the square of a word's length, so words of more bytes than this keep their ranks in a heap.
 SHORT_WORD = 128
-SLICE_BYTES = 4 << 20
+IDS_AT_ONCE = 1 << 20
+# A task remembers the ids of the segments that it has seen, until they take this much memory.
+CACHE_BYTES = 32 << 20
 NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -40,7 +42,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tokens become their ids. Of equal ranks the leftmost merges first. Each row stands alone, so repeated rows,
     null ids and empty tables need no rule.
     """
-    ids = map_texts(lambda: Codec(vocabulary).encode, "array<int>", SLICE_BYTES)
+    ids = map_texts(lambda: Codec(vocabulary).encode, "array<int>")
     return docs.withColumn("token_ids", ids(whole_text()))
 
 
@@ -55,7 +57,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         codec = Codec(vocabulary)
         for ids in batches:
             ids = ids.fill_null([])
-            for part in weighted_slices(ids.value_lengths().to_numpy() + 1, SLICE_BYTES // 4):
+            for part in weighted_slices(ids.value_lengths().to_numpy() + 1, IDS_AT_ONCE):
                 yield codec.decode(ids[part])
 
     return docs.withColumn("decoded", decoded(F.col("token_ids").cast("array<int>")))
@@ -68,7 +70,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     and ``decoded``, which shows what a model gets to see of the text.
     """
     fields = "n_tokens long, packed_ids binary, decoded string"
-    return with_fields(docs, map_texts(lambda: Codec(vocabulary).round_trip, fields, SLICE_BYTES)(whole_text()))
+    return with_fields(docs, map_texts(lambda: Codec(vocabulary).round_trip, fields)(whole_text()))
 
 
 @dataclass(frozen=True)
@@ -118,16 +120,22 @@ class Codec:
         self._split = rules.pre_tokenizer.pre_tokenize_str
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._spellings = pa.array(map(self._bytes_of, vocabulary.tokens) if vocabulary.decodes_bytes else vocabulary.tokens)
+        tokens = vocabulary.tokens
+        self._spellings = pa.array(map(self._bytes_of, tokens) if vocabulary.decodes_bytes else tokens)
+        self._seen, self._seen_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         segments = _segments(texts)
-        distinct_segments = segments.values.dictionary_encode()
-        words = pa.array(map(self._words, distinct_segments.dictionary.to_pylist()), pa.list_(pa.string()))
-        distinct_words = words.values.dictionary_encode()
-        by_word = self._encode_words(distinct_words.dictionary)
-        by_segment = _concatenated(by_word.take(distinct_words.indices), words.offsets)
-        return _concatenated(by_segment.take(distinct_segments.indices), segments.offsets)
+        distinct = segments.values.dictionary_encode()
+        found = pc.index_in(self._seen, distinct.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(distinct.dictionary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.dictionary.filter(places < 0)
+        places[places < 0] = len(self._seen) + np.arange(len(new))
+        ids = pa.concat_arrays([self._seen_ids, self._encode_segments(new)])
+        if self._seen.nbytes + new.nbytes + ids.nbytes <= CACHE_BYTES:
+            self._seen, self._seen_ids = pa.concat_arrays([self._seen, new]), ids
+        return _concatenated(ids.take(places[distinct.indices.to_numpy()]), segments.offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         given = Lists(ids.flatten().fill_null(-1).to_numpy(), offsets_of(ids.value_lengths().to_numpy()))
@@ -135,7 +143,8 @@ class Codec:
         pieces = pa.ListArray.from_arrays(known.offsets.astype(np.int32), self._spellings.take(known.values))
         if not self.vocabulary.decodes_bytes:
             return pc.binary_join(pieces, " ")
-        return pa.array([text.decode(errors="replace") for text in pc.binary_join(pieces, b"").to_pylist()], pa.string())
+        texts = pc.binary_join(pieces, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
         ids = self.encode(texts)
@@ -144,6 +153,11 @@ class Codec:
         fields = [ids.value_lengths().cast(pa.int64()), packed, self.decode(ids)]
         return pa.StructArray.from_arrays(fields, ["n_tokens", "packed_ids", "decoded"])
 
+    def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        words = pa.array([self._words(segment) for segment in segments.to_pylist()], pa.list_(pa.string()))
+        distinct = words.values.dictionary_encode()
+        return _concatenated(self._encode_words(distinct.dictionary).take(distinct.indices), words.offsets)
+
     def _words(self, segment: str) -> list[str]:
         """The segment's words in byte symbols. A special token is a word marked by a space, which no symbol is."""
         if not self._special.search(segment):

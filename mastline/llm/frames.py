@@ -47,16 +47,14 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def map_texts(
-    prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str, slice_bytes: int = 1 << 20
-) -> Callable[[Column], Column]:
+def map_texts(prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Callable[[Column], Column]:
     """A column function over texts. Each task calls ``prepare`` once and feeds its result slices of bounded size."""
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = prepare()
         for texts in batches:
-            for part in text_slices(texts, slice_bytes):
+            for part in text_slices(texts):
                 yield work(texts[part])
 
     return over_texts
