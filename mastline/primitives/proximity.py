@@ -118,13 +118,13 @@ def _links(points: DataFrame, boxes: DataFrame, reach: _Reach) -> DataFrame:
             assessed.select("a", "b", "linked", one.key.alias("one_key"), other.key.alias("other_key")),
             unsettled=F.count_if(~F.col("linked")),
         )
-        release(*spent)
         links.append(assessed.where("linked").select("a", "b"))
         if not measured["unsettled"]:
             break
         unsettled = assessed.where("NOT linked").join(links[-1], ["a", "b"], "left_anti")
         involved = unsettled.select(F.explode(F.array("one_key", "other_key")).alias("key")).distinct()
         points = materialize(points.join(involved, reach.box_key(depth) == F.col("key"), "left_semi"))
+        release(*spent)
         spent = [points]
         halves = _boxes(points, reach, depth + 1)
         pairs = unsettled.join(halves.toDF("one_key", "one"), "one_key")
