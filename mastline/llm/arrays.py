@@ -83,6 +83,19 @@ def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in text_slices(batch["text"]))
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Re-cut batches that are sorted by the keys so that no group is divided, and tell where the groups start."""
+    rest = []
+    for batch in batches:
+        batch = pa.concat_batches([*rest, batch])
+        starts = np.flatnonzero(np.any([run_starts(batch[key].to_numpy()) for key in keys], axis=0))
+        if len(starts) > 1:
+            yield batch[: starts[-1]], starts[:-1]
+        rest = [batch[starts[-1] :]]
+    for batch in rest:
+        yield batch, np.zeros(1, np.int64)
+
+
 def text_bytes(texts: pa.Array) -> Lists:
     """The UTF-8 bytes of each text, followed by a line feed so that no word runs into the next text."""
     ended = pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n")

@@ -169,7 +169,7 @@ def _filter_postings(postings: DataFrame, min_percent: int) -> DataFrame:
     """Within each token's bounded list, group the lines that pairs passing all filters connect."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lists in _whole_lists(batches):
+        for lists, _ in arrays.whole_groups(batches, "token"):
             column = {name: lists[name].to_numpy() for name in lists.column_names}
             group = np.arange(len(lists))
             for shorter, longer in _passing_pairs(column, min_percent):
@@ -188,19 +188,6 @@ def _filter_postings(postings: DataFrame, min_percent: int) -> DataFrame:
     return in_lists.mapInArrow(scan, f"{columns}, position int")
 
 
-def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Re-cut sorted batches so that no token's list is divided."""
-    rest = []
-    for batch in batches:
-        batch = pa.concat_batches([*rest, batch])
-        tokens = batch["token"].to_numpy()
-        cut = int(np.searchsorted(tokens, tokens[-1]))
-        if cut:
-            yield batch[:cut]
-        rest = [batch[cut:]]
-    yield from rest
-
-
 def _passing_pairs(column: dict[str, np.ndarray], min_percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of postings, sorted by token and size, that pass the length, positional and bitmap filters."""
     size = column["size"].astype(np.int64)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from mastline.llm import arrays, hyperminhash
 from mastline.llm.arrays import Lists
 from mastline.llm.frames import stage, whole_text, with_results
-from mastline.llm.tiles import compare_tiles, split_groups
+from mastline.llm.tiles import Columns, compare_tiles, split_groups, stacked
 from mastline.primitives.graph import connected_components
 from mastline.runtime import release
 
@@ -185,43 +185,43 @@ def _links(likely: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFr
     return stage(compare_tiles(worded, lambda *sides: _confirm(*sides, likeness), "a long, b long"))
 
 
-def _estimate(asking: pa.Table, others: pa.Table, likeness: Likeness) -> pa.Table:
+def _estimate(asking: Columns, others: Columns, likeness: Likeness) -> Columns:
     """Invite both documents of every likely pair to the ``home`` of the second.
 
     A pair that shares many buckets is so confirmed once, and near copies, which share a home, are confirmed together.
     """
 
-    def sketches(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        registers = np.frombuffer(b"".join(side["registers"].to_pylist()), np.uint16)
-        return registers.reshape(len(side), -1), side["n_shingles"].to_numpy()
+    def sketches(side: Columns) -> tuple[np.ndarray, np.ndarray]:
+        registers = np.frombuffer(b"".join(side["registers"]), np.uint16)
+        return registers.reshape(-1, hyperminhash.BUCKETS), side["n_shingles"]
 
-    def invited(side: pa.Table, rows: np.ndarray, homes: np.ndarray) -> pa.Table:
-        return side.select(["doc_id", "asks", "component", "n_shingles"]).take(rows).add_column(0, "group", [homes])
+    def invited(side: Columns, rows: np.ndarray, homes: np.ndarray) -> Columns:
+        return {"group": homes} | {name: side[name][rows] for name in ("doc_id", "asks", "component", "n_shingles")}
 
     threshold = likeness.min_percent / 100
     estimate, buckets = hyperminhash.estimate_jaccard(*sketches(asking), *sketches(others))
     likely = estimate >= threshold - DOUBT * np.sqrt(threshold * (1 - threshold) / buckets)
-    askers, partners = np.nonzero(likely & (asking["component"].to_numpy()[:, None] != others["component"].to_numpy()))
-    homes, home_of = np.unique(others["home"].to_numpy(), return_inverse=True)
+    askers, partners = np.nonzero(likely & (asking["component"][:, None] != others["component"]))
+    homes, home_of = np.unique(others["home"], return_inverse=True)
     visitors, visited = np.divmod(np.unique(askers * len(homes) + home_of[partners]), len(homes))
     hosts = np.unique(partners)
-    return pa.concat_tables([invited(asking, visitors, homes[visited]), invited(others, hosts, homes[home_of[hosts]])])
+    return stacked([invited(asking, visitors, homes[visited]), invited(others, hosts, others["home"][hosts])])
 
 
-def _confirm(asking: pa.Table, others: pa.Table, likeness: Likeness) -> pa.Table:
+def _confirm(asking: Columns, others: Columns, likeness: Likeness) -> Columns:
     """Compare the full sets, and return a spanning forest of the links in place of all of them."""
-    left, right = (shingle_sets(side["text"].combine_chunks(), likeness.shingle_words) for side in (asking, others))
+    left, right = (shingle_sets(pa.array(side["text"]), likeness.shingle_words) for side in (asking, others))
     common = _intersection_sizes(left, right)
     rows, columns = np.nonzero(100 * common >= likeness.min_percent * (left.sizes[:, None] + right.sizes - common))
-    components = np.concatenate([asking["component"].to_numpy(), others["component"].to_numpy()])
-    nodes, node_of = np.unique(components, return_inverse=True)
-    roots = nodes[arrays.lowest_connected(len(nodes), node_of[rows], node_of[len(asking) + columns])]
-    return pa.table({"a": roots[roots != nodes], "b": nodes[roots != nodes]})
+    nodes, node_of = np.unique(np.append(asking["component"], others["component"]), return_inverse=True)
+    roots = nodes[arrays.lowest_connected(len(nodes), node_of[rows], node_of[len(common) + columns])]
+    return {"a": roots[roots != nodes], "b": nodes[roots != nodes]}
 
 
 def _intersection_sizes(left: Lists, right: Lists, step: int = 4096) -> np.ndarray:
     """The product of both sides' incidence matrices over the shingles that they share, a slab at a time."""
-    shared = np.intersect1d(left.values, right.values)
+    ordered = (np.sort(sets.values) for sets in (left, right))
+    shared = np.intersect1d(*(values[arrays.run_starts(values)] for values in ordered), assume_unique=True)
 
     def slabs(sets: Lists) -> Iterator[np.ndarray]:
         columns = np.searchsorted(shared, sets.values)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from mastline.llm.arrays import whole_groups
 from mastline.llm.frames import stage
 from mastline.runtime import broadcast_if_small
 
+# Some rows, as one array per column.
+Columns = dict[str, np.ndarray]
+
 
 def split_groups(rows: DataFrame, member: str, weight: Column, capacity: int) -> DataFrame:
     """:func:`deal` each side of every ``group`` into as many blocks as keep their weight near the capacity."""
@@ -36,12 +39,30 @@ def deal(rows: DataFrame, member: str, asking_blocks: Column, other_blocks: Colu
     return rows.withColumn("tile", facing).withColumn("tile", tile)
 
 
-def compare_tiles(rows: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], returns: str) -> DataFrame:
-    """Call ``compare`` with the asking and the other rows of each ``group`` and ``tile`` that has both."""
-    schema = to_arrow_schema(StructType.fromDDL(returns))
+def compare_tiles(rows: DataFrame, compare: Callable[[Columns, Columns], Columns], returns: str) -> DataFrame:
+    """Call ``compare`` with the asking and the other rows of each ``group`` and ``tile`` that has both.
+
+    Most tiles are tiny, so they reach Python many at a time and are cut apart there.
+    """
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles, starts in whole_groups(batches, "group", "tile"):
+            columns = {name: tiles[name].to_numpy(zero_copy_only=False) for name in tiles.column_names}
+            found = []
+            for start, end in pairwise([*starts.tolist(), len(tiles)]):
+                middle = start + np.count_nonzero(columns["asks"][start:end])
+                if start < middle < end:
+                    found.append(compare(rows_at(columns, slice(start, middle)), rows_at(columns, slice(middle, end))))
+            if found:
+                yield pa.record_batch(stacked(found))
+
+    in_tiles = rows.repartition("group", "tile").sortWithinPartitions("group", "tile", F.desc("asks"))
+    return in_tiles.mapInArrow(compare_all, returns)
+
+
+def rows_at(columns: Columns, rows: slice | np.ndarray) -> Columns:
+    return {name: values[rows] for name, values in columns.items()}
 
-    def both_sides(tile: pa.Table) -> pa.Table:
-        asking, others = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
-        return compare(asking, others) if asking and others else schema.empty_table()
 
-    return rows.groupBy("group", "tile").applyInArrow(both_sides, returns)
+def stacked(parts: Sequence[Columns]) -> Columns:
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}

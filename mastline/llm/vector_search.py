@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mastline.llm.arrays import count_up
 from mastline.llm.frames import stage
-from mastline.llm.tiles import compare_tiles, deal
+from mastline.llm.tiles import Columns, compare_tiles, deal, rows_at, stacked
 from mastline.primitives import union_all
 from mastline.runtime import materialize_measured, release
 
@@ -117,21 +117,22 @@ def _scan(
 ) -> DataFrame:
     """Per query and tile, the ``depth`` highest upper bounds that k other vectors are not certain to beat."""
 
-    def bounds(asking: pa.Table, block: pa.Table) -> pa.Table:
-        block = block.sort_by("vec_id")
-        ids, query_ids = block["vec_id"].to_numpy(), asking["vec_id"].to_numpy()
-        cells = np.frombuffer(b"".join(block["cells"].to_pylist()), np.uint8).reshape(len(ids), len(marks))
+    def bounds(asking: Columns, block: Columns) -> Columns:
+        block = rows_at(block, np.argsort(block["vec_id"]))
+        ids, query_ids = block["vec_id"], asking["vec_id"]
+        cells = np.frombuffer(b"".join(block["cells"]), np.uint8).reshape(len(ids), len(marks))
         low, high = (edges[np.arange(len(marks)), cells] for edges in (marks[:, :-1], marks[:, 1:]))
         centres = (low + high) / 2
         # The last term covers rounding, should products outgrow the 53 bits of a double.
         radii = (high - low) / 2 + 1e-9 * (np.abs(low) + np.abs(high))
-        matrix, found = _padded(asking["vector"].combine_chunks(), len(marks)), []
+        matrix, found = _padded(pa.array(asking["vector"]), len(marks)), []
         for first in range(0, len(matrix), QUERIES_AT_ONCE):
             some = matrix[first : first + QUERIES_AT_ONCE]
             for query_id, middle, slack in zip(query_ids[first:], some @ centres.T, np.abs(some) @ radii.T):
                 rows = _promising(middle - slack, middle + slack, np.flatnonzero(ids != query_id), k)[:depth]
-                found.append((np.full(len(rows), query_id), ids[rows], middle[rows] + slack[rows]))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "bound"])
+                bound = middle[rows] + slack[rows]
+                found.append({"query_id": np.full(len(rows), query_id), "vec_id": ids[rows], "bound": bound})
+        return stacked(found)
 
     sides = union_all([queries.withColumn("asks", F.lit(True)), approximations.withColumn("asks", F.lit(False))])
     down, across = math.ceil(max(n_queries, 1) / TILE_QUERIES), math.ceil(max(n_vectors, 1) / TILE_VECTORS)
