@@ -90,15 +90,18 @@ class CellReportJob:
         A window in which a feed has no rows is recorded too, so that it cannot hold up the merge.
         """
 
-        def stored_times() -> set[str]:
-            return {time for feed in wanted for (time,) in self.feeds[feed].partitions()}
+        def stored_times(*feeds: str) -> set[str]:
+            return {time for feed in feeds for (time,) in self.feeds[feed].partitions()}
 
         def count(feed: str) -> None:
             self.feeds[feed].replace(inputs.count(feed, wanted[feed]), wanted[feed].among(stored_before))
 
-        stored_before = stored_times()
+        stored_before = stored_times(*wanted)
+        replaced = {FEED_FLAGS[feed]: stored_times(feed) & set(wanted[feed].among(stored_before)) for feed in wanted}
+        if any(replaced.values()):
+            self.ledger.withdraw(self.name, replaced)
         side_by_side(self.spark, count, wanted)
-        stored = stored_times()
+        stored = stored_times(*wanted)
         arrivals = [(self.name, time, FEED_FLAGS[feed]) for feed in wanted for time in wanted[feed].among(stored)]
         spelled = small_frame(self.spark, arrivals, "report_name string, report_time string, flag int")
         self.ledger.record(spelled.withColumn("report_time", F.col("report_time").cast("timestamp_ntz")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mastline.functions.text import text_in
 from mastline.functions.windows import Windows
-from mastline.operators.readiness import DONE, readiness
+from mastline.operators.readiness import DONE, WAIT, readiness
 from mastline.primitives import union_all
 from mastline.sources.store import RevisedTable, Store
 
@@ -33,11 +33,20 @@ class FeedLedger:
 
         self.table.update(upsert)
 
-    def mark_done(self, report_name: str, report_times: Iterable[datetime]) -> None:
+    def withdraw(self, report_name: str, times_by_flag: Mapping[int, Iterable[str]]) -> None:
+        """Stop vouching for feeds whose rows are about to be replaced."""
+        withdrawn = sum(_is_entry(report_name, times).cast("int") * flag for flag, times in times_by_flag.items())
+        changed = {
+            "flag": F.col("flag").bitwiseAND(F.bitwise_not(withdrawn)),
+            "status": F.when(withdrawn > 0, WAIT).otherwise(F.col("status")),
+        }
+        self.table.update(lambda stored: stored.withColumns(changed))
+
+    def mark_done(self, report_name: str, report_times: Iterable[datetime | str]) -> None:
         status = F.when(_is_entry(report_name, report_times), DONE).otherwise(F.col("status"))
         self.table.update(lambda stored: stored.withColumn("status", status))
 
-    def forget(self, report_name: str, report_times: Iterable[datetime]) -> None:
+    def forget(self, report_name: str, report_times: Iterable[datetime | str]) -> None:
         self.table.update(lambda stored: stored.where(~_is_entry(report_name, report_times)))
 
     def entries(self, report_name: str, windows: Windows) -> list[Row]:
@@ -47,5 +56,5 @@ class FeedLedger:
         return entries.withColumn("report_time", F.col("report_time").cast("string")).collect()
 
 
-def _is_entry(report_name: str, report_times: Iterable[datetime]) -> Column:
+def _is_entry(report_name: str, report_times: Iterable[datetime | str]) -> Column:
     return ((F.col("report_name") == report_name) & text_in("report_time", report_times)).eqNullSafe(True)

@@ -7,7 +7,7 @@ import pytest
 from mastline.functions.windows import Windows
 from mastline.jobs.cell_report import CellReportJob, ReportInputs
 from mastline.plans import activity
-from tests.support import at, frame, rows, write_tables
+from tests.support import Stopped, at, frame, rows, stop_at, write_tables
 
 THREE, SIX = at("03:00"), at("06:00")
 BOTH = Windows.covering(at(), SIX)
@@ -55,6 +55,15 @@ def test_a_rerun_replaces_its_windows_and_leaves_the_others(spark, job):
     assert ledger(job) == [(THREE, 111, "DONE"), (SIX, 111, "DONE")]
 
 
+def test_a_rerun_that_stops_leaves_holes_for_the_backfill(spark, job):
+    job.run(inputs(spark, ("01:00", 1)), BOTH)
+    with stop_at(job.feeds["location"], "replace"), pytest.raises(Stopped):
+        job.collect(inputs(spark, ("01:00", 2)), {"location": BOTH})
+    assert ledger(job) == [(THREE, 101, "WAIT"), (SIX, 101, "WAIT")]
+    job.backfill(inputs(spark, ("01:00", 2)), BOTH)
+    assert report(job) == [(THREE, 2, 1, 0)]
+
+
 def test_a_full_rerun_leaves_a_window_off_the_grid_alone(spark, job):
     given = inputs(spark, ("02:00", 1))
     job.run(given, Windows.trailing(at("05:20"), hours=3, lag=1))
