@@ -11,8 +11,10 @@ against the earliest line, and only those that fail go on to a semi join with th
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,12 +32,18 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Tokens share this many counters, which fixes the size of the table of rarities at one byte each.
 COUNTERS = 1 << 22
 COUNTER_BLOCK = 1 << 14
+SHARD_POSTINGS = 50_000
+BATCHES_PER_PARCEL = 6
 PAIRS_AT_ONCE = 1 << 18
 GROUP_BLOCK = 2_000
 
 _LINE = ["doc_id", "line_no"]
 _FILTERED_BY = ["size", "bits_a", "bits_b"]
 _LEADER = ["leader_doc", "leader_line"]
+_POSTING = np.dtype(
+    [(name, "<i8") for name in ("doc_id", "bits_a", "bits_b")]
+    + [(name, "<i4") for name in ("line_no", "size", "position", "token")]
+)
 
 
 def dedup_lines(docs: DataFrame, min_percent: int = 80, crowd: int = 4_000) -> DataFrame:
@@ -159,33 +167,60 @@ def _suspects(firsts: DataFrame, min_percent: int, crowd: int) -> DataFrame:
     crowded = stage(counted.where(F.col("lines") > crowd).select("token", "leader.*").toDF("token", *_LEADER))
     crowded = broadcast_if_small(crowded, crowded.count())
 
-    bounded = firsts.select(postings).drop("n_rare").join(crowded, "token", "left_anti")
-    filtered = _filter_postings(bounded, min_percent)
+    rare_tokens = F.slice("prefix", 1, F.col("n_rare")).alias("tokens")
+    rare = firsts.select(*_LINE, *_FILTERED_BY, F.lit(0).alias("position"), rare_tokens)
+    uncrowded = common.join(crowded, "token", "left_anti").withColumn("tokens", F.array("token"))
+    at_most = firsts.agg(F.sum(F.col("size") / 100 * (100 - min_percent) + 1)).first()[0] or 1
+    filtered = _filter_postings(_parcels(rare.union(uncrowded.select(rare.columns)), at_most), min_percent)
     grouped = filtered.union(common.join(crowded, "token").select(filtered.columns))
     return grouped.groupBy(*_LEADER, *_LINE, *_FILTERED_BY).agg(F.min("position").alias("position"))
 
 
-def _filter_postings(postings: DataFrame, min_percent: int) -> DataFrame:
+def _parcels(lines: DataFrame, postings: float) -> DataFrame:
+    """A posting for each of the lines' ``tokens``, which start at ``position``, packed by the ``shard`` of the token.
+
+    Postings are small and many, so shuffling them in parcels costs much less than a row for each.
+    """
+    shards = math.ceil(postings / SHARD_POSTINGS)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while several := list(islice(batches, BATCHES_PER_PARCEL)):
+            batch = pa.concat_batches(several)
+            lengths, tokens = batch["tokens"].value_lengths().to_numpy(), batch["tokens"].flatten().to_numpy()
+            order = np.argsort(shard := tokens % shards)
+            shard, line = shard[order], np.repeat(np.arange(len(batch)), lengths)[order]
+            packed = np.empty(len(order), _POSTING)
+            for name in (*_LINE, *_FILTERED_BY, "position"):
+                packed[name] = batch[name].to_numpy()[line]
+            packed["position"] += arrays.count_up(lengths)[order]
+            packed["token"] = tokens[order]
+            starts = np.flatnonzero(arrays.run_starts(shard))
+            offsets = pa.py_buffer(np.append(starts, len(packed)) * _POSTING.itemsize)
+            parcels = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(packed)])
+            yield pa.record_batch({"shard": shard[starts], "parcel": parcels.cast(pa.binary())})
+
+    return lines.mapInArrow(pack, "shard int, parcel binary")
+
+
+def _filter_postings(parcels: DataFrame, min_percent: int) -> DataFrame:
     """Within each token's bounded list, group the lines that pairs passing all filters connect."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lists, _ in arrays.whole_groups(batches, "token"):
-            column = {name: lists[name].to_numpy() for name in lists.column_names}
-            group = np.arange(len(lists))
-            for shorter, longer in _passing_pairs(column, min_percent):
-                group = arrays.lowest_connected(len(group), group[shorter], group[longer])[group]
-            members = np.flatnonzero(np.bincount(group)[group] > 1)
-            members = members[np.lexsort([column["line_no"][members], column["doc_id"][members], group[members]])]
-            starts = arrays.run_starts(group[members])
-            leaders = lists.select(_LINE).take(members[starts][np.cumsum(starts) - 1])
-            own = lists.drop_columns("token").take(members)
-            yield pa.record_batch([*leaders.columns, *own.columns], [*_LEADER, *own.column_names])
+    def scan(shard: pa.Table) -> pa.Table:
+        packed = np.frombuffer(b"".join(shard["parcel"].to_numpy()), _POSTING)
+        order = np.argsort(packed["token"].astype(np.int64) << 32 | packed["size"])
+        column = {name: packed[name].take(order) for name in _POSTING.names}
+        group = np.arange(len(order))
+        for shorter, longer in _passing_pairs(column, min_percent):
+            group = arrays.lowest_connected(len(group), group[shorter], group[longer])[group]
+        members = np.flatnonzero(np.bincount(group)[group] > 1)
+        members = members[np.lexsort([column["line_no"][members], column["doc_id"][members], group[members]])]
+        starts = arrays.run_starts(group[members])
+        leaders = members[starts][np.cumsum(starts) - 1]
+        led_by = {leader: column[name][leaders] for leader, name in zip(_LEADER, _LINE)}
+        return pa.table(led_by | {name: column[name][members] for name in (*_LINE, *_FILTERED_BY, "position")})
 
     columns = "leader_doc long, leader_line int, doc_id long, line_no int, size int, bits_a long, bits_b long"
-    # Spark uses its much faster radix sort only for a single key.
-    token_then_size = F.shiftleft(F.col("token").cast("long"), 32) + F.col("size")
-    in_lists = postings.repartition("token").sortWithinPartitions(token_then_size)
-    return in_lists.mapInArrow(scan, f"{columns}, position int")
+    return parcels.groupBy("shard").applyInArrow(scan, f"{columns}, position int")
 
 
 def _passing_pairs(column: dict[str, np.ndarray], min_percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
