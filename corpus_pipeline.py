@@ -43,7 +43,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold most of an item of the folder's benchmark, or a long passage of one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

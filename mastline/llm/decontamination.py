@@ -8,6 +8,9 @@ An item's MinHash sketch is its k lowest shingle hashes, with k set by its parti
 as far up as those of the partitions that fit into it, so it grows with the document. The share of an item's sketch
 that a document's holds estimates the containment, and the few pairs that pass are verified on the shingles themselves.
 Since k exceeds the number of shingles that an item may lack, no leak is missed.
+
+A document may also quote a long part of an item and yet too small a share of it, as when the item's inner lines were
+removed as repeats. Such *passages* are found by comparing every run of so many words on both sides.
 """
 
 from __future__ import annotations
@@ -67,9 +70,32 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, min_pe
     return leaks
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
-    """The rows, unchanged, of the documents in which :func:`find_leaks` finds nothing."""
-    leaks = find_leaks(docs, items, shingle_words, min_percent)
+def find_passages(docs: DataFrame, items: DataFrame, passage_words: int = 13) -> DataFrame:
+    """The ``doc_id``, once, of each document that holds at least ``passage_words`` consecutive words of an item.
+
+    Words and odd rows are read as by :func:`find_leaks`, so an item of fewer words matches only a document of just
+    those words. Hashes choose the candidates, and the words themselves decide.
+    """
+    quotable = _shingles(items.where(F.col("item_id").isNotNull()).select("text"), passage_words, _both_forms)
+    passages, size = materialize_measured(quotable.select("shingle.*").distinct(), passages=F.count("*"))
+
+    def holders(texts: DataFrame, form: str, combine: Callable[..., Column]) -> DataFrame:
+        wanted = broadcast_if_small(passages.select(F.col(form).alias("shingle")), size["passages"])
+        return stage(_shingles(texts, passage_words, combine).join(wanted, "shingle").select("doc_id").distinct())
+
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    candidates = holders(texts, "hash", F.xxhash64)
+    quoting = holders(texts.join(candidates, "doc_id"), "spelled", _spelled)
+    release(passages, candidates)
+    return quoting
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, shingle_words: int = 5, min_percent: int = 80, passage_words: int = 13
+) -> DataFrame:
+    """The rows, unchanged, of the documents in which :func:`find_leaks` and :func:`find_passages` find nothing."""
+    whole = find_leaks(docs, items, shingle_words, min_percent).select("doc_id")
+    leaks = whole.union(find_passages(docs, items, passage_words))
     return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
 
 
@@ -77,6 +103,10 @@ def _spelled(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
 
+def _both_forms(*words: Column) -> Column:
+    return F.struct(F.xxhash64(*words).alias("hash"), _spelled(*words).alias("spelled"))
+
+
 def _shingles(texts: DataFrame, width: int, combine: Callable[..., Column]) -> DataFrame:
     """In place of ``text``, a row for the ``shingle`` at each of its ``positions``."""
     words = texts.withColumn("words", F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0)).drop("text")
@@ -92,14 +122,11 @@ def _sketch_items(items: DataFrame, width: int, min_percent: int) -> DataFrame:
     ``fewest`` is the least size of a document that can hold the item.
     """
 
-    def both_forms(*words: Column) -> Column:
-        return F.struct(F.xxhash64(*words).alias("hash"), _spelled(*words).alias("spelled"))
-
     def may_lack(shingles: Column) -> Column:
         return F.floor(shingles * (100 - min_percent) / 100)
 
     texts = items.where(F.col("item_id").isNotNull()).select("item_id", F.sha2("text", 256).alias("item"), "text")
-    by_item = _shingles(texts, width, both_forms).groupBy("item")
+    by_item = _shingles(texts, width, _both_forms).groupBy("item")
     sets = by_item.agg(F.collect_set("item_id").alias("item_ids"), F.collect_set("shingle").alias("set"))
     size = F.size("set").cast("long")
     partition = F.ceil(F.log(PARTITION_GROWTH, size))

@@ -5,7 +5,7 @@ import random
 import regex
 
 from mastline.llm import queries
-from mastline.llm.decontamination import find_leaks
+from mastline.llm.decontamination import drop_contaminated, find_leaks
 from mastline.runtime import small_frame
 from tests.llm.corpus import documents, edited, prose, shingles_of
 from tests.support import rows
@@ -49,3 +49,21 @@ def test_the_leaks_of_the_sample_are_found_exactly(spark, sample_dir):
     docs = rows(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
     expected = leaks_of_all_pairs(docs, rows(queries.read_table(spark, sample_dir, "benchmark")))
     assert rows(queries.benchmark_leaks(spark, sample_dir)) == expected != []
+
+
+def test_thirteen_consecutive_words_from_anywhere_in_an_item_drop_a_document(either_way):
+    words, short = prose("long", 60).split(), prose("short", 8)
+    items = [(1, " ".join(words)), (2, short), (3, None), (None, prose("unlisted", 20))]
+
+    def quoting(length):
+        return [f"{prose(at, at)} {' '.join(words[at : at + length])} {prose(-at, at % 3)}" for at in range(48)]
+
+    kept = [*quoting(12), " ".join([*words[:12], "x", *words[8:20]]), prose("unlisted", 20), None, ""]
+    dropped = [*quoting(13), ",\n".join(words[20:33]).upper(), f"x {short} x"]
+    clean = drop_contaminated(documents(either_way, kept + dropped), small_frame(either_way, items, ITEM_SCHEMA))
+    assert rows(clean) == list(enumerate(kept))
+
+
+def test_an_empty_benchmark_drops_nothing(spark):
+    docs = documents(spark, [prose("clean", 20)])
+    assert rows(drop_contaminated(docs, small_frame(spark, [], ITEM_SCHEMA))) == rows(docs)

@@ -5,9 +5,10 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from mastline.llm.frames import stage
 from mastline.llm.queries import read_table
 from mastline.runtime import small_frame
-from tests.llm.corpus import prose
+from tests.llm.corpus import by_id, documents, prose
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, sample_dir, tmp_path):
@@ -34,3 +35,14 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, sample_dir, tm
     assert survivors == {"original": original, "quoting": own_line}
     assert len(result) > 0.7 * docs.count()
     assert all(row.n_chars == len(row.text) and len(row.packed_ids) == 4 * row.n_tokens for row in result.values())
+
+
+def test_a_leak_is_dropped_even_after_its_inner_lines_were_removed_as_repeats(spark, tmp_path):
+    lines = [prose(f"line {number}", 15) for number in range(4)]
+    item, clean, folder = "\n".join(lines), prose("clean", 80), str(tmp_path)
+    small_frame(spark, [(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    leaking = [f"{prose(('before', copy), 40)} {item} {prose(('after', copy), 40)}" for copy in range(2)]
+
+    cut = stage(corpus_pipeline.remove_repeated_lines(spark, documents(spark, [*leaking, clean]), folder))
+    assert [line in by_id(cut, "text")[1] for line in lines] == [True, False, False, True]
+    assert by_id(corpus_pipeline.remove_benchmark_leaks(spark, cut, folder), "text") == [clean]
