@@ -2,8 +2,9 @@
 
 Rules with checksums give the seeds: e-mail and IP addresses, card and phone numbers. The words around any
 identifier-shaped string form its lexical patterns, which makes a graph of patterns and instances over the whole
-corpus. Spark scores it in turns: a pattern is as good as the share of its instances that are known, and an instance
-as good as its best pattern. So "call me on ..." is learned from international numbers and finds local ones.
+corpus. Spark scores it in turns: known identifiers speak for a pattern, ordinary strings such as dates against it,
+and an instance is as good as its best pattern. So "call me on ..." is learned from international numbers and finds
+local ones, however many there are.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ RULES: dict[str, tuple[re.Pattern | regex.Pattern, Callable[[str], bool]]] = {
 }
 RULE_KINDS = tuple(RULES)
 KINDS = (*RULE_KINDS, "identifier")
+# The kind of a mention that cannot be an identifier. It is evidence against its patterns and never becomes a span.
+ORDINARY = len(KINDS)
 
 # What could be an identifier: groups of digits, or one token with a digit or an at sign. Dates and amounts are not.
 DIGIT_GROUPS = r"\(?\d++(?:[ ()./-]{1,2}\d++(?![\w@]))++"
@@ -57,7 +60,7 @@ MIN_IDENTIFIER_CHARS = 6
 # A colon counts as a word, which makes any label a pattern of its own.
 CONTEXT_WORD = re.compile(r"[^\W\d_]+|:")
 CONTEXT_CHARS = 64
-# Unknown instances that every pattern is charged with, so that it takes several known ones to be trusted.
+# Errors that every pattern is charged with, so that it takes several known ones to be trusted.
 SCEPTICISM = 1
 # Decimals add up to the same sum in any order of tasks.
 CONFIDENCE = "decimal(5,4)"
@@ -93,18 +96,22 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, iterations:
 def bootstrap(mentions: DataFrame, min_confidence: float, iterations: int) -> DataFrame:
     """Every ``instance`` that is a seed or was discovered, with its ``confidence``.
 
-    A pattern's trust is the mean confidence of its distinct instances, unknown ones counting 0. A new instance takes
+    A pattern's trust is the mean confidence of those of its distinct instances that can be judged: the known ones,
+    and the ordinary ones, which count 0. As in Snowball, unseen instances count neither way. A new instance takes
     the trust of its best pattern as its confidence, so belief fades with every step away from the seeds. All steps
     are joins and combining aggregates, so a very common pattern is no burden.
     """
-    edges = stage(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
+    ordinary = (F.col("kind") == ORDINARY).alias("ordinary")
+    edges = stage(mentions.select("instance", ordinary, F.explode("patterns").alias("pattern")).distinct())
+    eligible = edges.where(~F.col("ordinary"))
     seeds = mentions.where(F.col("kind") < len(RULE_KINDS)).select("instance").distinct()
     known = stage(seeds.withColumn("confidence", F.lit(1).cast(CONFIDENCE)))
     for _ in range(iterations):
         by_pattern = edges.join(known, "instance", "left").groupBy("pattern")
-        trust = F.coalesce(F.sum("confidence"), F.lit(0)).cast("double") / (F.count("*") + SCEPTICISM)
+        judged = F.count_if(F.col("confidence").isNotNull() | F.col("ordinary"))
+        trust = F.coalesce(F.sum("confidence"), F.lit(0)).cast("double") / (judged + SCEPTICISM)
         patterns = stage(by_pattern.agg(trust.alias("trust")).where(F.col("trust") >= min_confidence))
-        promoted = edges.join(patterns, "pattern").groupBy("instance").agg(F.max("trust").cast(CONFIDENCE))
+        promoted = eligible.join(patterns, "pattern").groupBy("instance").agg(F.max("trust").cast(CONFIDENCE))
         before, known = known, stage(known.union(promoted.join(known, "instance", "left_anti")))
         settled = known.count() == before.count()
         release(patterns, before)
@@ -150,8 +157,10 @@ def _mentions_in(text: str) -> Iterator[tuple]:
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
         overlaps_seed = covered_to[bisect_left(seeds, (end,))] > start
-        if end - start >= MIN_IDENTIFIER_CHARS and not overlaps_seed and not HARMLESS.fullmatch(match[0]):
-            yield KINDS.index("identifier"), start, end, match[0].lower(), _patterns(text, start, end)
+        if not overlaps_seed:
+            ordinary = end - start < MIN_IDENTIFIER_CHARS or HARMLESS.fullmatch(match[0])
+            kind = ORDINARY if ordinary else KINDS.index("identifier")
+            yield kind, start, end, match[0].lower(), _patterns(text, start, end)
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:

@@ -64,6 +64,20 @@ def test_patterns_lead_from_seeds_to_new_identifiers_and_on_from_those(spark):
     texts = seeds + first_step + second_step + unrelated + ["We moved on 900417"]
     assert discovered(spark, texts, min_confidence=0.55, iterations=1) == set(local)
     assert discovered(spark, texts, min_confidence=0.55) == {*local, "7946-2000"}
+    assert discovered(spark, texts) == {*local, "7946-2000"}
+
+
+def test_a_pattern_finds_its_unseen_instances_however_many_they_are(spark):
+    seeds = [f"+44 20 7946 0{n:03}" for n in range(30)]
+    few, many = [f"020 7946 1{n:03}" for n in range(12)], [f"0161 496 {n:04}" for n in range(3000)]
+    texts = [f"Please call me on {number}" for number in seeds + few] + [f"Fax: {number}" for number in seeds + many]
+    assert discovered(spark, texts) == {*few, *many}
+
+
+def test_a_pattern_that_also_leads_to_ordinary_strings_is_not_trusted(spark):
+    numbers = [*(f"+44 20 7946 0{n:03}" for n in range(10)), "900417"]
+    ordinary = ["2024-03-11", "11.03.2024", "1250.50", "42", "1999"]
+    assert discovered(spark, [f"It was {string}" for string in numbers + ordinary]) == set()
 
 
 def test_copies_of_one_seed_teach_nothing(spark):
