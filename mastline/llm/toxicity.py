@@ -27,7 +27,6 @@ from mastline.runtime import release, side_by_side
 
 FOLDS = 6
 TREES = {"maxIter": 20, "maxDepth": 3, "stepSize": 0.3, "maxBins": 64, "minInstancesPerNode": 3, "seed": 1}
-MAX_TERMS = 50_000
 # Standard errors by which a term's share of toxic documents is discounted.
 CAUTION = 1.5
 
@@ -42,9 +41,12 @@ class ToxicityModel:
     calibration: Calibration | None = None
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = 30_000) -> ToxicityModel:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = 30_000, max_terms: int | None = None
+    ) -> ToxicityModel:
         """Learn from at most ``max_training_rows`` of the ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
+        The lexicon keeps every word and stem that marks the toxic examples, or the strongest ``max_terms`` if given.
         Unless both halves of those examples hold both classes, every score is the share of toxic labels, or 0.
         """
         sample = stage(labelled_sample(docs, labels, max_training_rows).withColumn("fold", fold_of_text(FOLDS)))
@@ -54,7 +56,7 @@ class ToxicityModel:
             release(sample)
             return cls(prior)
 
-        lexicon = _learn_lexicon(sample, prior)
+        lexicon = _learn_lexicon(sample, prior, max_terms)
         examples = stage(_out_of_fold_features(sample, lexicon).repartition(1).sortWithinPartitions("features"))
         vectors = examples.withColumn("features", array_to_vector("features"))
         halves = [vectors.where(half == number) for number in (0, 1)]
@@ -93,7 +95,7 @@ def _with_margin(rows: DataFrame, ensembles: Sequence[GBTClassificationModel], f
     return rows.withColumn(features, margin).drop(*names)
 
 
-def _learn_lexicon(sample: DataFrame, prior: float) -> Lexicon:
+def _learn_lexicon(sample: DataFrame, prior: float, max_terms: int | None) -> Lexicon:
     """The terms that mark toxic documents, weighed once without each fold and at last with all of them."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +115,10 @@ def _learn_lexicon(sample: DataFrame, prior: float) -> Lexicon:
     counted = sample.mapInArrow(count_terms, "term long, uses array<long>, toxic array<long>")
     weights = F.array(*(_weight(without(fold, "toxic"), without(fold, "uses"), prior) for fold in range(FOLDS + 1)))
     weighed = counted.groupBy("term").agg(weights.alias("weights")).withColumn("best", F.array_max("weights"))
-    best = weighed.where(F.col("best") >= WEIGHT_TIERS[0]).orderBy(F.desc("best"), "term").limit(MAX_TERMS).toArrow()
+    marking = weighed.where(F.col("best") >= WEIGHT_TIERS[0])
+    if max_terms is not None:
+        marking = marking.orderBy(F.desc("best"), "term").limit(max_terms)
+    best = marking.toArrow().sort_by([("best", "descending"), ("term", "ascending")])
     weights = best["weights"].combine_chunks().flatten().to_numpy().astype(np.float32)
     return Lexicon(best["term"].to_numpy(), weights.reshape(-1, FOLDS + 1))
 

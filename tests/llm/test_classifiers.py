@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from mastline.llm import queries
 from mastline.llm.quality import QualityModel
 from mastline.llm.toxicity import ToxicityModel
-from mastline.llm.toxicity_features import Featurizer, Lexicon
+from mastline.llm.toxicity_features import Featurizer, Lexicon, Words
 from mastline.llm.training import labelled_sample
 from mastline.runtime import small_frame
-from tests.llm.corpus import by_id, documents
+from tests.llm.corpus import by_id, documents, prose
 from tests.support import rows
 
 LABEL_SCHEMA = "doc_id long, label int"
@@ -61,6 +61,16 @@ def test_the_training_sample_is_bounded_and_the_same_in_any_partitioning(spark):
     assert one == other and len(one) == 50
 
 
+def test_the_lexicon_keeps_every_marking_term_unless_a_bound_is_given(spark):
+    hostile = prose("hostile", 80_000)
+    docs = documents(spark, [f"{prose(n, 20)} {hostile if n < 12 else ''}" for n in range(48)])
+    labels = small_frame(spark, [(n, int(n < 12)) for n in range(48)], LABEL_SCHEMA)
+    whole = ToxicityModel.fit(docs, labels).lexicon
+    assert len(whole.terms) > 50_000 and np.isin(Words(pa.array([hostile])).hashes.values, whole.terms).all()
+    bounded = ToxicityModel.fit(docs, labels, max_terms=100).lexicon
+    assert bounded.terms.tolist() == whole.terms[:100].tolist()
+
+
 def test_features_see_through_stand_ins_and_stay_within_their_text():
     featurizer = Featurizer(Lexicon(np.empty(0, np.int64), np.empty((0, 1), np.float32)))
     texts = ["", "YOU “1d10t”!!", "idiot", "you are a b i g fooool"]
