@@ -22,6 +22,10 @@ class Lists:
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def from_arrow(cls, lists: pa.ListArray) -> Lists:
+        return cls(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
@@ -34,6 +38,10 @@ class Lists:
         kept = np.flatnonzero(keep)
         return Lists(self.values[kept], np.searchsorted(kept, self.offsets))
 
+    def take(self, rows: np.ndarray) -> Lists:
+        sizes = self.sizes[rows]
+        return Lists(self.values[np.repeat(self.offsets[rows], sizes) + count_up(sizes)], offsets_of(sizes))
+
     def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
         """Fold values that lie like this object's own, row by row; an empty row gives 0."""
         filled = self.sizes > 0

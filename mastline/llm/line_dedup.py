@@ -6,14 +6,15 @@ token's positions and by a bitmap of their sets (Sandes et al., 2020), none of w
 what is left is verified on the words themselves.
 
 A line needs only one earlier match, so pairs are never listed. Suspects form groups, in which each is tried
-against the earliest line, and only those that fail go on to a semi join with the rest of their group.
+against the earliest line, and only those that fail meet the rest of their group, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import islice
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from mastline.llm import arrays
 from mastline.llm.arrays import Lists
 from mastline.llm.frames import free_name, stage, with_results
+from mastline.llm.tiles import Columns, compare_tiles, split_groups
 from mastline.runtime import broadcast_if_small, release
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,6 +38,10 @@ SHARD_POSTINGS = 50_000
 BATCHES_PER_PARCEL = 6
 PAIRS_AT_ONCE = 1 << 18
 GROUP_BLOCK = 2_000
+CROWD_BLOCK = 30_000
+# More tokens fill up the 128 bits that every line has, so longer lines get a second bitmap of a bit or two per token.
+SHORT_LINE = 144
+MAX_BITMAP_WORDS = 256
 
 _LINE = ["doc_id", "line_no"]
 _FILTERED_BY = ["size", "bits_a", "bits_b"]
@@ -44,6 +50,8 @@ _POSTING = np.dtype(
     [(name, "<i8") for name in ("doc_id", "bits_a", "bits_b")]
     + [(name, "<i4") for name in ("line_no", "size", "position", "token")]
 )
+# Given the two lines of some pairs by their numbers, whether each pair passes.
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def dedup_lines(docs: DataFrame, min_percent: int = 80, crowd: int = 4_000) -> DataFrame:
@@ -132,13 +140,29 @@ def _describe_lines(texts: DataFrame, levels: np.ndarray, min_percent: int, crow
                 "bits_a": sets.reduce(np.bitwise_xor, bits * upper).view(np.int64),
                 "bits_b": sets.reduce(np.bitwise_xor, bits * (1 - upper)).view(np.int64),
                 **arrays.fingerprints(sets),
+                "wide_bits": _bitmaps(Lists(sets.values >> 32, sets.offsets), _bitmap_words(sets.sizes)).to_arrow(),
                 "prefix": prefixes.to_arrow(),
                 "n_rare": prefixes.where(levels[_counter_of(leading)] < _level(crowd + 1)).sizes.astype(np.int32),
             }
             yield pa.record_batch(columns).filter(sets.sizes > 0)
 
     columns = "doc_id long, line_no int, size int, bits_a long, bits_b long, set_a long, set_b long"
-    return texts.mapInArrow(describe, f"{columns}, prefix array<int>, n_rare int")
+    return texts.mapInArrow(describe, f"{columns}, wide_bits array<long>, prefix array<int>, n_rare int")
+
+
+def _bitmap_words(sizes: np.ndarray) -> np.ndarray:
+    """The 64-bit words in the wide bitmap of lines of these sizes: none, or a power of two."""
+    words = 1 << np.ceil(np.log2(np.maximum(sizes / 64, 1))).astype(np.int64)
+    return np.where(sizes > SHORT_LINE, np.minimum(words, MAX_BITMAP_WORDS), 0)
+
+
+def _bitmaps(sets: Lists, widths: np.ndarray) -> Lists:
+    """For each set, a bitmap of so many words in which every token flips one bit."""
+    sets = sets.where(np.repeat(widths > 0, sets.sizes))
+    tokens, owners, offsets = sets.values.astype(np.int64), sets.owners(), arrays.offsets_of(widths)
+    words = np.zeros(offsets[-1], np.int64)
+    np.bitwise_xor.at(words, offsets[owners] + (tokens >> 6) % widths[owners], 1 << (tokens & 63))
+    return Lists(words, offsets)
 
 
 def _by_rarity(tokens: Lists, levels: np.ndarray) -> Lists:
@@ -155,27 +179,57 @@ def _by_rarity(tokens: Lists, levels: np.ndarray) -> Lists:
 
 def _first_of_each_set(lines: DataFrame) -> DataFrame:
     """The earliest line with each set of tokens. Its copies are matches, and add no match of their own."""
-    earliest = F.min(F.struct(*_LINE, *_FILTERED_BY, "prefix", "n_rare"))
+    earliest = F.min(F.struct(*_LINE, *_FILTERED_BY, "wide_bits", "prefix", "n_rare"))
     return lines.groupBy("set_a", "set_b").agg(earliest.alias("line")).select("line.*")
 
 
 def _suspects(firsts: DataFrame, min_percent: int, crowd: int) -> DataFrame:
     """Groups, named after their earliest line, such that every two similar lines share one."""
-    postings = [*_LINE, *_FILTERED_BY, "n_rare", F.posexplode("prefix").alias("position", "token")]
+    postings = [*_LINE, *_FILTERED_BY, "wide_bits", "n_rare", F.posexplode("prefix").alias("position", "token")]
     common = firsts.where(F.col("n_rare") < F.size("prefix")).select(postings).where("position >= n_rare")
-    counted = common.groupBy("token").agg(F.min(F.struct(*_LINE)).alias("leader"), F.count("*").alias("lines"))
-    crowded = stage(counted.where(F.col("lines") > crowd).select("token", "leader.*").toDF("token", *_LEADER))
-    crowded = broadcast_if_small(crowded, crowded.count())
+    crowded = stage(common.groupBy("token").count().where(F.col("count") > crowd).select("token"))
+    crowded = broadcast_if_small(crowded, n_crowded := crowded.count())
 
     rare_tokens = F.slice("prefix", 1, F.col("n_rare")).alias("tokens")
-    rare = firsts.select(*_LINE, *_FILTERED_BY, F.lit(0).alias("position"), rare_tokens)
+    rare = firsts.select(*_LINE, *_FILTERED_BY, "wide_bits", F.lit(0).alias("position"), rare_tokens)
     uncrowded = common.join(crowded, "token", "left_anti").withColumn("tokens", F.array("token"))
     at_most = firsts.agg(F.sum(F.col("size") / 100 * (100 - min_percent) + 1)).first()[0] or 1
-    filtered = _filter_postings(_parcels(rare.union(uncrowded.select(rare.columns)), at_most), min_percent)
-    grouped = filtered.union(common.join(crowded, "token").select(filtered.columns))
+    grouped = _filter_postings(_parcels(rare.union(uncrowded.select(rare.columns)), at_most), min_percent)
+    if n_crowded:
+        grouped = grouped.unionByName(_filter_crowds(common.join(crowded, "token"), n_crowded, min_percent))
     return grouped.groupBy(*_LEADER, *_LINE, *_FILTERED_BY).agg(F.min("position").alias("position"))
 
 
+def _filter_crowds(postings: DataFrame, n_tokens: int, min_percent: int) -> DataFrame:
+    """For each token whose list is too long for a task, one group: the lines that pass the filters with another."""
+    described = [*_LINE, *_FILTERED_BY, "position"]
+
+    def accompanied(asking: Columns, others: Columns) -> Columns:
+        sizes = np.append(asking["size"], others["size"])
+        wide_filter = _wide_filter(sizes, np.concatenate([*asking["wide_bits"], *others["wide_bits"]]), min_percent)
+
+        def accept(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+            distinct = np.any([asking[name][own] != others[name][other] for name in _LINE], axis=0)
+            return distinct & wide_filter(own, other + len(asking["size"]))
+
+        found = _has_partner(asking, others, accept, min_percent)
+        return {name: asking[name][found] for name in ("group", *described)}
+
+    asks = F.explode(F.lit([True, False])).alias("asks")
+    sides = postings.select(F.col("token").alias("group"), *described, "wide_bits", asks)
+    columns = "group int, doc_id long, line_no int, size int, bits_a long, bits_b long, position int"
+    members = stage(compare_tiles(_in_tiles(sides, CROWD_BLOCK), accompanied, columns).distinct())
+    leaders = members.groupBy("group").agg(F.min(F.struct(*_LINE)).alias("leader"))
+    leaders = broadcast_if_small(leaders.select("group", "leader.*").toDF("group", *_LEADER), n_tokens)
+    return members.join(leaders, "group").drop("group")
+
+
+def _in_tiles(sides: DataFrame, capacity: int) -> DataFrame:
+    """Split each side of the groups into blocks of about so many short lines, or of fewer long ones."""
+    weight = F.greatest(F.col("size") / SHORT_LINE, F.lit(1))
+    return split_groups(sides.withColumn("line", F.struct(*_LINE)), "line", weight, capacity).drop("line")
+
+
 def _parcels(lines: DataFrame, postings: float) -> DataFrame:
     """A posting for each of the lines' ``tokens``, which start at ``position``, packed by the ``shard`` of the token.
 
@@ -183,6 +237,10 @@ def _parcels(lines: DataFrame, postings: float) -> DataFrame:
     """
     shards = math.ceil(postings / SHARD_POSTINGS)
 
+    def cut_up(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(cuts * values.itemsize), pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).cast(pa.binary())
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while several := list(islice(batches, BATCHES_PER_PARCEL)):
             batch = pa.concat_batches(several)
@@ -194,12 +252,12 @@ def _parcels(lines: DataFrame, postings: float) -> DataFrame:
                 packed[name] = batch[name].to_numpy()[line]
             packed["position"] += arrays.count_up(lengths)[order]
             packed["token"] = tokens[order]
-            starts = np.flatnonzero(arrays.run_starts(shard))
-            offsets = pa.py_buffer(np.append(starts, len(packed)) * _POSTING.itemsize)
-            parcels = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(packed)])
-            yield pa.record_batch({"shard": shard[starts], "parcel": parcels.cast(pa.binary())})
+            wide = Lists.from_arrow(batch["wide_bits"]).take(line)
+            cuts = np.append(np.flatnonzero(arrays.run_starts(shard)), len(packed))
+            contents = {"parcel": cut_up(packed, cuts), "wide_bits": cut_up(wide.values, wide.offsets[cuts])}
+            yield pa.record_batch({"shard": shard[cuts[:-1]], **contents})
 
-    return lines.mapInArrow(pack, "shard int, parcel binary")
+    return lines.mapInArrow(pack, "shard int, parcel binary, wide_bits binary")
 
 
 def _filter_postings(parcels: DataFrame, min_percent: int) -> DataFrame:
@@ -209,9 +267,13 @@ def _filter_postings(parcels: DataFrame, min_percent: int) -> DataFrame:
         packed = np.frombuffer(b"".join(shard["parcel"].to_numpy()), _POSTING)
         order = np.argsort(packed["token"].astype(np.int64) << 32 | packed["size"])
         column = {name: packed[name].take(order) for name in _POSTING.names}
+        wide_bits = np.frombuffer(b"".join(shard["wide_bits"].to_numpy()), np.int64)
+        wide_filter = _wide_filter(packed["size"], wide_bits, min_percent)
         group = np.arange(len(order))
         for shorter, longer in _passing_pairs(column, min_percent):
-            group = arrays.lowest_connected(len(group), group[shorter], group[longer])[group]
+            new = np.flatnonzero(group[shorter] != group[longer])
+            new = new[wide_filter(order[shorter[new]], order[longer[new]])]
+            group = arrays.lowest_connected(len(group), group[shorter[new]], group[longer[new]])[group]
         members = np.flatnonzero(np.bincount(group)[group] > 1)
         members = members[np.lexsort([column["line_no"][members], column["doc_id"][members], group[members]])]
         starts = arrays.run_starts(group[members])
@@ -230,18 +292,69 @@ def _passing_pairs(column: dict[str, np.ndarray], min_percent: int) -> Iterator[
     list_base = np.cumsum(arrays.run_starts(column["token"])) << 40
     window_ends = np.searchsorted(list_base + size, list_base + reach, side="right")
     partners = np.maximum(window_ends - np.arange(len(size)) - 1, 0)
+    halves = np.stack([column["bits_a"], column["bits_b"]])
     for part in arrays.weighted_slices(partners, PAIRS_AT_ONCE):
         shorter = np.repeat(np.arange(part.start, part.stop), partners[part])
         longer = shorter + 1 + arrays.count_up(partners[part])
-        flipped = sum(
-            np.bitwise_count((column[half][shorter] ^ column[half][longer]).view(np.uint64)).astype(np.int64)
-            for half in ("bits_a", "bits_b")
-        )
+        flipped = _flipped(halves, shorter, longer)
         passing = (size[shorter] <= reach[longer]) & _few_enough(flipped, size[shorter] + size[longer], min_percent)
         yield shorter[passing], longer[passing]
 
 
-def _longest_partner(size: np.ndarray | Column, position: np.ndarray | Column, min_percent: int) -> np.ndarray | Column:
+def _has_partner(asking: Columns, others: Columns, accept: PairTest, min_percent: int) -> np.ndarray:
+    """Whether each asking line passes the length, positional and bitmap filters, and ``accept``, with any other.
+
+    Partners are tried in growing waves, beginning at the line's own size, and a line leaves with its first success.
+    """
+    count, by_size = len(asking["size"]), np.argsort(others["size"])
+    column = {name: np.append(asking[name], others[name][by_size]) for name in (*_FILTERED_BY, "position")}
+    size, halves = column["size"].astype(np.int64), np.stack([column["bits_a"], column["bits_b"]])
+    reach = _longest_partner(size, column["position"], min_percent) // min_percent
+    shortest = -(-size[:count] * min_percent // 100)
+    first, same, end = (np.searchsorted(size[count:], bound) for bound in (shortest, size[:count], reach[:count] + 1))
+    partners, found, tried = end - first, np.zeros(count, bool), 0
+    while len(waiting := np.flatnonzero(~found & (partners > tried))):
+        wave = min(tried + 16, max(PAIRS_AT_ONCE // len(waiting), 1))
+        taken = np.minimum(partners[waiting] - tried, wave)
+        own = np.repeat(waiting, taken)
+        other = count + first[own] + ((same - first)[own] + tried + arrays.count_up(taken)) % partners[own]
+        close = _few_enough(_flipped(halves, own, other), size[own] + size[other], min_percent)
+        passing = np.flatnonzero(close & (size[own] <= reach[other]))
+        if len(passing):
+            found[own[passing][accept(own[passing], by_size[other[passing] - count])]] = True
+        tried += wave
+    return found
+
+
+def _flipped(words: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The number of bits in which pairs of bitmaps differ. Each column of ``words`` is a bitmap."""
+    return sum(np.bitwise_count((word[one] ^ word[other]).view(np.uint64)).astype(np.int64) for word in words)
+
+
+def _wide_filter(sizes: np.ndarray, wide_bits: np.ndarray, min_percent: int) -> PairTest:
+    """The bitmap filter on the lines' wide bitmaps, which lie end to end. A pair with a short line always passes."""
+    sizes, widths = sizes.astype(np.int64), _bitmap_words(sizes)
+    starts = arrays.offsets_of(widths)
+
+    @cache
+    def folded(width: int) -> np.ndarray:
+        words = np.zeros((width, len(sizes)), np.int64)
+        for wider in np.unique(widths[widths >= width]):
+            lines = np.flatnonzero(widths == wider)
+            words[:, lines] = np.bitwise_xor.reduce(wide_bits[np.arange(wider).reshape(-1, width, 1) + starts[lines]])
+        return words
+
+    def passes(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        narrower, flipped = np.minimum(widths[one], widths[other]), np.zeros(len(one), np.int64)
+        for width in np.unique(narrower[narrower > 0]):
+            pairs = narrower == width
+            flipped[pairs] = _flipped(folded(width), one[pairs], other[pairs])
+        return _few_enough(flipped, sizes[one] + sizes[other], min_percent)
+
+    return passes
+
+
+def _longest_partner(size: np.ndarray, position: np.ndarray, min_percent: int) -> np.ndarray:
     """``min_percent`` times the most tokens of a match whose first shared token is at this position.
 
     At position 0 that is the length filter; further on, fewer tokens are left to overlap.
@@ -278,28 +391,52 @@ def _later_matches(members: DataFrame, min_percent: int) -> DataFrame:
     tried = stage(followers.join(leaders, _LEADER).select(*_LEADER, "own", similar.alias("matched")))
     release(members)
 
-    blocks = F.ceil(F.count("*") / GROUP_BLOCK).alias("blocks")
     unsettled = ((F.count("*") > 1) & ~F.bool_and("matched")).alias("unsettled")
-    still_open = tried.join(stage(tried.groupBy(*_LEADER).agg(blocks, unsettled).where("unsettled")), _LEADER)
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    asking = still_open.where("NOT matched").withColumn("block", every_block)
-    asking = asking.select(F.xxhash64(*_LEADER, "block").alias("asked"), "own")
-    offered = still_open.select(
-        F.xxhash64(*_LEADER, F.pmod(F.xxhash64(own["at"]), "blocks")).alias("offered"), own.alias("other")
+    still_open = tried.join(stage(tried.groupBy(*_LEADER).agg(unsettled).where("unsettled")), _LEADER)
+    sides = still_open.select(
+        F.xxhash64(*_LEADER).alias("group"),
+        "own.at.*",
+        *(own[name].alias(name) for name in (*_FILTERED_BY, "position")),
+        F.array_join(own["words"], " ").alias("words"),
+        F.explode(F.when(F.col("matched"), F.lit([False])).otherwise(F.lit([False, True]))).alias("asks"),
     )
-    flipped = sum(F.bit_count(own[half].bitwiseXOR(other[half])) for half in ("bits_a", "bits_b"))
-    passes = (
-        _few_enough(flipped, sizes, min_percent)
-        & (other["size"] * min_percent <= _longest_partner(own["size"], own["position"], min_percent))
-        & (own["size"] * min_percent <= _longest_partner(other["size"], other["position"], min_percent))
-        & (other["at"] < own["at"])
-    )
-    by_others = asking.join(offered, (F.col("asked") == F.col("offered")) & passes & similar, "left_semi")
-    matches = stage(tried.where("matched").select("own.at.*").union(by_others.select("own.at.*")))
+    tiles = _in_tiles(sides, GROUP_BLOCK)
+    by_others = compare_tiles(tiles, lambda *both: _verify(*both, min_percent), "doc_id long, line_no int")
+    matches = stage(tried.where("matched").select("own.at.*").union(by_others))
     release(tried)
     return matches
 
 
+def _verify(asking: Columns, others: Columns, min_percent: int) -> Columns:
+    """The asking lines whose words are similar to those of an earlier one among the others.
+
+    A bitmap of some eight bits per word spares most near misses the comparison of their words.
+    """
+    doc_id, line_no, size, words = (np.append(asking[name], others[name]) for name in (*_LINE, "size", "words"))
+    words = pc.split_pattern(pa.array(words, pa.large_string()), " ")
+    sets = Lists(words.flatten().dictionary_encode().indices.to_numpy(), words.offsets.to_numpy())
+    held = np.sort(sets.owners() << 32 | sets.values)
+    width = min(int(size.mean()) // 8 + 1, MAX_BITMAP_WORDS)
+    bitmaps = _bitmaps(sets, np.full(len(size), width)).values.reshape(-1, width).T
+
+    def accept(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        other = other + len(asking["size"])
+        sizes, similar = size[own] + size[other], np.zeros(len(own), bool)
+        earlier = np.where(doc_id[other] == doc_id[own], line_no[other] < line_no[own], doc_id[other] < doc_id[own])
+        close = np.flatnonzero(earlier)
+        close = close[_few_enough(_flipped(bitmaps, own[close], other[close]), sizes[close], min_percent)]
+        for part in arrays.weighted_slices(sizes[close], PAIRS_AT_ONCE):
+            pairs = close[part]
+            offered = sets.take(other[pairs])
+            wanted = np.repeat(own[pairs], offered.sizes) << 32 | offered.values
+            shared = offered.where(held.take(np.searchsorted(held, wanted), mode="clip") == wanted).sizes
+            similar[pairs] = _few_enough(sizes[pairs] - 2 * shared, sizes[pairs], min_percent)
+        return similar
+
+    found = _has_partner(asking, others, accept, min_percent)
+    return {name: asking[name][found] for name in _LINE}
+
+
 def _rewrite(docs: DataFrame, kept: str) -> DataFrame:
     """Remove the lines with words whose numbers are not in the column ``kept``."""
     lines, worded = free_name(docs, "lines"), free_name(docs, "worded")

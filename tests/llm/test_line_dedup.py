@@ -46,6 +46,29 @@ def test_crowded_tokens_and_split_groups_give_the_same_result(strained, monkeypa
     assert by_id(cleaned, "text") == without_later_matches(tangled_texts())
 
 
+@pytest.mark.parametrize(("size", "crowd"), [(500, 4_000), (500, 3), (20, 3)])
+def test_long_or_crowded_lines_that_resemble_nothing_are_not_verified(spark, monkeypatch, size, crowd):
+    dice, vocabulary = random.Random(7), [f"w{n}" for n in range(6 * size)]
+    lines = [" ".join(dice.sample(vocabulary, size)) for _ in range(100)]
+    verified, fetch_words = set(), line_dedup._words_of
+
+    def noting(suspects, texts):
+        verified.update(row.doc_id for row in suspects.collect())
+        return fetch_words(suspects, texts)
+
+    monkeypatch.setattr(line_dedup, "_words_of", noting)
+    # Just similar enough to the first line and, if that is long, with a bitmap of twice its width.
+    longer = " ".join([lines[0], *(f"x{n}" for n in range(size // 4))])
+    assert by_id(dedup_lines(documents(spark, [*lines, longer]), crowd=crowd), "text") == [*lines, ""]
+    assert verified == {0, 100}
+
+
+def test_a_crowd_in_several_tiles_gives_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD_BLOCK", 40)
+    cleaned = dedup_lines(documents(spark, tangled_texts()), crowd=12)
+    assert by_id(cleaned, "text") == without_later_matches(tangled_texts())
+
+
 def test_a_tie_matches_and_a_removed_line_still_removes_later_ones(spark):
     cleaned = dedup_lines(documents(spark, ["a b c d\n\nd c b a e", "x\na b c d e f\na b c"]))
     assert sorted(map(tuple, cleaned.collect())) == [(0, "a b c d\n", 2, [2]), (1, "x\na b c", 3, [1])]
