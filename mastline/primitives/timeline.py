@@ -2,15 +2,16 @@
 
 A window partitioned by subscriber puts a call centre's whole history into one task. Here a sample
 first names the hot keys: all that have too many rows for a task, whatever their share of the table.
-Ordinary keys take plain windows behind a single shuffle. The rows of a hot key are cut into consecutive
-blocks; each block is summed up in one row, a window over those rows tells every block what lies before
-and after it, and the blocks are then walked in parallel. Both ways give the same result, so sampling
-only ever affects speed.
+Ordinary keys take plain windows behind a single shuffle, into as many tasks as their rows call for. The
+rows of a hot key are cut into consecutive blocks; each block is summed up in one row, a window over those
+rows tells every block what lies before and after it, and the blocks are then walked in parallel. Both
+ways give the same result, so sampling only ever affects speed.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -21,7 +22,7 @@ from pyspark.sql.types import ArrayType
 
 from mastline.functions import ColumnOrName, column
 from mastline.primitives import repeat_rows, with_group_totals
-from mastline.runtime import CORES, HOT_KEY_ROWS, materialize
+from mastline.runtime import CORES, HOT_KEY_ROWS, TASK_ROWS, materialize
 
 BLOCKS_PER_CORE = 48
 MAX_BLOCKS = 50_000
@@ -81,17 +82,24 @@ def max_before(value: ColumnOrName) -> Fold:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Ordered access to keys whose rows fit one task."""
+    """Ordered access to keys whose rows, about ``size`` in all, fit one task key by key."""
 
     keys: Sequence[str]
+    size: int = 0
 
     def per(self, part: str) -> Self:
         """The timeline whose scans start afresh for each value of one more column."""
         return replace(self, keys=[*self.keys, part])
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Place the rows so that grouping them by the key and more columns is as cheap as it can be."""
-        return rows.repartition(*self.keys)
+        """Place the rows so that grouping them by the key and more columns is as cheap as it can be.
+
+        A task holds its rows once for every order that they are scanned in. Spark would size it by the compressed
+        bytes of the shuffle alone, so the number of tasks is set by the rows.
+        """
+        spark = rows.sparkSession
+        tasks = math.ceil(self.size / TASK_ROWS.of(spark))
+        return rows.repartition(max(tasks, _cores(spark)), *self.keys) if tasks > 1 else rows.repartition(*self.keys)
 
     def tally(self, rows: DataFrame) -> DataFrame:
         """Gather the rows and add ``copies``, the number of equal rows that each stands for.
@@ -125,8 +133,6 @@ class Timeline:
 class BlockedTimeline(Timeline):
     """Ordered access to keys whose rows, about ``size`` in all, must be spread over many tasks."""
 
-    size: int
-
     def gather(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -163,23 +169,24 @@ def along_timelines(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Timeline], DataFrame]
 ) -> DataFrame:
     """Run ``compute`` over the rows of every key, each with the kind of timeline that its size calls for."""
-    hot = _hot_keys(rows, keys)
+    size, hot = _estimate_rows(rows, keys)
     if not hot:
-        return compute(rows, Timeline(keys))
+        return compute(rows, Timeline(keys, size))
     if len(hot) > MAX_HOT_KEYS:
         return compute(rows, BlockedTimeline(keys, rows.count()))
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    ordinary = compute(rows.where(~is_hot), Timeline(keys))
-    return ordinary.unionByName(compute(rows.where(is_hot), BlockedTimeline(keys, sum(hot.values()))))
+    is_hot, hot_size = F.xxhash64(*keys).isin(list(hot)), sum(hot.values())
+    ordinary = compute(rows.where(~is_hot), Timeline(keys, size - hot_size))
+    return ordinary.unionByName(compute(rows.where(is_hot), BlockedTimeline(keys, hot_size)))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The estimated rows of each key above the limit, by its hash; one more than ``MAX_HOT_KEYS`` at most."""
+def _estimate_rows(rows: DataFrame, keys: Sequence[str]) -> tuple[int, dict[int, int]]:
+    """The rows in all, and those of each key above the limit by its hash; one more than ``MAX_HOT_KEYS`` at most."""
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
-    sizes = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
-    return {key: round(sampled / fraction) for key, sampled in largest}
+    sizes = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).rollup("hash").count()
+    wanted = sizes.where(F.col("hash").isNull() | (F.col("count") > limit * fraction))
+    hot = {key: round(sampled / fraction) for key, sampled in wanted.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 2)}
+    return hot.pop(None, 0), hot
 
 
 def _cuts(rows: DataFrame, order: Sequence[str], size: int) -> list[dict]:

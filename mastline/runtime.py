@@ -59,6 +59,7 @@ class Limit:
 
 
 HOT_KEY_ROWS = Limit("spark.mastline.hotKeyRows", 200_000)
+TASK_ROWS = Limit("spark.mastline.taskRows", 200_000)
 CORES = Limit("spark.mastline.expectedCores", 8)
 BROADCAST_ROWS = Limit("spark.mastline.broadcastRows", 1_000_000)
 

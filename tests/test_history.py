@@ -10,6 +10,7 @@ from mastline.plans import examples
 from mastline.plans import history as plans
 from mastline.plans.statements import load_statements
 from mastline.primitives import timeline
+from mastline.runtime import session_settings
 from tests.support import assert_matches_sql, at, frame, rows, write_tables
 
 # Per subscriber: records as (start second, duration, type), and the ids that survive.
@@ -98,3 +99,11 @@ def test_the_records_of_hot_subscribers_are_written_only_twice(strained, rough_d
     with patch.object(timeline, "materialize", wraps=timeline.materialize) as written:
         plans.call_sequence_features(strained, rough_dir)
     assert written.call_count == 2
+
+
+def test_more_records_are_sequenced_in_more_tasks(spark, tmp_path):
+    data_dir = write_tables(tmp_path, cdrs=[record(str(n % 2000), n) for n in range(6000)])
+    with session_settings(spark, {"spark.mastline.hotKeyRows": "200", "spark.mastline.taskRows": "200"}):
+        per_task = rows(plans.call_sequence_features(spark, data_dir).groupBy(F.spark_partition_id()).count())
+    assert sum(size for task, size in per_task) == 6000
+    assert max(size for task, size in per_task) < 400
