@@ -12,7 +12,7 @@ from mastline.functions.buckets import VOICE_DAYS
 from mastline.operators import hygiene
 from mastline.operators.hygiene import OK
 from mastline.primitives import union_all
-from mastline.runtime import materialize, temporary_stages
+from mastline.runtime import BROADCAST_ROWS, broadcast_if_small, materialize, temporary_stages
 from mastline.sources.bucketed import BucketedTable
 from mastline.sources.schemas import SCHEMAS
 from mastline.sources.store import Store, Table
@@ -36,21 +36,25 @@ class SwitchFileIngest:
 
     @temporary_stages()
     def load(self, lines: DataFrame) -> None:
-        """Store the parsed ``lines`` of some switch files."""
+        """Store the parsed ``lines`` of some switch files.
+
+        Records are wide, so copies are counted on their ids alone and most are shuffled only once, into their days.
+        """
         malformed = F.col(MALFORMED_LINE).isNotNull() | F.col("record_id").isNull()
-        new = lines.join(self.files.read(), SOURCE_FILE, "left_anti")
-        tallied = new.groupBy(new.drop(SOURCE_FILE).columns).agg(
-            F.count("*").alias("copies"), F.collect_set(SOURCE_FILE).alias("files")
-        )
+        loaded = self.files.read().select(SOURCE_FILE)
+        new = lines.join(broadcast_if_small(loaded, loaded.count()), SOURCE_FILE, "left_anti")
         verdict = F.when(malformed, "malformed").otherwise(F.col("verdict"))
-        assessed = materialize(hygiene.assess_switch_records(tallied).withColumn("verdict", verdict))
-        self.voice.add_new_records(assessed.where(F.col("verdict") == OK))
+        assessed = materialize(hygiene.assess_switch_records(new).withColumn("verdict", verdict))
+        load_id = uuid.uuid4().hex
+        tallied = assessed.groupBy("record_id", MALFORMED_LINE).agg(F.count("*").alias("copies"))
+        self.copies.replace(tallied, load_id=load_id)
+        repeated = self.copies.read([load_id]).where(F.col("copies") > 1).select("record_id")
+        records = assessed.drop(SOURCE_FILE)
+        self.voice.add_new_records(_distinct(records.where(F.col("verdict") == OK), repeated))
         known = self.quarantine.read().select(_identity().alias("known"))
-        rejected = assessed.where(F.col("verdict") != OK)
+        rejected = records.where(F.col("verdict") != OK).distinct()
         self.quarantine.append(rejected.join(known, _identity() == F.col("known"), "left_anti"))
-        load_id = uuid.uuid4().hex
-        self.copies.replace(assessed, load_id=load_id)
-        self.files.replace(assessed.select(F.explode("files").alias(SOURCE_FILE)).distinct(), load_id=load_id)
+        self.files.replace(assessed.select(SOURCE_FILE).distinct(), load_id=load_id)
 
     def read(self) -> DataFrame:
         """Everything that was loaded, accepted or not, with its ``verdict``, ``bucket_label`` and ``copies``."""
@@ -88,5 +92,13 @@ def split_numeric(store: Store, name: str, rows: DataFrame, columns: Sequence[st
     return store.split(hygiene.flag_numeric(rows, columns), target, tables)
 
 
+def _distinct(records: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each record once. If the ``repeated`` ids are few enough to broadcast, only their records are shuffled."""
+    if repeated.count() > BROADCAST_ROWS.of(records.sparkSession):
+        return records.distinct()
+    single, copied = (records.join(F.broadcast(repeated), "record_id", how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.distinct())
+
+
 def _identity() -> Column:
     return F.struct("record_id", MALFORMED_LINE)

@@ -1,5 +1,6 @@
 """Bucketed tables, their housekeeping, and the jobs that take rows in or export them."""
 
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -177,6 +178,34 @@ def test_copies_are_counted_across_deliveries_even_after_a_stop(spark, store, tm
     assert rows(ingest.read(), "record_id", "verdict", "copies") == [(1, "ok", 2), (2, "no_time", 2)]
 
 
+def switch_lines(numbers):
+    """Made-up lines that are wide and do not compress."""
+    starts = (f"{n};500;01.02.2024 10:00:00;1;{random.Random(n).randbytes(500).hex()}" for n in numbers)
+    return "\n".join(start + ";" * 21 + "01.02.2024 10:05:00" for start in starts)
+
+
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_a_load_shuffles_its_records_only_once(spark, store, tmp_path):
+    size = (tmp_path / "switch.txt").write_text(switch_lines([*range(2000), 7, 8]))
+    ingest, before = SwitchFileIngest(store), shuffled_bytes(spark)
+    ingest.load(read_switch_files(spark, str(tmp_path)))
+    assert 0 < shuffled_bytes(spark) - before < 1.5 * size
+    assert ingest.read().count() == 2000
+
+
+def test_copies_in_several_files_are_stored_once(either_way, store, tmp_path):
+    (tmp_path / "north.txt").write_text(switch_lines([1, 2, 2]))
+    (tmp_path / "south.txt").write_text(switch_lines([2, 3, 1]))
+    ingest = SwitchFileIngest(store)
+    ingest.load(read_switch_files(either_way, str(tmp_path)))
+    assert rows(ingest.read(), "record_id", "copies") == [(1, 2), (2, 3), (3, 1)]
+
+
 def test_frequent_loads_are_folded_and_their_sources_are_neither_read_nor_archived(spark, table, monkeypatch):
     monkeypatch.setattr(loads, "FAN_IN", 2)
     for record in (10, 11, 12, 13, 10):
