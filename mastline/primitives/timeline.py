@@ -4,8 +4,8 @@ A window partitioned by subscriber puts a call centre's whole history into one t
 first names the hot keys: all that have too many rows for a task, whatever their share of the table.
 Ordinary keys take plain windows behind a single shuffle, into as many tasks as their rows call for. The
 rows of a hot key are cut into consecutive blocks; each block is summed up in one row, a window over those
-rows tells every block what lies before and after it, and the blocks are then walked in parallel. Both
-ways give the same result, so sampling only ever affects speed.
+rows tells every block what lies before and after it, and the blocks are then walked in parallel, again in
+tasks sized by rows. Both ways give the same result, so sampling only ever affects speed.
 """
 
 from __future__ import annotations
@@ -92,14 +92,8 @@ class Timeline:
         return replace(self, keys=[*self.keys, part])
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Place the rows so that grouping them by the key and more columns is as cheap as it can be.
-
-        A task holds its rows once for every order that they are scanned in. Spark would size it by the compressed
-        bytes of the shuffle alone, so the number of tasks is set by the rows.
-        """
-        spark = rows.sparkSession
-        tasks = math.ceil(self.size / TASK_ROWS.of(spark))
-        return rows.repartition(max(tasks, _cores(spark)), *self.keys) if tasks > 1 else rows.repartition(*self.keys)
+        """Place the rows so that grouping them by the key and more columns is as cheap as it can be."""
+        return self._spread(rows, self.keys)
 
     def tally(self, rows: DataFrame) -> DataFrame:
         """Gather the rows and add ``copies``, the number of equal rows that each stands for.
@@ -128,6 +122,16 @@ class Timeline:
         window = Window.partitionBy(*self.keys).orderBy(*order)
         return _folded(_with_values(rows, folds), folds, window)
 
+    def _spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Shuffle the rows by some columns into as many tasks as the timeline's size calls for.
+
+        A task holds its rows once for every order that they are scanned in. Spark would size it by the compressed
+        bytes of the shuffle alone, so the number of tasks is set by the rows.
+        """
+        spark = rows.sparkSession
+        tasks = math.ceil(self.size / TASK_ROWS.of(spark))
+        return rows.repartition(max(tasks, _cores(spark)), *by) if tasks > 1 else rows.repartition(*by)
+
 
 @dataclass(frozen=True)
 class BlockedTimeline(Timeline):
@@ -157,11 +161,13 @@ class BlockedTimeline(Timeline):
         totals = basis.groupBy(*block).agg(
             *(fold.total(name, F.struct(*order)).alias(name) for name, fold in folds.items())
         )
+        # Where scans start afresh often, there are nearly as many totals as rows.
+        totals = self._spread(totals, self.keys)
         # A stand-in row at either edge of a block carries in what the other blocks contribute.
         edges = _folded(totals, folds, Window.partitionBy(*self.keys).orderBy("_block"))
         edges = edges.withColumn("_edge", F.explode(F.lit([-1, 1])))
         padded = rows.withColumn("_edge", F.lit(0)).unionByName(edges, allowMissingColumns=True)
-        walked = _folded(padded, folds, Window.partitionBy(*block).orderBy("_edge", *order))
+        walked = _folded(self._spread(padded, block), folds, Window.partitionBy(*block).orderBy("_edge", *order))
         return walked.where(F.col("_edge") == 0).drop("_block", "_edge")
 
 

@@ -1,11 +1,15 @@
 """The export of itemised statements. All numbers are made up."""
 
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from mastline.plans.hygiene import masked_call_statement
 from mastline.plans.statements import load_statements
+from mastline.primitives import timeline
 from mastline.runtime import session_settings
-from tests.support import assert_matches_sql, at, write_tables
+from tests.support import assert_matches_sql, at, rows, write_tables
 
 
 def test_more_records_are_exported_by_more_tasks(spark, tmp_path):
@@ -17,3 +21,14 @@ def test_more_records_are_exported_by_more_tasks(spark, tmp_path):
     assert assert_matches_sql(exported, data_dir, load_statements()["masked_call_statement"]) == 6000
     # All calls lie in one month, so each task writes one file.
     assert max(pq.read_metadata(file).num_rows for file in export.glob("*/*.parquet")) < 400
+
+
+def test_more_records_of_one_subscriber_are_cleaned_by_more_tasks(spark, tmp_path):
+    call = {"msisdn": "1", "rec_type": 1, "called_number": "72001", "mcz_duration": 9}
+    data_dir = write_tables(tmp_path, cdrs=[{"event_date": at(seconds=n), **call} for n in range(6000)])
+    limits = {"spark.mastline.hotKeyRows": "200", "spark.mastline.taskRows": "100"}
+    with session_settings(spark, limits), patch.object(timeline, "materialize", wraps=timeline.materialize) as written:
+        exported = masked_call_statement(spark, data_dir)
+    assert assert_matches_sql(exported, data_dir, load_statements()["masked_call_statement"]) == 6000
+    stages = [stage.args[0].groupBy(F.spark_partition_id()).count() for stage in written.call_args_list]
+    assert max(size for stage in stages for task, size in rows(stage)) < 500

@@ -67,6 +67,21 @@ def test_a_key_above_the_row_limit_is_split_whatever_its_share(spark):
     assert rows(timeline.along_timelines(events, ["key"], name_timeline).where("blocked").distinct()) == [(None, True)]
 
 
+def test_the_many_totals_of_a_hot_key_are_walked_in_many_tasks(spark):
+    events = small_frame(spark, [("hot", n) for n in range(6000)], "key string, second bigint")
+    # A row that is alone in its second inherits the number of the task that walked that second's total.
+    task = timeline.Fold(
+        F.lit(0), lambda name, window: F.coalesce(F.lag(name).over(window), F.spark_partition_id()), F.max_by
+    )
+    with session_settings(spark, {"spark.mastline.hotKeyRows": "200", "spark.mastline.taskRows": "100"}):
+        walked = timeline.along_timelines(
+            events, ["key"], lambda part, line: line.per("second").scan(part, ["second"], part, task=task)
+        )
+        per_task = rows(walked.groupBy("task").count())
+    assert sum(size for number, size in per_task) == 6000
+    assert max(size for number, size in per_task) < 200
+
+
 def test_more_hot_keys_than_can_be_listed_are_all_split(strained, monkeypatch):
     monkeypatch.setattr(timeline, "MAX_HOT_KEYS", 2)
     events = strained.range(100).withColumn("key", F.col("id") % 5)
